@@ -1,0 +1,36 @@
+"""Suggestions of what to buy instead."""
+
+from pyspark.sql import DataFrame
+
+from larder.analytics.models import NUTRIENT_POINT, with_values
+from larder.functions.sql import literals
+from larder.layers.cleaning import best_revision
+from larder.operators.neighbours import nearest_neighbours
+from larder.schema import CODE, FOOD_GROUP, GRADE, GRADES, NUTRIENTS
+from larder.sources.scratch import materialize
+
+
+def healthier_alternatives(silver: DataFrame, slack: float = 1.1) -> DataFrame:
+    """For each product, a product of the same food group with a better grade and nearly the same nutrients.
+
+    No suggestion is more than ``slack`` times as far away as the nearest such product.
+    """
+    complete = with_values(best_revision(silver), [FOOD_GROUP, *NUTRIENTS]).where(f"{GRADE} IN ({literals(GRADES)})")
+    products = materialize(complete.selectExpr(FOOD_GROUP, CODE, GRADE, f"{NUTRIENT_POINT} AS point"))
+    # The products of one food group and grade search one space, which holds the group's better products.
+    space, product = f"concat(seeker_grade, {FOOD_GROUP}) AS space", f"struct({GRADE}, {CODE})"
+    seekers = products.where(f"{GRADE} != '{GRADES[0]}'").selectExpr("*", f"{GRADE} AS seeker_grade")
+    offers = products.selectExpr("*", f"explode(array({literals(GRADES)})) AS seeker_grade").where(f"{GRADE} < seeker_grade")
+    found = nearest_neighbours(
+        seekers.selectExpr(space, f"{product} AS query", "point"),
+        offers.selectExpr(space, f"{product} AS neighbour", "point"),
+        len(NUTRIENTS),
+        slack,
+    )
+    return found.selectExpr(
+        f"query.{CODE}",
+        f"query.{GRADE}",
+        f"neighbour.{CODE} AS alternative_code",
+        f"neighbour.{GRADE} AS alternative_grade",
+        "distance AS nutrient_distance",
+    )

@@ -1,0 +1,38 @@
+"""Quoting and joining of SQL expressions."""
+
+from collections.abc import Iterable
+
+Expression = str
+
+
+def quoted(name: str) -> Expression:
+    """The column called exactly ``name``, whatever dots, hyphens or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | int | float) -> Expression:
+    """A string, integer or double constant."""
+    if isinstance(value, str):
+        # A dollar sign is spelled out so that Spark does not take ${...} for a variable.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return f"double('{value}')" if isinstance(value, float) else str(value)
+
+
+def literals(values: Iterable[str | int | float]) -> Expression:
+    """Constants separated by commas, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def name_list(names: Iterable[str]) -> Expression:
+    """Quoted column names separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
+def all_true(conditions: Iterable[Expression]) -> Expression:
+    """Whether all ``conditions`` hold in a row; true if there are none."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def count_true(conditions: Iterable[Expression]) -> Expression:
+    """How many of the never-null ``conditions`` hold in a row."""
+    return "(" + (" + ".join(f"int({condition})" for condition in conditions) or "0") + ")"
