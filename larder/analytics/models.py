@@ -74,8 +74,9 @@ def impute_energy(silver: DataFrame) -> DataFrame:
 def nutrient_clusters(silver: DataFrame, n_clusters: int = 8) -> DataFrame:
     """The products with all seven nutrients, each with its k-means ``cluster_no``."""
     rows = with_values(silver, NUTRIENTS).select(CODE, MODIFIED, *NUTRIENTS)
-    if rows.isEmpty():
-        return rows.selectExpr("*", "int(NULL) AS cluster_no")
+    # MLlib's k-means fails unless there are two different points.
+    if not aggregate(rows, [], differ=f"min({NUTRIENT_POINT}) != max({NUTRIENT_POINT})").first().differ:
+        return rows.selectExpr("*", "0 AS cluster_no")
     points = rows.withColumn("features", array_to_vector(F.expr(NUTRIENT_POINT)))
     model = KMeans(k=n_clusters, maxIter=50, tol=0.1, seed=0, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")

@@ -44,7 +44,8 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
     )
     successors = [*map(quoted, names[1:]), "NULL"]
     moved = {name: f"if(_first <= {place}, {successors[place]}, {quoted(name)})" for place, name in enumerate(names)}
-    return with_columns(best, moved).selectExpr(*map(quoted, dump.columns), f"array({literals(names)})[_first] AS repaired_from")
+    first_restored = f"get(array({literals(names)}), _first) AS repaired_from"
+    return with_columns(best, moved).selectExpr(*map(quoted, dump.columns), first_restored)
 
 
 def _kind(text: Expression) -> Expression:

@@ -77,7 +77,7 @@ def over_ordered(
         rows = rows.join(_carried(rows, keys, order, previous, following, running, total), group)
         values |= {name: f"if(lag(true) OVER ({inside}), {values[name]}, _carried.{name})" for name in previous}
         values |= {name: f"if(lead(true) OVER ({inside}), {values[name]}, _carried.{name})" for name in following}
-        values |= {name: f"{values[name]} + coalesce(_carried.{name}, 0)" for name in running}
+        values |= {name: _add(values[name], f"_carried.{name}") for name in running}
         values |= {name: f"_carried.{name}" for name in total}
     return rows.selectExpr(*own_columns, *(f"{value} AS {name}" for name, value in values.items()))
 
@@ -111,6 +111,11 @@ def _carried(
     return summary.selectExpr(*map(quoted, keys), BLOCK, f"struct({', '.join(fields)}) AS _carried")
 
 
+def _add(left: Expression, right: Expression) -> Expression:
+    """A sum that skips nulls, as the aggregate does."""
+    return f"coalesce({left} + coalesce({right}, 0), {right})"
+
+
 def _partition_by(names: Sequence[str]) -> str:
     return f"PARTITION BY {name_list(names)}" if names else ""
 

@@ -106,7 +106,7 @@ def approx_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[i
         quantiles=lambda name: f"percentile_approx({number(name)}, {levels}, {round(1 / error)})",
     )
     return summary.selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, percent_level)").selectExpr(
-        "col_name", "percent_level", "n_values", "quantiles[place] AS quantile_value"
+        "col_name", "percent_level", "n_values", "get(quantiles, place) AS quantile_value"
     )
 
 
@@ -118,7 +118,9 @@ def heavy_hitters(rows: DataFrame, name: str, min_share: float, tracked: int = 6
     """
     values = rows.where(f"{quoted(name)} IS NOT NULL").selectExpr(f"{quoted(name)} AS value", f"{MERGE_LANE} AS _lane")
     lanes = aggregate(values, ["_lane"], n="count(*)", sketch=f"approx_top_k_accumulate(value, {tracked})")
-    merged = aggregate(lanes, [], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    # Without a grouping key, approx_top_k_combine fails on a partition that holds no sketch.
+    keyed = lanes.selectExpr("*", "0 AS _all")
+    merged = aggregate(keyed, ["_all"], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     most = min(tracked, round(2 / min_share))
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (value, approx_count)", "n_total")

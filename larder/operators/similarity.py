@@ -6,7 +6,11 @@ prefix filtering?", 2012). So sets are matched on k-combinations of those few ra
 only the matches are compared in full. No similar pair is lost.
 """
 
+import math
+import sys
 from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +19,23 @@ from larder.operators.columns import aggregate
 from larder.operators.skew import Lookup, hot_key_test, salted_join
 from larder.sources.scratch import materialize
 
-# Members per signature, by the size of a pair's smaller set: (from, to, members). More members
-# match fewer sets by chance, but the number of combinations grows quickly with a set's size.
-_WIDTHS = ((1, 2, 1), (3, 48, 3), (49, 400, 2), (401, 2**31 - 1, 1))
+# A signature of more members matches fewer sets by chance, but the number of combinations grows quickly
+# with a set's size. These are the largest sizes of a pair's smaller set for three and for two members.
+_LARGEST_FOR_THREE = 48
+_LARGEST_FOR_TWO = 400
 
 # The work on a signature is the product of its two sides, so it counts as hot early.
 _HOT_SIGNATURE_ROWS = 2_000
 
 
+class _Width(NamedTuple):
+    """The members per signature for the pairs whose smaller set has a size in this range."""
+
+    from_size: int
+    to_size: int
+    members: int
+
+
 def similar_sets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of baskets (see ``larder.operators.itemsets``) whose Jaccard similarity reaches ``threshold``.
 
@@ -53,8 +66,9 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     p, q = threshold.numerator, threshold.denominator
     # A set shares at least this many members with a similar set that is no smaller, or no larger.
     with_larger, with_smaller = _share_of_size(2 * p, p + q), _share_of_size(p, q)
-    smaller = _signatures(ordered, with_larger, smallest_in_pair="n").toDF("signature", "one_id", "one_n")
-    larger = _signatures(ordered, with_smaller, smallest_in_pair=with_smaller).toDF("signature", "other_id", "other_n")
+    widths = _widths(threshold)
+    smaller = _signatures(ordered, widths, with_larger, "n").toDF("signature", "one_id", "one_n")
+    larger = _signatures(ordered, widths, with_smaller, with_smaller).toDF("signature", "other_id", "other_n")
     is_hot = hot_key_test(larger, ["signature"], hot_rows=_HOT_SIGNATURE_ROWS)
     is_ordered = "(one_n < other_n OR one_n = other_n AND one_id < other_id)"
     matches = salted_join(larger, smaller, ["signature"], "inner", is_hot)
@@ -66,14 +80,23 @@ def _share_of_size(numerator: int, denominator: int) -> Expression:
     return f"div(n * {numerator} + {denominator - 1}, {denominator})"
 
 
-def _signatures(ordered: DataFrame, shared: Expression, smallest_in_pair: Expression) -> DataFrame:
-    """``signature``, ``id`` and ``n`` for each combination of prefix members, in each width that a partner may use."""
-    widths = ", ".join(f"if(n >= {low} AND {smallest_in_pair} <= {high}, {width}, 0)" for low, high, width in _WIDTHS)
-    rows = (
-        ordered.selectExpr("*", f"explode(array_except(array({widths}), array(0))) AS width")
-        .selectExpr("id", "n", "width", "0L AS signature", f"slice(tokens, 1, int(n - {shared} + width)) AS rest")
+def _widths(threshold: Fraction) -> list[_Width]:
+    """Members per signature for all sizes. Sets that can be similar with under three shared members use one."""
+    tiny = math.floor(1 + 1 / threshold)
+    ends = [0, tiny, max(tiny, _LARGEST_FOR_THREE), max(tiny, _LARGEST_FOR_TWO), sys.maxsize]
+    return [_Width(low + 1, high, n) for (low, high), n in zip(pairwise(ends), (1, 3, 2, 1)) if low < high]
+
+
+def _signatures(ordered: DataFrame, widths: list[_Width], shared: Expression, least_size: Expression) -> DataFrame:
+    """``signature``, ``id`` and ``n`` for each combination of prefix members.
+
+    A set gets signatures of every width that applies when its pair's smaller set has from ``least_size`` to ``n``.
+    """
+    applying = ", ".join(f"if(n >= {w.from_size} AND {least_size} <= {w.to_size}, {w.members}, 0)" for w in widths)
+    rows = ordered.selectExpr("*", f"explode(array_except(array({applying}), array(0))) AS width").selectExpr(
+        "id", "n", "width", "0L AS signature", f"slice(tokens, 1, int(n - {shared} + width)) AS rest"
     )
-    for step in range(max(width for _, _, width in _WIDTHS)):
+    for step in range(max(width.members for width in widths)):
         rows = rows.selectExpr("*", f"posexplode(if(width > {step}, rest, array(0L))) AS (place, token)").selectExpr(
             "id", "n", "width", "xxhash64(signature, token) AS signature", "slice(rest, place + 2, size(rest)) AS rest"
         )

@@ -16,7 +16,9 @@ IN_BOUNDS = " AND ".join(f"coalesce({name} BETWEEN 0 AND {high}, true)" for name
 NULL_DETAILS = " + ".join(f"({name} IS NULL)::INT" for name in DETAIL_COLUMNS)
 SMALLEST_ROW = ", ".join(f"{name} NULLS FIRST" for name in STATE_COLUMNS)
 
-FLAT_SILVER = "(SELECT * REPLACE (array_to_string(ingredients_tags, ',') AS ingredients_tags) FROM silver_products)"
+FLAT_SILVER = """(
+    SELECT * REPLACE (array_to_string([t FOR t IN ingredients_tags IF t IS NOT NULL], ',') AS ingredients_tags)
+    FROM silver_products)"""
 
 
 def missing(text: str) -> str:

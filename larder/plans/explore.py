@@ -7,27 +7,13 @@ from larder.functions.numbers import parse_long
 from larder.operators import profile
 from larder.operators.columns import aggregate, require_columns
 from larder.operators.dedupe import any_per_key
-from larder.schema import (
-    AMOUNT_MARKER,
-    BRANDS,
-    CATEGORIES,
-    CODE,
-    COUNTRIES,
-    FOOD_GROUP,
-    GRADE,
-    LABELS,
-    MODIFIED,
-    PRODUCT_COLUMNS,
-    TAGS,
-)
+from larder.schema import AMOUNT_MARKER, BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, MODIFIED, PRODUCT_COLUMNS
 from larder.sources.catalogue import product_dump
 
 # The exploration sample: 1% of the rows, drawn with a fixed seed.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
-CATEGORICAL_COLUMNS = (CATEGORIES, LABELS, COUNTRIES, GRADE, TAGS, FOOD_GROUP)
-
 
 def explore_clean_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the dump lightly, keeping repeats and raw times, grades and tags; the profiles rest on these rows."""

@@ -18,7 +18,7 @@ from larder.sources.tsv import SOURCE_FILE
 from larder.streaming.sinks import Batch, Progress, for_each_batch
 
 # By default Spark skips a file that is a week older than the newest one seen, however late it lands.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,7 +31,12 @@ _STATE_ON_DISK = {
 }
 
 
-def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress, files_per_batch: int = 10_000) -> StreamingQuery:
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with the declared ``schema``."""
+    return spark.readStream.schema(schema).options(**_WATCH_OPTIONS).parquet(str(folder))
+
+
+def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress) -> StreamingQuery:
     """Append each dump file that lands in ``source`` to ``bronze`` exactly once, with its ``source_file``.
 
     No mark applies. The stream tracks which files are new, and each batch of them is read as any
@@ -40,7 +45,7 @@ def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress, files_
     spark = bronze.spark
     bronze.create_if_absent(StructType([StructField(SOURCE_FILE, StringType()), *BRONZE_SCHEMA]))
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    arrivals = reader.options(**WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch).load(str(source))
+    arrivals = reader.options(**_WATCH_OPTIONS).load(str(source))
 
     def load(files: DataFrame, batch: Batch) -> None:
         base = bronze.current()

@@ -4,12 +4,11 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from larder.sources.archive import unpack_files
 from larder.sources.files import Location
 from larder.sources.scratch import scratch_folder
-from larder.streaming.ingest import WATCH_OPTIONS
+from larder.streaming.ingest import watch_parquet
 from larder.streaming.sinks import Progress
 
 N_DELIVERIES = 3
@@ -18,11 +17,6 @@ N_DELIVERIES = 3
 _ANY_DELIVERY = f"int(rand(0) * {N_DELIVERIES})"
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared ``schema``."""
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch).parquet(str(folder))
-
-
 def replay_table(rows: DataFrame, start: Callable[[DataFrame, Progress], StreamingQuery]) -> None:
     """Deliver all ``rows``, unchanged and in mixed order, to the job that ``start`` makes of a stream.
 

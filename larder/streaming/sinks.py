@@ -81,6 +81,8 @@ class FoldingTable(VersionedTable):
         """Fold ``rows`` into the table. The last piece of the version returned holds this batch alone."""
         base = self.current()
         if batch.is_in(base):
+            while batch.is_in(earlier := self.version(base.version_no - 1)):
+                base = earlier
             return base
         sizes = base.folder_rows
         outgrown = next((k for k in range(len(sizes) - 1) if sizes[k] <= sum(sizes[k + 1 :])), None)

@@ -11,11 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.schema import BRONZE_SCHEMA, PRODUCT_COLUMNS, SILVER_SCHEMA
+from larder.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from larder.schema import BRONZE_SCHEMA, HEADER_SPELLINGS, PRODUCT_COLUMNS, SILVER_SCHEMA
 from larder.sources.catalogue import TABLES, table_path
+from tests.odd_catalogue import encode_record
 
 RAW_SCHEMA = StructType([BRONZE_SCHEMA[name] for name in PRODUCT_COLUMNS])
 
+# Sends small inputs down the paths meant for large ones: keys turn hot, nothing is broadcast, blocks stay apart.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: 20,
+    BROADCAST_BYTES_SETTING: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+}
+
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which absent columns are null."""
@@ -33,6 +44,12 @@ def raw_frame(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return frame(spark, RAW_SCHEMA, rows)
 
 
+def dump_text(*rows: Mapping) -> str:
+    """A dump file with these raw rows."""
+    header = [HEADER_SPELLINGS.get(name, name) for name in PRODUCT_COLUMNS]
+    return "\n".join(map(encode_record, [header, *([row.get(name) for name in PRODUCT_COLUMNS] for row in rows)]))
+
+
 def product(code: str, time: int = 1, name: str = "Oat bar", **fields: object) -> dict:
     """One silver row."""
     return {"code": code, "last_modified_t": time, "product_name": name, **fields}
