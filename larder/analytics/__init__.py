@@ -1 +1 @@
-"""Questions asked of the layers: exploration, data quality, markets, ingredients, entities and models."""
+"""Questions about the catalogue. Each function takes DataFrames of a layer and returns a DataFrame."""

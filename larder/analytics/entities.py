@@ -1,9 +1,10 @@
 """Structure that no single row shows: the category hierarchy, brand families and articles with several codes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.text import distinct_items, list_items
-from larder.operators.columns import aggregate
+from larder.operators.columns import computed_once
 from larder.operators.graph import connected_components, shortest_paths
 from larder.operators.skew import Lookup
 from larder.schema import BRANDS, CATEGORIES, CODE, NAME
@@ -11,22 +12,31 @@ from larder.schema import BRANDS, CATEGORIES, CODE, NAME
 
 def category_ancestors(silver: DataFrame) -> DataFrame:
     """Every ancestor of every category, pieced together from the partial paths on products, with its distance."""
-    paths = silver.selectExpr(f"explode(array({list_items(CATEGORIES)})) AS path")
-    steps = paths.selectExpr("path", "posexplode(path) AS (place, source)").where("place > 0")
-    links = steps.selectExpr("source", "path[place - 1] AS target")
-    return shortest_paths(links).selectExpr("source AS category", "target AS ancestor", "n_steps")
+    paths = computed_once(silver.select(CATEGORIES).distinct(), {"path": list_items(F.col(CATEGORIES))})
+    links = (
+        paths.select("path", F.posexplode("path").alias("place", "source"))
+        .where(F.col("place") > 0)
+        .select("source", F.get("path", F.col("place") - 1).alias("target"))
+    )
+    return shortest_paths(links).toDF("category", "ancestor", "n_steps")
 
 
 def brand_families(silver: DataFrame) -> DataFrame:
     """Each lower-cased brand with its family: all brands that it shares a product with, directly or through others."""
-    lists = silver.selectExpr(f"explode(array({distinct_items(f'lower({BRANDS})')})) AS names")
+    lists = computed_once(silver.groupBy(BRANDS).count(), {"names": distinct_items(F.lower(BRANDS))})
     # Linking each brand to the first of its list connects the list without forming all its pairs.
-    listings = lists.selectExpr("explode(names) AS brand", "get(names, 0) AS first_brand")
-    families = connected_components(listings.toDF("a", "b")).withColumnRenamed("node", "brand")
+    listings = lists.select(F.explode("names").alias("brand"), F.get("names", 0).alias("first_brand"), "count")
+    families = connected_components(listings.select("brand", "first_brand").toDF("a", "b"))
     return (
-        aggregate(listings, ["brand"], n_products="count(*)")
-        .join(families, "brand", "left")
-        .selectExpr("brand", "coalesce(smallest, brand) AS family_brand", "coalesce(n_nodes, 1) AS n_brands", "n_products")
+        listings.groupBy("brand")
+        .agg(F.sum("count").alias("n_products"))
+        .join(families.withColumnRenamed("node", "brand"), "brand", "left")
+        .select(
+            "brand",
+            F.coalesce("smallest", "brand").alias("family_brand"),
+            F.coalesce("n_nodes", F.lit(1)).alias("n_brands"),
+            "n_products",
+        )
     )
 
 
@@ -37,12 +47,20 @@ def duplicate_groups(silver: DataFrame) -> DataFrame:
     and surrounding spaces. Links chain. Each code is tied to the smallest code with the same trait,
     so a trait shared by n codes costs n links, not n squared.
     """
-    bare_code = f"nullif(trim(LEADING '0' FROM trim({CODE})), '')"
-    traits = silver.selectExpr(
-        CODE, f"stack(2, 'code', {bare_code}, '', 'name', lower(trim({NAME})), lower(trim({BRANDS}))) AS (kind, text, brand)"
-    ).where("text IS NOT NULL AND brand IS NOT NULL")
-    trait = ["kind", "text", "brand"]
-    ends = aggregate(traits, trait, least_code=f"min({CODE})", greatest_code=f"max({CODE})")
-    shared = Lookup(ends.where("least_code != greatest_code").drop("greatest_code"))
-    links = shared.join_to(traits, trait).selectExpr(f"{CODE} AS a", "least_code AS b")
-    return connected_components(links).selectExpr(f"node AS {CODE}", "smallest AS group_code", "n_nodes AS n_codes")
+
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(name))
+
+    # A trait is text: a bare code, or a name and its brands after the name's length, which keeps the two apart.
+    bare_code = F.nullif(F.ltrim(F.trim(CODE), F.lit("0")), F.lit(""))
+    by_code = F.concat(F.lit("code "), bare_code)
+    by_name = F.concat(F.length(plain(NAME)).cast("string"), F.lit(" "), plain(NAME), plain(BRANDS))
+    traits = silver.select(CODE, F.explode(F.array(by_code, by_name)).alias("trait")).where(F.isnotnull("trait"))
+    shared = (
+        traits.groupBy("trait")
+        .agg(F.min(CODE).alias("least_code"), F.max(CODE).alias("greatest_code"))
+        .where(F.col("least_code") != F.col("greatest_code"))
+        .drop("greatest_code")
+    )
+    links = Lookup.of(shared).join_to(traits, ["trait"]).select(CODE, "least_code").toDF("a", "b")
+    return connected_components(links).toDF(CODE, "group_code", "n_codes")

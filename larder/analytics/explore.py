@@ -1,13 +1,15 @@
 """An analyst's first look at a wide dump, before any rule is fixed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from larder.functions.numbers import parse_long, rounded_share
-from larder.functions.sql import all_true
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.numbers import parse_long, rounded_share, total
 from larder.functions.tags import strip_tags
 from larder.functions.times import on_calendar, utc_text
 from larder.operators import clean
-from larder.operators.columns import aggregate, computed_once, require_columns
+from larder.operators.columns import computed_once, require_columns
 from larder.operators.profile import approx_quantiles
 from larder.schema import (
     AMOUNT_MARKER,
@@ -37,52 +39,53 @@ def clean_dump(dump: DataFrame) -> DataFrame:
 
 def report(dump: DataFrame) -> DataFrame:
     """One row, from one scan: the dump's size, and the rows, codes, repeats and time range of :func:`clean_dump`."""
-    is_clean = all_true(
-        [clean.has_values(IDENTITY_COLUMNS), clean.in_bounds(NUTRIENT_BOUNDS), clean.has_details(DETAIL_COLUMNS)]
-    )
-    coded = _readable(dump).selectExpr(f"if({is_clean}, {CODE}, NULL) AS {CODE}", MODIFIED)
-    dated = computed_once(coded, {"seconds": on_calendar(parse_long(MODIFIED))})
-    per_code = aggregate(dated, [CODE], n="count(*)", low="min(seconds)", high="max(seconds)")
-    totals = aggregate(
-        per_code,
-        [],
-        n_rows="coalesce(sum(n), 0)",
-        n_clean_rows=f"coalesce(sum(n) FILTER (WHERE {CODE} IS NOT NULL), 0)",
-        n_codes=f"count({CODE})",
-        low="min(low)",
-        high="max(high)",
+    is_clean = clean.has_values(IDENTITY_COLUMNS) & clean.in_bounds(NUTRIENT_BOUNDS) & clean.has_details(DETAIL_COLUMNS)
+    # The rows that cleaning drops are counted under a null code.
+    coded = _readable(dump).select(F.when(is_clean, F.col(CODE)).alias(CODE), MODIFIED)
+    seconds = on_calendar(F.col(MODIFIED))
+    per_code = (
+        computed_once(coded, {MODIFIED: parse_long(F.col(MODIFIED))})
+        .groupBy(CODE)
+        .agg(F.count("*").alias("n"), F.min(seconds).alias("earliest"), F.max(seconds).alias("latest"))
     )
-    return totals.selectExpr(
-        f"{len(dump.columns)} AS n_columns",
-        f"{len(amount_columns(dump))} AS n_nutrient_columns",
-        "n_rows",
-        "n_clean_rows",
-        "n_codes",
-        "n_clean_rows - n_codes AS n_duplicate_rows",
-        "try_divide(n_clean_rows - n_codes, n_clean_rows) AS duplicate_share",
-        f"{utc_text('low')} AS min_date",
-        f"{utc_text('high')} AS max_date",
+
+    def of_clean_rows(name: str) -> Column:
+        return F.when(F.isnotnull(CODE), F.col(name))
+
+    n_clean_rows, n_codes = total(of_clean_rows("n")), F.count(CODE)
+    return per_code.agg(
+        F.lit(len(dump.columns)).alias("n_columns"),
+        F.lit(len(amount_columns(dump))).alias("n_nutrient_columns"),
+        total("n").alias("n_rows"),
+        n_clean_rows.alias("n_clean_rows"),
+        n_codes.alias("n_codes"),
+        (n_clean_rows - n_codes).alias("n_duplicate_rows"),
+        F.try_divide(n_clean_rows - n_codes, n_clean_rows).alias("duplicate_share"),
+        utc_text(F.min(of_clean_rows("earliest"))).alias("min_date"),
+        utc_text(F.max(of_clean_rows("latest"))).alias("max_date"),
     )
 
 
 def row_nulls(dump: DataFrame) -> DataFrame:
     """How many plausible rows lack how many of their details, and whether the empty-row filter keeps them."""
-    counted = _plausible(dump).selectExpr(f"{clean.null_count(DETAIL_COLUMNS)} AS null_count")
-    share = rounded_share("null_count", str(len(DETAIL_COLUMNS)))
-    return aggregate(counted, ["null_count"], n_rows="count(*)").selectExpr(
-        "null_count", f"{share} AS null_perc", "n_rows", f"{share} < 1 AS is_kept"
+    share = rounded_share(F.col("null_count"), F.lit(len(DETAIL_COLUMNS)))
+    return (
+        _plausible(dump)
+        .groupBy(clean.null_count(DETAIL_COLUMNS).alias("null_count"))
+        .agg(F.count("*").alias("n_rows"))
+        .select("null_count", share.alias("null_perc"), "n_rows", (share < 1).alias("is_kept"))
     )
 
 
-def nutrient_quantiles(dump: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 95, 99)) -> DataFrame:
+def nutrient_quantiles(dump: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Approximate quantiles of each nutrient with the outliers still in, from which bounds can be chosen."""
     return approx_quantiles(_named(dump), NUTRIENTS, percents).withColumnRenamed("col_name", "nutrient")
 
 
 def peek_ingredients(dump: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` raw tag lists beside their parsed form."""
-    tagged = clean_dump(dump).where(f"{TAGS} IS NOT NULL")
-    return tagged.selectExpr(CODE, TAGS, f"{strip_tags(TAGS)} AS parsed_tags").limit(n)
+    tagged = clean_dump(dump).where(F.isnotnull(TAGS))
+    return tagged.select(CODE, TAGS, strip_tags(F.col(TAGS)).alias("parsed_tags")).limit(n)
 
 
 def _readable(dump: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Catalogue growth from one small, mergeable summary per load, so that old loads are never read again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from larder.functions.text import null_if_missing
-from larder.operators.columns import aggregate
-from larder.operators.profile import MERGE_LANE, distinct_sketch
+from larder.operators.sketches import LANE, distinct_sketch, with_lane
 from larder.schema import CODE, INGESTED
 
 # 2^16 registers: at most 64 KB per load, and a standard error of 0.4%.
@@ -13,17 +13,22 @@ SKETCH_PRECISION = 16
 
 def load_summaries(bronze: DataFrame) -> DataFrame:
     """Per load, its row count and a sketch of its codes. Append these to a table as loads arrive."""
-    sketch = distinct_sketch(null_if_missing(CODE), SKETCH_PRECISION)
-    lanes = aggregate(bronze.selectExpr("*", f"{MERGE_LANE} AS lane"), [INGESTED, "lane"], n="count(*)", sketch=sketch)
-    return aggregate(lanes, [INGESTED], n_rows="sum(n)", code_sketch="hll_union_agg(sketch)")
+    sketch = distinct_sketch(null_if_missing(F.col(CODE)), SKETCH_PRECISION)
+    return (
+        with_lane(bronze)
+        .groupBy(INGESTED, LANE)
+        .agg(F.count("*").alias("n_rows"), sketch.alias("code_sketch"))
+        .groupBy(INGESTED)
+        .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("code_sketch").alias("code_sketch"))
+    )
 
 
 def catalogue_growth(summaries: DataFrame) -> DataFrame:
     """Per load, the estimated number of different codes in it and in all loads up to it."""
-    so_far = f"hll_union_agg(code_sketch) OVER (ORDER BY {INGESTED} ROWS UNBOUNDED PRECEDING)"
-    return summaries.selectExpr(
+    so_far = Window.orderBy(INGESTED).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return summaries.select(
         INGESTED,
         "n_rows",
-        "hll_sketch_estimate(code_sketch) AS approx_codes",
-        f"hll_sketch_estimate({so_far}) AS approx_codes_so_far",
+        F.hll_sketch_estimate("code_sketch").alias("approx_codes"),
+        F.hll_sketch_estimate(F.hll_union_agg("code_sketch").over(so_far)).alias("approx_codes_so_far"),
     )

@@ -3,25 +3,33 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from larder.functions.numbers import exact_ratio
-from larder.functions.tags import ingredient_set, joined, parse_tags, recipe, tag_language, tag_name
+from larder.functions.numbers import exact_ratio, total
+from larder.functions.tags import ingredient_set, parse_tags, recipe, tag_language, tag_name
 from larder.functions.text import is_missing
-from larder.operators.columns import aggregate, computed_once
+from larder.operators.columns import computed_once
 from larder.operators.dedupe import top_per_key
 from larder.operators.itemsets import frequent_itemsets, frequent_pairs, weighted_baskets
-from larder.operators.profile import heavy_hitters
 from larder.operators.similarity import similar_sets
+from larder.operators.sketches import heavy_hitters
 from larder.schema import CODE, GRADE, MODIFIED, TAGS
-from larder.sources.scratch import materialize_measured
+from larder.sources.scratch import materialize, materialize_measured
 
 
 def unnest_tags(raw: DataFrame) -> DataFrame:
     """One row per piece of each raw tag list, with its place, its language and its name."""
-    tagged = raw.where(f"NOT {is_missing(CODE)} AND NOT {is_missing(TAGS)}")
-    return tagged.selectExpr(CODE, MODIFIED, f"posexplode(split({TAGS}, ',')) AS (place, tag)").selectExpr(
-        CODE, MODIFIED, "place + 1 AS tag_no", f"{tag_language('tag')} AS tag_language", f"{tag_name('tag')} AS ingredient"
+    return (
+        raw.where(~is_missing(F.col(CODE)) & ~is_missing(F.col(TAGS)))
+        .select(CODE, MODIFIED, F.posexplode(F.split(TAGS, ",")).alias("place", "tag"))
+        .select(
+            CODE,
+            MODIFIED,
+            (F.col("place") + 1).alias("tag_no"),
+            tag_language(F.col("tag")).alias("tag_language"),
+            tag_name(F.col("tag")).alias("ingredient"),
+        )
     )
 
 
@@ -30,21 +38,21 @@ def dominant_ingredients(raw: DataFrame, min_share: float = 1 / 200) -> DataFram
 
     The cut is made a tenth lower, which covers the sketch's error, so none of them is missed.
     """
-    tags = raw.where(f"NOT {is_missing(TAGS)}").selectExpr(f"explode({parse_tags(TAGS)}) AS ingredient")
-    found = heavy_hitters(tags.where("ingredient != ''"), "ingredient", 0.9 * min_share, math.ceil(30 / min_share))
+    ingredients = (
+        raw.where(~is_missing(F.col(TAGS)))
+        .select(F.explode(parse_tags(F.col(TAGS))).alias("ingredient"))
+        .where(F.col("ingredient") != "")
+    )
+    found = heavy_hitters(ingredients, "ingredient", 0.9 * min_share, tracked=math.ceil(30 / min_share))
     return found.withColumnRenamed("n_total", "n_tags_total")
 
 
 def ingredient_pairs(silver: DataFrame, min_recipes: int = 5) -> DataFrame:
     """The pairs that at least ``min_recipes`` recipes hold, and their lift: how much more often than by chance."""
     recipes, n_recipes = _stored_recipes(silver)
-    return frequent_pairs(recipes, min_recipes).selectExpr(
-        "a AS ingredient_a",
-        "b AS ingredient_b",
-        "n_both",
-        "n_a",
-        "n_b",
-        f"double(n_both) * {n_recipes} / (double(n_a) * n_b) AS lift",
+    lift = F.col("n_both") * float(n_recipes) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return frequent_pairs(recipes, min_recipes).select(
+        F.col("a").alias("ingredient_a"), F.col("b").alias("ingredient_b"), "n_both", "n_a", "n_b", lift.alias("lift")
     )
 
 
@@ -53,34 +61,33 @@ def frequent_sets(
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` ingredients found in ``min_recipes`` recipes and in ``min_support`` of all."""
     recipes, n_recipes = _stored_recipes(silver)
-    return frequent_itemsets(recipes, max(min_recipes, math.ceil(n_recipes * min_support)), max_size).selectExpr(
-        f"{joined('itemset')} AS ingredient_set",
-        "size(itemset) AS n_ingredients",
-        "n_baskets AS n_products",
-        f"try_divide(n_baskets, {n_recipes}) AS support",
+    return frequent_itemsets(recipes, max(min_recipes, math.ceil(n_recipes * min_support)), max_size).select(
+        F.array_join("itemset", ",").alias("ingredient_set"),
+        F.size("itemset").alias("n_ingredients"),
+        F.col("n_baskets").alias("n_products"),
+        F.try_divide("n_baskets", F.lit(n_recipes)).alias("support"),
     )
 
 
 def grade_lift(silver: DataFrame, n: int = 10, min_products: int = 10) -> DataFrame:
     """Per grade, the ``n`` ingredients whose share in that grade most exceeds their share among all graded products."""
-    graded = silver.where(f"{GRADE} IS NOT NULL").select(GRADE, TAGS)
-    recipes = computed_once(graded, {TAGS: ingredient_set(TAGS)}).where(f"size({TAGS}) > 0")
-    listed = recipes.selectExpr(GRADE, f"explode({TAGS}) AS ingredient")
-    counts = aggregate(listed, [GRADE, "ingredient"], n_in_grade="count(*)").selectExpr(
-        "*", "sum(n_in_grade) OVER (PARTITION BY ingredient) AS n_overall"
+    in_grade, overall, is_ingredient = F.col("n_in_grade"), F.col("n_overall"), F.col("ingredient") != ""
+    graded = silver.where(F.isnotnull(GRADE)).select(GRADE, TAGS)
+    # The empty tag is no ingredient. Adding it to every recipe counts the products themselves in the same pass.
+    counts = materialize(
+        computed_once(graded, {TAGS: ingredient_set(F.col(TAGS))})
+        .where(F.size(TAGS) > 0)
+        .select(GRADE, F.explode(F.array_append(TAGS, "")).alias("ingredient"))
+        .groupBy(GRADE, "ingredient")
+        .agg(F.count("*").alias("n_in_grade"))
+        .withColumn("n_overall", F.sum(in_grade).over(Window.partitionBy("ingredient")))
     )
+    sizes = counts.where(~is_ingredient).select(GRADE, in_grade.alias("grade_size"), overall.alias("overall_size"))
     # Within a grade the lift is this ratio times a constant, so the sizes are needed only for the winners.
-    best_first = [f"{exact_ratio('n_in_grade', 'n_overall')} DESC", "n_in_grade DESC", "ingredient"]
-    top = top_per_key(counts.where(f"n_overall >= {min_products}"), [GRADE], best_first, n)
-    sizes = aggregate(
-        aggregate(recipes, [GRADE], n="count(*)"),
-        [],
-        sizes=f"struct(sum(n) AS overall, map_from_entries(collect_list(struct({GRADE}, n))) AS by_grade)",
-    )
-    lift = f"(n_in_grade / sizes.by_grade[{GRADE}]) / (n_overall / sizes.overall)"
-    return top.withColumn("sizes", sizes.scalar()).selectExpr(
-        GRADE, "ingredient", "n_in_grade", "n_overall", f"{lift} AS lift", "rank_no"
-    )
+    best_first = [exact_ratio(in_grade, overall).desc(), in_grade.desc(), "ingredient"]
+    top = top_per_key(counts.where(is_ingredient & (overall >= min_products)), [GRADE], best_first, n)
+    lift = (in_grade / F.col("grade_size")) / (overall / F.col("overall_size"))
+    return top.join(sizes, GRADE).select(GRADE, "ingredient", in_grade, overall, lift.alias("lift"), "rank_no")
 
 
 def similar_recipes(silver: DataFrame, threshold: Fraction = Fraction(4, 5), min_size: int = 8) -> DataFrame:
@@ -88,14 +95,24 @@ def similar_recipes(silver: DataFrame, threshold: Fraction = Fraction(4, 5), min
 
     Recipes with fewer than ``min_size`` members are left out, because they match by chance.
     """
-    pairs = similar_sets(weighted_baskets(silver, recipe(TAGS), min_size), threshold)
-    one, other = (f"struct({joined(f'{side}.items')} AS text, {side}.weight AS weight)" for side in ("one", "other"))
-    return pairs.selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b", "similarity").selectExpr(
-        "a.text AS recipe_a", "b.text AS recipe_b", "similarity", "a.weight AS n_products_a", "b.weight AS n_products_b"
+
+    def spelled(side: str) -> Column:
+        return F.struct(F.array_join(f"{side}.items", ",").alias("text"), F.col(f"{side}.weight").alias("n"))
+
+    return (
+        similar_sets(weighted_baskets(silver, recipe(F.col(TAGS)), min_size), threshold)
+        .select(F.sort_array(F.array(spelled("one"), spelled("other"))).alias("pair"), "similarity")
+        .selectExpr(
+            "pair[0].text AS recipe_a",
+            "pair[1].text AS recipe_b",
+            "similarity",
+            "pair[0].n AS n_products_a",
+            "pair[1].n AS n_products_b",
+        )
     )
 
 
 def _stored_recipes(silver: DataFrame) -> tuple[DataFrame, int]:
     """The different non-empty recipes with their weights, and the number of products that have one."""
-    recipes, measured = materialize_measured(weighted_baskets(silver, recipe(TAGS)), n="coalesce(sum(weight), 0)")
-    return recipes, measured["n"]
+    recipes, measured = materialize_measured(weighted_baskets(silver, recipe(F.col(TAGS))), n_products=total("weight"))
+    return recipes, measured["n_products"]

@@ -1,45 +1,70 @@
 """Nutrition by country, brand, food group, category and label. Here the lists in silver are split into their items."""
 
+from collections.abc import Iterable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import exact_ratio
-from larder.functions.sql import literals
+from larder.functions.numbers import exact_ratio, total
 from larder.functions.text import distinct_items
-from larder.layers.gold import average_name
-from larder.operators.columns import aggregate, to_long
+from larder.layers.gold import average_name, grade_by_country
+from larder.operators.columns import to_long
 from larder.operators.dedupe import top_per_key
 from larder.operators.quantiles import exact_quantiles, value_counts
 from larder.operators.skew import Lookup
-from larder.schema import BRANDS, CATEGORIES, COUNTRIES, ENERGY, FOOD_GROUP, GRADE, GRADES, LABELS, NUTRIENTS, SALT, SUGARS
+from larder.schema import (
+    BRANDS,
+    CATEGORIES,
+    COUNTRIES,
+    ENERGY,
+    FOOD_GROUP,
+    GRADE,
+    GRADES,
+    LABELS,
+    NUTRIENTS,
+    SALT,
+    SUGARS,
+)
+from larder.sources.scratch import materialize
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 
+# The names of a cube's grains over food group and grade, in the order of Spark's grouping id.
+GRAINS = ("group_grade", "group", "grade", "total")
+
 
 def grade_mix(silver: DataFrame) -> DataFrame:
     """Per single country, its products by grade and the share of a and b among the graded ones."""
-    sold = silver.selectExpr(f"explode({distinct_items(COUNTRIES)}) AS country", GRADE)
-    per_grade = {f"n_{grade}": f"count_if({GRADE} = '{grade}')" for grade in GRADES}
-    n_graded = f"({' + '.join(per_grade)})"
-    return aggregate(sold, ["country"], n_products="count(*)", **per_grade).selectExpr(
-        "*", f"n_products - {n_graded} AS n_ungraded", f"try_divide(n_a + n_b, {n_graded}) AS share_ab"
+    n_products = F.col("n_products")
+    per_grade = {f"n_{grade}": total(F.when(F.col(GRADE) == grade, n_products)) for grade in GRADES}
+    n_graded = sum(map(F.col, per_grade))
+    # Counting per list first leaves few lists to split.
+    return (
+        grade_by_country(silver)
+        .withColumn("country", _each_item(F.col(COUNTRIES)))
+        .groupBy("country")
+        .agg(F.sum(n_products).alias("n_products"), *(count.alias(name) for name, count in per_grade.items()))
+        .withColumn("n_ungraded", n_products - n_graded)
+        .withColumn("share_ab", F.try_divide(F.col("n_a") + F.col("n_b"), n_graded))
     )
 
 
 def best_brands(silver: DataFrame, n: int = 10, min_products: int = 3) -> DataFrame:
     """Per single country, the ``n`` brands with the best mean grade, where a counts 1 point and e counts 5."""
-    sold = (
-        silver.selectExpr(COUNTRIES, BRANDS, f"array_position(array({literals(GRADES)}), {GRADE}) AS points")
-        .where("points > 0")
-        .selectExpr(COUNTRIES, "points", f"explode({distinct_items(f'lower({BRANDS})')}) AS brand")
-        .selectExpr(f"explode({distinct_items(COUNTRIES)}) AS country", "brand", "points")
+    points, n_products = F.col("points"), F.col("n_products")
+    scores = (
+        silver.where(F.col(GRADE).isin(*GRADES))
+        .select(COUNTRIES, BRANDS, F.array_position(F.lit(list(GRADES)), F.col(GRADE)).alias("points"))
+        .withColumn("brand", _each_item(F.lower(BRANDS)))
+        .withColumn("country", _each_item(F.col(COUNTRIES)))
+        .groupBy("country", "brand")
+        .agg(F.count("*").alias("n_products"), F.sum(points).alias("points"))
+        .where(n_products >= min_products)
     )
-    scores = aggregate(sold, ["country", "brand"], n_products="count(*)", points="sum(points)")
-    best_first = [exact_ratio("points", "n_products"), "n_products DESC", "brand"]
-    return top_per_key(scores.where(f"n_products >= {min_products}"), ["country"], best_first, n).selectExpr(
-        "country", "brand", "n_products", "points / n_products AS avg_points", "rank_no"
+    best_first = [exact_ratio(points, n_products), n_products.desc(), "brand"]
+    return top_per_key(scores, ["country"], best_first, n).select(
+        "country", "brand", n_products, (points / n_products).alias("avg_points"), "rank_no"
     )
 
 
@@ -49,46 +74,72 @@ def nutrition_cube(silver: DataFrame) -> DataFrame:
     Rows are first reduced to one per group, grade and brand, so that only those are multiplied by the cube.
     """
     nutrients = (ENERGY, SUGARS, SALT)
-    partial = {f"{part}_{name}": f"{part}({name})" for name in nutrients for part in ("sum", "count")}
-    per_brand = aggregate(silver, [FOOD_GROUP, GRADE, BRANDS], n="count(*)", **partial)
-    measures = [
-        "elt(int(grouping_id()) + 1, 'group_grade', 'group', 'grade', 'total') AS grain",
-        "sum(n) AS n_products",
-        f"count(DISTINCT {BRANDS}) AS n_brands",
-        *(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {average_name(name)}" for name in nutrients),
-    ]
-    return per_brand.cube(FOOD_GROUP, GRADE).agg(*map(F.expr, measures)).selectExpr("grain", "* EXCEPT (grain)")
+    per_brand = silver.groupBy(FOOD_GROUP, GRADE, BRANDS).agg(*_partial_sums(nutrients))
+    cube = per_brand.cube(FOOD_GROUP, GRADE).agg(
+        F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("n_rows").alias("n_products"),
+        F.count_distinct(BRANDS).alias("n_brands"),
+        *(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(average_name(name)) for name in nutrients),
+    )
+    return cube.select("grain", FOOD_GROUP, GRADE, "n_products", "n_brands", *map(average_name, nutrients))
 
 
 def category_benchmarks(silver: DataFrame, fence: int = 3) -> DataFrame:
     """Exact quartiles per category and nutrient, and the number of values over ``fence`` quartile ranges outside."""
     keys = ["category", "nutrient"]
-    listed = silver.selectExpr(f"explode({distinct_items(CATEGORIES)}) AS category", *NUTRIENTS)
+    listed = silver.select(_each_item(F.col(CATEGORIES)).alias("category"), *NUTRIENTS)
     counts = value_counts(to_long(listed, NUTRIENTS, "nutrient", "amount", keep=["category"]), keys, "amount")
-    quartiles = Lookup(exact_quantiles(counts, keys, "amount", QUARTILES))
-    margin = f"{fence} * (p75 - p25)"
-    is_usual = f"round(amount, 6) BETWEEN round(p25 - {margin}, 6) AND round(p75 + {margin}, 6)"
-    return aggregate(quartiles.join_to(counts, keys), quartiles.rows.columns, n_unusual=f"sum(if({is_usual}, 0, n_rows))")
+    quartiles = Lookup.of(exact_quantiles(counts, keys, "amount", QUARTILES))
+    low, high = F.col("p25"), F.col("p75")
+    margin = fence * (high - low)
+    is_usual = F.round("amount", 6).between(F.round(low - margin, 6), F.round(high + margin, 6))
+    # Rounding is slow, and a value between the quartiles is usual whatever it does.
+    is_unusual = ~F.col("amount").between(low, high) & ~is_usual
+    judged = quartiles.join_to(counts, keys)
+    return judged.groupBy(*quartiles.rows.columns).agg(total(F.when(is_unusual, F.col("n_rows"))).alias("n_unusual"))
 
 
 def label_comparison(silver: DataFrame) -> DataFrame:
     """Per food group and label, mean sugars and salt of the products with the label and of those without.
 
     The side without is the group's total less the side with, so products are never paired with labels
-    they lack. Sums are decimal to keep that subtraction exact.
+    they lack. Partial sums are added as decimals to keep that subtraction exact.
     """
     nutrients = (SUGARS, SALT)
-    sums = "struct(count(*) AS n, " + ", ".join(f"sum({n}) AS sum_{n}, count({n}) AS n_{n}" for n in nutrients) + ")"
-    grouped = silver.where(f"{FOOD_GROUP} IS NOT NULL").selectExpr(
-        FOOD_GROUP, LABELS, *(f"cast({name} AS decimal(28, 18)) AS {name}" for name in nutrients)
+    per_list = silver.where(F.isnotnull(FOOD_GROUP)).groupBy(FOOD_GROUP, LABELS).agg(*_partial_sums(nutrients))
+    per_list = materialize(per_list)
+    sums = F.struct(
+        F.sum("n_rows").alias("n_rows"),
+        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in nutrients),
+        *(total(F.col(f"sum_{name}").cast("decimal(32, 17)")).alias(f"sum_{name}") for name in nutrients),
     )
-    labelled = grouped.selectExpr("*", f"explode({distinct_items(LABELS)}) AS label_name")
-    totals = Lookup(aggregate(grouped, [FOOD_GROUP], whole=sums))
-    means = []
+    wholes = Lookup.of(per_list.groupBy(FOOD_GROUP).agg(sums.alias("whole")))
+    labelled = per_list.withColumn("label_name", _each_item(F.col(LABELS)))
+    parts = labelled.groupBy(FOOD_GROUP, "label_name").agg(sums.alias("part"))
+
+    def with_label(field: str) -> Column:
+        return F.col("part")[field]
+
+    def without_label(field: str) -> Column:
+        return F.col("whole")[field] - with_label(field)
+
+    sides = {"with": with_label, "without": without_label}
+    counts = [side("n_rows").alias(f"n_{suffix}") for suffix, side in sides.items()]
+    means = [
+        F.try_divide(side(f"sum_{name}").cast("double"), side(f"n_{name}")).alias(f"{average_name(name)}_{suffix}")
+        for name in nutrients
+        for suffix, side in sides.items()
+    ]
+    return wholes.join_to(parts, [FOOD_GROUP]).select(FOOD_GROUP, "label_name", *counts, *means)
+
+
+def _each_item(text: Column) -> Column:
+    return F.explode(distinct_items(text))
+
+
+def _partial_sums(nutrients: Iterable[str]) -> list[Column]:
+    """Aggregates from which the means of coarser groups can be made: ``n_rows``, ``sum_<name>`` and ``n_<name>``."""
+    sums = [F.count("*").alias("n_rows")]
     for name in nutrients:
-        rest = f"double(whole.sum_{name} - coalesce(part.sum_{name}, 0)), whole.n_{name} - part.n_{name}"
-        means.append(f"try_divide(double(part.sum_{name}), part.n_{name}) AS {average_name(name)}_with")
-        means.append(f"try_divide({rest}) AS {average_name(name)}_without")
-    return totals.join_to(aggregate(labelled, [FOOD_GROUP, "label_name"], part=sums), [FOOD_GROUP]).selectExpr(
-        FOOD_GROUP, "label_name", "part.n AS n_with", "whole.n - part.n AS n_without", *means
-    )
+        sums += [F.sum(name).alias(f"sum_{name}"), F.count(name).alias(f"n_{name}")]
+    return sums

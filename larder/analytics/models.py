@@ -1,89 +1,87 @@
-"""Models that propose what contributors left out, and a segmentation of products by their nutrients.
+"""Models that propose what contributors left out.
 
 Each learner marks rows in ``split_name``: unlabelled if the value is absent, test if the code ends
 in 0 or 5, else train. Splitting by code keeps a product's repeated rows on one side. Only train
 rows reach the fit, so the test rows measure how well the proposals can be trusted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, all_true, literal, literals
 from larder.functions.tags import ingredient_set
-from larder.operators.columns import aggregate
-from larder.schema import CODE, ENERGY, FAT, FOOD_GROUP, GRADE, KCAL_PER_GRAM, MODIFIED, NAME, NUTRIENT_BOUNDS, NUTRIENTS, TAGS
-
-# A product as a point. Energy is counted as the grams of fat that yield it, so that all axes run to 100.
-NUTRIENT_POINT = f"array({', '.join(f'{n} / {KCAL_PER_GRAM[FAT]}' if n == ENERGY else n for n in NUTRIENTS)})"
-
-IS_TRAIN = "split_name = 'train'"
-
-# A classifier holds a weight per class and feature. These two bound it at 128 MB.
-_MAX_CLASSES = 256
-_N_HASHED_FEATURES = 1 << 16
-
-
-def with_values(silver: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows in which none of the columns ``names`` is null."""
-    return silver.where(all_true(f"{name} IS NOT NULL" for name in names))
+from larder.schema import (
+    CODE,
+    ENERGY,
+    FOOD_GROUP,
+    GRADE,
+    KCAL_PER_GRAM,
+    MODIFIED,
+    NAME,
+    NUTRIENT_BOUNDS,
+    NUTRIENTS,
+    TAGS,
+)
+
+SPLIT = "split_name"
+
+# Naive Bayes holds a weight per class and hashed term. The more classes, the fewer terms, so it stays under 128 MB.
+_MOST_WEIGHTS = 1 << 24
+_MOST_HASHED_TERMS = 1 << 16
 
 
 def with_split(rows: DataFrame, label: str) -> DataFrame:
     """Add ``split_name`` for learning the column ``label``."""
-    split = f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN right({CODE}, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
-    return rows.selectExpr("*", f"{split} AS split_name")
+    is_held_out = F.right(CODE, F.lit(1)).isin("0", "5")
+    return rows.withColumn(SPLIT, F.when(F.isnull(label), "unlabelled").when(is_held_out, "test").otherwise("train"))
+
+
+def train_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SPLIT) == "train")
 
 
 def predict_grade(silver: DataFrame) -> DataFrame:
     """A grade for every product with all seven nutrients. Grades follow thresholds, which suits a decision tree."""
-    rows = with_split(with_values(silver, NUTRIENTS), GRADE).withColumn("features", array_to_vector(F.expr(NUTRIENT_POINT)))
+    rows = silver.dropna(subset=NUTRIENTS).withColumn("features", array_to_vector(F.array(*NUTRIENTS)))
     tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
-    return _classify(rows, GRADE, tree, "predicted_grade")
+    return _classify(rows, GRADE, "predicted_grade", lambda n_classes: tree)
 
 
 def predict_food_group(silver: DataFrame) -> DataFrame:
     """A food group for every product, by naive Bayes over the words of its name and its ingredients."""
-    words = f"array_distinct(regexp_extract_all(lower({NAME}), {literal(r'[\p{L}\p{N}]+')}, 0))"
+    # Going through upper case first also equates spellings such as "süß" and "SÜSS".
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper(NAME)), F.lit(r"[\p{L}\p{N}]+"), 0))
     # No tag holds a comma, so one keeps a word apart from the ingredient of the same spelling.
-    terms = f"concat(transform({words}, word -> concat(',', word)), coalesce({ingredient_set(TAGS)}, array()))"
-    rows = with_split(silver, FOOD_GROUP).selectExpr("*", f"{terms} AS terms")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_HASHED_FEATURES)
-    return _classify(rows, FOOD_GROUP, Pipeline(stages=[hashing, NaiveBayes(smoothing=0.02)]), "predicted_group")
+    marked_words = F.transform(words, lambda word: F.concat(F.lit(","), word))
+    rows = silver.withColumn("terms", F.concat(marked_words, F.coalesce(ingredient_set(F.col(TAGS)), F.array())))
+
+    def naive_bayes(n_classes: int) -> Estimator:
+        n_terms = max(1, min(_MOST_HASHED_TERMS, _MOST_WEIGHTS // n_classes))
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_terms)
+        return Pipeline(stages=[hashing, NaiveBayes(smoothing=0.02)])
+
+    return _classify(rows, FOOD_GROUP, "predicted_group", naive_bayes)
 
 
 def impute_energy(silver: DataFrame) -> DataFrame:
     """Energy predicted from fat, carbohydrates and proteins, and filled in where a product lacks it."""
-    rows = with_split(with_values(silver, list(KCAL_PER_GRAM)), ENERGY)
-    terms = [*KCAL_PER_GRAM, "1"]
-    factors = fit_least_absolute(rows.where(IS_TRAIN), terms, ENERGY, start=[*KCAL_PER_GRAM.values(), 0])
-    low, high = NUTRIENT_BOUNDS[ENERGY]
-    estimate = f"least(greatest({_linear(terms, factors)}, {low}), {high})" if factors else "double(NULL)"
-    return rows.selectExpr(CODE, MODIFIED, "split_name", ENERGY, f"{estimate} AS predicted_kcal").selectExpr(
-        "*", f"coalesce({ENERGY}, predicted_kcal) AS filled_kcal"
-    )
-
-
-def nutrient_clusters(silver: DataFrame, n_clusters: int = 8) -> DataFrame:
-    """The products with all seven nutrients, each with its k-means ``cluster_no``."""
-    rows = with_values(silver, NUTRIENTS).select(CODE, MODIFIED, *NUTRIENTS)
-    # MLlib's k-means fails unless there are two different points.
-    if not aggregate(rows, [], differ=f"min({NUTRIENT_POINT}) != max({NUTRIENT_POINT})").first().differ:
-        return rows.selectExpr("*", "0 AS cluster_no")
-    points = rows.withColumn("features", array_to_vector(F.expr(NUTRIENT_POINT)))
-    model = KMeans(k=n_clusters, maxIter=50, tol=0.1, seed=0, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    rows = with_split(silver.dropna(subset=list(KCAL_PER_GRAM)), ENERGY)
+    terms = [*map(F.col, KCAL_PER_GRAM), F.lit(1.0)]
+    factors = fit_least_absolute(train_rows(rows), terms, F.col(ENERGY), start=[*KCAL_PER_GRAM.values(), 0])
+    low, high = map(F.lit, NUTRIENT_BOUNDS[ENERGY])
+    estimate = F.least(F.greatest(_linear(terms, factors), low), high) if factors else F.lit(None).cast("double")
+    predicted = rows.select(CODE, MODIFIED, SPLIT, ENERGY, estimate.alias("predicted_kcal"))
+    return predicted.withColumn("filled_kcal", F.coalesce(ENERGY, "predicted_kcal"))
 
 
 def fit_least_absolute(
-    rows: DataFrame, terms: Sequence[Expression], target: str, start: Sequence[float], n_passes: int = 3
+    rows: DataFrame, terms: Sequence[Column], target: Column, start: Sequence[float], n_passes: int = 3
 ) -> list[float] | None:
     """Factors for ``terms`` that predict ``target`` with small absolute error; None without rows.
 
@@ -91,12 +89,12 @@ def fit_least_absolute(
     So each pass weights a row by the inverse of its error so far (iteratively reweighted least
     squares). Spark sums the normal equations, a handful of numbers, and they are solved here.
     """
+    error = F.col("_error")
+    weighted_terms = [term / F.greatest(F.abs(error), F.lit(1.0)) for term in terms]
+    sums = [F.sum(left * right) for left in weighted_terms for right in [*terms, error]]
     factors = np.array(start, dtype=float)
     for _ in range(n_passes):
-        errors = rows.selectExpr("*", f"{target} - {_linear(terms, factors)} AS _error")
-        weighted = errors.selectExpr("*", "1 / greatest(abs(_error), 1) AS _weight")
-        sums = ", ".join(f"sum(_weight * {left} * {right})" for left in terms for right in [*terms, "_error"])
-        equations = aggregate(weighted, [], sums=f"array({sums})").first().sums
+        equations = rows.withColumn("_error", target - _linear(terms, factors)).agg(*sums).first()
         if equations[0] is None:
             return None
         system = np.reshape(equations, (len(terms), -1))
@@ -104,18 +102,19 @@ def fit_least_absolute(
     return factors.tolist()
 
 
-def _linear(terms: Sequence[Expression], factors: Sequence[float]) -> Expression:
-    return "(" + " + ".join(f"{literal(float(factor))} * {term}" for term, factor in zip(terms, factors)) + ")"
+def _linear(terms: Sequence[Column], factors: Sequence[float]) -> Column:
+    return sum(term * float(factor) for term, factor in zip(terms, factors))
 
 
-def _classify(rows: DataFrame, label: str, learner: Estimator, predicted: str) -> DataFrame:
-    """Fit ``learner`` on the train rows and give every row its ``predicted`` value of the text column ``label``."""
-    train = rows.where(IS_TRAIN)
-    counts = aggregate(train, [label], n="count(*)")
-    classes = [row[label] for row in counts.orderBy(F.desc("n"), label).take(_MAX_CLASSES)]
-    output = [CODE, MODIFIED, "split_name", label]
+def _classify(rows: DataFrame, label: str, predicted: str, learner: Callable[[int], Estimator]) -> DataFrame:
+    """Give every row its ``predicted`` value of the text column ``label``; ``learner`` takes the number of classes."""
+    rows, output = with_split(rows, label), [CODE, MODIFIED, SPLIT, label]
+    # Every task of a fit hands in statistics of the model's size, so there are no more tasks than cores.
+    train = train_rows(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    indexer = StringIndexer(inputCol=label, outputCol="label").fit(train)
+    classes = indexer.labels
     if len(classes) < 2:
-        return rows.selectExpr(*output, f"string({literals(classes) or 'NULL'}) AS {predicted}")
-    names = f"array({literals(classes)})"
-    indexed = train.selectExpr("*", f"double(array_position({names}, {label}) - 1) AS label").where("label >= 0")
-    return learner.fit(indexed).transform(rows).selectExpr(*output, f"{names}[int(prediction)] AS {predicted}")
+        return rows.select(*output, F.lit(classes[0] if classes else None).cast("string").alias(predicted))
+    scored = learner(len(classes)).fit(indexer.transform(train)).transform(rows)
+    named = IndexToString(inputCol="prediction", outputCol=predicted, labels=classes).transform(scored)
+    return named.select(*output, predicted)

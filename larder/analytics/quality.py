@@ -1,15 +1,18 @@
 """Data-quality reports: what the tolerant reader and the cleaning rules hide, drop or let through."""
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from larder.functions.numbers import exact_product, is_finite, parse_double, parse_long, within
-from larder.functions.sql import Expression, all_true, count_true
+from larder.functions.logic import count_true
+from larder.functions.numbers import exact_product, is_finite, parse_double, parse_long, total, within
+from larder.functions.records import absent_names, header_names, split_fields, split_records
 from larder.functions.text import is_missing, one_of
-from larder.layers.cleaning import CHECKS, typed
+from larder.layers.cleaning import checks, typed
 from larder.operators import clean
-from larder.operators.columns import aggregate, computed_once, require_columns, summarize_columns, to_long
+from larder.operators.columns import computed_once, require_columns, summarize_columns, to_long
 from larder.operators.profile import missing_counts
 from larder.operators.quantiles import exact_quantiles, value_counts
 from larder.schema import (
@@ -33,139 +36,158 @@ from larder.schema import (
     SILVER_SCHEMA,
     SUGARS,
 )
-from larder.sources.tsv import absent_names, header_names, split_fields, split_records
+from larder.sources.scratch import materialize_measured
 
-# The row filters between bronze and silver, in order. Choosing the newest revision follows them.
-ROW_FILTERS = {
-    "required": all_true([CHECKS["no_code"], CHECKS["no_name"]]),
-    "all_null": CHECKS["all_null"],
-    "outliers": CHECKS["outlier"],
-    "has_time": CHECKS["no_time"],
-}
-
-_EXPECTED_ENERGY = " + ".join(f"{kcal} * {name}" for name, kcal in KCAL_PER_GRAM.items())
-
-# Contradictions between nutrients that are each within bounds. Rounding absorbs floating-point noise.
-CONTRADICTIONS = {
-    "sugars_over_carbohydrates": f"{SUGARS} > {CARBOHYDRATES}",
-    "saturated_over_fat": f"{SATURATED_FAT} > {FAT}",
-    "over_100g": f"round({FAT} + {CARBOHYDRATES} + {PROTEINS} + {SALT}, 6) > 100",
-    "energy_mismatch": f"round(abs({ENERGY} - ({_EXPECTED_ENERGY})), 6) > 50",
-}
+# How far the stated energy may lie from what fat, carbohydrates and proteins yield.
+ENERGY_TOLERANCE_KCAL = 50
 
 
 def stage_counts(bronze: DataFrame) -> DataFrame:
     """Rows in, rows out and codes out of each cleaning stage, all from one scan."""
-    n_filters = len(ROW_FILTERS)
-    first_failure = " ".join(f"WHEN NOT ({test}) THEN {n}" for n, test in enumerate(ROW_FILTERS.values()))
-    judged = (
-        typed(require_columns(bronze, PRODUCT_COLUMNS))
-        .selectExpr(CODE, MODIFIED, f"CASE {first_failure} ELSE {n_filters} END AS n_passed")
-        .selectExpr(CODE, "n_passed", f"if(n_passed = {n_filters}, {MODIFIED}, NULL) AS valid_at")
+    passes = checks()
+    filters = {
+        "required": passes["no_code"] & passes["no_name"],
+        "all_null": passes["all_null"],
+        "outliers": passes["outlier"],
+        "has_time": passes["no_time"],
+    }
+    n_filters = len(filters)
+    n_passed = F.coalesce(*(F.when(~test, place) for place, test in enumerate(filters.values())), F.lit(n_filters))
+    judged = typed(require_columns(bronze, PRODUCT_COLUMNS)).select(CODE, MODIFIED, n_passed.alias("n_passed"))
+
+    # left[k] names the count of the rows that are left after stage k; stage 0 is the input.
+    left = [f"after_{stage}" for stage in range(n_filters + 2)]
+    valid_at = F.when(F.col("n_passed") == n_filters, F.col(MODIFIED)).alias("valid_at")
+    per_time = judged.groupBy(CODE, valid_at).agg(
+        *(F.count_if(F.col("n_passed") >= stage).alias(name) for stage, name in enumerate(left[:-1]))
     )
-    # after_k counts the rows that are left after stage k; after_0 is the input.
-    left = {f"after_{k}": f"count_if(n_passed >= {k})" for k in range(n_filters + 1)}
-    per_time = aggregate(judged, [CODE, "valid_at"], **left)
-    newest = {f"after_{n_filters + 1}": f"max_by(after_{n_filters}, valid_at)"}
-    per_code = aggregate(per_time, [CODE], **{name: f"sum({name})" for name in left}, **newest)
-    stages = ", ".join(
-        f"struct({k} AS stage_no, '{name}' AS stage_name, coalesce(sum(after_{k - 1}), 0) AS rows_in,"
-        f" coalesce(sum(after_{k}), 0) AS rows_out, count_if(after_{k} > 0) AS codes_out)"
-        for k, name in enumerate([*ROW_FILTERS, "newest"], start=1)
+    per_code = per_time.groupBy(CODE).agg(
+        *(F.sum(name).alias(name) for name in left[:-1]), F.max_by(left[-2], "valid_at").alias(left[-1])
+    )
+    stages = [
+        F.struct(F.lit(stage), F.lit(name), total(before), total(after), F.count_if(F.col(after) > 0))
+        for stage, (name, before, after) in enumerate(zip([*filters, "newest"], left, left[1:]), start=1)
+    ]
+    return per_code.agg(F.array(*stages).alias("stages")).select(
+        F.inline("stages").alias("stage_no", "stage_name", "rows_in", "rows_out", "codes_out")
     )
-    return aggregate(per_code, [], stages=f"array({stages})").selectExpr("inline(stages)")
 
 
 def schema_check(dump: DataFrame) -> DataFrame:
     """Per silver column, how many of a dump's values are missing or would be lost as unreadable."""
-    readers = {MODIFIED: parse_long(MODIFIED), GRADE: one_of(GRADE, GRADES)} | {n: parse_double(n) for n in NUTRIENTS}
+    readers = {MODIFIED: parse_long, GRADE: lambda text: one_of(text, GRADES), **dict.fromkeys(NUTRIENTS, parse_double)}
+    missing = {name: is_missing(F.col(name)) for name in SILVER_COLUMNS}
 
-    def n_invalid(name: str) -> Expression:
-        return f"count_if(NOT {is_missing(name)} AND {readers[name]} IS NULL)" if name in readers else "0L"
+    def n_invalid(name: str) -> Column:
+        is_invalid = F.isnull(readers[name](F.col(name))) & ~missing[name] if name in readers else F.lit(False)
+        return F.count_if(is_invalid)
 
     counts = summarize_columns(
         require_columns(dump, SILVER_COLUMNS),
         SILVER_COLUMNS,
-        is_required=lambda name: str(not SILVER_SCHEMA[name].nullable),
-        n_missing=lambda name: f"count_if({is_missing(name)})",
+        is_required=lambda name: F.lit(not SILVER_SCHEMA[name].nullable),
+        n_missing=lambda name: F.count_if(missing[name]),
         n_invalid=n_invalid,
     )
-    violations = "if(is_required, n_missing, 0) + n_invalid"
-    return counts.selectExpr("*", f"{violations} AS n_violations", f"{violations} = 0 AS passes")
+    n_violations = F.when(F.col("is_required"), F.col("n_missing")).otherwise(0) + F.col("n_invalid")
+    return counts.withColumns({"n_violations": n_violations, "passes": n_violations == 0})
 
 
 def file_audit(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     """Per file (a key and its ``file_text``): what its header lacks, and its short, long and multi-line records."""
-    needed = [HEADER_SPELLINGS.get(name, name) for name in PRODUCT_COLUMNS]
-    split = computed_once(files.select(file_key, "file_text"), {"records": split_records("file_text")})
-    parts = computed_once(split, {"names": header_names("get(records, 0)"), "body": "slice(records, 2, size(records))"})
-    widths = computed_once(parts, {"widths": f"transform(body, record -> size({split_fields('record')}))"})
-    return widths.selectExpr(
+    split = computed_once(files.select(file_key, "file_text"), {"records": split_records(F.col("file_text"))})
+    parts = computed_once(
+        split, {"names": header_names(F.get("records", 0)), "body": F.slice("records", 2, F.size("records"))}
+    )
+    measured = computed_once(parts, {"widths": F.transform("body", lambda record: F.size(split_fields(record)))})
+    lacking = absent_names(F.col("names"), [HEADER_SPELLINGS.get(name, name) for name in PRODUCT_COLUMNS])
+    n_columns = F.size("names")
+    counted = {
+        "n_records": F.col("body"),
+        "n_short": F.filter("widths", lambda width: width < n_columns),
+        "n_long": F.filter("widths", lambda width: width > n_columns),
+        "n_multiline": F.filter("body", lambda record: record.contains("\n")),
+    }
+    return measured.select(
         file_key,
-        "size(names) AS n_columns",
-        f"array_join({absent_names('names', needed)}, ',') AS missing_columns",
-        f"size({absent_names('names', needed)}) = 0 AS is_accepted",
-        "bigint(size(body)) AS n_records",
-        "bigint(size(filter(widths, width -> width < size(names)))) AS n_short",
-        "bigint(size(filter(widths, width -> width > size(names)))) AS n_long",
-        "bigint(size(filter(body, record -> contains(record, '\\n')))) AS n_multiline",
+        n_columns.alias("n_columns"),
+        F.array_join(lacking, ",").alias("missing_columns"),
+        (F.size(lacking) == 0).alias("is_accepted"),
+        *(F.size(records).cast("long").alias(name) for name, records in counted.items()),
     )
 
 
 def outlier_report(raw: DataFrame) -> DataFrame:
     """Per nutrient, how its bounds are broken and how many rows that alone costs."""
     numbers = clean.cast_numbers(require_columns(raw, NUTRIENTS), doubles=NUTRIENTS)
-    is_broken = {name: f"NOT {within(name, low, high)}" for name, (low, high) in NUTRIENT_BOUNDS.items()}
+    is_broken = {name: ~within(F.col(name), low, high) for name, (low, high) in NUTRIENT_BOUNDS.items()}
+    has_one_cause = F.col("n_broken") == 1
     return summarize_columns(
         computed_once(numbers, {"n_broken": count_true(is_broken.values())}),
         NUTRIENTS,
-        upper_bound=lambda name: str(NUTRIENT_BOUNDS[name][1]),
-        n_values=lambda name: f"count({name})",
-        n_below=lambda name: f"count_if({name} < {NUTRIENT_BOUNDS[name][0]})",
-        n_above=lambda name: f"count_if({name} > {NUTRIENT_BOUNDS[name][1]} AND NOT isnan({name}))",
-        n_nan=lambda name: f"count_if(isnan({name}))",
-        n_sole_cause=lambda name: f"count_if(n_broken = 1 AND {is_broken[name]})",
+        upper_bound=lambda name: F.lit(NUTRIENT_BOUNDS[name][1]),
+        n_values=F.count,
+        n_below=lambda name: F.count_if(F.col(name) < NUTRIENT_BOUNDS[name][0]),
+        n_above=lambda name: F.count_if((F.col(name) > NUTRIENT_BOUNDS[name][1]) & ~F.isnan(name)),
+        n_nan=lambda name: F.count_if(F.isnan(name)),
+        n_sole_cause=lambda name: F.count_if(has_one_cause & is_broken[name]),
     ).withColumnRenamed("col_name", "nutrient")
 
 
 def quantile_bounds(numbers: DataFrame, level: Fraction = Fraction(99, 100)) -> clean.Bounds:
     """Bounds for ``drop_outliers`` taken from the data: 0 to the exact quantile of each nutrient's finite values."""
-    values = to_long(numbers, NUTRIENTS, "nutrient", "amount").where(is_finite("amount"))
+    values = to_long(numbers, NUTRIENTS, "nutrient", "amount").where(is_finite(F.col("amount")))
     quantiles = exact_quantiles(value_counts(values, ["nutrient"], "amount"), ["nutrient"], "amount", {"high": level})
-    limits = {row.nutrient: row.high for row in quantiles.take(len(NUTRIENTS))}
+    limits = {row.nutrient: row.high for row in quantiles.collect()}
     # A nutrient without a finite value has only nulls, which pass any bounds, and values that fail all.
     return {name: (0, limits.get(name, 0)) for name in NUTRIENTS}
 
 
 def contradictions(silver: DataFrame) -> DataFrame:
-    """One row per product and rule in ``CONTRADICTIONS`` that it breaks. A rule that needs a null is not broken."""
-    broken = ", ".join(f"if({test}, '{name}', NULL)" for name, test in CONTRADICTIONS.items())
-    return silver.selectExpr(CODE, MODIFIED, f"explode(array({broken})) AS rule_name").where("rule_name IS NOT NULL")
+    """One row per product and rule that its nutrients break together. A rule that needs a null is not broken."""
+
+    def exceeds(amount: Column, limit: int) -> Column:
+        # Rounding absorbs floating-point noise. It is slow, so only amounts above the limit are rounded.
+        return (amount > limit) & (F.round(amount, 6) > limit)
+
+    expected_energy = sum(kcal * F.col(name) for name, kcal in KCAL_PER_GRAM.items())
+    rules = {
+        "sugars_over_carbohydrates": F.col(SUGARS) > F.col(CARBOHYDRATES),
+        "saturated_over_fat": F.col(SATURATED_FAT) > F.col(FAT),
+        "over_100g": exceeds(F.col(FAT) + F.col(CARBOHYDRATES) + F.col(PROTEINS) + F.col(SALT), 100),
+        "energy_mismatch": exceeds(F.abs(F.col(ENERGY) - expected_energy), ENERGY_TOLERANCE_KCAL),
+    }
+    broken = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
+    return silver.select(CODE, MODIFIED, F.explode(broken).alias("rule_name")).where(F.isnotnull("rule_name"))
 
 
 def bulk_edit_times(dump: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """The seconds stamped on at least two rows and at least ``min_share`` of all dated rows."""
-    dated = computed_once(dump.select(CODE, MODIFIED), {"modified_t": parse_long(MODIFIED)}).where("modified_t IS NOT NULL")
-    seconds = aggregate(dated, ["modified_t"], n_rows="count(*)", n_codes=f"count(DISTINCT {CODE})")
+    dated = computed_once(dump.select(CODE, MODIFIED), {"modified_t": parse_long(F.col(MODIFIED))})
+    dated = dated.where(F.isnotnull("modified_t"))
+    per_second, measured = materialize_measured(dated.groupBy("modified_t").count(), n_dated=total("count"))
+    # At most 1 / min_share seconds qualify, so they can be broadcast, and only their codes are shuffled.
+    bulk = per_second.where(F.col("count") >= max(2, math.ceil(measured["n_dated"] * min_share)))
     return (
-        seconds.withColumn("n_dated", aggregate(dated, [], n="count(*)").scalar())
-        .where(f"n_rows >= 2 AND n_rows * {min_share.denominator} >= n_dated * {min_share.numerator}")
-        .selectExpr("modified_t", "n_rows", "n_codes", "n_rows / n_dated AS row_share")
+        dated.join(F.broadcast(bulk), "modified_t", "semi")
+        .groupBy("modified_t")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(CODE).alias("n_codes"))
+        .withColumn("row_share", F.try_divide("n_rows", F.lit(measured["n_dated"])))
     )
 
 
 def null_drift(bronze: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
     """Per load and column, the share of missing values and whether it moved more than ``tolerance`` since the last."""
-    before = f"lag(struct(n_rows, n_missing)) OVER (PARTITION BY col_name ORDER BY {INGESTED})"
-    difference = f"abs({exact_product('n_missing', 'before.n_rows')} - {exact_product('before.n_missing', 'n_rows')})"
-    common_rows = exact_product("n_rows", "before.n_rows")
-    return (
-        missing_counts(bronze, PRODUCT_COLUMNS, by=[INGESTED])
-        .selectExpr("*", f"{before} AS before")
-        .selectExpr(
-            "* EXCEPT (before)",
-            "n_missing / n_rows AS null_rate",
-            "before.n_missing / before.n_rows AS previous_rate",
-            f"({difference} * {tolerance.denominator} > {common_rows} * {tolerance.numerator}) IS TRUE AS has_drifted",
-        )
+    loads = Window.partitionBy("col_name").orderBy(INGESTED)
+    n_rows, n_missing = F.col("n_rows"), F.col("n_missing")
+    n_rows_before, n_missing_before = F.lag(n_rows).over(loads), F.lag(n_missing).over(loads)
+    # The two shares are compared over their common denominator.
+    difference = F.abs(exact_product(n_missing, n_rows_before) - exact_product(n_missing_before, n_rows))
+    has_drifted = difference * tolerance.denominator > exact_product(n_rows, n_rows_before) * tolerance.numerator
+    return missing_counts(bronze, PRODUCT_COLUMNS, by=[INGESTED]).withColumns(
+        {
+            "null_rate": n_missing / n_rows,
+            "previous_rate": n_missing_before / n_rows_before,
+            "has_drifted": F.coalesce(has_drifted, F.lit(False)),
+        }
     )

@@ -1,31 +1,34 @@
 """Moving back the fields of rows that slid one column to the right, as a surplus field makes them do.
 
-The dump itself teaches what belongs where. A value is known by its first list item, or just as a
-number, and is at home in the columns where that is common. A field that is at home only in the
-column to its left votes for a slide, and one that is at home only in its own column votes against.
+The dump itself teaches what belongs where. A value is known by its kind: its first list item, or
+just "a number". A kind is at home in the columns where it is common. A field that is at home only
+in the column to its left votes for a slide, and one that is at home only in its own column votes
+against. A row is repaired from the column on at which the votes add up best.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, literal, literals, quoted
+from larder.functions.names import columns
 from larder.functions.text import is_missing
-from larder.operators.columns import aggregate, computed_once, require_columns, to_long, with_columns
-from larder.operators.dedupe import top_per_key
+from larder.operators.columns import computed_once
+from larder.operators.skew import Lookup
 from larder.schema import NAME, PRODUCT_COLUMNS
 
 # Fields slide within these columns. The code and the time before them identify the row and are never touched.
 MOVABLE_COLUMNS = PRODUCT_COLUMNS[PRODUCT_COLUMNS.index(NAME) :]
 
-# A value is at home in a column that has at least this share of its count in its commonest column.
+# A kind is at home in a column where it fills this share of all rows, which also bounds the number of kinds,
+_COMMON_SHARE = 1 / 5_000
+# and where it has at least this share of its count in its commonest column.
 _HOME_SHARE = 0.2
-# Only each column's commonest values are learned; rarer ones do not vote.
-_VALUES_PER_COLUMN = 500
 # A repair that overwrites a value needs more than a single vote.
 _OVERWRITE_PENALTY = 0.5
 
-_STARTS_LIKE_A_NUMBER = literal(r"^ *[+-]?[0-9.]")
+_NUMBER = "0"
 
 
 def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS) -> DataFrame:
@@ -34,49 +37,60 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
     ``names`` are the columns in the order in which fields slide. The value that fell off the end
     is lost, so a repaired row has null in the last. Rows that are in order have a null ``repaired_from``.
     """
-    homes = _learn_homes(require_columns(dump, names))
-    kinds = computed_once(dump, {f"_kind{place}": _kind(quoted(name)) for place, name in enumerate(names)})
-    places = range(1, len(names))
-    votes = computed_once(kinds, {f"_vote{place}": _vote(place, names, homes) for place in places})
-    scores = f"array({', '.join(_score(start, names) for start in places)})"
-    best = computed_once(votes, {"_scores": scores}).selectExpr(
-        "*", "if(array_max(_scores) >= 1, int(array_position(_scores, array_max(_scores))) - 1, NULL) AS _first"
+    fields, first = columns(names), F.col("_first_restored")
+    rows = computed_once(dump, {f"_kind{place}": _kind(field) for place, field in enumerate(fields)})
+    homes = _learn_homes(rows, len(fields))
+    for place in range(1, len(fields)):
+        with_homes = homes.renamed(f"_kind{place}", "_homes").join_to(rows, [f"_kind{place}"], "left")
+        rows = with_homes.withColumn(f"_vote{place}", _vote(fields, place)).drop("_homes")
+    rows = computed_once(rows, {"_scores": _scores(fields)})
+    best_score = F.array_max("_scores")
+    best_place = F.array_position("_scores", best_score).cast("int") - 1
+    rows = computed_once(rows, {"_first_restored": F.when(best_score >= 1, best_place)})
+
+    moved = {
+        name: F.when(first <= place, successor).otherwise(fields[place])
+        for place, (name, successor) in enumerate(zip(names, [*fields[1:], F.lit(None)]))
+    }
+    repaired_from = F.get(F.lit(list(names)), first)
+    return rows.withColumns(moved).select(*columns(dump.columns), repaired_from.alias("repaired_from"))
+
+
+def _kind(text: Column) -> Column:
+    first_item = F.trim(F.substring_index(text, ",", 1))
+    is_number = F.contains(F.lit("0123456789+-."), F.substring(first_item, 1, 1))
+    return F.when(~is_missing(text) & (first_item != ""), F.when(is_number, _NUMBER).otherwise(first_item))
+
+
+def _learn_homes(rows: DataFrame, n_fields: int) -> Lookup:
+    """Per common ``kind``, the places of the columns in which it is at home."""
+    kinds = F.array(*(f"_kind{place}" for place in range(n_fields)))
+    count = F.col("count")
+    return Lookup.of(
+        rows.select(F.posexplode(kinds).alias("place", "kind"))
+        .where(F.isnotnull("kind"))
+        .groupBy("kind", "place")
+        .count()
+        .where(count >= max(2, math.ceil(rows.count() * _COMMON_SHARE)))
+        .withColumn("greatest_count", F.max(count).over(Window.partitionBy("kind")))
+        .where(count >= _HOME_SHARE * F.col("greatest_count"))
+        .groupBy("kind")
+        .agg(F.collect_list("place").alias("homes"))
     )
-    successors = [*map(quoted, names[1:]), "NULL"]
-    moved = {name: f"if(_first <= {place}, {successors[place]}, {quoted(name)})" for place, name in enumerate(names)}
-    first_restored = f"get(array({literals(names)}), _first) AS repaired_from"
-    return with_columns(best, moved).selectExpr(*map(quoted, dump.columns), first_restored)
 
 
-def _kind(text: Expression) -> Expression:
-    first_item = f"lower(trim(substring_index({text}, ',', 1)))"
-    return f"CASE WHEN {is_missing(text)} THEN NULL WHEN {text} RLIKE {_STARTS_LIKE_A_NUMBER} THEN '0' ELSE {first_item} END"
+def _vote(fields: Sequence[Column], place: int) -> Column:
+    """1 if the field at ``place`` looks slid, -1 if it looks in order, else 0."""
+    fits_here, fits_left = (F.array_contains("_homes", own) for own in (place, place - 1))
+    repeats_left = (F.col(f"_kind{place}") != _NUMBER) & (fields[place] == fields[place - 1])
+    return F.when(fits_here & fits_left, 0).when(fits_here, -1).when(fits_left | repeats_left, 1).otherwise(0)
 
 
-def _learn_homes(fields: DataFrame) -> dict[str, set[str]]:
-    """Per column, the kinds of value that are at home in it."""
-    kinds = with_columns(fields, {name: _kind(quoted(name)) for name in fields.columns})
-    counts = aggregate(to_long(kinds, fields.columns, "name", "kind").where("kind IS NOT NULL"), ["name", "kind"], n="count(*)")
-    at_home = counts.selectExpr("*", "max(n) OVER (PARTITION BY kind) AS most").where(f"n >= 2 AND n >= {_HOME_SHARE} * most")
-    homes = {name: set() for name in fields.columns}
-    for row in top_per_key(at_home, ["name"], ["n DESC", "kind"], _VALUES_PER_COLUMN).collect():
-        homes[row.name].add(row.kind)
-    return homes
-
-
-def _vote(place: int, names: Sequence[str], homes: dict[str, set[str]]) -> Expression:
-    own, left = homes[names[place]], homes[names[place - 1]]
-
-    def is_among(kinds: set[str]) -> Expression:
-        return f"_kind{place} IN ({literals(sorted(kinds))})" if kinds else "false"
-
-    repeats_left = f"_kind{place} != '0' AND {quoted(names[place])} = {quoted(names[place - 1])}"
-    return f"""CASE WHEN {is_among(own - left)} THEN -1 WHEN {is_among(own & left)} THEN 0
-        WHEN {is_among(left - own)} OR {repeats_left} THEN 1 ELSE 0 END"""
-
-
-def _score(start: int, names: Sequence[str]) -> Expression:
-    """The support for moving the fields from ``start`` on one column back."""
-    overwrites = f"_kind{start - 1} IS NOT NULL AND NOT {quoted(names[start - 1])} <=> {quoted(names[start])}"
-    votes = " + ".join(f"_vote{place}" for place in range(start, len(names)))
-    return f"{votes} - if({overwrites}, {literal(_OVERWRITE_PENALTY)}, 0)"
+def _scores(fields: Sequence[Column]) -> Column:
+    """Per column but the last, the support for restoring it and all after it from their right neighbours."""
+    votes, scores = F.lit(0), []
+    for place in reversed(range(1, len(fields))):
+        votes += F.col(f"_vote{place}")
+        overwrites = F.isnotnull(f"_kind{place - 1}") & ~fields[place - 1].eqNullSafe(fields[place])
+        scores.append(votes - F.when(overwrites, _OVERWRITE_PENALTY).otherwise(0))
+    return F.array(*reversed(scores))

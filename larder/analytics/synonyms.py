@@ -7,11 +7,12 @@ usage are taken as a Poisson model, and a foreign tag is matched with the tag wh
 its counts best.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from larder.functions.tags import tag_language, tag_name
 from larder.functions.text import is_missing
-from larder.operators.columns import aggregate, computed_once
+from larder.operators.columns import computed_once
 from larder.operators.dedupe import first_per_key
 from larder.operators.skew import Lookup
 from larder.schema import CODE, FOOD_GROUP, NAME, TAGS
@@ -24,6 +25,8 @@ _LAST_PLACE = 7
 # So at most 100 models speak about a usage, which bounds the join of foreign tags with models.
 _TYPICAL_SHARE = 0.01
 
+_TAG = ["tag_language", "ingredient"]
+
 
 def learn_synonyms(raw: DataFrame, main_language: str = "en", min_products: int = 5) -> DataFrame:
     """Proposed translations of the foreign tags that at least ``min_products`` products use.
@@ -34,54 +37,61 @@ def learn_synonyms(raw: DataFrame, main_language: str = "en", min_products: int
     are spelled as in the main language are left out, since stripping the prefix already joins them.
     """
     usages = _usage_counts(raw)
-    main = usages.where(usages.tag_language == main_language)
-    foreign = usages.where(usages.tag_language != main_language).where(f"n_tag >= {min_products}")
+    is_main = F.col("tag_language") == main_language
+    main = usages.where(is_main)
+    foreign = usages.where(~is_main & (F.col("n_tag") >= min_products))
     unknown = foreign.join(main.select("ingredient").distinct(), "ingredient", "anti")
-    in_typical_usages = "sum(n * ln(typical_rate / other_rate))"
-    everywhere = "max(n_tag * ln(other_rate / (n_tag / n_language)) + n_tag - n_language * overall_rate)"
-    tag = ["tag_language", "ingredient"]
-    scored = aggregate(
-        Lookup(_models(main)).join_to(unknown, ["usage"]),
-        [*tag, "main_ingredient"],
-        n_products="max(n_tag)",
-        evidence=f"round({in_typical_usages} + {everywhere}, 6)",
-    )
-    rivals = f"OVER (PARTITION BY {', '.join(tag)})"
-    likeliest = (
-        scored.where("evidence > 0")
-        .selectExpr("*", f"max(evidence) {rivals} AS best")
-        .selectExpr("*", f"1 / (exp(-best) + sum(exp(evidence - best)) {rivals}) AS confidence")
+
+    in_typical_usages = F.expr("sum(n * ln(typical_rate / other_rate))")
+    everywhere = F.expr("max(n_tag * ln(other_rate / (n_tag / n_language)) + n_tag - n_language * overall_rate)")
+    evidence, best, rivals = F.col("evidence"), F.col("best"), Window.partitionBy(*_TAG)
+    candidates = (
+        Lookup.of(_models(main))
+        .join_to(unknown, ["usage"])
+        .groupBy(*_TAG, "main_ingredient")
+        .agg(F.max("n_tag").alias("n_products"), F.round(in_typical_usages + everywhere, 6).alias("evidence"))
+        .where(evidence > 0)
+        .withColumn("best", F.max(evidence).over(rivals))
+        .withColumn("confidence", 1 / (F.exp(-best) + F.sum(F.exp(evidence - best)).over(rivals)))
     )
-    matches = first_per_key(likeliest, tag, ["evidence DESC", "main_ingredient"]).drop("best")
-    return first_per_key(matches, ["tag_language", "main_ingredient"], ["evidence DESC", "ingredient"])
+    matches = first_per_key(candidates, _TAG, [evidence.desc(), "main_ingredient"]).drop("best")
+    return first_per_key(matches, ["tag_language", "main_ingredient"], [evidence.desc(), "ingredient"])
 
 
 def _usage_counts(raw: DataFrame) -> DataFrame:
     """Per language, tag and usage: ``n`` products, and the totals of the tag, the usage and the language."""
-    product = f"xxhash64({CODE}, lower(trim({NAME}))) AS product"
-    pieces = raw.where(f"NOT {is_missing(TAGS)} AND NOT {is_missing(FOOD_GROUP)}").selectExpr(
-        product, FOOD_GROUP, f"posexplode(split({TAGS}, ',')) AS (place, tag)"
+    # One revision speaks for a product, so that a much-edited product does not outvote the others.
+    product = F.xxhash64(CODE, F.lower(F.trim(NAME))).alias("product")
+    listed = raw.where(~is_missing(F.col(TAGS)) & ~is_missing(F.col(FOOD_GROUP))).select(product, FOOD_GROUP, TAGS)
+    per_spelling = (
+        first_per_key(listed, ["product"], [FOOD_GROUP, TAGS])
+        .select(FOOD_GROUP, F.posexplode(F.split(TAGS, ",")).alias("place", "tag"))
+        .groupBy("tag", F.xxhash64(FOOD_GROUP, F.least(F.col("place") + 1, F.lit(_LAST_PLACE))).alias("usage"))
+        .count()
+    )
+    counts = materialize(
+        computed_once(per_spelling, {"tag_language": tag_language(F.col("tag")), "ingredient": tag_name(F.col("tag"))})
+        .where(F.isnotnull("tag_language") & (F.col("ingredient") != ""))
+        .groupBy(*_TAG, "usage")
+        .agg(F.sum("count").alias("n"))
     )
-    used = pieces.selectExpr("product", "tag", f"xxhash64({FOOD_GROUP}, least(place + 1, {_LAST_PLACE})) AS usage")
-    # Counting products, not rows, keeps a product with many revisions from outvoting the others.
-    per_tag = aggregate(used, ["tag", "usage"], n="count(DISTINCT product)")
-    parsed = computed_once(per_tag, {"tag_language": tag_language("tag"), "ingredient": tag_name("tag")})
-    mentions = parsed.where("tag_language IS NOT NULL AND ingredient != ''")
-    counts = materialize(aggregate(mentions, ["tag_language", "ingredient", "usage"], n="sum(n)"))
-    totals = aggregate(counts, ["tag_language", "usage"], n_usage="sum(n)").selectExpr(
-        "*", "sum(n_usage) OVER (PARTITION BY tag_language) AS n_language"
+    totals = (
+        counts.groupBy("tag_language", "usage")
+        .agg(F.sum("n").alias("n_usage"))
+        .withColumn("n_language", F.sum("n_usage").over(Window.partitionBy("tag_language")))
     )
-    with_totals = Lookup(totals).join_to(counts, ["tag_language", "usage"])
-    return with_totals.selectExpr("*", "sum(n) OVER (PARTITION BY tag_language, ingredient) AS n_tag")
+    with_totals = Lookup.of(totals).join_to(counts, ["tag_language", "usage"])
+    return with_totals.withColumn("n_tag", F.sum("n").over(Window.partitionBy(*_TAG)))
 
 
 def _models(main: DataFrame) -> DataFrame:
     """Per main-language tag and typical usage: its share of the tags there, in its other usages, and overall."""
-    typical = "OVER (PARTITION BY tag_language, ingredient)"
-    return main.where(f"n >= 2 AND n >= {_TYPICAL_SHARE} * n_usage").selectExpr(
+    n, n_tag, n_usage, n_language = map(F.col, ("n", "n_tag", "n_usage", "n_language"))
+    typical = Window.partitionBy(*_TAG)
+    return main.where((n >= 2) & (n >= _TYPICAL_SHARE * n_usage)).select(
         "usage",
-        "ingredient AS main_ingredient",
-        "n / n_usage AS typical_rate",
-        f"(n_tag - sum(n) {typical} + 1) / (n_language - sum(n_usage) {typical} + 1) AS other_rate",
-        "n_tag / n_language AS overall_rate",
+        F.col("ingredient").alias("main_ingredient"),
+        (n / n_usage).alias("typical_rate"),
+        ((n_tag - F.sum(n).over(typical) + 1) / (n_language - F.sum(n_usage).over(typical) + 1)).alias("other_rate"),
+        (n_tag / n_language).alias("overall_rate"),
     )

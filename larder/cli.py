@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import plans
 from larder.analytics import explore
-from larder.functions.numbers import parse_long
+from larder.layers.bronze import modified_seconds
 from larder.layers.lakehouse import Lakehouse
 from larder.operators import profile
-from larder.schema import BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, HEADER_SPELLINGS, MODIFIED
+from larder.schema import BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, HEADER_SPELLINGS
 from larder.session import get_session
 from larder.sources.scratch import materialize
 from larder.sources.tsv import SOURCE_FILE, read_dump
@@ -66,14 +66,15 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows, the columns, the size and the history of bronze and silver."""
     lakehouse = Lakehouse(spark, args.lakehouse)
     for name, table in lakehouse.layers.items():
-        _show(args, {f"Rows of {name}": table.read().limit(5), f"Columns of {name}": profile.describe_table(table.read())})
+        rows = table.read()
+        _show(args, {f"Rows of {name}": rows.limit(5), f"Columns of {name}": profile.describe_table(rows)})
     _show(args, {"History": _history(lakehouse)})
 
 
 def explore_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the dump files in SOURCE with all their columns. The files are parsed once."""
     dump = materialize(read_dump(spark, args.source, spellings=HEADER_SPELLINGS).records.drop(SOURCE_FILE))
-    cleaned, seconds = explore.clean_dump(dump), parse_long(MODIFIED)
+    cleaned, seconds = explore.clean_dump(dump), modified_seconds()
     reports = {
         "Summary": explore.report(dump),
         "Missing values": profile.null_rates(dump).orderBy("null_rate", ascending=False),

@@ -1,7 +1 @@
-"""Scalar expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``F.expr``.
-
-Each function takes SQL expressions and returns one, so they nest freely. They are text rather
-than ``Column`` objects because they are applied to every column of wide tables: each ``Column``
-operation is several calls from Python into the JVM, which adds up to seconds per plan, while
-an expression in text crosses once. Both forms give the same plan.
-"""
+"""Column expressions for the values in a product dump. All are built-in Spark functions; none runs Python."""

@@ -1,43 +1,59 @@
-"""Tolerant number parsing and exact arithmetic that behave the same with ANSI mode on or off."""
+"""Tolerant number parsing and exact arithmetic on counts. Both behave the same with ANSI mode on or off."""
 
-from larder.functions.sql import Expression, literal
+import math
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The whole part of a number without exponent.
-_WHOLE_PART = literal(r"\A\s*[+-]?\d+(?=(?:\.\d*)?\s*\z)")
+_WHOLE_PART = r"\A\s*[+-]?\d+(?=(?:\.\d*)?\s*\z)"
 # Stricter than Spark's cast, which also reads Java literals such as 3f, 1d and 0x1p3.
-_DECIMAL = literal(r"\A\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?))\s*\z")
+_DECIMAL = r"\A\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?))\s*\z"
 
 
-def parse_long(text: Expression) -> Expression:
+def parse_long(text: Column) -> Column:
     """Text as a 64-bit integer with any fraction cut off; null for exponents, overflow and non-numbers."""
-    return f"try_cast(regexp_substr({text}, {_WHOLE_PART}) AS bigint)"
+    whole_part = F.when(_is_digits_around(text, ""), text).otherwise(F.regexp_substr(text, F.lit(_WHOLE_PART)))
+    return whole_part.try_cast("long")
 
 
-def parse_double(text: Expression) -> Expression:
+def parse_double(text: Column) -> Column:
     """Text as a double, NaN and infinities included; null for decimal commas, units and words."""
-    return f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS double), NULL)"
+    return F.when(_is_digits_around(text, "", ".") | text.rlike(_DECIMAL), text.try_cast("double"))
+
+
+def _is_digits_around(text: Column, *middles: str) -> Column:
+    """Whether ``text`` is digits and one of ``middles``: the usual number, which needs no regular expression."""
+    rest = F.btrim(text, F.lit(string.digits))
+    return rest.isin(*middles) & (rest != text)
 
 
-def is_finite(number: Expression) -> Expression:
+def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
-    return f"(abs({number}) < double('inf'))"
+    return F.abs(number) < math.inf
 
 
-def within(number: Expression, low: float, high: float) -> Expression:
+def within(number: Column, low: float, high: float) -> Column:
     """True if ``number`` is null or lies from ``low`` to ``high``. NaN lies outside. Never null."""
-    return f"({number} IS NULL OR {number} >= {literal(low)} AND {number} <= {literal(high)})"
+    return F.isnull(number) | ((number >= low) & (number <= high))
+
+
+def total(count: Column | str) -> Column:
+    """Aggregate: the sum of ``count``, which is 0 and not null where there is nothing to add."""
+    return F.coalesce(F.sum(count), F.lit(0))
 
 
-def exact_product(left: Expression, right: Expression) -> Expression:
+def exact_product(left: Column, right: Column) -> Column:
     """The product of two row counts, which on large tables overflows 64 bits and loses digits as a double."""
-    return f"(cast({left} AS decimal(17, 0)) * cast({right} AS decimal(17, 0)))"
+    return left.cast("decimal(17, 0)") * right.cast("decimal(17, 0)")
 
 
-def exact_ratio(part: Expression, whole: Expression) -> Expression:
-    """``part / whole`` with enough decimals to order ratios of counts up to 10^12 as true fractions."""
-    return f"(cast({part} AS decimal(38, 25)) / cast({whole} AS decimal(13, 0)))"
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """``part / whole`` with enough decimals to order ratios of counts up to 10^12 truly; null if ``whole`` is 0."""
+    return F.try_divide(part.cast("decimal(38, 25)"), whole.cast("decimal(13, 0)"))
 
 
-def rounded_share(part: Expression, whole: Expression) -> Expression:
-    """``part / whole`` rounded half up to two decimals, in integer arithmetic; null if ``whole`` is 0."""
-    return f"(div(200 * ({part}) + ({whole}), nullif(2 * ({whole}), 0)) / 100)"
+def rounded_share(part: Column, whole: Column) -> Column:
+    """``part / whole`` rounded half up to two decimals, free of floating-point error; null if ``whole`` is 0."""
+    return F.round(exact_ratio(part, whole), 2).cast("double")

@@ -1,6 +1,8 @@
 """Ingredient tags, which dumps write as ``en:oat,fr:miel``."""
 
-from larder.functions.sql import Expression
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from larder.functions.text import trim_items
 
 # A language prefix: two lower-case letters and a colon.
@@ -8,42 +10,42 @@ _PREFIX = "[a-z]{2}:"
 _USUAL_PREFIX = "en:"
 
 
-def strip_tags(text: Expression) -> Expression:
+def strip_tags(text: Column) -> Column:
     """A tag list, still as text, with each tag losing its surrounding spaces and one language prefix.
 
     Order, repeats and empty tags stay. Most lists have no spaces and only the usual prefix, and
     are done with a plain replacement; the regular expression is for the rest.
     """
-    plain = f"replace(concat(',', {text}), ',{_USUAL_PREFIX}', ',')"
-    general = f"regexp_replace(concat(',', {trim_items(text)}), ',{_PREFIX}', ',')"
-    return f"substring(if(contains({plain}, ':') OR contains({plain}, ' '), {general}, {plain}), 2)"
+    comma = F.lit(",")
+    plain = F.replace(F.concat(comma, text), F.lit("," + _USUAL_PREFIX), comma)
+    general = F.regexp_replace(F.concat(comma, trim_items(text)), "," + _PREFIX, ",")
+    return F.substr(F.when(plain.contains(":") | plain.contains(" "), general).otherwise(plain), F.lit(2))
 
 
-def parse_tags(text: Expression) -> Expression:
+def parse_tags(text: Column) -> Column:
     """:func:`strip_tags` as an array."""
-    return f"split({strip_tags(text)}, ',')"
+    return F.split(strip_tags(text), ",")
 
 
-def tag_name(tag: Expression) -> Expression:
+def tag_name(tag: Column) -> Column:
     """One raw tag without surrounding spaces and without its language prefix."""
-    return f"regexp_replace(trim({tag}), '^{_PREFIX}', '')"
+    return F.when(_has_prefix(tag), F.substr(F.trim(tag), F.lit(4))).otherwise(F.trim(tag))
 
 
-def tag_language(tag: Expression) -> Expression:
+def tag_language(tag: Column) -> Column:
     """The language of one raw tag; null if it has no well-formed prefix."""
-    return f"if(left(trim({tag}), 3) RLIKE '{_PREFIX}', left(trim({tag}), 2), NULL)"
+    return F.when(_has_prefix(tag), F.substring(F.trim(tag), 1, 2))
 
 
-def ingredient_set(tags: Expression) -> Expression:
-    """The different non-null, non-empty members of a parsed tag list."""
-    return f"array_except({tags}, array('', NULL))"
+def _has_prefix(tag: Column) -> Column:
+    return tag.startswith(_USUAL_PREFIX) | tag.rlike("^ *" + _PREFIX)
 
 
-def recipe(tags: Expression) -> Expression:
-    """:func:`ingredient_set` sorted by code point, so that equal recipes are equal arrays."""
-    return f"sort_array({ingredient_set(tags)})"
+def ingredient_set(tags: Column) -> Column:
+    """The different non-null, non-empty members of a parsed tag list."""
+    return F.array_except(tags, F.array(F.lit(""), F.lit(None)))
 
 
-def joined(tags: Expression) -> Expression:
-    """A parsed tag list as comma-separated text."""
-    return f"array_join({tags}, ',')"
+def recipe(tags: Column) -> Column:
+    """:func:`ingredient_set` sorted by code point, so that equal recipes are equal arrays."""
+    return F.sort_array(ingredient_set(tags))

@@ -1,41 +1,46 @@
 """Expressions over contributor-typed text: missing values, fixed choices and comma-separated lists."""
 
+import re
 from collections.abc import Sequence
 
-from larder.functions.sql import Expression, literals
-from larder.schema import MISSING_WORDS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_MAX_BYTES_PER_CHARACTER = 4
+from larder.schema import MISSING_WORDS
 
 
-def is_missing(text: Expression, words: Sequence[str] = MISSING_WORDS) -> Expression:
-    """True for null and for any of ``words``, ignoring case and surrounding spaces. Never null."""
-    # The length test spares long values from being lower-cased.
-    longest = _MAX_BYTES_PER_CHARACTER * max(map(len, words))
-    return f"({text} IS NULL OR octet_length(trim({text})) <= {longest} AND lower(trim({text})) IN ({literals(words)}))"
+def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
+    """``text`` exactly as given, or null if it is one of ``words``, ignoring case and surrounding spaces."""
+    bare = F.trim(text)
+    # Most values are longer than every word, and never reach the regular expression.
+    is_longer = F.substring(bare, max(map(len, words)) + 1, 1) != ""
+    is_word = bare.rlike(rf"(?iu)\A(?:{'|'.join(map(re.escape, words))})\z")
+    return F.when(is_longer | ~is_word, text)
 
 
-def null_if_missing(text: Expression, words: Sequence[str] = MISSING_WORDS) -> Expression:
-    """``text`` exactly as given, or null where it is missing."""
-    return f"if({is_missing(text, words)}, NULL, {text})"
+def is_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
+    """True for null and for what :func:`null_if_missing` turns into null. Never null."""
+    return F.isnull(null_if_missing(text, words))
 
 
-def one_of(text: Expression, choices: Sequence[str]) -> Expression:
-    """``text`` in lower case if that is one of ``choices``, else null. Nothing is trimmed."""
-    return f"if(lower({text}) IN ({literals(choices)}), lower({text}), NULL)"
+def one_of(text: Column, choices: Sequence[str]) -> Column:
+    """The one of the lower-case ``choices`` that ``text`` spells in any case, else null. Nothing is trimmed."""
+    is_choice = (text.rlike(rf"(?iu)\A{re.escape(choice)}\z") for choice in choices)
+    respelled = F.coalesce(*map(F.when, is_choice, choices))
+    return F.when(text.isin(*choices), text).otherwise(respelled)
 
 
-def trim_items(text: Expression) -> Expression:
+def trim_items(text: Column) -> Column:
     """A comma-separated list without the spaces around its pieces."""
-    has_padding = f"contains({text}, ', ') OR contains({text}, ' ,')"
-    return f"trim(if({has_padding}, regexp_replace({text}, ' *, *', ','), {text}))"
+    is_padded = text.contains(", ") | text.contains(" ,")
+    return F.trim(F.when(is_padded, F.regexp_replace(text, " *, *", ",")).otherwise(text))
 
 
-def list_items(text: Expression) -> Expression:
+def list_items(text: Column) -> Column:
     """The non-empty pieces of a comma-separated list, without surrounding spaces, in their order."""
-    return f"array_remove(split({trim_items(text)}, ','), '')"
+    return F.array_remove(F.split(trim_items(text), ","), "")
 
 
-def distinct_items(text: Expression) -> Expression:
+def distinct_items(text: Column) -> Column:
     """Like :func:`list_items`, with each piece once."""
-    return f"array_distinct({list_items(text)})"
+    return F.array_distinct(list_items(text))

@@ -1,38 +1,39 @@
 """Epoch seconds on the UTC calendar, whatever the session's time zone is."""
 
-from larder.functions.sql import Expression
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 # 9999-12-31 23:59:59 UTC. Larger values are usually milliseconds given for seconds.
 LAST_CALENDAR_SECOND = 253_402_300_799
 
 
-def is_on_calendar(seconds: Expression) -> Expression:
+def is_on_calendar(seconds: Column) -> Column:
     """Whether ``seconds`` fall in the years 1970 to 9999."""
-    return f"({seconds} BETWEEN 0 AND {LAST_CALENDAR_SECOND})"
+    return seconds.between(0, LAST_CALENDAR_SECOND)
 
 
-def on_calendar(seconds: Expression) -> Expression:
+def on_calendar(seconds: Column) -> Column:
     """``seconds`` if they fall in the years 1970 to 9999, else null."""
-    return f"if({is_on_calendar(seconds)}, {seconds}, NULL)"
+    return F.when(is_on_calendar(seconds), seconds)
 
 
-def utc_day(seconds: Expression) -> Expression:
+def utc_day(seconds: Column) -> Column:
     """The UTC date of an epoch second."""
-    return f"date_from_unix_date(int(floor({seconds} / {SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_year(seconds: Expression) -> Expression:
+def utc_year(seconds: Column) -> Column:
     """The UTC year of an epoch second; null outside the years 1970 to 9999."""
-    return f"year({utc_day(on_calendar(seconds))})"
+    return F.year(utc_day(on_calendar(seconds)))
 
 
-def utc_month(instant: Expression) -> Expression:
+def utc_month(instant: Column) -> Column:
     """The first day of the UTC month in which a timestamp falls."""
-    return f"trunc({utc_day(f'unix_seconds({instant})')}, 'month')"
+    return F.trunc(utc_day(F.unix_seconds(instant)), "month")
 
 
-def utc_text(seconds: Expression) -> Expression:
+def utc_text(seconds: Column) -> Column:
     """An epoch second from 1970 on as UTC text, such as ``2024-03-09 17:05:00``."""
-    clock = f"format_string(' %02d:%02d:%02d', div({seconds}, 3600) % 24, div({seconds}, 60) % 60, {seconds} % 60)"
-    return f"concat(string({utc_day(seconds)}), {clock})"
+    clock = F.format_string(" %02d:%02d:%02d", F.floor(seconds / 3600) % 24, F.floor(seconds / 60) % 60, seconds % 60)
+    return F.concat(utc_day(seconds).cast("string"), clock)

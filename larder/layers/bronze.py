@@ -3,54 +3,62 @@
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from larder.functions.names import columns
 from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
 from larder.functions.times import utc_year
-from larder.operators.columns import aggregate, computed_once, require_columns, with_columns
-from larder.operators.skew import hot_key_test, salted_join
+from larder.operators.columns import computed_once, require_columns
+from larder.operators.skew import absent_keys
 from larder.schema import CODE, INGESTED, MODIFIED, PRODUCT_COLUMNS
 from larder.sources.tables import Version, VersionedTable
 
 COPIES = "n_copies"
 YEAR = "modified_year"
 
-_SECONDS = parse_long(MODIFIED)
-_GREATEST_TIME = f"max({_SECONDS})"
+
+def modified_seconds() -> Column:
+    """A raw row's modification time as a number; null if it is unreadable."""
+    return parse_long(F.col(MODIFIED))
 
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add ``ingest_at_t``: the time of the write, the same in all its rows."""
-    return rows.selectExpr("*", f"current_timestamp() AS {INGESTED}")
+    return rows.withColumn(INGESTED, F.current_timestamp())
 
 
 def high_water_mark(raw: DataFrame) -> DataFrame:
     """One row with ``mark``, the greatest readable modification time; null if there is none."""
-    return aggregate(raw, [], mark=_GREATEST_TIME)
+    return raw.agg(F.max(modified_seconds()).alias("mark"))
 
 
 def above_mark(dump: DataFrame, mark: int | None) -> DataFrame:
     """The rows modified strictly after ``mark``. Without a mark that is all rows, undated ones too."""
-    return dump if mark is None else dump.where(f"{_SECONDS} > {mark}")
+    return dump if mark is None else dump.where(modified_seconds() > mark)
 
 
 def missed_rows(dump: DataFrame, bronze: DataFrame, mark: int | None) -> DataFrame:
     """The dump's rows at or below ``mark`` whose code and time bronze does not have."""
     if mark is None:
-        return dump.where("false")
+        return dump.limit(0)
     keys = [CODE, "_seconds"]
-    late = computed_once(dump, {"_seconds": _SECONDS}).where(f"NOT {is_missing(CODE)} AND _seconds <= {mark}")
-    known = bronze.selectExpr(CODE, f"{_SECONDS} AS _seconds").distinct()
-    return require_columns(salted_join(late, known, keys, "anti", hot_key_test(late, keys)), dump.columns)
+    dated, known = (computed_once(rows, {"_seconds": modified_seconds()}) for rows in (dump, bronze))
+    late = dated.where(~is_missing(F.col(CODE)) & (F.col("_seconds") <= mark))
+    return require_columns(absent_keys(late, known, keys).join_to(late, keys, "semi"), dump.columns)
 
 
 def without_copies(bronze: DataFrame) -> DataFrame:
     """One row per set of identical raw rows, with its first ingest time, its size and its year of modification."""
     content = [name for name in bronze.columns if name not in (INGESTED, COPIES, YEAR)]
-    size = f"sum({COPIES})" if COPIES in bronze.columns else "count(*)"
-    unique = aggregate(bronze, content, **{INGESTED: f"min({INGESTED})", COPIES: size})
-    return unique.selectExpr("*", f"{utc_year(_SECONDS)} AS {YEAR}")
+    n_copies = F.sum(COPIES) if COPIES in bronze.columns else F.count("*")
+    unique = bronze.groupBy(*columns(content)).agg(F.min(INGESTED).alias(INGESTED), n_copies.alias(COPIES))
+    return _with_year(unique)
+
+
+def _with_year(raw: DataFrame) -> DataFrame:
+    return raw.withColumn(YEAR, modified_seconds()).withColumn(YEAR, utc_year(F.col(YEAR)))
 
 
 class BronzeTable(VersionedTable):
@@ -62,8 +70,8 @@ class BronzeTable(VersionedTable):
             return None
         return version.notes["mark"] if "mark" in version.notes else high_water_mark(self.read(version)).first().mark
 
-    def adopt(self, parquet_path: str) -> Version:
-        return super().adopt(parquet_path, mark=_GREATEST_TIME)
+    def adopt(self, parquet_path: str, **measures: Column) -> Version:
+        return super().adopt(parquet_path, mark=F.max(modified_seconds()), **measures)
 
     def load(self, dump: DataFrame, **notes: Any) -> Version:
         """Create bronze from all rows of ``dump``, or append those above the mark. Loading twice adds nothing."""
@@ -73,7 +81,7 @@ class BronzeTable(VersionedTable):
         """:meth:`load`, written but not yet published."""
         base = self.latest()
         fresh = above_mark(require_columns(dump, PRODUCT_COLUMNS), self.mark(base))
-        return self.stage_append(stamped(fresh), base, **notes)
+        return self.stage_append(stamped(fresh), base, is_above_mark=True, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows that already have an ingest time, whatever the mark is."""
@@ -82,11 +90,19 @@ class BronzeTable(VersionedTable):
     def stage_append(self, rows: DataFrame, base: Version | None, operation: str = "append", **notes: Any) -> Version:
         """Write ``rows`` in the layout of ``base`` and carry the mark forward."""
         if base and YEAR in base.partition_by:
-            rows = with_columns(rows, {COPIES: "1L", YEAR: utc_year(_SECONDS)})
-        staged = self.stage(rows, base, operation, append=True, measures={"mark": _GREATEST_TIME})
+            rows = _with_year(rows.withColumn(COPIES, F.lit(1).cast("long")))
+        staged = self.stage(rows, base, operation, append=True, measures={"mark": F.max(modified_seconds())})
         marks = [mark for mark in (self.mark(base), staged.notes["mark"]) if mark is not None]
         return replace(staged, notes={**notes, "mark": max(marks, default=None)})
 
+    def loaded_between(self, earlier_no: int, later: Version) -> DataFrame | None:
+        """The rows that ``later`` has beyond an earlier version, if all came from loads above the mark; else None."""
+        writes = (self.version(number) for number in range(earlier_no + 1, later.version_no + 1))
+        if not all(write.notes.get("is_above_mark") for write in writes):
+            return None
+        earlier = self.version(earlier_no)
+        return self.read_folders(later, [folder for folder in later.folders if folder not in earlier.folders])
+
     def backfill(self, dump: DataFrame) -> Version:
         """Append the late revisions in ``dump`` that the mark would skip for good. The mark does not move."""
         base = self.current()
@@ -98,5 +114,5 @@ class BronzeTable(VersionedTable):
         base = self.current()
         # Rebalancing gives each year few, full files and splits the busy recent years.
         rows = without_copies(self.read(base)).hint("rebalance", YEAR)
-        measures = {"n_inserted": "0L", "mark": _GREATEST_TIME}
-        return self.publish(self.stage(rows, base, "compact", partition_by=[YEAR], measures=measures))
+        measures, notes = {"n_inserted": F.lit(0)}, {"mark": self.mark(base)}
+        return self.publish(self.stage(rows, base, "compact", partition_by=[YEAR], measures=measures, notes=notes))

@@ -6,15 +6,15 @@ are split by :func:`to_silver`, once the rows to be stored are known.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, all_true
-from larder.functions.tags import joined, strip_tags
-from larder.functions.text import one_of
+from larder.functions.logic import all_of
+from larder.functions.tags import strip_tags
 from larder.operators import clean
-from larder.operators.columns import require_columns, text_columns, with_columns
+from larder.operators.columns import require_columns, text_columns
 from larder.operators.dedupe import first_per_key, newest_per_key
-from larder.operators.skew import hot_key_test
+from larder.operators.skew import find_hot_keys
 from larder.schema import (
     CODE,
     DETAIL_COLUMNS,
@@ -30,26 +30,36 @@ from larder.schema import (
     TAGS,
 )
 
-# What a typed row must satisfy, in the order of checking, by the reason given when it does not.
-CHECKS = {
-    "no_code": f"{CODE} IS NOT NULL",
-    "no_name": f"{NAME} IS NOT NULL",
-    "all_null": clean.has_details(DETAIL_COLUMNS),
-    "outlier": clean.in_bounds(NUTRIENT_BOUNDS),
-    "no_time": f"{MODIFIED} IS NOT NULL",
-}
-IS_VALID = all_true(CHECKS.values())
-REJECTION_REASON = "CASE " + " ".join(f"WHEN NOT ({check}) THEN '{reason}'" for reason, check in CHECKS.items()) + " END"
-
 
 def typed(raw: DataFrame) -> DataFrame:
     """Read the time and the nutrients as numbers and null the missing words. No row or column is dropped."""
     return raw.transform(clean.cast_numbers, [MODIFIED], NUTRIENTS).transform(clean.normalize_missing)
 
 
+def checks() -> dict[str, Column]:
+    """What a typed row must satisfy, in the order of checking, by the reason given when it does not."""
+    return {
+        "no_code": F.isnotnull(CODE),
+        "no_name": F.isnotnull(NAME),
+        "all_null": clean.has_details(DETAIL_COLUMNS),
+        "outlier": clean.in_bounds(NUTRIENT_BOUNDS),
+        "no_time": F.isnotnull(MODIFIED),
+    }
+
+
+def is_valid() -> Column:
+    """Whether a typed row passes all :func:`checks`. Never null."""
+    return all_of(checks().values())
+
+
+def rejection_reason() -> Column:
+    """The first of the :func:`checks` that a typed row fails; null for a valid row."""
+    return F.coalesce(*(F.when(~check, reason) for reason, check in checks().items()))
+
+
 def valid_revisions(raw: DataFrame) -> DataFrame:
     """The cleaned form of every raw row that passes all checks, with the silver columns."""
-    return _tidy(_passing(raw))
+    return _tidied(_passing(raw))
 
 
 def newest_revisions(raw: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -58,7 +68,7 @@ def newest_revisions(raw: DataFrame, n_rows: int | None = None) -> DataFrame:
     Validity is judged first, so an older valid revision beats a newer outlier. Pass ``n_rows``
     if the size of ``raw`` is known; small tables then skip the search for hot codes.
     """
-    return _tidy(newest_per_key(_passing(raw), CODE, MODIFIED, hot_key_test(raw, [CODE], n_rows)))
+    return _tidied(newest_per_key(_passing(raw), CODE, MODIFIED, find_hot_keys(raw, [CODE], n_rows)))
 
 
 def one_per_code(raw: DataFrame) -> DataFrame:
@@ -68,29 +78,41 @@ def one_per_code(raw: DataFrame) -> DataFrame:
 
 def best_revision(revisions: DataFrame, keys: Sequence[str] = (CODE,)) -> DataFrame:
     """Of cleaned rows, the newest per key. Ties go to the smallest row, so the order of loading never matters."""
-    state = [_tag_text(revisions) if name == TAGS else name for name in STATE_COLUMNS]
-    return first_per_key(revisions, keys, [f"{MODIFIED} DESC", *state] if MODIFIED not in keys else state)
+    newest_first = [] if MODIFIED in keys else [F.desc(MODIFIED)]
+    state = [_tag_text(revisions) if name == TAGS else name for name in STATE_COLUMNS if name in revisions.columns]
+    return first_per_key(revisions, keys, [*newest_first, *state])
+
+
+def deciding_columns(*wanted: str) -> tuple[str, ...]:
+    """The columns that :func:`best_revision` needs to get the ``wanted`` ones right.
+
+    Those that break ties only after the last of them cannot change them, and need not be shuffled or stored.
+    """
+    return (CODE, MODIFIED, *STATE_COLUMNS[: max(map(STATE_COLUMNS.index, wanted)) + 1])
 
 
 def to_silver(revisions: DataFrame) -> DataFrame:
     """Cleaned rows in the silver schema's order and types, with tags as a list."""
-    if TAGS in text_columns(revisions):
-        revisions = with_columns(revisions, {TAGS: f"split({TAGS}, ',')"})
-    return clean.conform(revisions, SILVER_SCHEMA)
+    return clean.conform(with_tags_split(revisions), SILVER_SCHEMA)
+
+
+def with_tags_split(revisions: DataFrame) -> DataFrame:
+    """Cleaned rows with their tags as a list."""
+    return revisions.withColumn(TAGS, F.split(TAGS, ",")) if TAGS in text_columns(revisions) else revisions
 
 
 def with_tags_joined(silver: DataFrame) -> DataFrame:
-    """Silver rows with their tags as comma-separated text, for flat outputs."""
-    return with_columns(silver, {TAGS: _tag_text(silver)})
+    """Cleaned rows with their tags as comma-separated text, for flat outputs."""
+    return silver.withColumn(TAGS, _tag_text(silver))
 
 
 def _passing(raw: DataFrame) -> DataFrame:
-    return typed(require_columns(raw, SILVER_COLUMNS)).where(IS_VALID)
+    return typed(require_columns(raw, SILVER_COLUMNS)).where(is_valid())
 
 
-def _tidy(rows: DataFrame) -> DataFrame:
-    return with_columns(rows, {GRADE: one_of(GRADE, GRADES), TAGS: strip_tags(TAGS)})
+def _tidied(rows: DataFrame) -> DataFrame:
+    return rows.transform(clean.restrict_values, GRADE, GRADES).withColumn(TAGS, strip_tags(F.col(TAGS)))
 
 
-def _tag_text(rows: DataFrame) -> Expression:
-    return TAGS if TAGS in text_columns(rows) else joined(TAGS)
+def _tag_text(rows: DataFrame) -> Column:
+    return F.col(TAGS) if TAGS in text_columns(rows) else F.array_join(TAGS, ",")

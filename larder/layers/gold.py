@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.sql import quoted
+from larder.functions.names import quoted
+from larder.functions.numbers import total
 from larder.functions.tags import ingredient_set
-from larder.operators.columns import aggregate
 from larder.operators.dedupe import top_per_key
 from larder.operators.merge import ACTION, PREVIOUS, UPDATED
 from larder.operators.ordered import number_rows
@@ -28,24 +29,31 @@ def average_name(nutrient: str) -> str:
 
 def brand_profile(silver: DataFrame, min_products: int = 3) -> DataFrame:
     """Mean nutrients per brand and country, both taken whole, ranked from the least sugary."""
-    named = silver.where(f"{BRANDS} IS NOT NULL AND {COUNTRIES} IS NOT NULL")
-    means = {average_name(name): f"avg({name})" for name in NUTRIENTS}
-    profiles = aggregate(named, [BRANDS, COUNTRIES], n_products="count(*)", **means)
+    profiles = (
+        silver.dropna(subset=[BRANDS, COUNTRIES])
+        .groupBy(BRANDS, COUNTRIES)
+        .agg(F.count("*").alias("n_products"), *(F.avg(name).alias(average_name(name)) for name in NUTRIENTS))
+        .where(F.col("n_products") >= min_products)
+    )
     # Six decimals keep the rank independent of the order in which Spark adds the values.
-    best_first = ["avg_sugars IS NULL", "round(avg_sugars, 6)", BRANDS, COUNTRIES]
-    return number_rows(profiles.where(f"n_products >= {min_products}"), best_first, "rank_no")
+    best_first = [F.isnull("avg_sugars"), F.round("avg_sugars", 6), BRANDS, COUNTRIES]
+    return number_rows(profiles, best_first, "rank_no")
 
 
 def grade_by_country(silver: DataFrame) -> DataFrame:
     """The number of products per country list and grade; null is a value in both."""
-    return aggregate(silver, COUNTRY_AND_GRADE, n_products="count(*)")
+    return silver.groupBy(*COUNTRY_AND_GRADE).agg(F.count("*").alias("n_products"))
 
 
 def ingredients_by_grade(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` ingredients that most products of each grade list."""
-    listed = silver.where(f"{GRADE} IS NOT NULL").selectExpr(GRADE, f"explode({ingredient_set(TAGS)}) AS ingredient")
-    counts = aggregate(listed, [GRADE, "ingredient"], n_products="count(*)")
-    return top_per_key(counts, [GRADE], ["n_products DESC", "ingredient"], n)
+    counts = (
+        silver.where(F.isnotnull(GRADE))
+        .select(GRADE, F.explode(ingredient_set(F.col(TAGS))).alias("ingredient"))
+        .groupBy(GRADE, "ingredient")
+        .agg(F.count("*").alias("n_products"))
+    )
+    return top_per_key(counts, [GRADE], [F.desc("n_products"), "ingredient"], n)
 
 
 DEFINITIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -57,15 +65,17 @@ DEFINITIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def count_movements(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Per country and grade: the stored count, what a merge's ``changes`` take away and add, and the new count."""
-    pair = ", ".join(COUNTRY_AND_GRADE)
-    old_pair = ", ".join(f"{PREVIOUS}.{name}" for name in COUNTRY_AND_GRADE)
-    moves = changes.selectExpr(
-        f"stack(2, {pair}, 0, 1, {old_pair}, int({ACTION} = '{UPDATED}'), 0) AS ({pair}, n_removed, n_added)"
-    ).where("n_removed + n_added > 0")
-    before = counts.withColumnRenamed("n_products", "n_before")
-    sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_before", "n_removed", "n_added")}
-    totals = aggregate(before.unionByName(moves, allowMissingColumns=True), COUNTRY_AND_GRADE, **sums)
-    return totals.selectExpr("*", "n_before - n_removed + n_added AS n_after")
+    updates = changes.where(F.col(ACTION) == UPDATED)
+    removed = updates.select(*(f"{PREVIOUS}.{name}" for name in COUNTRY_AND_GRADE), F.lit(1).alias("n_removed"))
+    added = changes.select(*COUNTRY_AND_GRADE, F.lit(1).alias("n_added"))
+    return (
+        counts.withColumnRenamed("n_products", "n_before")
+        .unionByName(removed, allowMissingColumns=True)
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy(*COUNTRY_AND_GRADE)
+        .agg(*(total(name).alias(name) for name in ("n_before", "n_removed", "n_added")))
+        .withColumn("n_after", F.col("n_before") - F.col("n_removed") + F.col("n_added"))
+    )
 
 
 class GoldTables:
@@ -95,7 +105,7 @@ class GoldTables:
                 table.read().createOrReplaceTempView(name)
             else:
                 (folder,) = table.current().folders
-                files = f"parquet.{quoted(f'{table.path}/{folder}')}"
+                files = f"parquet.{quoted(table.folder_path(folder))}"
                 self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM {files}")
 
     def apply_changes(self, changes: DataFrame, silver_version: int) -> DataFrame:
@@ -109,6 +119,6 @@ class GoldTables:
         if base.notes.get("silver_version") != silver_version - 1:
             raise ValueError(f"{table.path} does not reflect silver version {silver_version - 1}; rebuild it")
         movements = count_movements(table.read(base), changes)
-        counts = movements.where("n_after > 0").selectExpr(*COUNTRY_AND_GRADE, "n_after AS n_products")
+        counts = movements.where(F.col("n_after") > 0).select(*COUNTRY_AND_GRADE, F.col("n_after").alias("n_products"))
         table.publish(table.stage(counts, base, "refresh", notes={"silver_version": silver_version}))
         return movements

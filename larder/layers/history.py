@@ -5,13 +5,13 @@ share of bronze, so hot codes are cut into blocks of time (see ``larder.operator
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import name_list
 from larder.functions.tags import ingredient_set
-from larder.layers.cleaning import best_revision, valid_revisions
-from larder.operators.columns import aggregate, union_all, with_columns
-from larder.operators.ordered import over_ordered, split_by_heat
-from larder.operators.skew import hot_key_test
+from larder.layers.cleaning import best_revision, deciding_columns, valid_revisions, with_tags_split
+from larder.operators.columns import union_all
+from larder.operators.ordered import Along, Following, Previous, RunningSum, over_ordered, split_by_heat
+from larder.operators.skew import find_hot_keys
 from larder.schema import CODE, GRADE, MODIFIED, STATE_COLUMNS, TAGS
 
 
@@ -20,60 +20,70 @@ def product_history(bronze: DataFrame) -> DataFrame:
 
     A revision that changes nothing extends the state before it. Periods neither overlap nor leave gaps.
     """
-    state = f"struct({name_list(STATE_COLUMNS)})"
+    state, time = F.struct(*STATE_COLUMNS), F.col(MODIFIED)
 
     def periods(timeline: DataFrame) -> DataFrame:
-        compared = over_ordered(timeline, [CODE], [MODIFIED], previous={"_before": state})
-        changes = compared.where(f"NOT _before <=> {state}").drop("_before")
-        dated = over_ordered(changes, [CODE], [MODIFIED], following={"valid_to_t": MODIFIED}, running={"version_no": "1"})
-        return dated.selectExpr(
-            CODE, "version_no", f"{MODIFIED} AS valid_from_t", "valid_to_t", "valid_to_t IS NULL AS is_current", *STATE_COLUMNS
+        changes = _in_time(timeline, before=Previous(state)).where(~state.eqNullSafe(F.col("before"))).drop("before")
+        return _in_time(changes, valid_to_t=Following(time), version_no=RunningSum(F.lit(1))).select(
+            CODE,
+            "version_no",
+            time.alias("valid_from_t"),
+            "valid_to_t",
+            F.isnull("valid_to_t").alias("is_current"),
+            *STATE_COLUMNS,
         )
 
-    history = union_all(map(periods, _timelines(bronze, *STATE_COLUMNS)))
-    return with_columns(history, {TAGS: f"split({TAGS}, ',')"})
+    return with_tags_split(union_all(map(periods, _timelines(bronze, *STATE_COLUMNS))))
 
 
 def grade_transitions(bronze: DataFrame) -> DataFrame:
     """Per pair of grades, how often one followed the other in successive revisions, and for how many codes."""
-    pair = ["from_grade", "to_grade"]
 
     def steps_per_code(timeline: DataFrame) -> DataFrame:
-        paired = over_ordered(timeline, [CODE], [MODIFIED], previous={"_before": f"struct({GRADE})"})
-        steps = paired.where("_before IS NOT NULL").selectExpr(CODE, f"_before.{GRADE} AS from_grade", f"{GRADE} AS to_grade")
-        return aggregate(steps, [CODE, *pair], n_steps="count(*)")
+        # The struct tells a revision without a grade from no revision at all.
+        steps = _in_time(timeline, before=Previous(F.struct(GRADE))).where(F.isnotnull("before"))
+        pair = [F.col("before")[GRADE].alias("from_grade"), F.col(GRADE).alias("to_grade")]
+        return steps.groupBy(CODE, *pair).count()
 
     per_code = union_all(map(steps_per_code, _timelines(bronze, GRADE)))
-    return aggregate(per_code, pair, n_steps="sum(n_steps)", n_codes="count(*)")
+    return per_code.groupBy("from_grade", "to_grade").agg(
+        F.sum("count").alias("n_steps"), F.count("*").alias("n_codes")
+    )
 
 
 def recipe_changes(bronze: DataFrame) -> DataFrame:
     """One row per ingredient that a revision added or removed. Revisions that list none are passed over."""
+    tags = F.col(TAGS)
 
     def rewritten_lists(timeline: DataFrame) -> DataFrame:
-        with_recipe = timeline.where(f"btrim({TAGS}, ',') != ''")
-        before = {"previous_modified_t": MODIFIED, "_previous_tags": TAGS}
-        paired = over_ordered(with_recipe, [CODE], [MODIFIED], previous=before)
-        return paired.where(f"{TAGS} != _previous_tags").selectExpr(
+        with_recipe = timeline.where(F.btrim(tags, F.lit(",")) != "")
+        paired = _in_time(with_recipe, previous_modified_t=Previous(F.col(MODIFIED)), previous_tags=Previous(tags))
+        return paired.where(tags != F.col("previous_tags")).select(
             CODE,
             MODIFIED,
             "previous_modified_t",
-            ingredient_set(f"split({TAGS}, ',')") + " AS later",
-            ingredient_set("split(_previous_tags, ',')") + " AS earlier",
+            ingredient_set(F.split(tags, ",")).alias("later"),
+            ingredient_set(F.split("previous_tags", ",")).alias("earlier"),
         )
 
-    both_ways = "stack(2, 'added', array_except(later, earlier), 'removed', array_except(earlier, later))"
+    added, removed = F.array_except("later", "earlier"), F.array_except("earlier", "later")
+    both_ways = F.create_map(F.lit("added"), added, F.lit("removed"), removed)
     return (
         union_all(map(rewritten_lists, _timelines(bronze, TAGS)))
-        .selectExpr("*", f"{both_ways} AS (change_type, ingredients)")
-        .selectExpr(CODE, MODIFIED, "explode(ingredients) AS ingredient", "previous_modified_t", "change_type")
+        .select("*", F.explode(both_ways).alias("change_type", "ingredients"))
+        .select(CODE, MODIFIED, F.explode("ingredients").alias("ingredient"), "previous_modified_t", "change_type")
     )
 
 
 def _timelines(bronze: DataFrame, *columns: str) -> list[DataFrame]:
     """The valid revisions, one per code and time, with ``columns``: ordinary codes and, if any, hot ones."""
+    revisions = valid_revisions(bronze).select(*deciding_columns(*columns))
+
+    def settle_ties(rows: DataFrame) -> DataFrame:
+        return best_revision(rows, [CODE, MODIFIED]).select(CODE, MODIFIED, *columns)
+
+    return split_by_heat(revisions, [CODE], [MODIFIED], find_hot_keys(bronze, [CODE]), settle_ties)
 
-    def settle_ties(revisions: DataFrame) -> DataFrame:
-        return best_revision(revisions, [CODE, MODIFIED]).selectExpr(CODE, MODIFIED, *columns)
 
-    return split_by_heat(valid_revisions(bronze), [CODE], [MODIFIED], hot_key_test(bronze, [CODE]), settle_ties)
+def _in_time(timeline: DataFrame, **functions: Along) -> DataFrame:
+    return over_ordered(timeline, [CODE], [MODIFIED], **functions)

@@ -5,10 +5,10 @@ from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.numbers import parse_long
-from larder.layers.bronze import BronzeTable
-from larder.layers.cleaning import REJECTION_REASON, one_per_code, to_silver, typed, valid_revisions
+from larder.layers.bronze import BronzeTable, modified_seconds
+from larder.layers.cleaning import one_per_code, rejection_reason, to_silver, typed, valid_revisions
 from larder.layers.gold import GoldTables
 from larder.layers.silver import SilverTable
 from larder.operators.columns import union_all
@@ -38,7 +38,7 @@ class Lakehouse:
 
     def cache_of(self, source: str) -> DumpCache:
         """The columnar cache that belongs to a source folder."""
-        name = sha256(Location(self.spark, str(source)).qualified().encode()).hexdigest()[:16]
+        name = sha256(str(Location(self.spark, source)).encode()).hexdigest()[:16]
         return DumpCache(self.spark, f"{self.root}/cache/{name}")
 
     def run(self, source: str) -> None:
@@ -48,7 +48,7 @@ class Lakehouse:
         self.refresh(cache.read(), delivery=f"{source}@{cache.entries.current().version_no}")
 
     def refresh(self, dump: DataFrame, delivery: str | None = None) -> None:
-        """Load ``dump`` into bronze, clean all of bronze and upsert the result into silver.
+        """Load ``dump`` into bronze and bring silver up to date with all of bronze.
 
         After a failure, simply call it again. ``delivery`` names the dump's content; with it, a
         restart recognises a bronze load that was already published and goes straight to silver.
@@ -60,11 +60,16 @@ class Lakehouse:
         """The writes that a refresh still needs. Each is staged when asked for; publish it before the next."""
         if not self._awaits_silver(delivery):
             yield self.bronze, self.bronze.stage_load(dump, delivery=delivery)
-        yield self.silver, self._stage_silver()
+        yield self.silver, self._stage_silver(full=False)
 
-    def refresh_silver(self, **notes: Any) -> Version:
-        """Clean all of the stored bronze and upsert it into silver."""
-        return self.silver.publish(self._stage_silver(**notes))
+    def refresh_silver(self, full: bool = False, **notes: Any) -> Version:
+        """Upsert each code's best revision in the stored bronze into silver.
+
+        Rows loaded above the mark are newer than all before them. If silver has seen bronze up to
+        such loads, cleaning them alone gives the same table as cleaning everything, so only they are
+        read. ``full`` cleans all of bronze regardless, as is needed after a rule has changed.
+        """
+        return self.silver.publish(self._stage_silver(full, **notes))
 
     def publish_gold(self, database: str | None = None) -> None:
         """Rebuild the gold tables from the newest silver and make them queryable by name."""
@@ -77,40 +82,46 @@ class Lakehouse:
 
         Returns the stored rejects.
         """
-        judged = typed(bronze.selectExpr("*", "struct(*) AS _raw")).selectExpr("_raw.*", f"{REJECTION_REASON} AS reason")
+        judged = typed(bronze.withColumn("_raw", F.struct("*"))).select("_raw.*", rejection_reason().alias("reason"))
         rejects = self.table("quarantine")
-        version = rejects.overwrite(judged.where("reason IS NOT NULL"))
+        version = rejects.overwrite(judged.where(F.isnotnull("reason")))
         self.table("valid_revisions").overwrite(to_silver(valid_revisions(bronze)))
         return rejects.read(version)
 
     def history(self) -> DataFrame:
         """The version history of bronze and silver."""
-        return union_all(table.history().selectExpr(f"'{name}' AS layer", "*") for name, table in self.layers.items())
+        return union_all(table.history().select(F.lit(name).alias("layer"), "*") for name, table in self.layers.items())
 
     def status(self) -> DataFrame:
         """What a reader of each layer sees now: rows, different codes and the greatest modification time."""
-        seconds = {"bronze": parse_long(MODIFIED), "silver": MODIFIED}
+        seconds = {"bronze": modified_seconds(), "silver": F.col(MODIFIED)}
         return union_all(
-            table.read().selectExpr(
-                f"'{name}' AS layer",
-                "count(*) AS n_rows",
-                f"count(DISTINCT {CODE}) AS n_codes",
-                f"max({seconds[name]}) AS max_modified_t",
+            table.read().agg(
+                F.lit(name).alias("layer"),
+                F.count("*").alias("n_rows"),
+                F.count_distinct(CODE).alias("n_codes"),
+                F.max(seconds[name]).alias("max_modified_t"),
             )
             for name, table in self.layers.items()
         )
 
-    def _stage_silver(self, **notes: Any) -> Version:
-        bronze = self.bronze.current()
-        return self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)), bronze_version=bronze.version_no, **notes)
+    def _stage_silver(self, full: bool, **notes: Any) -> Version:
+        bronze, seen_no = self.bronze.current(), self._bronze_seen_by_silver()
+        unseen = None if full or seen_no is None else self.bronze.loaded_between(seen_no, bronze)
+        raw = self.bronze.read(bronze) if unseen is None else unseen
+        return self.silver.stage_upsert(one_per_code(raw), bronze_version=bronze.version_no, **notes)
+
+    def _bronze_seen_by_silver(self) -> int | None:
+        """The bronze version that the newest silver was refreshed from; None if it came about otherwise."""
+        silver = self.silver.latest()
+        return silver.notes.get("bronze_version") if silver else None
 
     def _awaits_silver(self, delivery: str | None) -> bool:
         """Whether ``delivery`` is bronze's newest load and silver has not seen it yet."""
         bronze = self.bronze.latest()
         if delivery is None or bronze is None or bronze.notes.get("delivery") != delivery:
             return False
-        silver = self.silver.latest()
-        return silver is None or silver.notes.get("bronze_version") != bronze.version_no
+        return self._bronze_seen_by_silver() != bronze.version_no
 
 
 def run(spark: SparkSession, source: str, root: str) -> DataFrame:

@@ -5,69 +5,75 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression
 from larder.layers.cleaning import best_revision, to_silver, with_tags_joined
-from larder.operators.merge import ACTION, AMBIGUOUS_SOURCE, INSERTED, KEPT, UPDATED, merge_rows
-from larder.operators.skew import hot_key_test, salted_join
+from larder.operators.columns import require_columns
+from larder.operators.merge import ACTION, AMBIGUOUS_SOURCE, INSERTED, KEPT, UPDATED, ReplaceRule, merge_rows
+from larder.operators.skew import absent_keys, find_hot_keys
 from larder.schema import CODE, MODIFIED, SILVER_COLUMNS, STATE_COLUMNS
-from larder.sources.scratch import materialize
 from larder.sources.tables import Version, VersionedTable
 
-ALWAYS = "true"
-IF_NEWER = f"incoming.{MODIFIED} > stored.{MODIFIED}"
-
-_MERGE_COUNTS = {"n_inserted": f"count_if({ACTION} = '{INSERTED}')", "n_updated": f"count_if({ACTION} = '{UPDATED}')"}
-
 
 class AmbiguousMergeError(ValueError):
     """An upsert's source has several rows for a code that the table holds."""
 
 
+def if_newer(stored: Column, incoming: Column) -> Column:
+    """The rule for upserts in which only a strictly newer revision replaces a stored row."""
+    return incoming[MODIFIED] > stored[MODIFIED]
+
+
 def change_feed(silver: DataFrame, revisions: DataFrame) -> DataFrame:
     """The codes whose best row differs between ``silver`` and cleaned ``revisions``, and in which columns."""
-    old, new = (
-        best_revision(with_tags_joined(rows)).selectExpr(CODE, f"struct(*) AS {side}")
-        for side, rows in (("old", silver), ("new", revisions))
-    )
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted([MODIFIED, *STATE_COLUMNS]))
-    changes = old.join(new, CODE, "full").selectExpr(
-        CODE,
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-        f"old.{MODIFIED} AS old_modified_t",
-        f"new.{MODIFIED} AS new_modified_t",
-        f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+
+    def best_rows(rows: DataFrame, name: str) -> DataFrame:
+        return best_revision(with_tags_joined(rows)).select(CODE, F.struct("*").alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted([MODIFIED, *STATE_COLUMNS]))
+    return (
+        best_rows(silver, "old")
+        .join(best_rows(revisions, "new"), CODE, "full")
+        .select(
+            CODE,
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
+            old[MODIFIED].alias("old_modified_t"),
+            new[MODIFIED].alias("new_modified_t"),
+            F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *differing)).alias("changed_columns"),
+        )
+        .where(~F.col("changed_columns").eqNullSafe(""))
     )
-    return changes.where("changed_columns IS DISTINCT FROM ''")
 
 
 class SilverTable(VersionedTable):
     """The cleaned layer. Its writes take cleaned revisions and conform them to the silver schema."""
 
     def upsert(
-        self, revisions: DataFrame, replace_if: Expression = ALWAYS, remember: Sequence[str] = (), **notes: Any
+        self, revisions: DataFrame, replace_if: ReplaceRule | None = None, remember: Sequence[str] = (), **notes: Any
     ) -> Version:
         """Create the table from ``revisions``, or merge them into it by code.
 
-        By default a matched row is replaced even by an older one; ``IF_NEWER`` prevents that.
+        By default a matched row is replaced even by an older one; :func:`if_newer` prevents that.
         :meth:`changes` later reports the old values of the columns to ``remember``.
         """
         return self.publish(self.stage_upsert(revisions, replace_if, remember, **notes))
 
     def stage_upsert(
-        self, revisions: DataFrame, replace_if: Expression = ALWAYS, remember: Sequence[str] = (), **notes: Any
+        self, revisions: DataFrame, replace_if: ReplaceRule | None = None, remember: Sequence[str] = (), **notes: Any
     ) -> Version:
         """:meth:`upsert`, written but not yet published."""
         source, base = to_silver(revisions), self.latest()
         if base is None:
             return self.stage(source, None, "create", notes=notes)
         target = self.read(base)
-        is_hot = hot_key_test(target, [CODE], base.n_rows)
+        is_hot = find_hot_keys(target, [CODE], base.n_rows)
         merged = merge_rows(target, source, CODE, replace_if=replace_if, remember=remember, is_hot=is_hot)
         audit = [name for name in merged.columns if name not in SILVER_COLUMNS]
+        counts = {f"n_{action}": F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED)}
         try:
-            return self.stage(merged, base, "merge", audit_columns=audit, measures=_MERGE_COUNTS, notes=notes)
+            return self.stage(merged, base, "merge", audit_columns=audit, measures=counts, notes=notes)
         except (PySparkException, Py4JJavaError) as error:
             if AMBIGUOUS_SOURCE in str(error):
                 raise AmbiguousMergeError(f"{AMBIGUOUS_SOURCE}; reduce the source to one row per code") from error
@@ -75,15 +81,14 @@ class SilverTable(VersionedTable):
 
     def changes(self, merge: Version) -> DataFrame:
         """The rows that a merge inserted or updated, with ``merge_action`` and any remembered ``previous`` values."""
-        return self.read_written(merge).where(f"{ACTION} != '{KEPT}'")
+        return self.read_written(merge).where(F.col(ACTION) != KEPT)
 
     def delete_withdrawn(self, dump: DataFrame) -> DataFrame:
         """Delete the products that the full ``dump`` no longer lists. Returns all former rows with ``is_deleted``."""
         base = self.current()
         stored = self.read(base)
-        listed = dump.select(CODE).distinct().selectExpr(CODE, "true AS _is_listed")
-        matched = salted_join(stored, listed, [CODE], "left", hot_key_test(stored, [CODE], base.n_rows))
-        judged = materialize(matched.selectExpr(*SILVER_COLUMNS, "_is_listed IS NULL AS is_deleted"))
-        remaining = judged.where("NOT is_deleted").drop("is_deleted")
-        self.publish(self.stage(remaining, base, "delete", measures={"n_inserted": "0L"}))
-        return judged
+        withdrawn = absent_keys(stored, dump, [CODE])
+        remaining = require_columns(withdrawn.join_to(stored, [CODE], "anti"), stored.columns)
+        version = self.publish(self.stage(remaining, base, "delete", measures={"n_inserted": F.lit(0)}))
+        deleted = withdrawn.join_to(stored, [CODE], "semi").withColumn("is_deleted", F.lit(True))
+        return self.read(version).withColumn("is_deleted", F.lit(False)).unionByName(deleted)

@@ -2,34 +2,42 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.logic import all_of, any_of, count_true
+from larder.functions.names import column, columns
 from larder.functions.numbers import parse_double, parse_long, rounded_share, within
-from larder.functions.sql import Expression, all_true, count_true, literal, quoted
 from larder.functions.tags import parse_tags
 from larder.functions.text import null_if_missing, one_of
-from larder.operators.columns import computed_once, require_columns, text_columns, with_columns
+from larder.operators.columns import computed_once, require_columns, text_columns
 from larder.schema import MISSING_WORDS
 
 Bounds = Mapping[str, tuple[float, float]]
 
+# Among this many columns or more, the share of nulls in a row with a single value rounds to 1.00.
+_WIDTH_THAT_HIDES_ONE_VALUE = 200
+
 
 def normalize_missing(rows: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Turn the placeholder ``words`` into null in every text column. Other values stay exactly as given."""
-    return with_columns(rows, {name: null_if_missing(quoted(name), words) for name in text_columns(rows)})
+    return rows.withColumns({name: null_if_missing(column(name), words) for name in text_columns(rows)})
 
 
 def cast_numbers(rows: DataFrame, longs: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
     """Read text columns as numbers. Unreadable text becomes null and never stops the job."""
-    parsed = {name: parse_long(quoted(name)) for name in longs}
-    parsed |= {name: parse_double(quoted(name)) for name in doubles}
+    parsers = dict.fromkeys(longs, parse_long) | dict.fromkeys(doubles, parse_double)
+    texts = set(text_columns(rows))
+    parsed = {
+        name: parse(column(name) if name in texts else column(name).cast("string")) for name, parse in parsers.items()
+    }
     return computed_once(rows, parsed) if parsed else rows
 
 
-def has_values(names: Sequence[str]) -> Expression:
+def has_values(names: Sequence[str]) -> Column:
     """Whether each of the text columns ``names`` is neither null nor empty. Never null."""
-    return all_true(f"coalesce({quoted(name)}, '') != ''" for name in names)
+    return all_of(F.isnotnull(text) & (text != "") for text in columns(names))
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -37,30 +45,27 @@ def drop_incomplete(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(has_values(required))
 
 
-def null_count(names: Sequence[str]) -> Expression:
+def null_count(names: Sequence[str]) -> Column:
     """How many of the columns ``names`` are null in a row."""
-    return count_true(f"{quoted(name)} IS NULL" for name in names)
-
+    return count_true(map(F.isnull, columns(names)))
 
-def has_details(names: Sequence[str]) -> Expression:
-    """Whether the share of nulls among ``names``, rounded to two decimals, is below 1.
 
-    Under 200 columns that means "any value", which is decided by the first one found. From 200
-    on, a single value is rounded away.
-    """
-    if len(names) >= 200:
-        return f"({rounded_share(null_count(names), str(len(names)))} < 1)"
-    return "(" + (" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true") + ")"
+def has_details(names: Sequence[str]) -> Column:
+    """Whether the share of nulls among the columns ``names``, rounded to two decimals, is below 1."""
+    if len(names) >= _WIDTH_THAT_HIDES_ONE_VALUE:
+        return rounded_share(null_count(names), F.lit(len(names))) < 1
+    return any_of(map(F.isnotnull, columns(names)))
 
 
 def drop_empty_rows(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Drop the rows that say nothing outside the columns to ``ignore``."""
-    return rows.where(has_details([name for name in rows.columns if name not in ignore]))
+    details = [name for name in rows.columns if name not in ignore]
+    return rows.where(has_details(details)) if details else rows
 
 
-def in_bounds(bounds: Bounds) -> Expression:
+def in_bounds(bounds: Bounds) -> Column:
     """Whether each bounded column is null or within its bounds, ends included. NaN is out of bounds."""
-    return all_true(within(quoted(name), low, high) for name, (low, high) in bounds.items())
+    return all_of(within(column(name), low, high) for name, (low, high) in bounds.items())
 
 
 def drop_outliers(rows: DataFrame, bounds: Bounds) -> DataFrame:
@@ -70,12 +75,12 @@ def drop_outliers(rows: DataFrame, bounds: Bounds) -> DataFrame:
 
 def restrict_values(rows: DataFrame, name: str, choices: Sequence[str]) -> DataFrame:
     """Lower-case the column ``name`` and null whatever is not among ``choices``."""
-    return with_columns(rows, {name: one_of(quoted(name), choices)})
+    return rows.withColumn(name, one_of(column(name), choices))
 
 
 def split_tags(rows: DataFrame, name: str) -> DataFrame:
     """Turn the raw tag list in column ``name`` into an array without language prefixes."""
-    return with_columns(rows, {name: parse_tags(quoted(name))})
+    return rows.withColumn(name, parse_tags(column(name)))
 
 
 def conform(rows: DataFrame, schema: StructType, enforce_required: bool = False) -> DataFrame:
@@ -84,12 +89,11 @@ def conform(rows: DataFrame, schema: StructType, enforce_required: bool = False)
     With ``enforce_required``, a null in a field that is not nullable fails the job that meets it.
     """
     rows = require_columns(rows, schema.fieldNames())
-    changes = {}
-    for field, present in zip(schema, rows.schema):
-        wanted = field.dataType.simpleString()
-        if present.dataType.simpleString() != wanted:
-            changes[field.name] = f"try_cast({quoted(field.name)} AS {wanted})"
+    types = dict(rows.dtypes)
+    for field in schema:
+        if types[field.name] != field.dataType.simpleString():
+            rows = rows.withColumn(field.name, column(field.name).try_cast(field.dataType))
         if enforce_required and not field.nullable:
-            failure = f"raise_error({literal(f'null in required column {field.name}')})"
-            changes[field.name] = f"coalesce({changes.get(field.name, quoted(field.name))}, {failure})"
-    return with_columns(rows, changes) if changes else rows
+            failure = F.raise_error(f"null in required column {field.name}")
+            rows = rows.withColumn(field.name, F.coalesce(column(field.name), failure))
+    return rows

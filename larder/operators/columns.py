@@ -1,13 +1,13 @@
-"""Choosing, adding and summarising columns with SQL expressions."""
+"""Choosing, adding and summarising columns."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from larder.functions.sql import Expression, literal, quoted
+from larder.functions.names import columns, quoted
 
 
 class MissingColumnsError(ValueError):
@@ -34,50 +34,34 @@ def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return require_columns(rows, [name for name in names if name in rows.columns])
 
 
-def with_columns(rows: DataFrame, values: Mapping[str, Expression]) -> DataFrame:
-    """``DataFrame.withColumns`` for SQL expressions."""
-    everything = {name: quoted(name) for name in rows.columns} | dict(values)
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in everything.items()))
-
-
-def computed_once(rows: DataFrame, values: Mapping[str, Expression]) -> DataFrame:
-    """:func:`with_columns` for costly expressions that later filters test.
+def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """``DataFrame.withColumns`` for costly expressions that later filters test.
 
     The optimizer copies a projected expression into every predicate that mentions it. It does
     not look through a generator, so here each expression is evaluated once per row. Filters on
     the other columns still reach the scan.
     """
-    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
-    others = [quoted(name) for name in rows.columns if name not in values]
-    computed = rows.selectExpr(*others, f"inline(array(struct({fields})))")
+    others = columns(name for name in rows.columns if name not in values)
+    computed = rows.select(*others, F.inline(F.array(F.struct(*values.values()))).alias(*values))
     return require_columns(computed, list(dict.fromkeys([*rows.columns, *values])))
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], **measures: Expression) -> DataFrame:
-    """Group by the columns ``by`` and compute the named aggregate expressions."""
-    return rows.groupBy(*map(quoted, by)).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()))
-
-
 def summarize_columns(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), **measures: Callable[[str], Expression]
+    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), **measures: Callable[[str], Column]
 ) -> DataFrame:
     """One row per column in ``names`` (and group ``by``): its ``col_name`` and the named measures.
 
     A measure maps a column name to an aggregate. All are computed in one pass, and only the
     aggregated row is turned from wide to long.
     """
-    per_column = ", ".join(
-        f"struct({literal(name)} AS col_name, "
-        + ", ".join(f"{measure(name)} AS {quoted(label)}" for label, measure in measures.items())
-        + ")"
-        for name in names
-    )
-    return aggregate(rows, by, per_column=f"array({per_column})").selectExpr(*map(quoted, by), "inline(per_column)")
+    per_column = [F.struct(F.lit(name), *(measure(name) for measure in measures.values())) for name in names]
+    wide = rows.groupBy(*columns(by)).agg(F.array(*per_column).alias("_per_column"))
+    return wide.select(*columns(by), F.inline("_per_column").alias("col_name", *measures))
 
 
 def to_long(rows: DataFrame, names: Sequence[str], label: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column in ``names``, with the column's name in ``label`` and its content in ``value``."""
-    return rows.unpivot([quoted(name) for name in keep], [quoted(name) for name in names], label, value)
+    return rows.unpivot(columns(keep), columns(names), label, value)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

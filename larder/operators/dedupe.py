@@ -2,24 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, name_list, quoted
-from larder.operators.columns import aggregate, require_columns
+from larder.functions.names import column, columns
+from larder.operators.columns import require_columns
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Expression], n: int) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in ``rank_no``.
 
     Spark applies a limit of up to 1,000 before the shuffle as well, so each task passes on at
     most ``n`` rows of a key, however hot the key is.
     """
-    place = f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS rank_no").where(f"rank_no <= {n}")
+    place = F.row_number().over(Window.partitionBy(*columns(keys)).orderBy(*order))
+    return rows.withColumn("rank_no", place).where(F.col("rank_no") <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Expression]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Exactly one whole row per key: the first in ``order``."""
     return top_per_key(rows, keys, order, 1).drop("rank_no")
 
@@ -29,22 +29,21 @@ def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(list(keys))
 
 
-def newest_per_key(rows: DataFrame, key: str, time: str, is_hot: Expression | None = None) -> DataFrame:
+def newest_per_key(rows: DataFrame, key: str, time: str, is_hot: Column | None = None) -> DataFrame:
     """All rows that have their key's greatest ``time``, ties and repeats included. Null keys and times go.
 
-    One shuffle. Ties have no limit, so the keys marked by ``is_hot`` (see ``hot_key_test``) are not
+    One shuffle. Ties have no limit, so the keys marked by ``is_hot`` (see ``find_hot_keys``) are not
     gathered: their greatest times, one row per hot key, are broadcast and their rows stay spread.
     """
-    key_column, time_column = quoted(key), quoted(time)
-    dated = rows.where(f"{key_column} IS NOT NULL AND {time_column} IS NOT NULL")
-    group = key_column
+    dated = rows.where(F.isnotnull(column(key)) & F.isnotnull(column(time)))
+    group = [column(key)]
     if is_hot is not None:
-        newest = aggregate(dated.where(is_hot), [key], _newest=f"max({time_column})")
+        newest = dated.where(is_hot).groupBy(column(key)).agg(F.max(column(time)).alias("_newest"))
         dated = (
             dated.join(F.broadcast(newest), key, "left")
-            .where(f"_newest IS NULL OR {time_column} = _newest")
-            .selectExpr("*", "if(_newest IS NULL, 0, spark_partition_id()) AS _salt")
+            .where(F.isnull("_newest") | (column(time) == F.col("_newest")))
+            .withColumn("_salt", F.when(F.isnotnull("_newest"), F.spark_partition_id()))
         )
-        group += ", _salt"
-    ranked = dated.selectExpr("*", f"rank() OVER (PARTITION BY {group} ORDER BY {time_column} DESC) AS _rank")
-    return require_columns(ranked.where("_rank = 1"), rows.columns)
+        group.append(F.col("_salt"))
+    ranked = dated.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(column(time).desc())))
+    return require_columns(ranked.where(F.col("_rank") == 1), rows.columns)

@@ -8,9 +8,9 @@ splits the partition of a hub node.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.operators.columns import aggregate
 from larder.operators.skew import Lookup
 from larder.sources.scratch import materialize, materialize_measured
 
@@ -25,18 +25,19 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     so a depth of d takes about log2(d) passes. Once paths far outnumber links the stride stops
     growing, because joining a dense closure with itself would cost more than the passes it saves.
     """
-    direct = links.where("source != target").distinct().selectExpr("source", "target", "1 AS n_steps")
-    known, measured = materialize_measured(direct, longest="max(n_steps)")
+    source, target, n_steps = F.col("source"), F.col("target"), F.col("n_steps")
+    direct = links.where(source != target).distinct().withColumn("n_steps", F.lit(1))
+    known, measured = materialize_measured(direct, longest=F.max(n_steps))
     n_links, reach = measured["n_rows"], 1
     shortcuts, stride = known, reach
     while measured["longest"] == reach:
         if measured["n_rows"] <= _SHORTCUTS_PER_LINK * n_links:
             shortcuts, stride = known, reach
-        frontier = known.where(f"n_steps = {reach}").selectExpr("source", "target AS via")
-        onward = shortcuts.selectExpr("source AS via", "target", f"n_steps + {reach} AS n_steps")
-        longer = frontier.join(onward, "via").where("source != target").drop("via")
-        shortest = aggregate(known.unionByName(longer), ["source", "target"], n_steps="min(n_steps)")
-        known, measured = materialize_measured(shortest, longest="max(n_steps)")
+        frontier = known.where(n_steps == reach).select(source, target.alias("via"))
+        onward = shortcuts.select(source.alias("via"), target, (n_steps + reach).alias("n_steps"))
+        longer = frontier.join(onward, "via").where(source != target).drop("via")
+        shortest = known.unionByName(longer).groupBy(source, target).agg(F.min(n_steps).alias("n_steps"))
+        known, measured = materialize_measured(shortest, longest=F.max(n_steps))
         reach += stride
     return known
 
@@ -52,36 +53,43 @@ def connected_components(links: DataFrame, last_links: int = 100_000) -> DataFra
     links = materialize(_distinct_links(links))
     leaders: list[Lookup] = []
     while True:
-        leaders.append(Lookup(_choose_leaders(links, seed=len(leaders))))
+        leaders.append(Lookup.of(_choose_leaders(links, seed=len(leaders))))
         contracted = _follow(_follow(links, "a", leaders[-1]), "b", leaders[-1])
         links, measured = materialize_measured(_distinct_links(contracted))
         if measured["n_rows"] <= last_links:
             break
     if measured["n_rows"]:
-        leaders.append(Lookup(_settle(links)))
+        leaders.append(Lookup.of(_settle(links)))
 
     # Resolving from the last pass to the first reads each table of leaders once.
     final = leaders.pop()
     while leaders:
-        final = Lookup(_follow(leaders.pop().rows, "leader", final))
-    components = Lookup(aggregate(final.rows, ["leader"], smallest="min(node)", n_nodes="count(*)"))
-    return components.join_to(final.rows, ["leader"]).drop("leader")
+        final = Lookup.of(_follow(leaders.pop().rows, "leader", final))
+    components = final.rows.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("n_nodes"))
+    return Lookup.of(components).join_to(final.rows, ["leader"]).drop("leader")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    proper = links.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node))"
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return aggregate(offers, ["node"], leader="min(offer).node")
+    """Each ``node`` with its ``leader``: the one with the lowest draw among itself and its neighbours."""
+
+    def candidate(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(candidate("a"), candidate("b")).alias("offer")
+    )
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
 def _follow(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in column ``name`` with their leaders, where they have one."""
-    matched = leaders.join_to(rows, [name], "left", lambda table: table.toDF(name, "_leader"))
-    return matched.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if own == name else own for own in rows.columns))
+    matched = leaders.renamed(name, "_leader").join_to(rows, [name], "left")
+    return matched.withColumn(name, F.coalesce("_leader", name)).select(*rows.columns)
 
 
 def _settle(links: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def _settle(links: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches)
         parent = {}
 
-        def root(node):
+        def root(node: object) -> object:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]

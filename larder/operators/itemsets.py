@@ -5,27 +5,27 @@ and ``weight``, the number of times it occurs. Counting copies once keeps a much
 from costing more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, literals
-from larder.operators.columns import aggregate, union_all
+from larder.operators.columns import computed_once, union_all
 from larder.operators.skew import Lookup
 
 # Up to this many items are tested against a constant set; more take a join.
-_MOST_LITERAL_ITEMS = 5_000
+_MOST_LITERAL_ITEMS = 2_000
 # The pairs of a longer basket are shared out among tasks.
 _LONG_BASKET = 512
 
 
-def weighted_baskets(rows: DataFrame, items: Expression, min_size: int = 1) -> DataFrame:
+def weighted_baskets(rows: DataFrame, items: Column, min_size: int = 1) -> DataFrame:
     """The basket table of ``rows``; ``items`` must give a sorted array without repeats."""
-    baskets = rows.selectExpr(f"explode(array({items})) AS items").where(f"size(items) >= {min_size}")
-    return aggregate(baskets, ["items"], weight="count(*)")
+    baskets = computed_once(rows, {"items": items}).where(F.size("items") >= min_size)
+    return baskets.groupBy("items").agg(F.count("*").alias("weight"))
 
 
-def item_counts(baskets: DataFrame) -> DataFrame:
-    """Per ``item``, the number ``n_baskets`` that hold it."""
-    return aggregate(baskets.selectExpr("explode(items) AS item", "weight"), ["item"], n_baskets="sum(weight)")
+def frequent_items(baskets: DataFrame, min_count: int) -> Lookup:
+    """Each ``item`` that at least ``min_count`` baskets hold, with ``n_baskets``."""
+    return _frequent(baskets.select(F.explode("items").alias("item"), "weight"), "item", min_count)
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -35,55 +35,71 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     basket first loses its rare items and is then spread over the tasks by its pairs' first item.
     ``baskets`` is read several times and should be stored.
     """
-    frequent = Lookup(item_counts(baskets).where(f"n_baskets >= {min_count}"))
-    starts = _extend(_start(baskets.where(f"size(items) <= {_LONG_BASKET}")))
-    long_baskets = baskets.where(f"size(items) > {_LONG_BASKET}")
-    if not long_baskets.isEmpty():
-        starts = starts.unionByName(_extend(_start(_keep_items(long_baskets, frequent))).repartition("itemset"))
-    pairs = starts.selectExpr("itemset[0] AS a", "explode(rest) AS b", "weight")
-    counts = aggregate(pairs, ["a", "b"], n_both="sum(weight)").where(f"n_both >= {min_count}")
-    with_a = frequent.join_to(counts, ["a"], view=lambda items: items.toDF("a", "n_a"))
-    return frequent.join_to(with_a, ["b"], view=lambda items: items.toDF("b", "n_b"))
+    frequent = frequent_items(baskets, min_count)
+    is_long = F.size("items") > _LONG_BASKET
+    starts = _single_items(baskets.where(~is_long))
+    if not baskets.where(is_long).isEmpty():
+        long_starts = _single_items(_keep_items(baskets.where(is_long), frequent))
+        starts = starts.unionByName(long_starts.repartition("itemset"))
+    counts = (
+        starts.select(F.col("itemset")[0].alias("a"), F.explode("rest").alias("b"), "weight")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_both"))
+        .where(F.col("n_both") >= min_count)
+    )
+    with_a = frequent.renamed("a", "n_a").join_to(counts, ["a"])
+    return frequent.renamed("b", "n_b").join_to(with_a, ["b"])
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """Each sorted ``itemset`` of 2 to ``max_size`` items that at least ``min_count`` baskets hold, with ``n_baskets``.
+    """Each sorted ``itemset`` of 2 to ``max_size`` items that ``min_count`` baskets or more hold, with ``n_baskets``.
 
     Sets grow one item per pass, and only frequent sets are extended (the Apriori rule). MLlib's
     FP-growth has no size limit, so one popular basket of 30 items would make it list 2^30 sets.
     ``baskets`` is read several times and should be stored.
     """
-    frequent = Lookup(item_counts(baskets).where(f"n_baskets >= {min_count}"))
-    growing = _extend(_start(_keep_items(baskets, frequent)))
+    growing = _single_items(_keep_items(baskets, frequent_items(baskets, min_count)))
     found = []
     for _ in range(2, max_size + 1):
         growing = _extend(growing)
-        frequent = Lookup(aggregate(growing, ["itemset"], n_baskets="sum(weight)").where(f"n_baskets >= {min_count}"))
+        frequent = _frequent(growing, "itemset", min_count)
         found.append(frequent.rows)
-        if not frequent.n_rows:
+        if not frequent.measured["n_rows"]:
             break
         growing = frequent.join_to(growing, ["itemset"], "semi")
     return union_all(found)
 
 
-def _start(baskets: DataFrame) -> DataFrame:
-    return baskets.selectExpr("cast(array() AS array<string>) AS itemset", "items AS rest", "weight")
+def _frequent(holdings: DataFrame, name: str, min_count: int) -> Lookup:
+    counts = holdings.groupBy(name).agg(F.sum("weight").alias("n_baskets"))
+    return Lookup.of(counts.where(F.col("n_baskets") >= min_count))
+
+
+def _single_items(baskets: DataFrame) -> DataFrame:
+    """Each item of each basket as an ``itemset`` of one, with the ``rest`` of the items after it."""
+    nothing = F.array().cast("array<string>")
+    return _extend(baskets.select(nothing.alias("itemset"), F.col("items").alias("rest"), "weight"))
 
 
 def _extend(growing: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn into ``itemset``, leaving the items after it."""
-    return growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-        "concat(itemset, array(item)) AS itemset", "slice(rest, place + 2, size(rest)) AS rest", "weight"
+    return growing.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.concat("itemset", F.array("item")).alias("itemset"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "weight",
     )
 
 
 def _keep_items(baskets: DataFrame, kept: Lookup) -> DataFrame:
     """The baskets with only the items listed in ``kept``."""
-    if kept.is_small and 0 < kept.n_rows <= _MOST_LITERAL_ITEMS:
-        names = literals(row.item for row in kept.rows.collect())
-        return baskets.selectExpr(f"explode(array(filter(items, item -> item IN ({names})))) AS items", "weight")
-    members = baskets.selectExpr("sha2(to_json(items), 256) AS basket", "items", "weight").selectExpr(
-        "basket", "weight", "explode(items) AS item"
+    if kept.is_small and kept.measured["n_rows"] <= _MOST_LITERAL_ITEMS:
+        names = [row.item for row in kept.rows.collect()]
+        return computed_once(baskets, {"items": F.filter("items", lambda item: item.isin(names))})
+    named = baskets.withColumn("basket", F.sha2(F.to_json("items"), 256))
+    members = named.select("basket", "weight", F.explode("items").alias("item"))
+    return (
+        kept.join_to(members, ["item"], "semi")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .drop("basket")
     )
-    regrouped = aggregate(kept.join_to(members, ["item"], "semi"), ["basket", "weight"], items="sort_array(collect_list(item))")
-    return regrouped.drop("basket")

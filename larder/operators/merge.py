@@ -1,10 +1,12 @@
 """Upsert by key as a DataFrame operator, for tables whose format has no MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, name_list, quoted
+from larder.functions.names import column
+from larder.operators.columns import require_columns
 from larder.operators.skew import salted_join
 
 ACTION = "merge_action"
@@ -12,38 +14,50 @@ PREVIOUS = "previous"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 AMBIGUOUS_SOURCE = "several source rows match the stored key"
 
+# Given the stored and the incoming row as structs, whether the incoming one replaces the stored one.
+ReplaceRule = Callable[[Column, Column], Column]
+
 
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
     key: str,
     *,
-    replace_if: Expression = "true",
+    replace_if: ReplaceRule | None = None,
     remember: Sequence[str] = (),
-    is_hot: Expression | None = None,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """The rows of ``target`` after upserting ``source``, each with its ``merge_action``.
 
-    A target row whose key is in the source takes all source values if ``replace_if`` holds; that
-    condition sees the two rows as the structs ``stored`` and ``incoming``. Source rows with a new
-    or null key are inserted. Nothing is deleted, and a key stored twice stays twice. The job fails
-    if several source rows match a stored key, since the outcome would be arbitrary.
+    A target row whose key is in the source takes all source values, unless ``replace_if`` objects.
+    Source rows with a new or null key are inserted. Nothing is deleted, and a key stored twice stays
+    twice. The job fails if several source rows match a stored key, since the outcome would be arbitrary.
 
     With ``remember``, updated rows carry the old values of those columns in the struct ``previous``.
-    ``is_hot`` marks the target's hot keys (see ``hot_key_test``); Spark's own skew handling does
+    ``is_hot`` marks the target's hot keys (see ``find_hot_keys``); Spark's own skew handling does
     not cover full joins. A source that was just reduced by the key is not shuffled again.
     """
-    key_column, row = quoted(key), f"struct({name_list(target.columns)})"
-    stored = target.selectExpr(key_column, f"{row} AS stored")
-    incoming = source.selectExpr(key_column, f"{row} AS incoming", f"count(*) OVER (PARTITION BY {key_column}) AS _n")
-    action = f"""CASE
-        WHEN incoming IS NULL THEN '{KEPT}'
-        WHEN stored IS NULL THEN '{INSERTED}'
-        WHEN _n > 1 THEN raise_error(concat('{AMBIGUOUS_SOURCE} ', {key_column}))
-        WHEN {replace_if} THEN '{UPDATED}'
-        ELSE '{KEPT}' END"""
-    decided = salted_join(stored, incoming, [key], "full", is_hot).selectExpr("*", f"{action} AS {ACTION}")
-    values = [f"if({ACTION} = '{KEPT}', stored.{name}, incoming.{name}) AS {name}" for name in map(quoted, target.columns)]
-    old_values = ", ".join(f"stored.{name} AS {name}" for name in map(quoted, remember))
-    previous = [f"if({ACTION} = '{UPDATED}', struct({old_values}), NULL) AS {PREVIOUS}"] if remember else []
-    return decided.selectExpr(*values, ACTION, *previous)
+    stored_rows = target.select(column(key), F.struct("*").alias("_stored"))
+    incoming_rows = (
+        require_columns(source, target.columns)
+        .select(column(key), F.struct("*").alias("_incoming"))
+        .withColumn("_n_incoming", F.count("*").over(Window.partitionBy(column(key))))
+    )
+    stored, incoming = F.col("_stored"), F.col("_incoming")
+    action = (
+        F.when(incoming.isNull(), KEPT)
+        .when(stored.isNull(), INSERTED)
+        .when(F.col("_n_incoming") > 1, F.raise_error(F.concat_ws(" ", F.lit(AMBIGUOUS_SOURCE), column(key))))
+        .when(replace_if(stored, incoming) if replace_if else F.lit(True), UPDATED)
+        .otherwise(KEPT)
+    )
+    audit = [F.col(ACTION)]
+    if remember:
+        old_values = F.struct(*(stored[name].alias(name) for name in remember))
+        audit.append(F.when(F.col(ACTION) == UPDATED, old_values).alias(PREVIOUS))
+    return (
+        salted_join(stored_rows, incoming_rows, [key], "full", is_hot)
+        .withColumn(ACTION, action)
+        .withColumn("_row", F.when(F.col(ACTION) == KEPT, stored).otherwise(incoming))
+        .select("_row.*", *audit)
+    )

@@ -9,18 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from larder.functions.sql import Expression
-from larder.operators.columns import aggregate, union_all, with_columns
+from larder.operators.columns import union_all
 from larder.operators.dedupe import first_per_key
 from larder.operators.skew import Lookup
 from larder.sources.scratch import materialize, materialize_measured
 
+# A cell is named by the way to it: one digit per split, so the whole space is the empty text.
 _CELL = ["space", "cell"]
-# The child of a split cell that holds ``point``: the cell's name plus the number of cuts at or below it.
-_CHILD = "concat(cell, size(filter(cuts, cut -> cut <= point[axis])))"
 
 
 @dataclass(frozen=True)
@@ -46,78 +45,88 @@ def nearest_neighbours(
     ``neighbour`` and ``distance`` for every query whose space has candidates. The distance is at
     most ``slack`` times the least possible, so 1 is exact and more visits fewer cells.
     """
-    tree = _build(aggregate(candidates, ["space", "point"], neighbour="min(neighbour)"), n_dimensions, cell_rows)
-    at_home = _search(_descend(queries, tree), tree, chunk_rows)
+    points = candidates.groupBy("space", "point").agg(F.min("neighbour").alias("neighbour"))
+    tree = _build(points, n_dimensions, cell_rows)
+    found = _search(_home_cells(queries, tree), tree, chunk_rows)
     if len(tree.levels) > 1:
-        at_home = materialize(at_home)
+        at_home = materialize(found)
         elsewhere = _search(_nearby_cells(at_home, tree, n_dimensions, slack), tree, chunk_rows)
-        at_home = first_per_key(at_home.unionByName(elsewhere), ["query"], ["distance", "neighbour"])
-    return at_home.select("query", "neighbour", "distance")
+        found = first_per_key(at_home.unionByName(elsewhere), ["query"], ["distance", "neighbour"])
+    return found.select("query", "neighbour", "distance")
 
 
 def _build(points: DataFrame, n_dimensions: int, cell_rows: int) -> _Tree:
     """Split every overfull cell of different points at the quartiles of its widest dimension."""
-    points = materialize(points.selectExpr("*", "'' AS cell"))
+    points = materialize(points.withColumn("cell", F.lit("")))
     levels, leaves = [], []
     while True:
-        level = Lookup(_describe_cells(points, n_dimensions, cell_rows), n_split="count(cuts)")
+        level = Lookup.of(_describe_cells(points, n_dimensions, cell_rows), n_split=F.count("cuts"))
         levels.append(level)
         if not level.measured["n_split"]:
             return _Tree(levels, union_all([*leaves, points]))
         placed = level.join_to(points, _CELL)
-        leaves.append(placed.where("cuts IS NULL").select(*points.columns))
-        points = materialize(with_columns(placed.where("cuts IS NOT NULL"), {"cell": _CHILD}).select(*points.columns))
+        leaves.append(placed.where(F.isnull("cuts")).select(*points.columns))
+        points = materialize(placed.where(F.isnotnull("cuts")).withColumn("cell", _child()).select(*points.columns))
+
+
+def _child() -> Column:
+    """The part of a split cell that holds ``point``: the cell's name plus the number of cuts at or below it."""
+    return F.concat("cell", F.size(F.filter("cuts", lambda cut: cut <= F.get("point", "axis"))).cast("string"))
 
 
 def _describe_cells(points: DataFrame, n_dimensions: int, cell_rows: int) -> DataFrame:
-    def per_dimension(template: str) -> Expression:
-        return f"array({', '.join(template.format(axis) for axis in range(n_dimensions))})"
-
-    boxes = aggregate(
-        points,
-        _CELL,
-        n="count(*)",
-        low=per_dimension("min(point[{}])"),
-        high=per_dimension("max(point[{}])"),
-        quartiles=per_dimension("percentile_approx(point[{}], array(0.25, 0.5, 0.75), 100)"),
+    coordinates = [F.get("point", axis) for axis in range(n_dimensions)]
+    boxes = points.groupBy(*_CELL).agg(
+        F.count("*").alias("n_points"),
+        F.array(*map(F.min, coordinates)).alias("low"),
+        F.array(*map(F.max, coordinates)).alias("high"),
+        F.array(*(F.percentile_approx(values, [0.25, 0.5, 0.75], 100) for values in coordinates)).alias("quartiles"),
     )
-    widths = per_dimension("high[{0}] - low[{0}]")
+    widths = F.zip_with("low", "high", lambda low, high: high - low)
+    start, end = F.get("low", "axis"), F.get("high", "axis")
     # A cut at the minimum would separate nothing; if all quartiles lie there, the range is halved.
-    useful = "filter(quartiles[axis], cut -> cut > low[axis])"
-    middle = "coalesce(nullif(low[axis] / 2 + high[axis] / 2, low[axis]), high[axis])"
-    cuts = f"CASE WHEN n <= {cell_rows} THEN NULL WHEN size({useful}) > 0 THEN {useful} ELSE array({middle}) END"
-    return boxes.selectExpr("*", f"int(array_position({widths}, array_max({widths}))) - 1 AS axis").selectExpr(
-        *_CELL, "low", "high", "axis", f"{cuts} AS cuts"
+    useful = F.filter(F.get("quartiles", "axis"), lambda cut: cut > start)
+    middle = F.coalesce(F.nullif(start / 2 + end / 2, start), end)
+    cuts = F.when(F.size(useful) > 0, useful).otherwise(F.array(middle))
+    return boxes.withColumn("axis", F.array_position(widths, F.array_max(widths)).cast("int") - 1).select(
+        *_CELL, "low", "high", "axis", F.when(F.col("n_points") > cell_rows, cuts).alias("cuts")
     )
 
 
-def _descend(queries: DataFrame, tree: _Tree) -> DataFrame:
+def _home_cells(queries: DataFrame, tree: _Tree) -> DataFrame:
     """Each query with the unsplit cell that its point falls into."""
-    rows = queries.selectExpr("space", "'' AS cell", "query", "point")
+    rows = queries.select("space", F.lit("").alias("cell"), "query", "point")
+    deeper = F.when(F.isnull("cuts"), F.col("cell")).otherwise(_child())
     for level in tree.levels[:-1]:
-        rows = level.join_to(rows, _CELL, "left").selectExpr(
-            "space", f"if(cuts IS NULL, cell, {_CHILD}) AS cell", "query", "point"
-        )
+        rows = level.join_to(rows, _CELL, "left").withColumn("cell", deeper).select(*rows.columns)
     return rows
 
 
 def _nearby_cells(at_home: DataFrame, tree: _Tree, n_dimensions: int, slack: float) -> DataFrame:
     """Each query with every other unsplit cell that could hold a neighbour ``slack`` times nearer."""
-    gap = " + ".join(f"pow(greatest(low[{i}] - point[{i}], point[{i}] - high[{i}], 0), 2)" for i in range(n_dimensions))
-
-    def as_children(cells: DataFrame) -> DataFrame:
-        return cells.selectExpr("space", "left(cell, length(cell) - 1) AS cell", "cell AS child", "low", "high")
-
-    rows = at_home.where("cell != '' AND distance > 0").selectExpr(
-        "space", "'' AS cell", "query", "point", "cell AS home", f"pow(distance / {slack}, 2) AS reach"
+    squared_gap = F.lit(0.0)
+    for axis in range(n_dimensions):
+        low, high, here = (F.get(name, axis) for name in ("low", "high", "point"))
+        squared_gap += F.pow(F.greatest(low - here, here - high, F.lit(0.0)), 2)
+
+    rows = at_home.where((F.col("cell") != "") & (F.col("distance") > 0)).select(
+        "space",
+        F.lit("").alias("cell"),
+        "query",
+        "point",
+        F.col("cell").alias("home"),
+        F.pow(F.col("distance") / slack, 2).alias("squared_reach"),
     )
+    parent = F.left("cell", F.length("cell") - 1)
     for level in tree.levels[1:]:
+        children = level.select("space", parent.alias("cell"), F.col("cell").alias("child"), "low", "high")
         rows = (
-            level.join_to(rows, _CELL, "left", as_children)
-            .where(f"child IS NULL OR {gap} < reach")
-            .selectExpr("space", "coalesce(child, cell) AS cell", "query", "point", "home", "reach")
+            children.join_to(rows, _CELL, "left")
+            .where(F.isnull("child") | (squared_gap < F.col("squared_reach")))
+            .withColumn("cell", F.coalesce("child", "cell"))
+            .select(*rows.columns)
         )
-    return rows.where("cell != home").drop("home", "reach")
+    return rows.where(F.col("cell") != F.col("home")).drop("home", "squared_reach")
 
 
 def _search(visits: DataFrame, tree: _Tree, chunk_rows: int) -> DataFrame:
@@ -132,17 +141,20 @@ def _search(visits: DataFrame, tree: _Tree, chunk_rows: int) -> DataFrame:
             here, there = matrix(asked), matrix(cell)
             centred = there - there.mean(axis=0)
             half_norms = (centred**2).sum(axis=1) / 2
-            blocks = np.array_split(here - there.mean(axis=0), len(here) // 256 + 1)
+            blocks = np.array_split(here - there.mean(axis=0), len(here) // 64 + 1)
             nearest = np.concatenate([(half_norms - block @ centred.T).argmin(axis=1) for block in blocks])
             distance = np.linalg.norm(here - there[nearest], axis=1)
         answered = asked.drop_columns("chunk").slice(0, len(nearest))
-        return answered.append_column("neighbour", cell["neighbour"].take(nearest)).append_column("distance", [distance])
+        with_neighbour = answered.append_column("neighbour", cell["neighbour"].take(nearest))
+        return with_neighbour.append_column("distance", [distance])
 
     visits, measured = materialize_measured(visits)
     schema = StructType([*visits.schema, tree.leaves.schema["neighbour"], StructField("distance", DoubleType())])
-    leaves, asked = tree.leaves.selectExpr("*", "0L AS chunk"), visits.selectExpr("*", "0L AS chunk")
+    asked, leaves = visits.withColumn("chunk", F.lit(0)), tree.leaves.withColumn("chunk", F.lit(0))
     if measured["n_rows"] > chunk_rows:
-        chunks = Lookup(aggregate(visits, _CELL, n_chunks=f"ceil(count(*) / {chunk_rows})"))
-        asked = chunks.join_to(visits, _CELL).selectExpr(*visits.columns, "pmod(xxhash64(query), n_chunks) AS chunk")
-        leaves = chunks.join_to(tree.leaves, _CELL).selectExpr("*", "explode(sequence(0L, n_chunks - 1)) AS chunk")
+        n_chunks = F.col("n_chunks")
+        chunks = Lookup.of(visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / chunk_rows).alias("n_chunks")))
+        own_chunk, every_chunk = F.pmod(F.xxhash64("query"), n_chunks), F.explode(F.sequence(F.lit(0), n_chunks - 1))
+        asked = chunks.join_to(visits, _CELL).select(*visits.columns, own_chunk.alias("chunk"))
+        leaves = chunks.join_to(tree.leaves, _CELL).withColumn("chunk", every_chunk)
     return asked.groupBy(*_CELL, "chunk").cogroup(leaves.groupBy(*_CELL, "chunk")).applyInArrow(search_cell, schema)

@@ -5,35 +5,122 @@ blocks of similar size. Each block is then windowed on its own, and a summary wi
 key and block carries neighbours and sums across the cuts. The result is the same either way.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, name_list, quoted
-from larder.operators.columns import aggregate
+from larder.functions.names import columns
 from larder.sources.scratch import materialize
 
 BLOCK = "_block"
 
-Named = Mapping[str, Expression]
 
+@dataclass(frozen=True)
+class Along(ABC):
+    """A window function of ``value`` that can be put together from blocks."""
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Expression]) -> DataFrame:
+    value: Column
+
+    @abstractmethod
+    def over(self, window: WindowSpec) -> Column:
+        """The function itself, over an ordered window."""
+
+    @abstractmethod
+    def carried(self, position: Column, blocks: WindowSpec) -> Column:
+        """Aggregate per block: what it takes from the other ``blocks`` of its key."""
+
+    @abstractmethod
+    def completed(self, block: WindowSpec, carried: Column) -> Column:
+        """The function over the whole key, from one ``block`` and what was carried into it."""
+
+
+class Previous(Along):
+    """The value in the row before; null in a key's first row."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.lag(self.value).over(window)
+
+    def carried(self, position: Column, blocks: WindowSpec) -> Column:
+        return F.lag(F.max_by(self.value, position)).over(blocks)
+
+    def completed(self, block: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lag(F.lit(True)).over(block), self.over(block)).otherwise(carried)
+
+
+class Following(Along):
+    """The value in the row after; null in a key's last row."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.lead(self.value).over(window)
+
+    def carried(self, position: Column, blocks: WindowSpec) -> Column:
+        return F.lead(F.min_by(self.value, position)).over(blocks)
+
+    def completed(self, block: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lead(F.lit(True)).over(block), self.over(block)).otherwise(carried)
+
+
+class RunningSum(Along):
+    """The sum of the values up to and including the row's own."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def carried(self, position: Column, blocks: WindowSpec) -> Column:
+        return F.sum(F.sum(self.value)).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+
+    def completed(self, block: WindowSpec, carried: Column) -> Column:
+        return F.coalesce(self.over(block) + carried, self.over(block), carried)
+
+
+class Total(Along):
+    """The sum of the values in all rows of the key."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def carried(self, position: Column, blocks: WindowSpec) -> Column:
+        return Total(F.sum(self.value)).over(blocks)
+
+    def completed(self, block: WindowSpec, carried: Column) -> Column:
+        return carried
+
+
+def over_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: Along) -> DataFrame:
+    """Add the named ``functions``, computed along the rows of each key.
+
+    ``keys`` must not be null, and the columns in ``order`` ascend and are unique within a key. If
+    ``rows`` come from :func:`cut_into_blocks`, no task sees more of a key than one block.
+    """
+    if BLOCK not in rows.columns:
+        window = Window.partitionBy(*columns(keys)).orderBy(*columns(order))
+        return rows.withColumns({name: function.over(window) for name, function in functions.items()})
+
+    position, blocks = F.struct(*columns(order)), Window.partitionBy(*columns(keys)).orderBy(BLOCK)
+    carried = F.struct(*(function.carried(position, blocks).alias(name) for name, function in functions.items()))
+    summary = rows.groupBy(*columns(keys), BLOCK).agg(carried.alias("_carried"))
+    block = Window.partitionBy(*columns(keys), BLOCK).orderBy(*columns(order))
+    values = {name: function.completed(block, F.col("_carried")[name]) for name, function in functions.items()}
+    return rows.join(summary, [*keys, BLOCK]).withColumns(values).select(*columns([*rows.columns, *functions]))
+
+
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``_block`` number that never decreases along ``keys`` and then ``order``.
 
     The cuts come from a sample, so the rows are stored: every later stage, retried or not, sees
     the same blocks.
     """
-    ranged = rows.repartitionByRange(*map(F.expr, [*map(quoted, keys), *order]))
-    return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {BLOCK}"))
+    return materialize(rows.repartitionByRange(*columns([*keys, *order])).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def split_by_heat(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Expression],
-    is_hot: Expression | None,
+    order: Sequence[str],
+    is_hot: Column | None,
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[DataFrame]:
     """``rows`` as one or two inputs for :func:`over_ordered`; together they hold every key once.
@@ -41,85 +128,13 @@ def split_by_heat(
     Ordinary keys are shuffled once, for all windows that follow. Only hot keys pay for blocks.
     ``reduce`` runs on both parts first; it must not gather a hot key itself.
     """
-    ordinary = rows if is_hot is None else rows.where(f"NOT {is_hot}")
-    parts = [reduce(ordinary.repartition(*map(quoted, keys)))]
-    if is_hot is not None:
-        parts.append(cut_into_blocks(reduce(rows.where(is_hot)), keys, order))
-    return parts
+    if is_hot is None:
+        return [reduce(rows.repartition(*columns(keys)))]
+    ordinary = reduce(rows.where(~is_hot).repartition(*columns(keys)))
+    return [ordinary, cut_into_blocks(reduce(rows.where(is_hot)), keys, order)]
 
 
-def over_ordered(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Expression],
-    *,
-    previous: Named | None = None,
-    following: Named | None = None,
-    running: Named | None = None,
-    total: Named | None = None,
-) -> DataFrame:
-    """Add columns computed along each key's rows: lag, lead, running sum and sum over the key.
-
-    Each mapping goes from a new column's name to the expression it is computed from. ``keys`` must
-    not be null, and ``order`` is ascending and unique within a key. If ``rows`` come from
-    :func:`cut_into_blocks`, no task sees more of a key than one block.
-    """
-    previous, following, running, total = previous or {}, following or {}, running or {}, total or {}
-    is_blocked = BLOCK in rows.columns
-    group = [*keys, BLOCK] if is_blocked else list(keys)
-    inside = f"{_partition_by(group)} ORDER BY {', '.join(order)}"
-    values = {name: f"lag({value}) OVER ({inside})" for name, value in previous.items()}
-    values |= {name: f"lead({value}) OVER ({inside})" for name, value in following.items()}
-    values |= {name: f"sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)" for name, value in running.items()}
-    values |= {name: f"sum({value}) OVER ({_partition_by(group)})" for name, value in total.items()}
-    own_columns = list(map(quoted, rows.columns))
-    if is_blocked:
-        rows = rows.join(_carried(rows, keys, order, previous, following, running, total), group)
-        values |= {name: f"if(lag(true) OVER ({inside}), {values[name]}, _carried.{name})" for name in previous}
-        values |= {name: f"if(lead(true) OVER ({inside}), {values[name]}, _carried.{name})" for name in following}
-        values |= {name: _add(values[name], f"_carried.{name}") for name in running}
-        values |= {name: f"_carried.{name}" for name in total}
-    return rows.selectExpr(*own_columns, *(f"{value} AS {name}" for name, value in values.items()))
-
-
-def _carried(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Expression],
-    previous: Named,
-    following: Named,
-    running: Named,
-    total: Named,
-) -> DataFrame:
-    """Per key and block, a struct with what the key's other blocks contribute to each new column."""
-    position = f"struct({', '.join(order)})"
-    summary = aggregate(
-        rows,
-        [*keys, BLOCK],
-        **{name: f"max_by({value}, {position})" for name, value in previous.items()},
-        **{name: f"min_by({value}, {position})" for name, value in following.items()},
-        **{name: f"sum({value})" for name, value in {**running, **total}.items()},
-    )
-    across = f"{_partition_by(keys)} ORDER BY {BLOCK}"
-    earlier = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    fields = [
-        *(f"lag({name}) OVER ({across}) AS {name}" for name in previous),
-        *(f"lead({name}) OVER ({across}) AS {name}" for name in following),
-        *(f"sum({name}) OVER ({earlier}) AS {name}" for name in running),
-        *(f"sum({name}) OVER ({_partition_by(keys)}) AS {name}" for name in total),
-    ]
-    return summary.selectExpr(*map(quoted, keys), BLOCK, f"struct({', '.join(fields)}) AS _carried")
-
-
-def _add(left: Expression, right: Expression) -> Expression:
-    """A sum that skips nulls, as the aggregate does."""
-    return f"coalesce({left} + coalesce({right}, 0), {right})"
-
-
-def _partition_by(names: Sequence[str]) -> str:
-    return f"PARTITION BY {name_list(names)}" if names else ""
-
-
-def number_rows(rows: DataFrame, order: Sequence[Expression], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order`` without passing them through one task."""
-    return over_ordered(cut_into_blocks(rows, [], order), [], order, running={name: "1"}).drop(BLOCK)
+    blocks = cut_into_blocks(rows.withColumn("_position", F.struct(*order)), [], ["_position"])
+    return over_ordered(blocks, [], ["_position"], **{name: RunningSum(F.lit(1))}).drop(BLOCK, "_position")

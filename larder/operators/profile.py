@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.names import column
 from larder.functions.numbers import rounded_share
-from larder.functions.sql import Expression, literals, quoted
 from larder.functions.text import is_missing
 from larder.functions.times import on_calendar, utc_text, utc_year
-from larder.operators.columns import aggregate, summarize_columns, text_columns, to_long
+from larder.operators.columns import summarize_columns, text_columns, to_long
 from larder.operators.dedupe import top_per_key
 
-# Sketches are merged in two levels, so that no task has to merge one sketch from every input split.
-MERGE_LANE = "spark_partition_id() % 256"
-
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; repeatable for the same stored input."""
@@ -23,125 +20,88 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def describe_table(rows: DataFrame) -> DataFrame:
     """Per column: its place, its type, the table's row count and the number of nulls."""
-    types = dict(rows.dtypes)
+    types, n_rows = dict(rows.dtypes), F.count("*")
     return summarize_columns(
         rows,
         rows.columns,
-        column_no=lambda name: str(rows.columns.index(name) + 1),
-        data_type=lambda name: literals([types[name]]),
-        n_rows=lambda name: "count(*)",
-        n_null=lambda name: f"count(*) - count({quoted(name)})",
+        column_no=lambda name: F.lit(rows.columns.index(name) + 1),
+        data_type=lambda name: F.lit(types[name]),
+        n_rows=lambda name: n_rows,
+        n_null=lambda name: F.count_if(F.isnull(column(name))),
     )
 
 
 def missing_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column (and group ``by``): ``n_rows`` and ``n_missing``, the nulls and placeholder words."""
-    texts = set(text_columns(rows))
+    texts, n_rows = set(text_columns(rows)), F.count("*")
 
-    def n_missing(name: str) -> Expression:
-        return f"count_if({is_missing(quoted(name)) if name in texts else f'{quoted(name)} IS NULL'})"
+    def n_missing(name: str) -> Column:
+        return F.count_if(is_missing(column(name)) if name in texts else F.isnull(column(name)))
 
-    return summarize_columns(rows, names, by, n_rows=lambda name: "count(*)", n_missing=n_missing)
+    return summarize_columns(rows, names, by, n_rows=lambda name: n_rows, n_missing=n_missing)
 
 
 def null_rates(rows: DataFrame) -> DataFrame:
     """:func:`missing_counts` of every column, with the share ``null_rate`` at two decimals."""
-    return missing_counts(rows, rows.columns).selectExpr("*", f"{rounded_share('n_missing', 'n_rows')} AS null_rate")
+    counts = missing_counts(rows, rows.columns)
+    return counts.withColumn("null_rate", rounded_share(F.col("n_missing"), F.col("n_rows")))
 
 
 def count_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``col_name`` and ``col_value``. Null is a value like any other."""
-    return aggregate(to_long(rows, names, "col_name", "col_value"), ["col_name", "col_value"], n_rows="count(*)")
+    values = to_long(rows, names, "col_name", "col_value")
+    return values.groupBy("col_name", "col_value").agg(F.count("*").alias("n_rows"))
 
 
 def top_values(rows: DataFrame, names: Sequence[str], n: int) -> DataFrame:
     """Each column's ``n`` most frequent values; ties go to null, then to the smaller value."""
-    top = top_per_key(count_values(rows, names), ["col_name"], ["n_rows DESC", "col_value"], n)
-    return top.selectExpr("col_name", "rank_no", "col_value", "n_rows")
+    top = top_per_key(count_values(rows, names), ["col_name"], [F.desc("n_rows"), "col_value"], n)
+    return top.select("col_name", "rank_no", "col_value", "n_rows")
 
 
 def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the exact number of different non-null values."""
-    values = to_long(rows, names, "col_name", "col_value").where("col_value IS NOT NULL").distinct()
-    every_name = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(names)})) AS col_name")
-    padded = values.unionByName(every_name, allowMissingColumns=True)
-    return aggregate(padded, ["col_name"], n_distinct="count(col_value)")
-
-
-def distinct_sketch(value: Expression, precision: int) -> Expression:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values, with 2^precision registers."""
-    # Values are hashed first because the sketch itself skips empty text.
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision})"
-
-
-def approx_distinct_counts(rows: DataFrame, precision: int = 14) -> DataFrame:
-    """Per column, the number of non-null values and an estimate of how many differ (standard error 0.8%)."""
-    lanes = summarize_columns(
-        rows.selectExpr("*", f"{MERGE_LANE} AS _lane"),
-        rows.columns,
-        ["_lane"],
-        n_values=lambda name: f"count({quoted(name)})",
-        sketch=lambda name: distinct_sketch(quoted(name), precision),
-    )
-    every_name = rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array({literals(rows.columns)})) AS col_name")
-    return aggregate(
-        lanes.unionByName(every_name, allowMissingColumns=True),
-        ["col_name"],
-        n_values="coalesce(sum(n_values), 0)",
-        approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
-    )
+    values = to_long(rows, names, "col_name", "col_value").where(F.isnotnull("col_value")).distinct()
+    return summarize_columns(values, names, n_distinct=lambda name: F.count_if(F.col("col_name") == name))
 
 
 def approx_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int], error: float = 0.001) -> DataFrame:
     """Per numeric column and percent level, a value whose rank is within ``error`` of that level. NaN is left out."""
-    levels = f"array({literals(percent / 100 for percent in percents)})"
+    levels = [percent / 100 for percent in percents]
 
-    def number(name: str) -> Expression:
-        return f"nanvl({quoted(name)}, NULL)"
+    def number(name: str) -> Column:
+        return F.when(~F.isnan(column(name)), column(name))
 
     summary = summarize_columns(
         rows,
         names,
-        n_values=lambda name: f"count({number(name)})",
-        quantiles=lambda name: f"percentile_approx({number(name)}, {levels}, {round(1 / error)})",
-    )
-    return summary.selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, percent_level)").selectExpr(
-        "col_name", "percent_level", "n_values", "get(quantiles, place) AS quantile_value"
+        n_values=lambda name: F.count(number(name)),
+        quantiles=lambda name: F.percentile_approx(number(name), levels, round(1 / error)),
     )
-
-
-def heavy_hitters(rows: DataFrame, name: str, min_share: float, tracked: int = 6_000) -> DataFrame:
-    """The non-null values of column ``name`` whose estimated share is at least ``min_share``.
-
-    Returns the value, its ``approx_count`` and the exact ``n_total``. Only frequent-item sketches of
-    fixed size are shuffled; a count is off by at most ``2.7 * n_total / tracked``.
-    """
-    values = rows.where(f"{quoted(name)} IS NOT NULL").selectExpr(f"{quoted(name)} AS value", f"{MERGE_LANE} AS _lane")
-    lanes = aggregate(values, ["_lane"], n="count(*)", sketch=f"approx_top_k_accumulate(value, {tracked})")
-    # Without a grouping key, approx_top_k_combine fails on a partition that holds no sketch.
-    keyed = lanes.selectExpr("*", "0 AS _all")
-    merged = aggregate(keyed, ["_all"], n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})")
-    most = min(tracked, round(2 / min_share))
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (value, approx_count)", "n_total")
-        .where(f"approx_count >= n_total * {literals([min_share])}")
-        .withColumnRenamed("value", name)
+    per_level = summary.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent_level"))
+    return per_level.select(
+        "col_name", "percent_level", "n_values", F.get("quantiles", "place").alias("quantile_value")
     )
 
 
-def time_range(rows: DataFrame, seconds: Expression) -> DataFrame:
-    """One row with the earliest and latest of the epoch ``seconds`` as UTC text."""
-    ends = aggregate(rows, [], low=f"min({on_calendar(seconds)})", high=f"max({on_calendar(seconds)})")
-    return ends.selectExpr(f"{utc_text('low')} AS min_date", f"{utc_text('high')} AS max_date")
+def time_range(rows: DataFrame, seconds: Column) -> DataFrame:
+    """One row with ``min_date`` and ``max_date``, the earliest and latest of the epoch ``seconds`` as UTC text."""
+    dated = on_calendar(F.col("seconds"))
+    ends = [utc_text(F.min(dated)).alias("min_date"), utc_text(F.max(dated)).alias("max_date")]
+    return rows.select(seconds.alias("seconds")).agg(*ends)
 
 
-def year_histogram(rows: DataFrame, seconds: Expression, name: str) -> DataFrame:
+def year_histogram(rows: DataFrame, seconds: Column, name: str) -> DataFrame:
     """``n_rows`` per UTC year of the epoch ``seconds``; rows without a calendar time count under null."""
-    return aggregate(rows.selectExpr(f"{utc_year(seconds)} AS {quoted(name)}"), [name], n_rows="count(*)")
+    years = rows.select(seconds.alias("seconds")).select(utc_year(F.col("seconds")).alias(name))
+    return years.groupBy(column(name)).agg(F.count("*").alias("n_rows"))
 
 
-def most_repeated_keys(rows: DataFrame, key: str, seconds: Expression, n: int) -> DataFrame:
+def most_repeated_keys(rows: DataFrame, key: str, seconds: Column, n: int) -> DataFrame:
     """The ``n`` keys with the most rows among those that repeat, with their oldest and latest time."""
-    repeats = aggregate(rows, [key], count_dup="count(*)", oldest_t=f"min({seconds})", latest_t=f"max({seconds})")
-    top = repeats.where("count_dup > 1").orderBy(F.desc("count_dup"), quoted(key)).limit(n)
-    return top.selectExpr("*", f"row_number() OVER (ORDER BY count_dup DESC, {quoted(key)}) AS rank_no")
+    repeats = rows.groupBy(column(key)).agg(
+        F.count("*").alias("count_dup"), F.min(seconds).alias("oldest_t"), F.max(seconds).alias("latest_t")
+    )
+    most_first = [F.desc("count_dup"), column(key)]
+    top = repeats.where(F.col("count_dup") > 1).orderBy(*most_first).limit(n)
+    return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*most_first)))

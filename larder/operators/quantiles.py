@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import quoted
-from larder.operators.columns import aggregate
-from larder.operators.ordered import cut_into_blocks, over_ordered
+from larder.functions.names import column, columns
+from larder.operators.ordered import RunningSum, Total, cut_into_blocks, over_ordered
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often (``n_rows``) each non-null ``value`` occurs per key, stored in ordered blocks."""
-    counts = aggregate(rows.where(f"{quoted(value)} IS NOT NULL"), [*keys, value], n_rows="count(*)")
-    return cut_into_blocks(counts, keys, [quoted(value)])
+    present = rows.where(F.isnotnull(column(value)))
+    return cut_into_blocks(present.groupBy(*columns([*keys, value])).agg(F.count("*").alias("n_rows")), keys, [value])
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, Fraction]) -> DataFrame:
@@ -23,9 +23,12 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, levels:
     is interpolated. Spark's own exact percentiles hold all values of a group in one buffer. This
     takes running counts over blocks instead, so a group never has to fit into a task.
     """
-    placed = over_ordered(counts, keys, [quoted(value)], running={"_place": "n_rows"}, total={"_n": "n_rows"})
-    quantiles = {
-        name: f"min({quoted(value)}) FILTER (WHERE _place * {level.denominator} >= _n * {level.numerator})"
-        for name, level in levels.items()
-    }
-    return aggregate(placed, keys, n_values="max(_n)", **quantiles)
+
+    def quantile(level: Fraction) -> Column:
+        has_reached_level = F.col("_place") * level.denominator >= F.col("_n") * level.numerator
+        return F.min(F.when(has_reached_level, column(value)))
+
+    placed = over_ordered(counts, keys, [value], _place=RunningSum(F.col("n_rows")), _n=Total(F.col("n_rows")))
+    return placed.groupBy(*columns(keys)).agg(
+        F.max("_n").alias("n_values"), *(quantile(level).alias(name) for name, level in levels.items())
+    )

@@ -12,11 +12,11 @@ from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression
-from larder.operators.columns import aggregate
-from larder.operators.skew import Lookup, hot_key_test, salted_join
+from larder.operators.columns import computed_once
+from larder.operators.skew import Lookup, find_hot_keys, salted_join
 from larder.sources.scratch import materialize
 
 # A signature of more members matches fewer sets by chance, but the number of combinations grows quickly
@@ -41,43 +41,50 @@ def similar_sets(baskets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Returns the structs ``one`` and ``other`` (``items``, ``weight``) and their ``similarity``, each pair once.
     """
-    sets = Lookup(baskets.selectExpr("monotonically_increasing_id() AS id", "items", "weight"))
+    sets = Lookup.of(baskets.select(F.monotonically_increasing_id().alias("id"), "items", "weight"))
     pairs = _candidates(materialize(_rarest_first(sets.rows)), threshold)
+    contents = sets.select("id", F.struct("items", "weight"))
     for side in ("one", "other"):
-        columns = [f"id AS {side}_id", f"struct(items, weight) AS {side}"]
-        pairs = sets.join_to(pairs, [f"{side}_id"], view=lambda rows, columns=columns: rows.selectExpr(*columns))
+        pairs = contents.renamed(f"{side}_id", side).join_to(pairs, [f"{side}_id"])
+    shared = F.col("n_shared").cast("long")
+    either = F.size("one.items") + F.size("other.items") - shared
     return (
-        pairs.selectExpr("one", "other", "explode(array(size(array_intersect(one.items, other.items)))) AS shared")
-        .selectExpr("*", "size(one.items) + size(other.items) - shared AS either")
-        .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
-        .selectExpr("one", "other", "shared / either AS similarity")
+        computed_once(pairs, {"n_shared": F.size(F.array_intersect("one.items", "other.items"))})
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("one", "other", (shared / either).alias("similarity"))
     )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Per set, its size ``n`` and the hashes of its members in ``tokens``, ordered by how few sets have them."""
-    members = sets.selectExpr("id", "explode(items) AS item").selectExpr("id", "xxhash64(item) AS token")
-    ranked = Lookup(aggregate(members, ["token"], n_sets="count(*)")).join_to(members, ["token"])
-    return aggregate(ranked, ["id"], n="count(*)", tokens="sort_array(collect_list(struct(n_sets, token))).token")
+    """Per set, its ``size`` and the hashes of its members in ``tokens``, ordered by how few sets have them."""
+    members = sets.select("id", F.explode("items").alias("item")).select("id", F.xxhash64("item").alias("token"))
+    counts = Lookup.of(members.groupBy("token").agg(F.count("*").alias("n_sets")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "token")))
+    counted = counts.join_to(members, ["token"])
+    return counted.groupBy("id").agg(F.count("*").alias("size"), by_rarity["token"].alias("tokens"))
 
 
 def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """The id pairs that share a signature and are close enough in size; ``one`` is the smaller set."""
-    p, q = threshold.numerator, threshold.denominator
     # A set shares at least this many members with a similar set that is no smaller, or no larger.
-    with_larger, with_smaller = _share_of_size(2 * p, p + q), _share_of_size(p, q)
+    with_larger, with_smaller = _share_of_size(2 * threshold / (1 + threshold)), _share_of_size(threshold)
     widths = _widths(threshold)
-    smaller = _signatures(ordered, widths, with_larger, "n").toDF("signature", "one_id", "one_n")
-    larger = _signatures(ordered, widths, with_smaller, with_smaller).toDF("signature", "other_id", "other_n")
-    is_hot = hot_key_test(larger, ["signature"], hot_rows=_HOT_SIGNATURE_ROWS)
-    is_ordered = "(one_n < other_n OR one_n = other_n AND one_id < other_id)"
-    matches = salted_join(larger, smaller, ["signature"], "inner", is_hot)
-    return matches.where(f"{is_ordered} AND one_n * {q} >= other_n * {p}").select("one_id", "other_id").distinct()
+    smaller = _signatures(ordered, widths, with_larger, F.col("size")).toDF("signature", "one_id", "one_size")
+    larger = _signatures(ordered, widths, with_smaller, with_smaller).toDF("signature", "other_id", "other_size")
+    is_hot = find_hot_keys(larger, ["signature"], hot_rows=_HOT_SIGNATURE_ROWS)
+    one_size, other_size = F.col("one_size"), F.col("other_size")
+    return (
+        salted_join(larger, smaller, ["signature"], "inner", is_hot)
+        .where((one_size < other_size) | ((one_size == other_size) & (F.col("one_id") < F.col("other_id"))))
+        .where(one_size * threshold.denominator >= other_size * threshold.numerator)
+        .select("one_id", "other_id")
+        .distinct()
+    )
 
 
-def _share_of_size(numerator: int, denominator: int) -> Expression:
-    """That fraction of the size ``n``, rounded up."""
-    return f"div(n * {numerator} + {denominator - 1}, {denominator})"
+def _share_of_size(share: Fraction) -> Column:
+    """That share of a set's ``size``, rounded up."""
+    return F.ceil(F.col("size") * share.numerator / share.denominator)
 
 
 def _widths(threshold: Fraction) -> list[_Width]:
@@ -87,17 +94,24 @@ def _widths(threshold: Fraction) -> list[_Width]:
     return [_Width(low + 1, high, n) for (low, high), n in zip(pairwise(ends), (1, 3, 2, 1)) if low < high]
 
 
-def _signatures(ordered: DataFrame, widths: list[_Width], shared: Expression, least_size: Expression) -> DataFrame:
-    """``signature``, ``id`` and ``n`` for each combination of prefix members.
+def _signatures(ordered: DataFrame, widths: list[_Width], n_shared: Column, least_size: Column) -> DataFrame:
+    """``signature``, ``id`` and ``size`` for each combination of prefix members.
 
-    A set gets signatures of every width that applies when its pair's smaller set has from ``least_size`` to ``n``.
+    A set gets signatures of every width that applies when the smaller set of its pair has from
+    ``least_size`` members to as many as the set itself.
     """
-    applying = ", ".join(f"if(n >= {w.from_size} AND {least_size} <= {w.to_size}, {w.members}, 0)" for w in widths)
-    rows = ordered.selectExpr("*", f"explode(array_except(array({applying}), array(0))) AS width").selectExpr(
-        "id", "n", "width", "0L AS signature", f"slice(tokens, 1, int(n - {shared} + width)) AS rest"
+    size, width, nothing = F.col("size"), F.col("width"), F.lit(0).cast("long")
+    applying = [F.when((size >= w.from_size) & (least_size <= w.to_size), w.members).otherwise(0) for w in widths]
+    rows = ordered.withColumn("width", F.explode(F.array_except(F.array(*applying), F.lit([0])))).withColumns(
+        {"signature": nothing, "rest": F.slice("tokens", 1, (size - n_shared + width).cast("int"))}
     )
-    for step in range(max(width.members for width in widths)):
-        rows = rows.selectExpr("*", f"posexplode(if(width > {step}, rest, array(0L))) AS (place, token)").selectExpr(
-            "id", "n", "width", "xxhash64(signature, token) AS signature", "slice(rest, place + 2, size(rest)) AS rest"
+    for step in range(max(w.members for w in widths)):
+        choices = F.when(width > step, F.col("rest")).otherwise(F.array(nothing))
+        rows = rows.select("*", F.posexplode(choices).alias("place", "token")).select(
+            "id",
+            size,
+            width,
+            F.xxhash64("signature", "token").alias("signature"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-    return rows.select("signature", "id", "n")
+    return rows.select("signature", "id", size)

@@ -1,61 +1,66 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from larder.functions.sql import Expression, all_true, literals, quoted
+from larder.functions.logic import all_of
+from larder.functions.names import column, columns
+from larder.functions.numbers import total
 from larder.sources.scratch import materialize_measured
 
 # A key with about this many rows or more is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.larder.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A lookup table is broadcast only if it measures no more than this, uncompressed.
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 40
-_MOST_HOT_KEYS = 10_000
+_HOT_KEYS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
-_SALT = "_salt"
 
 
-def hot_key_test(
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, hot_rows: int | None = None
-) -> Expression | None:
+) -> Column | None:
     """A never-null condition that holds for the rows of hot ``keys``, or None if there are none.
 
     The keys are found in a sample, so the answer is approximate. Operators use it only to choose
-    between two exact ways of handling a key. At most the 10,000 hottest are named; any other key
-    then holds under 0.01% of the rows. A known ``n_rows`` spares small tables the scan.
+    between two exact ways of handling a key. It names at most four keys per shuffle partition,
+    since any further key fills less than a quarter of an average partition. A known ``n_rows``
+    spares small tables the scan, and ``hot_rows`` lowers the session's limit.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     limit = min(limit, hot_rows or limit)
     if n_rows is not None and n_rows < limit:
         return None
-    needed = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
-    texts = [f"string({quoted(key)})" for key in keys]
-    sample = rows.sample(needed / limit, seed=0).selectExpr(f"array({', '.join(texts)}) AS key")
-    hot = sample.groupBy("key").count().where(f"count >= {needed}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    key = column(keys[0]) if len(keys) == 1 else F.xxhash64(*columns(keys))
+    enough = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
+    counts = rows.sample(enough / limit, seed=0).groupBy(key.alias("key")).count()
+    hottest = counts.where(F.col("count") >= enough).orderBy(F.desc("count"))
+    hot = [row.key for row in hottest.take(_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark))]
     if not hot:
         return None
-    return all_true(_is_among(text, {row.key[place] for row in hot}) for place, text in enumerate(texts))
-
+    is_listed = key.isin([F.lit(value) for value in hot if value is not None])
+    return F.when(F.isnull(key), None in hot).otherwise(is_listed)
 
-def _is_among(text: Expression, values: set[str | None]) -> Expression:
-    present = sorted(values - {None})
-    test = f"{text} IN ({literals(present)})" if present else "false"
-    return f"if({text} IS NULL, {None in values}, {test})"
 
-
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, is_hot: Expression | None) -> DataFrame:
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
     """``many.join(few, keys, how)`` with the hot keys of ``many`` spread over all shuffle partitions.
 
     ``how`` is inner, left, semi, anti or, for a single key, full. ``is_hot`` comes from
-    :func:`hot_key_test` on ``many``. A hot row is salted with the number of the partition that
+    :func:`find_hot_keys` on ``many``. A hot row is salted with the number of the partition that
     holds it, which stays the same when a lost task is run again, and the matching rows of ``few``
     are copied to every salt.
     """
@@ -63,43 +68,61 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str,
         return many.join(few, list(keys), how)
     if how == "full" and len(keys) > 1:
         raise ValueError("a salted full join takes a single key")
-    n_salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_copied = all_true([is_hot, *(f"{quoted(key)} IS NOT NULL" for key in keys)])
-    spread = many.selectExpr("*", f"if({is_hot}, spark_partition_id() % {n_salts}, 0) AS {_SALT}", "true AS _in_many")
-    copied = few.selectExpr("*", f"explode(sequence(0, if({is_copied}, {n_salts - 1}, 0))) AS {_SALT}")
-    pairs = spread.join(copied, [*keys, _SALT], how)
+    n_salts = shuffle_partitions(many.sparkSession)
+    is_copied = is_hot & all_of(map(F.isnotnull, columns(keys)))
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    spread = many.withColumns({"_salt": salt, "_in_many": F.lit(True)})
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_copied, n_salts - 1).otherwise(0))))
+    pairs = spread.join(copied, [*keys, "_salt"], how)
     if how == "full":
         # A hot key is known to occur in ``many``, so a copy that met no row is surplus, not unmatched.
-        pairs = pairs.where(f"_in_many IS NOT NULL OR NOT {is_copied}")
-    return pairs.drop(_SALT, "_in_many")
+        pairs = pairs.where(F.isnotnull("_in_many") | ~is_copied)
+    return pairs.drop("_salt", "_in_many")
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, stored and measured once so that it can be joined safely.
 
     Joins broadcast it if it proved small. Otherwise they shuffle and salt the other side's hot keys.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Expression):
-        sizes = [
-            f"coalesce(octet_length(string({quoted(field.name)})), 0)"
-            for field in rows.schema
-            if not isinstance(field.dataType, NumericType)
-        ]
-        row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *sizes])
-        self.rows, self.measured = materialize_measured(rows, n_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
+    rows: DataFrame
+    is_small: bool
+    # ``n_rows``, ``n_bytes`` and any further aggregates, taken while the table was stored.
+    measured: dict[str, Any]
+
+    @classmethod
+    def of(cls, rows: DataFrame, **measures: Column) -> Self:
+        """Store ``rows`` and measure their size and the named aggregates."""
+        row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
+        for field in rows.schema:
+            if not isinstance(field.dataType, NumericType):
+                row_bytes += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+        stored, measured = materialize_measured(rows, n_bytes=total(row_bytes), **measures)
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.n_rows = self.measured["n_rows"]
-        self.is_small = self.measured["n_bytes"] <= limit
-
-    def join_to(
-        self,
-        many: DataFrame,
-        keys: Sequence[str],
-        how: str = "inner",
-        view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """``many.join(view(self.rows), keys, how)``. The view may rename, project and filter, but not add rows."""
+        return cls(stored, measured["n_bytes"] <= limit, measured)
+
+    def select(self, *values: Column | str) -> Self:
+        """The same table with other columns, which must not be much wider."""
+        return replace(self, rows=self.rows.select(*values))
+
+    def renamed(self, *names: str) -> Self:
+        """The same table with its columns called ``names``."""
+        return replace(self, rows=self.rows.toDF(*names))
+
+    def where(self, condition: Column) -> Self:
+        """The part of the table that meets ``condition``."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def join_to(self, many: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``many.join(self.rows, keys, how)``."""
         if self.is_small:
-            return many.join(F.broadcast(view(self.rows)), list(keys), how)
-        return salted_join(many, view(self.rows), keys, how, hot_key_test(many, keys))
+            return many.join(F.broadcast(self.rows), list(keys), how)
+        return salted_join(many, self.rows, keys, how, find_hot_keys(many, keys))
+
+
+def absent_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The different ``keys`` of ``rows`` that ``other`` does not have. Only keys are shuffled, once per task each."""
+    own, known = (table.select(*columns(keys)).distinct() for table in (rows, other))
+    return Lookup.of(own.join(known, list(keys), "anti"))

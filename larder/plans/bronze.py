@@ -1,6 +1,7 @@
 """Jobs that load and maintain the bronze table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.layers.bronze import high_water_mark
 from larder.plans.workspace import new_lakehouse
@@ -18,8 +19,8 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the dump's rows above bronze's high-water mark; return all of bronze, with ``is_new`` on those."""
     bronze = new_lakehouse(spark, bronze_from=data_dir).bronze
     loaded = bronze.load(catalogue.product_dump(spark, data_dir))
-    earlier = bronze.read_pieces(loaded, slice(None, -1)).selectExpr("*", "false AS is_new")
-    return earlier.unionByName(bronze.read_written(loaded).selectExpr("*", "true AS is_new"))
+    earlier = bronze.read_inherited(loaded).withColumn("is_new", F.lit(False))
+    return earlier.unionByName(bronze.read_written(loaded).withColumn("is_new", F.lit(True)))
 
 
 def bronze_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

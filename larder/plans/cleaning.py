@@ -1,11 +1,22 @@
 """Single cleaning steps on bronze, for seeing what each one does on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.analytics.quality import quantile_bounds
 from larder.operators import clean
 from larder.operators.columns import keep_columns
-from larder.schema import CODE, GRADE, GRADES, IDENTITY_COLUMNS, MODIFIED, NUTRIENT_BOUNDS, NUTRIENTS, PRODUCT_COLUMNS
+from larder.schema import (
+    CODE,
+    GRADE,
+    GRADES,
+    IDENTITY_COLUMNS,
+    MODIFIED,
+    NUTRIENT_BOUNDS,
+    NUTRIENTS,
+    PRODUCT_COLUMNS,
+    TAGS,
+)
 from larder.sources.catalogue import bronze_products
 
 
@@ -42,10 +53,16 @@ def filter_outliers_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clean_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each row's raw grade beside the cleaned one, which is a to e or null."""
-    grades = bronze_products(spark, data_dir).selectExpr(CODE, MODIFIED, f"{GRADE} AS raw_grade", GRADE)
+    grades = bronze_products(spark, data_dir).select(CODE, MODIFIED, F.col(GRADE).alias("raw_grade"), GRADE)
     return clean.restrict_values(grades, GRADE, GRADES)
 
 
+def clean_parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse each row's ingredient list; return its number of tags and the tags without their language prefixes."""
+    parsed = clean.split_tags(_products(spark, data_dir), TAGS)
+    return parsed.select(CODE, MODIFIED, F.array_size(TAGS).alias("n_tags"), F.array_join(TAGS, ",").alias(TAGS))
+
+
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_columns(bronze_products(spark, data_dir), [CODE, MODIFIED, *NUTRIENTS])
 

@@ -101,6 +101,10 @@ SELECT code, last_modified_t, b.nutriscore_grade AS raw_grade,
     CASE WHEN regexp_full_match(b.nutriscore_grade, '[a-eA-E]') THEN lower(b.nutriscore_grade) END AS nutriscore_grade
 FROM bronze_products AS b"""
 
+CLEAN_PARSE_TAGS_SQL = f"""
+SELECT code, last_modified_t, len(tags)::INT AS n_tags, array_to_string(tags, ',') AS ingredients_tags
+FROM (SELECT *, {tag_list("ingredients_tags")} AS tags FROM ({NORMALIZE_MISSING_SQL}))"""
+
 
 def _below_percentile(name: str) -> str:
     limit = f"(SELECT list({name} ORDER BY {name})[(99 * count(*) + 99) // 100] FROM numbers WHERE isfinite({name}))"

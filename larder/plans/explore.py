@@ -1,13 +1,14 @@
 """Jobs that explore and profile the wide dump."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.analytics import explore
-from larder.functions.numbers import parse_long
-from larder.operators import profile
-from larder.operators.columns import aggregate, require_columns
+from larder.layers.bronze import modified_seconds
+from larder.operators import profile, sketches
+from larder.operators.columns import require_columns
 from larder.operators.dedupe import any_per_key
-from larder.schema import AMOUNT_MARKER, BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, MODIFIED, PRODUCT_COLUMNS
+from larder.schema import AMOUNT_MARKER, BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, PRODUCT_COLUMNS
 from larder.sources.catalogue import product_dump
 
 # The exploration sample: 1% of the rows, drawn with a fixed seed.
@@ -32,14 +33,14 @@ def sample_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_sample_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from the 1% sample how empty each column is, to choose those worth keeping."""
-    return profile.null_rates(_sample(spark, data_dir)).selectExpr("col_name", "n_rows AS n_sampled", "null_rate")
+    rates = profile.null_rates(_sample(spark, data_dir))
+    return rates.select("col_name", F.col("n_rows").alias("n_sampled"), "null_rate")
 
 
 def profile_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every dump column exactly."""
-    return profile.null_rates(product_dump(spark, data_dir)).selectExpr(
-        "col_name", f"contains(col_name, '{AMOUNT_MARKER}') AS is_nutrient", "n_missing", "null_rate"
-    )
+    is_nutrient = F.col("col_name").contains(AMOUNT_MARKER).alias("is_nutrient")
+    return profile.null_rates(product_dump(spark, data_dir)).select("col_name", is_nutrient, "n_missing", "null_rate")
 
 
 def profile_row_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,12 @@ def profile_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different values of every raw dump column, shuffling only sketches."""
-    return profile.approx_distinct_counts(product_dump(spark, data_dir))
+    return sketches.approx_distinct_counts(product_dump(spark, data_dir))
 
 
 def profile_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value in the grade column as it is spelled, to reveal invalid grades."""
-    return aggregate(explore_clean_dump(spark, data_dir), [GRADE], n_rows="count(*)")
+    return explore_clean_dump(spark, data_dir).groupBy(GRADE).agg(F.count("*").alias("n_rows"))
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +75,17 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the earliest and latest modification in the cleaned dump."""
-    return profile.time_range(explore_clean_dump(spark, data_dir), parse_long(MODIFIED))
+    return profile.time_range(explore_clean_dump(spark, data_dir), modified_seconds())
 
 
 def profile_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned rows per year of modification, to tell whether the dump suits incremental loading."""
-    return profile.year_histogram(explore_clean_dump(spark, data_dir), parse_long(MODIFIED), "modified_year")
+    return profile.year_histogram(explore_clean_dump(spark, data_dir), modified_seconds(), "modified_year")
 
 
 def audit_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most repeated codes with their oldest and latest modification."""
-    return profile.most_repeated_keys(explore_clean_dump(spark, data_dir), CODE, parse_long(MODIFIED), 10)
+    return profile.most_repeated_keys(explore_clean_dump(spark, data_dir), CODE, modified_seconds(), 10)
 
 
 def peek_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:

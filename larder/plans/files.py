@@ -1,32 +1,32 @@
 """Jobs on delivered dump files and their columnar cache."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.analytics import quality
-from larder.operators.columns import aggregate
 from larder.sources import catalogue
 from larder.sources.archive import by_file_id, unpack_files
-from larder.sources.cache import NEEDS_READING, DumpCache, cache_actions, read_products
-from larder.sources.scratch import scratch_folder
+from larder.sources.cache import DumpCache, cache_actions, files_to_read, read_products
+from larder.sources.scratch import scratch_path
 from larder.sources.tsv import Dump
 
 
 def dump_to_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every delivered file and cache its 17 product columns; files that lack one are refused and logged."""
-    cache = DumpCache(spark, scratch_folder(spark, "cache"), "file_id")
+    cache = DumpCache(spark, scratch_path(spark, "cache"), "file_id")
     cache.overwrite(_unpack_and_read(catalogue.dump_files(spark, data_dir)))
     return cache.read()
 
 
 def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache only the files that are new or changed since caching; return what was done for each file."""
-    cache = DumpCache(spark, scratch_folder(spark, "cache"), "file_id")
+    cache = DumpCache(spark, scratch_path(spark, "cache"), "file_id")
     cache.entries.adopt(catalogue.table_path(data_dir, catalogue.CACHE_ENTRIES))
     files = catalogue.dump_files(spark, data_dir)
     actions = cache_actions(files, cache.entries.read(), "file_id")
-    written = cache.update(_unpack_and_read(files.join(actions.where(NEEDS_READING), "file_id", "semi")))
-    counted = actions.join(aggregate(written, ["file_id"], n="count(*)"), "file_id", "left")
-    return counted.selectExpr("file_id", "cache_action", "coalesce(n, 0) AS n_rows_written")
+    written = cache.update(_unpack_and_read(files.join(files_to_read(actions), "file_id", "semi")))
+    counted = actions.join(written.groupBy("file_id").count(), "file_id", "left")
+    return counted.select("file_id", "cache_action", F.coalesce("count", F.lit(0)).alias("n_rows_written"))
 
 
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,6 @@ def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unpack_and_read(archive: DataFrame) -> Dump:
-    folder = scratch_folder(archive.sparkSession, "deliveries")
+    folder = scratch_path(archive.sparkSession, "deliveries")
     unpack_files(archive, folder)
     return by_file_id(read_products(archive.sparkSession, folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers import gold
 from larder.layers.cleaning import newest_revisions, one_per_code
-from larder.layers.silver import IF_NEWER
+from larder.layers.silver import if_newer
 from larder.plans.workspace import new_lakehouse
 from larder.schema import BRANDS, COUNTRIES, GRADE
 from larder.sources.catalogue import product_dump, silver_products
@@ -49,7 +49,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = new_lakehouse(spark, silver_from=data_dir)
     silver, start = lakehouse.silver, lakehouse.silver.current()
     lakehouse.gold.rebuild(silver.read(start), [gold.GRADE_BY_COUNTRY], silver_version=start.version_no)
-    merge = silver.upsert(one_per_code(product_dump(spark, data_dir)), IF_NEWER, remember=gold.COUNTRY_AND_GRADE)
+    merge = silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer, remember=gold.COUNTRY_AND_GRADE)
     return lakehouse.gold.apply_changes(silver.changes(merge), merge.version_no)
 
 

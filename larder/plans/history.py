@@ -10,10 +10,10 @@ from larder.sources.catalogue import bronze_products
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every state of every product with its period of validity; return the periods with name, grade and sugars."""
+    """Store every state of every product with its period of validity; return those with name, grade and sugars."""
     table = new_lakehouse(spark).table("product_history")
     stored = table.read(table.overwrite(history.product_history(bronze_products(spark, data_dir))))
-    return stored.selectExpr(CODE, "version_no", "valid_from_t", "valid_to_t", "is_current", NAME, GRADE, SUGARS)
+    return stored.select(CODE, "version_no", "valid_from_t", "valid_to_t", "is_current", NAME, GRADE, SUGARS)
 
 
 def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Whole runs of the lakehouse, and looking at what they left behind."""
 
 from collections.abc import Iterator
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.times import utc_month
+from larder.functions.times import SECONDS_PER_DAY, utc_month
 from larder.layers.cleaning import best_revision, to_silver, valid_revisions, with_tags_joined
 from larder.layers.lakehouse import Lakehouse, run
 from larder.operators.columns import union_all
@@ -14,13 +14,14 @@ from larder.plans.workspace import new_lakehouse
 from larder.schema import CODE, GRADE, INGESTED, MODIFIED, NAME, SILVER_SCHEMA, SUGARS
 from larder.sources import catalogue
 from larder.sources.archive import unpack_files
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import scratch_path
 
 
 def lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each delivery, oldest first, through cache and bronze to silver in an empty lakehouse; return silver."""
     lakehouse = new_lakehouse(spark)
-    for source in unpack_files(catalogue.dump_files(spark, data_dir), scratch_folder(spark, "deliveries"), "dump_date"):
+    archive = catalogue.dump_files(spark, data_dir)
+    for source in unpack_files(archive, scratch_path(spark, "deliveries"), F.col("dump_date")):
         run(spark, source, lakehouse.root)
     return with_tags_joined(lakehouse.silver.read(lakehouse.silver.create_if_absent(SILVER_SCHEMA)))
 
@@ -32,6 +33,17 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tags_joined(lakehouse.silver.read())
 
 
+def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from bronze, then load the dump and clean only the newly loaded rows; return silver.
+
+    This is the weekly run once a lakehouse is under way. It equals cleaning all of bronze again.
+    """
+    lakehouse = new_lakehouse(spark, bronze_from=data_dir)
+    lakehouse.refresh_silver()
+    lakehouse.refresh(catalogue.product_dump(spark, data_dir))
+    return with_tags_joined(lakehouse.silver.read())
+
+
 def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh before each of its two publishes, restart it, and report what readers saw.
 
@@ -48,13 +60,13 @@ def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         seen[moment] = Lakehouse(spark, root).status()
     Lakehouse(spark, root).refresh(dump, delivery)
     seen["end"] = Lakehouse(spark, root).status()
-    return union_all(status.selectExpr(f"'{moment}' AS moment", "*") for moment, status in seen.items())
+    return union_all(status.select(F.lit(moment).alias("moment"), "*") for moment, status in seen.items())
 
 
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the columns, types, row count and null counts of the stored bronze and silver tables."""
     return union_all(
-        describe_table(catalogue.read_table(spark, data_dir, name)).selectExpr(f"'{layer}' AS layer", "*")
+        describe_table(catalogue.read_table(spark, data_dir, name)).select(F.lit(layer).alias("layer"), "*")
         for layer, name in (("bronze", catalogue.BRONZE), ("silver", catalogue.SILVER))
     )
 
@@ -63,13 +75,13 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze as one run per month of ingestion and list the versions that this makes of both layers."""
     lakehouse = new_lakehouse(spark)
     for month, rows in _monthly_loads(catalogue.bronze_products(spark, data_dir)):
-        lakehouse.bronze.append(rows, load_month=month.isoformat())
-        lakehouse.refresh_silver(load_month=month.isoformat())
-    return lakehouse.history().selectExpr(
+        lakehouse.bronze.append(rows, load_month=month)
+        lakehouse.refresh_silver(load_month=month)
+    return lakehouse.history().select(
         "layer",
         "version_no",
         "operation_name",
-        "date(notes['load_month']) AS load_month",
+        F.col("notes")["load_month"].cast("date").alias("load_month"),
         "n_inserted",
         "n_updated",
         "n_rows",
@@ -79,22 +91,27 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one silver version per month of ingestion, then read every version back by its number."""
-    silver, bronze = new_lakehouse(spark).silver, catalogue.bronze_products(spark, data_dir)
-    nothing = to_silver(valid_revisions(bronze.where("false")))
+    silver = new_lakehouse(spark).silver
     numbers = []
-    for month, rows in _monthly_loads(bronze):
+    for month, rows in _monthly_loads(catalogue.bronze_products(spark, data_dir)):
         # The best row overall is the best of the last version and the new month, so old months are not cleaned again.
-        rivals = (silver.read() if numbers else nothing).unionByName(to_silver(valid_revisions(rows)))
-        numbers.append(silver.overwrite(best_revision(rivals), load_month=month.isoformat()).version_no)
-    versions = {number: silver.read(number) for number in numbers} or {0: nothing}
+        rivals = valid_revisions(rows)
+        if numbers:
+            rivals = rivals.unionByName(with_tags_joined(silver.read()))
+        numbers.append(silver.overwrite(to_silver(best_revision(rivals)), load_month=month).version_no)
+    versions = [silver.version(number) for number in numbers] or [silver.create_if_absent(SILVER_SCHEMA)]
     return union_all(
-        rows.selectExpr(f"{number} AS version_no", CODE, MODIFIED, NAME, GRADE, SUGARS) for number, rows in versions.items()
+        silver.read(version).select(F.lit(version.version_no).alias("version_no"), CODE, MODIFIED, NAME, GRADE, SUGARS)
+        for version in versions
     )
 
 
-def _monthly_loads(bronze: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC month of ingestion, oldest first, with its rows. The filter is a range, so Parquet skips other months."""
-    for (month,) in sorted(bronze.selectExpr(utc_month(INGESTED)).distinct().collect()):
-        following = (month + timedelta(days=31)).replace(day=1)
-        start, end = (f"timestamp('{day} 00:00:00Z')" for day in (month, following))
-        yield month, bronze.where(f"{INGESTED} >= {start} AND {INGESTED} < {end}")
+def _monthly_loads(bronze: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The first day of each UTC month of ingestion, oldest first, with the month's rows."""
+    ingested, month = F.col(INGESTED), F.col("month")
+    months = bronze.select(utc_month(ingested).alias("month")).distinct()
+    spans = months.select(F.unix_date(month), F.unix_date(F.add_months(month, 1)), month.cast("string"))
+    for first_day, next_first_day, name in sorted(spans.collect()):
+        # A range of constants lets Parquet skip the other months.
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first_day, next_first_day))
+        yield name, bronze.where((ingested >= start) & (ingested < end))

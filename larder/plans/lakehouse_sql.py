@@ -15,7 +15,11 @@ _LOADED_RECORDS = f"""(
 
 LAKEHOUSE_RUN_SQL = f"SELECT * FROM {one_per_code(_LOADED_RECORDS)}"
 
-LAKEHOUSE_REFRESH_SQL = f"SELECT {SILVER} FROM ({merged(one_per_code(f'({GROWN_BRONZE_ROWS_SQL})'))})"
+_BEST_OF_GROWN_BRONZE = one_per_code(f"({GROWN_BRONZE_ROWS_SQL})")
+
+LAKEHOUSE_REFRESH_SQL = f"SELECT {SILVER} FROM ({merged(_BEST_OF_GROWN_BRONZE)})"
+
+SILVER_INCREMENTAL_REFRESH_SQL = f"SELECT * FROM {_BEST_OF_GROWN_BRONZE}"
 
 
 def _seen(moments: list[str], layer: str, table: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.analytics import alternatives, models
+from larder.analytics import models, nutrients
 from larder.sources.catalogue import silver_products
 
 
@@ -23,9 +23,9 @@ def impute_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the products into eight groups of similar nutritional profile."""
-    return models.nutrient_clusters(silver_products(spark, data_dir))
+    return nutrients.nutrient_clusters(silver_products(spark, data_dir))
 
 
 def healthier_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each product a nutritionally close one of the same food group with a better grade."""
-    return alternatives.healthier_alternatives(silver_products(spark, data_dir))
+    return nutrients.healthier_alternatives(silver_products(spark, data_dir))

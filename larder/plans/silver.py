@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.layers.cleaning import newest_revisions, one_per_code, valid_revisions, with_tags_joined
-from larder.layers.silver import IF_NEWER, change_feed
+from larder.layers.silver import change_feed, if_newer
 from larder.plans.workspace import new_lakehouse
 from larder.schema import CODE, MODIFIED, NAME
 from larder.sources.catalogue import bronze_products, product_dump, silver_products
@@ -29,7 +29,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned dump into silver, replacing a row only with a strictly newer one."""
     silver = new_lakehouse(spark, silver_from=data_dir).silver
-    return with_tags_joined(silver.read_written(silver.upsert(one_per_code(product_dump(spark, data_dir)), IF_NEWER)))
+    return with_tags_joined(silver.read_written(silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer)))
 
 
 def silver_delete_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:

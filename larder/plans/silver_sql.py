@@ -1,6 +1,14 @@
 """The jobs of :mod:`larder.plans.silver` in DuckDB's SQL."""
 
-from larder.plans.cleaning_sql import FLAT_SILVER, IN_BOUNDS, NULL_DETAILS, best_row, newest_with_ties, one_per_code, typed
+from larder.plans.cleaning_sql import (
+    FLAT_SILVER,
+    IN_BOUNDS,
+    NULL_DETAILS,
+    best_row,
+    newest_with_ties,
+    one_per_code,
+    typed,
+)
 from larder.schema import SILVER_COLUMNS
 
 
@@ -28,7 +36,9 @@ SILVER_DELETE_WITHDRAWN_SQL = """
 SELECT code, last_modified_t, product_name, NOT EXISTS (FROM product_dump AS d WHERE d.code = s.code) AS is_deleted
 FROM silver_products AS s"""
 
-_DIFFERING = ", ".join(f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in sorted(SILVER_COLUMNS))
+_DIFFERING = ", ".join(
+    f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in sorted(SILVER_COLUMNS)
+)
 
 SILVER_CHANGE_FEED_SQL = f"""
 SELECT coalesce(o.code, n.code) AS code,

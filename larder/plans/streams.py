@@ -8,7 +8,7 @@ from larder.plans.workspace import new_lakehouse
 from larder.schema import CODE, EDITOR, INGESTED, MODIFIED, NAME
 from larder.sources.archive import with_file_id
 from larder.sources.catalogue import bronze_products, dump_files, product_dump
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import scratch_path
 from larder.streaming import ingest, live, monitors
 from larder.streaming.replay import replay_files, replay_table
 
@@ -22,7 +22,7 @@ def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each revision once, however often and however late overlapping loads deliver it."""
-    output = scratch_folder(spark, "revisions")
+    output = scratch_path(spark, "revisions")
     rows = bronze_products(spark, data_dir).select(CODE, MODIFIED, NAME, INGESTED)
     replay_table(rows, lambda stream, progress: ingest.unique_revisions(stream, output, progress))
     return spark.read.schema(f"{CODE} string, {MODIFIED} bigint, {NAME} string, {INGESTED} timestamp").parquet(output)
@@ -30,17 +30,17 @@ def stream_dedupe_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from a stream of bronze rows, cleaning only what is new; return silver."""
-    silver = live.LiveSilver(spark, scratch_folder(spark, "silver"))
+    silver = live.LiveSilver(spark, scratch_path(spark, "silver"))
     replay_table(bronze_products(spark, data_dir), lambda rows, progress: live.maintain_silver(rows, silver, progress))
     return with_tags_joined(silver.read())
 
 
 def stream_grade_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts per country and grade live while products are added and revised."""
-    silver = live.LiveSilver(spark, scratch_folder(spark, "silver"))
+    counted = live.CountedRevisions(spark, scratch_path(spark, "counted"))
     counts = new_lakehouse(spark).gold.table(GRADE_BY_COUNTRY)
     bronze = bronze_products(spark, data_dir)
-    replay_table(bronze, lambda rows, progress: live.maintain_grade_counts(rows, silver, counts, progress))
+    replay_table(bronze, lambda rows, progress: live.maintain_grade_counts(rows, counted, counts, progress))
     return counts.read()
 
 
@@ -54,7 +54,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each contributor's edits into sessions, to tell bot runs from manual work."""
-    activity = monitors.EditActivity(spark, scratch_folder(spark, "activity"))
+    activity = monitors.EditActivity(spark, scratch_path(spark, "activity"))
     edits = product_dump(spark, data_dir).select(EDITOR, MODIFIED)
     replay_table(edits, lambda rows, progress: monitors.track_edits(rows, activity, progress))
     return activity.sessions()

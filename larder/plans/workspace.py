@@ -4,12 +4,12 @@ from pyspark.sql import SparkSession
 
 from larder.layers.lakehouse import Lakehouse
 from larder.sources.catalogue import BRONZE, SILVER, table_path
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import scratch_path
 
 
 def new_lakehouse(spark: SparkSession, bronze_from: str | None = None, silver_from: str | None = None) -> Lakehouse:
     """A lakehouse in scratch space: empty, or starting from the layers in a data folder without copying them."""
-    lakehouse = Lakehouse(spark, scratch_folder(spark, "lakehouse"))
+    lakehouse = Lakehouse(spark, scratch_path(spark, "lakehouse"))
     if bronze_from:
         lakehouse.bronze.adopt(table_path(bronze_from, BRONZE))
     if silver_from:

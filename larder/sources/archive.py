@@ -4,51 +4,49 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, literal, quoted
-from larder.sources.files import Location
+from larder.functions.names import columns
+from larder.sources.files import Location, arrow_file_system, path_of
 from larder.sources.tsv import SOURCE_FILE, Dump
 
-_FILE_ID_IN_PATH = literal(r"/file(-?\d+)\.tsv$")
 
+def unpack_files(archive: DataFrame, folder: str, delivery: Column | None = None) -> list[str]:
+    """Write each ``file_text``, byte for byte, to ``<folder>/<delivery>/<file_id>.tsv``.
 
-def unpack_files(archive: DataFrame, folder: str, subfolder: Expression = "'files'") -> list[str]:
-    """Write each ``file_text``, byte for byte, to ``<folder>/<subfolder>/file<file_id>.tsv``.
-
-    Returns the subfolders that received files, sorted; the expression should name a delivery, not
-    a file. Spark's writers cannot name single files, so the tasks write through Arrow's file
-    systems. A file appears whole or not at all, and a retried task writes the same files again.
+    Returns the folders of the deliveries, sorted; without ``delivery``, all files make up one.
+    Spark's writers cannot name single files, so the tasks write through Arrow's file systems.
+    A file appears whole or not at all, and a retried task writes the same files again.
     """
-    root = Location(archive.sparkSession, str(folder)).qualified()
+    root = Location(archive.sparkSession, folder)
+    root.make_folder()
+    system, top = arrow_file_system(root.uri())
+    base = top + path_of(root.uri())
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            system, base = LocalFileSystem(), root.removeprefix("file:")
-        else:
-            system, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         filled = set()
         for batch in batches:
-            for name, file_id, text in zip(batch["subfolder"].to_pylist(), batch["file_id"], batch["file_text"]):
+            for name, file_id, text in zip(batch["delivery"].to_pylist(), batch["file_id"], batch["file_text"]):
                 if name not in filled:
                     system.create_dir(f"{base}/{name}")
                     filled.add(name)
                 draft = f"{base}/{name}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
-                system.move(draft, f"{base}/{name}/file{file_id}.tsv")
-        yield pa.record_batch({"subfolder": pa.array(sorted(filled), pa.string())})
+                system.move(draft, f"{base}/{name}/{file_id}.tsv")
+        yield pa.record_batch({"delivery": pa.array(sorted(filled), pa.string())})
 
-    files = archive.selectExpr(f"string({subfolder}) AS subfolder", "file_id", "file_text")
-    filled = files.mapInArrow(write_files, "subfolder string").distinct().collect()
-    return sorted(f"{root}/{row.subfolder}" for row in filled)
+    delivery = F.lit("files") if delivery is None else delivery.cast("string")
+    files = archive.select(delivery.alias("delivery"), "file_id", "file_text")
+    deliveries = files.mapInArrow(write_files, "delivery string").distinct().collect()
+    return sorted(f"{root}/{row.delivery}" for row in deliveries)
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Replace the ``source_file`` of rows read from unpacked files with the archive's ``file_id``."""
-    others = [quoted(name) for name in rows.columns if name != SOURCE_FILE]
-    return rows.selectExpr(f"bigint(regexp_extract({SOURCE_FILE}, {_FILE_ID_IN_PATH}, 1)) AS file_id", *others)
+    file_id = F.substring_index(F.substring_index(SOURCE_FILE, "/", -1), ".", 1).cast("long")
+    return rows.select(file_id.alias("file_id"), *columns(name for name in rows.columns if name != SOURCE_FILE))
 
 
 def by_file_id(dump: Dump) -> Dump:

@@ -1,8 +1,10 @@
 """The columnar cache: the product columns of dump files as Snappy Parquet, so that each file is parsed once."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators.skew import Lookup
 from larder.schema import HEADER_SPELLINGS, PRODUCT_COLUMNS
@@ -11,10 +13,10 @@ from larder.sources.tables import VersionedTable
 from larder.sources.tsv import SOURCE_FILE, Dump, list_files, read_dump
 
 BUILD, REBUILD, KEEP = "build", "rebuild", "keep"
-NEEDS_READING = f"cache_action != '{KEEP}'"
+CACHED_AT = "cached_at"
 
 
-def read_products(spark: SparkSession, source: str, only: list[str] | None = None) -> Dump:
+def read_products(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> Dump:
     """The 17 product columns of the dump files in ``source``; files that lack one are refused."""
     return read_dump(spark, source, PRODUCT_COLUMNS, HEADER_SPELLINGS, only)
 
@@ -24,8 +26,13 @@ def cache_actions(files: DataFrame, entries: DataFrame, file_key: str) -> DataFr
 
     ``files`` has ``modified_at`` and ``entries`` has ``cached_at``. The cache of a file that is gone is kept.
     """
-    action = f"CASE WHEN cached_at IS NULL THEN '{BUILD}' WHEN modified_at > cached_at THEN '{REBUILD}' ELSE '{KEEP}' END"
-    return files.join(entries, file_key, "full").selectExpr(file_key, f"{action} AS cache_action")
+    action = F.when(F.isnull(CACHED_AT), BUILD).when(F.col("modified_at") > F.col(CACHED_AT), REBUILD).otherwise(KEEP)
+    return files.join(entries, file_key, "full").select(file_key, action.alias("cache_action"))
+
+
+def files_to_read(actions: DataFrame) -> DataFrame:
+    """Of :func:`cache_actions`, the files to build or rebuild."""
+    return actions.where(F.col("cache_action") != KEEP)
 
 
 class DumpCache:
@@ -47,29 +54,28 @@ class DumpCache:
         started_at = datetime.now(UTC)
         if not self.entries.exists():
             self.overwrite(read_products(self.spark, source), started_at)
-        elif Location(self.spark, str(source)).exists():
+        elif Location(self.spark, source).exists():
             actions = cache_actions(list_files(self.spark, source), self.entries.read(), self.file_key)
             # File names only, and no more of them than Spark's own listing of the source holds.
-            stale = [row[self.file_key] for row in actions.where(NEEDS_READING).collect()]
+            stale = [row[self.file_key] for row in files_to_read(actions).collect()]
             if stale:
                 self.update(read_products(self.spark, source, stale), started_at)
 
     def overwrite(self, dump: Dump, cached_at: datetime | None = None) -> None:
         """Replace the whole cache with ``dump``."""
-        stamp = _stamp(cached_at)
-        written = self.records.overwrite(dump.records.selectExpr("*", stamp))
-        self.entries.overwrite(dump.files.selectExpr("*", stamp), records_version=written.version_no)
+        dump = _stamped(dump, cached_at)
+        written = self.records.overwrite(dump.records)
+        self.entries.overwrite(dump.files, records_version=written.version_no)
 
     def update(self, dump: Dump, cached_at: datetime | None = None) -> DataFrame:
         """Write or replace the cache of the files in ``dump``, and return the records just stored."""
-        stamp = _stamp(cached_at)
-        written = self.records.append(dump.records.selectExpr("*", stamp))
-        entries = dump.files.selectExpr("*", stamp)
+        dump = _stamped(dump, cached_at)
+        written, entries = self.records.append(dump.records), dump.files
         if self.entries.exists():
             untouched = self.entries.read().join(dump.files, self.file_key, "anti")
             entries = entries.unionByName(untouched, allowMissingColumns=True)
         self.entries.overwrite(entries, records_version=written.version_no)
-        return self.records.read_written(written).drop("cached_at")
+        return self.records.read_written(written).drop(CACHED_AT)
 
     def read(self) -> DataFrame:
         """The current records of all cached files."""
@@ -77,14 +83,15 @@ class DumpCache:
         version = self.records.version(entries.notes["records_version"])
         records = self.records.read(version)
         if len(version.folders) > 1:
-            keys = [self.file_key, "cached_at"]
-            records = Lookup(self.entries.read(entries).select(*keys)).join_to(records, keys, "semi")
-        return records.drop("cached_at")
+            keys = [self.file_key, CACHED_AT]
+            records = Lookup.of(self.entries.read(entries).select(*keys)).join_to(records, keys, "semi")
+        return records.drop(CACHED_AT)
 
     def refused_files(self) -> DataFrame:
         """The files that added nothing, with the columns that their header lacks."""
-        return self.entries.read().where("size(missing_columns) > 0")
+        return self.entries.read().where(F.size("missing_columns") > 0)
 
 
-def _stamp(moment: datetime | None) -> str:
-    return f"timestamp('{(moment or datetime.now(UTC)).isoformat()}') AS cached_at"
+def _stamped(dump: Dump, moment: datetime | None) -> Dump:
+    stamp = F.lit(moment or datetime.now(UTC))
+    return Dump(dump.records.withColumn(CACHED_AT, stamp), dump.files.withColumn(CACHED_AT, stamp))

@@ -1,19 +1,44 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from urllib.parse import unquote, urlsplit
+
+from pyarrow.fs import FileSystem
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Hadoop's schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for ``uri``, and what precedes a URI's path in it, such as the bucket.
+
+    Tasks cannot reach Hadoop's file systems from Python, so those that touch single files use these.
+    """
+    parts = urlsplit(uri)
+    system, top = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}/")
+    return system, top.rstrip("/")
+
+
+def path_of(uri: str) -> str:
+    """The decoded path of a URI."""
+    return unquote(urlsplit(uri).path)
+
 
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached from the driver through Spark's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
-    def qualified(self) -> str:
+    def __str__(self) -> str:
         """The absolute path with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._path.toString()
+
+    def uri(self) -> str:
+        return self._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -52,6 +77,6 @@ class Location:
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, never onto an existing one."""
         if target.exists():
-            raise FileExistsError(target.qualified())
+            raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
+            raise OSError(f"could not move {self} to {target}")

@@ -2,13 +2,14 @@
 
 import tempfile
 from collections.abc import Mapping
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression
 from larder.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,15 +21,20 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared one. It is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).make_temporary_child(f"{purpose}-{uuid4().hex}")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder. What is written there is removed when the application ends."""
+    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+@cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return Location(context, shared).make_temporary_child(f"larder-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,19 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the rows for plans that use them several times, and tells the
     optimizer their true size. A lost executor costs only a re-read.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, measures: Mapping[str, Expression]) -> tuple[DataFrame, Observation]:
-    """``rows`` with named aggregates attached, which the next action computes at no extra pass."""
+def observed(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``rows`` with ``n_rows`` and the named aggregates attached, which the next action computes at no extra pass."""
     observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+    named = (measure.alias(name) for name, measure in {"n_rows": F.count("*"), **measures}.items())
+    return rows.observe(observation, *named), observation
 
 
-def materialize_measured(rows: DataFrame, **measures: Expression) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, plus ``n_rows`` and the named aggregates as measured while writing."""
-    rows, observation = observed(rows, {"n_rows": "count(*)", **measures})
+    rows, observation = observed(rows, measures)
     return materialize(rows), observation.get

@@ -8,17 +8,17 @@ earlier leaves only a folder that no reader looks at. A table has one writer at
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.sql import Expression
-from larder.operators.columns import aggregate, require_columns
+from larder.operators.columns import require_columns
 from larder.sources.files import Location
 from larder.sources.scratch import observed
 
@@ -42,11 +42,11 @@ class Version:
 
     version_no: int
     operation_name: str
-    folders: list[str]
-    folder_rows: list[int]
     schema: dict[str, Any]
-    n_rows: int
-    n_inserted: int
+    # The folders that hold the rows, oldest first, each with its row count.
+    folders: dict[str, int] = field(default_factory=dict)
+    n_rows: int = 0
+    n_inserted: int = 0
     n_updated: int = 0
     n_deleted: int = 0
     partition_by: list[str] = field(default_factory=list)
@@ -64,7 +64,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = Location(spark, str(path)).qualified()
+        self.path = str(Location(spark, path))
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -83,40 +83,61 @@ class VersionedTable:
         return version
 
     def version(self, version_no: int) -> Version:
+        """A published version by its number, counted from 0."""
         record = self._record(version_no)
         if not record.exists():
             raise NoSuchVersionError(f"{self.path} has no version {version_no}")
         return Version(**json.loads(record.read_text()))
 
-    def resolve(self, version: Version | int | None) -> Version:
-        """A version given as itself, by its number, or as None for the newest."""
-        if isinstance(version, Version):
-            return version
-        return self.current() if version is None else self.version(version)
-
-    def read(self, version: Version | int | None = None) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the DataFrame."""
-        version = self.resolve(version)
-        rows = self.read_pieces(version, slice(None))
-        return rows.drop(*version.audit_columns) if version.audit_columns else rows
+        version = version or self.current()
+        return self.read_folders(version, version.folders).drop(*version.audit_columns)
 
     def read_written(self, version: Version) -> DataFrame:
         """What ``version`` itself wrote, with any audit columns: for an append, only the new rows."""
-        return self.read_pieces(version, slice(-1, None))
+        return self.read_folders(version, list(version.folders)[-1:])
+
+    def read_inherited(self, version: Version) -> DataFrame:
+        """What ``version`` took over unchanged from the one before: for an append, the old rows."""
+        return self.read_folders(version, list(version.folders)[:-1])
 
-    def read_pieces(self, version: Version, pieces: slice) -> DataFrame:
-        """The stored rows of some of a version's folders, which are listed oldest first."""
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The stored rows in some of a version's folders."""
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema)
         if version.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
-        paths = [f"{self.path}/{name}" if name.startswith("data/") else name for name in version.folders[pieces]]
-        return require_columns(reader.parquet(*paths), schema.fieldNames())
+        return require_columns(reader.parquet(*map(self.folder_path, folders)), schema.fieldNames())
+
+    def folder_path(self, folder: str) -> str:
+        """Where a version's folder lies. The table's own are noted relative to it, adopted ones in full."""
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def history(self) -> DataFrame:
         """One row per published version: what it did, to how many rows, and when."""
         return self.spark.read.schema(_HISTORY_SCHEMA).json([f"{self.path}/versions"] if self.exists() else [])
 
+    def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
+        """Create the table or replace all its rows."""
+        return self.publish(self.stage(rows, self.latest(), "overwrite", notes=notes))
+
+    def append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Create the table or add rows to it without rewriting the stored ones."""
+        return self.publish(self.stage(rows, self.latest(), "append", append=True, notes=notes))
+
+    def create_if_absent(self, schema: StructType) -> Version:
+        """The newest version, after publishing an empty one if there was no table."""
+        return self.latest() or self.publish(Version(0, "create", schema.jsonValue()))
+
+    def adopt(self, parquet_path: str, **measures: Column) -> Version:
+        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
+        folder = str(Location(self.spark, parquet_path))
+        rows = self.spark.read.parquet(folder)
+        n_rows, *values = rows.agg(F.count("*"), *measures.values()).first()
+        notes = dict(zip(measures, values))
+        return self.publish(Version(0, "adopt", rows.schema.jsonValue(), {folder: n_rows}, n_rows, n_rows, notes=notes))
+
     def stage(
         self,
         rows: DataFrame,
@@ -126,7 +147,7 @@ class VersionedTable:
         append: bool = False,
         partition_by: Sequence[str] = (),
         audit_columns: Sequence[str] = (),
-        measures: Mapping[str, Expression] | None = None,
+        measures: Mapping[str, Column] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Write the version that is to follow ``base``, unseen by readers until it is published.
@@ -134,32 +155,32 @@ class VersionedTable:
         The rows replace those of ``base`` or, with ``append``, join them. ``measures`` are aggregates
         taken during the write: ``n_inserted`` and ``n_updated`` go into the history, others into the notes.
         """
-        kept = base if append else None
-        if kept:
-            rows, partition_by, audit_columns = self._fit(rows, kept), kept.partition_by, kept.audit_columns
+        kept_folders = {}
+        if base and append:
+            rows = self._fit(rows, base)
+            kept_folders, partition_by, audit_columns = base.folders, base.partition_by, base.audit_columns
         folder = f"data/write_id=w{uuid4().hex}"
-        watched, observation = observed(rows, {"n_written": "count(*)", **(measures or {})})
-        watched.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None, compression="snappy")
+        watched, observation = observed(rows, measures or {})
+        watched.write.parquet(self.folder_path(folder), partitionBy=list(partition_by) or None, compression="snappy")
+
         measured = observation.get
-        n_written = measured.pop("n_written")
-        folder_rows = [*(kept.folder_rows if kept else []), n_written]
-        n_rows = sum(folder_rows)
-        n_inserted = measured.pop("n_inserted", n_written)
+        folders = {**kept_folders, folder: measured.pop("n_rows")}
+        n_rows, n_inserted = sum(folders.values()), measured.pop("n_inserted", folders[folder])
+        before = base or Version(-1, "absent", {})
         return Version(
-            version_no=base.version_no + 1 if base else 0,
+            version_no=before.version_no + 1,
             operation_name=operation if base else "create",
-            folders=[*(kept.folders if kept else []), folder],
-            folder_rows=folder_rows,
             schema=rows.schema.jsonValue(),
+            folders=folders,
             n_rows=n_rows,
             n_inserted=n_inserted,
             n_updated=measured.pop("n_updated", 0),
-            n_deleted=(base.n_rows if base else 0) + n_inserted - n_rows,
+            n_deleted=before.n_rows + n_inserted - n_rows,
             partition_by=list(partition_by),
             audit_columns=list(audit_columns),
             notes={**measured, **(notes or {})},
-            stream_batches=base.stream_batches if base else {},
-            committed_at=base.committed_at if base else "",
+            stream_batches=before.stream_batches,
+            committed_at=before.committed_at,
         )
 
     def publish(self, staged: Version) -> Version:
@@ -174,31 +195,11 @@ class VersionedTable:
             raise ConcurrentWriteError(f"{self.path} already has a version {version.version_no}") from error
         return version
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
-        """Create the table or replace all its rows."""
-        return self.publish(self.stage(rows, self.latest(), "overwrite", notes=notes))
-
-    def append(self, rows: DataFrame, **notes: Any) -> Version:
-        """Create the table or add rows to it without rewriting the stored ones."""
-        return self.publish(self.stage(rows, self.latest(), "append", append=True, notes=notes))
-
-    def create_if_absent(self, schema: StructType) -> Version:
-        """The newest version, after publishing an empty one if there was no table."""
-        return self.latest() or self.publish(Version(0, "create", [], [], schema.jsonValue(), n_rows=0, n_inserted=0))
-
-    def adopt(self, parquet_path: str, **measures: Expression) -> Version:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        folder = Location(self.spark, str(parquet_path)).qualified()
-        rows = self.spark.read.parquet(folder)
-        notes = aggregate(rows, [], n_rows="count(*)", **measures).first().asDict()
-        n_rows = notes.pop("n_rows")
-        schema = rows.schema.jsonValue()
-        return self.publish(Version(0, "adopt", [folder], [n_rows], schema, n_rows, n_inserted=n_rows, notes=notes))
-
     def _record(self, version_no: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{version_no:010d}.json")
 
     def _fit(self, rows: DataFrame, version: Version) -> DataFrame:
+        """``rows`` in the column order of ``version``; they must have exactly its columns and types."""
         stored = StructType.fromJson(version.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {stored.simpleString()} at {self.path}")

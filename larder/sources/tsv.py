@@ -1,24 +1,25 @@
 """Tab-separated dump files, plain or compressed, each with a header of its own.
 
-Fields end at tabs and records at line feeds. A field that starts with a double quote runs to its
-closing quote and may hold tabs, line feeds and doubled quotes. Empty fields are null, short
-records are padded, surplus fields are dropped, and nothing is trimmed or typed.
+Quoted fields may hold tabs, line feeds and doubled quotes. Empty fields are null, short records
+are padded, surplus fields are dropped, and nothing is trimmed or typed.
 
-Spark's CSV reader does the parsing, but it applies one header to all files. So the headers are
-read first, the records are then read by position, and each file's header says which position
-holds which column.
+Spark's CSV reader does the parsing, but it applies one header to all files. So tasks first fetch
+the head of each file, the records are then read by position, and each file's header says which
+position holds which column.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.sql import Expression, literal, literals, quoted
-from larder.operators.columns import aggregate
+from larder.functions.records import RECORD_PATTERN, absent_names, header_names
 from larder.operators.skew import Lookup
+from larder.sources.files import arrow_file_system, path_of
 
 logger = logging.getLogger(__name__)
 
@@ -37,15 +38,9 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The same format as patterns. Possessive quantifiers keep long fields off the matcher's stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^\t\n]*+"
-_RECORD = literal(rf"(?=[^\n]){_FIELD}(?:\t{_FIELD})*+")
-_TAB_AND_FIELD = literal(rf"\t({_FIELD})")
-_ENDS_INSIDE_QUOTES = literal(rf'\A(?:(?:{_QUOTED}|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z')
-
-# The most columns that Spark's CSV reader accepts.
+# The most columns that Spark's CSV reader accepts, and room for a header with as many.
 _MAX_COLUMNS = 20_480
+_MAX_HEADER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,31 +53,10 @@ class Dump:
     files: DataFrame
 
 
-def split_records(text: Expression) -> Expression:
-    """The records of a whole file's text, header first, still quoted. Empty lines are skipped."""
-    return f"regexp_extract_all({text}, {_RECORD}, 0)"
-
-
-def split_fields(record: Expression) -> Expression:
-    """The fields of one record, still quoted."""
-    return f"regexp_extract_all(concat('\\t', {record}), {_TAB_AND_FIELD}, 1)"
-
-
-def header_names(record: Expression) -> Expression:
-    """The names in a header record; none if the record is null."""
-    unquoted = """if(startswith(name, '"'), replace(substring(name, 2, length(name) - 2), '""', '"'), name)"""
-    return f"coalesce(transform({split_fields(record)}, name -> {unquoted}), array())"
-
-
-def absent_names(names: Expression, needed: Sequence[str]) -> Expression:
-    """Those of ``needed`` that a header's ``names`` lack, sorted."""
-    return f"sort_array(array_except(array({literals(needed)}), {names}))"
-
-
-def write_dump(rows: DataFrame, folder: str, spellings: Mapping[str, str] | None = None, compression: str = "gzip") -> None:
-    """Write ``rows`` into the new ``folder`` as dump files, naming columns by their header ``spellings``."""
+def write_dump(rows: DataFrame, folder: str, spellings: Mapping[str, str] | None = None) -> None:
+    """Write ``rows`` into the new ``folder`` as gzip dump files, naming columns by their header ``spellings``."""
     renamed = rows.withColumnsRenamed(dict(spellings or {}))
-    renamed.write.options(**FORMAT, compression=compression).csv(str(folder))
+    renamed.write.options(**FORMAT, compression="gzip").csv(str(folder))
 
 
 def read_dump(
@@ -98,108 +72,110 @@ def read_dump(
     Without, every column that any header names is returned, null for the files that lack it.
     ``spellings`` says how headers spell a column. ``only`` limits reading to these ``source_file`` values.
     """
-    source, spellings = str(source), dict(spellings or {})
+    spellings = dict(spellings or {})
     needed = [spellings.get(name, name) for name in columns or []]
-    headers = _read_headers(spark, source, only, needed)
+    headers = _check_headers(_first_records(spark, _file_uris(spark, source) if only is None else only), needed)
     if headers.measured["n_refused"]:
         logger.warning("refused %(n_refused)d of %(n_rows)d dump files, for example %(refusal)s", headers.measured)
-    wanted = needed or _all_names(headers)
+
+    # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
+    schema = ", ".join(f"_{place} string" for place in range((headers.measured["width"] or 0) + 1))
+    by_position = _scan(spark.read.format("csv").options(**FORMAT).schema(schema), source, only)
+    wanted, fields = _pick_fields(by_position, headers, needed)
     table_names = {spelling: name for name, spelling in spellings.items()}
-    fields = _read_fields(spark, source, only, headers, wanted)
     records = fields.toDF(SOURCE_FILE, *(table_names.get(name, name) for name in wanted))
     return Dump(records, headers.rows.select(SOURCE_FILE, "missing_columns"))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """``source_file`` and ``modified_at`` of the non-empty files in ``source``. No content is read."""
-    listing = _load(spark.read.format("binaryFile"), str(source), None)
-    return listing.selectExpr(SOURCE_FILE, "modificationTime AS modified_at")
+    return _scan(spark.read.format("binaryFile"), source).select(
+        SOURCE_FILE, F.col("modificationTime").alias("modified_at")
+    )
 
 
-def _load(reader: DataFrameReader, source: str, only: Sequence[str] | None) -> DataFrame:
+def _scan(reader: DataFrameReader, source: str, only: Sequence[str] | None = None) -> DataFrame:
     """Scan ``source``. The filter on the file's path is applied to the listing, so other files stay unopened."""
-    rows = reader.option("recursiveFileLookup", "true").load(source)
+    rows = reader.option("recursiveFileLookup", "true").load(str(source))
     if only is not None:
-        rows = rows.where(f"_metadata.file_path IN ({literals(only)})" if only else "false")
-    return rows.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}")
-
-
-def _read_headers(spark: SparkSession, source: str, only: Sequence[str] | None, needed: Sequence[str]) -> Lookup:
-    """One row per file with its header's ``names``. Of a splittable file only the first split is read."""
-    lines = _load(spark.read.format("text").option("lineSep", "\n"), source, only)
-    # The scan yields nothing for a file without bytes, so those come from Spark's listing.
-    paths = [path.replace(":///", ":/", 1) for path in lines.inputFiles()] if only is None else only
-    listed = spark.createDataFrame(pa.table({SOURCE_FILE: pa.array(paths, pa.string())}))
-    numbered = lines.where("_metadata.file_block_start = 0 AND value != ''").selectExpr(
-        SOURCE_FILE, "value", "monotonically_increasing_id() AS line_no"
-    )
-    first_lines = aggregate(
-        numbered.unionByName(listed, allowMissingColumns=True), [SOURCE_FILE], header="min_by(value, line_no)"
-    )
-    headers = _check_headers(first_lines, needed)
-    if not headers.measured["n_unfinished"]:
-        return headers
+        # One SQL list is far cheaper to build than thousands of literals. A quote is all that needs escaping in a URI.
+        uris = ", ".join("'" + uri.replace("'", "\\'") + "'" for uri in only)
+        rows = rows.where(f"_metadata.file_path IN ({uris})" if only else "false")
+    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
-    # A quoted name spans lines. Only such files are loaded whole, to find where their header ends.
-    is_unfinished = f"coalesce(header RLIKE {_ENDS_INSIDE_QUOTES}, false)"
-    unfinished = [row[0] for row in headers.rows.where(is_unfinished).select(SOURCE_FILE).collect()]
-    texts = _load(spark.read.format("text").option("wholetext", "true"), source, unfinished)
-    completed = texts.selectExpr(SOURCE_FILE, f"regexp_extract(value, {_RECORD}, 0) AS header")
-    finished = headers.rows.where(f"NOT {is_unfinished}").select(SOURCE_FILE, "header")
-    return _check_headers(finished.unionByName(completed), needed)
+
+def _file_uris(spark: SparkSession, source: str) -> list[str]:
+    """Spark's own listing of ``source``, spelled as in ``source_file``. Unlike a scan, it includes empty files."""
+    return [uri.replace(":///", ":/", 1) for uri in _scan(spark.read.format("text"), source).inputFiles()]
+
+
+def _first_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``source_file`` and ``header`` of each file, null if it has none. Only a file's head is fetched."""
+    system, top = arrow_file_system(uris[0]) if uris else (None, "")
+    first_record = re.compile(RECORD_PATTERN)
+
+    def header_of(path: str) -> str | None:
+        with system.open_input_stream(path, compression="detect") as stream:
+            found = first_record.search(stream.read(_MAX_HEADER_BYTES).decode(errors="replace"))
+        return found and found.group()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = pa.array(map(header_of, batch["path"].to_pylist()), pa.string())
+            yield pa.record_batch({SOURCE_FILE: batch[SOURCE_FILE], "header": headers})
+
+    paths = [top + path_of(uri) for uri in uris]
+    files = pa.table({SOURCE_FILE: pa.array(uris, pa.string()), "path": pa.array(paths, pa.string())})
+    return spark.createDataFrame(files).mapInArrow(fetch, f"{SOURCE_FILE} string, header string")
 
 
 def _check_headers(headers: DataFrame, needed: Sequence[str]) -> Lookup:
+    """Per file, its header's ``names``, the ``missing_columns`` among ``needed`` and whether it ``is_accepted``."""
+    names, is_accepted = F.col("names"), F.col("is_accepted")
     checked = (
-        headers.selectExpr("*", f"{header_names('header')} AS names")
-        .selectExpr("*", f"{absent_names('names', needed)} AS missing_columns")
-        .selectExpr("*", "size(names) > 0 AND size(missing_columns) = 0 AS is_accepted")
+        headers.select(SOURCE_FILE, header_names(F.col("header")).alias("names"))
+        .withColumn("missing_columns", absent_names(names, needed))
+        .withColumn("is_accepted", (F.size(names) > 0) & (F.size("missing_columns") == 0))
     )
-    return Lookup(
+    complaint = F.format_string("%s, which lacks %s", SOURCE_FILE, F.col("missing_columns").cast("string"))
+    return Lookup.of(
         checked,
-        n_unfinished=f"count_if(header RLIKE {_ENDS_INSIDE_QUOTES})",
-        n_refused="count_if(NOT is_accepted)",
-        refusal=f"min(if(is_accepted, NULL, concat({SOURCE_FILE}, ', which lacks ', string(missing_columns))))",
-        width="max(size(names))",
-        least_layout="min(names)",
-        greatest_layout="max(names)",
+        n_refused=F.count_if(~is_accepted),
+        refusal=F.min(F.when(~is_accepted, complaint)),
+        width=F.max(F.when(is_accepted, F.size(names))),
+        least_names=F.min(names),
+        greatest_names=F.max(names),
     )
 
 
-def _shared_layout(headers: Lookup) -> list[str] | None:
-    """The header that all files have, if they are alike and accepted."""
-    measured = headers.measured
-    is_shared = not measured["n_refused"] and measured["least_layout"] == measured["greatest_layout"]
-    return measured["least_layout"] if is_shared else None
-
+def _pick_fields(by_position: DataFrame, headers: Lookup, needed: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The names to return, and ``source_file`` with the fields under those names for each accepted record.
 
-def _all_names(headers: Lookup) -> list[str]:
-    """Every name that a header has, ordered by its leftmost place."""
-    if layout := _shared_layout(headers):
-        return list(dict.fromkeys(layout))
-    places = aggregate(headers.rows.selectExpr("posexplode(names) AS (place, name)"), ["name"], place="min(place)")
-    names = [row.name for row in places.orderBy("place", "name").take(_MAX_COLUMNS + 1)]
-    if len(names) > _MAX_COLUMNS:
+    Positions that hold no such field in any file are not selected, so the parser skips them.
+    """
+    measured = headers.measured
+    if measured["n_rows"] and not measured["n_refused"] and measured["least_names"] == measured["greatest_names"]:
+        shared = measured["least_names"]
+        wanted = list(needed or dict.fromkeys(shared))
+        return wanted, by_position.selectExpr(SOURCE_FILE, *(f"_{shared.index(name)}" for name in wanted))
+
+    accepted = headers.where(F.col("is_accepted"))
+    places = _places(accepted.rows, needed)
+    wanted, used = list(needed or places), set().union(*places.values())
+    fields = ", ".join(f"_{place}" if place in used else "NULL" for place in range(max(used, default=0) + 1))
+    positions = F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
+    records = by_position.selectExpr(SOURCE_FILE, f"cast(array({fields}) AS array<string>) AS fields")
+    placed = accepted.select(SOURCE_FILE, positions.alias("positions")).join_to(records, [SOURCE_FILE])
+    return wanted, placed.selectExpr(SOURCE_FILE, *(f"get(fields, positions[{n}])" for n in range(len(wanted))))
+
+
+def _places(headers: DataFrame, needed: Sequence[str]) -> dict[str, list[int]]:
+    """Where headers put each of the ``needed`` names, or else every name, ordered by the leftmost place."""
+    named = headers.select(F.posexplode("names").alias("place", "name"))
+    if needed:
+        named = named.where(F.col("name").isin(*needed))
+    per_name = named.groupBy("name").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    found = per_name.orderBy(F.col("places")[0], "name").take(_MAX_COLUMNS + 1)
+    if len(found) > _MAX_COLUMNS:
         raise ValueError(f"the headers name more than {_MAX_COLUMNS} columns; do some files lack a header?")
-    return names
-
-
-def _read_fields(
-    spark: SparkSession, source: str, only: Sequence[str] | None, headers: Lookup, wanted: Sequence[str]
-) -> DataFrame:
-    """``source_file`` and the fields under the ``wanted`` header names, for each record of an accepted file."""
-    places = [f"_{place}" for place in range(headers.measured["width"] or 1)]
-    # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
-    schema = ", ".join(f"{name} string" for name in [*places, "_surplus"])
-    rows = _load(spark.read.format("csv").options(**FORMAT).schema(schema), source, only)
-    if layout := _shared_layout(headers):
-        return rows.selectExpr(SOURCE_FILE, *(places[layout.index(name)] for name in wanted))
-
-    def positions(files: DataFrame) -> DataFrame:
-        found = f"transform(array({literals(wanted)}), name -> int(array_position(names, name)) - 1)"
-        return files.where("is_accepted").selectExpr(SOURCE_FILE, f"{found} AS positions")
-
-    by_position = rows.selectExpr(SOURCE_FILE, f"array({', '.join(places)}) AS fields")
-    return headers.join_to(by_position, [SOURCE_FILE], view=positions).selectExpr(
-        SOURCE_FILE, *(f"get(fields, positions[{place}]) AS {quoted(name)}" for place, name in enumerate(wanted))
-    )
+    return {row.name: row.places for row in found}

@@ -5,12 +5,12 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
-from larder.layers.bronze import BronzeTable, stamped
+from larder.layers.bronze import BronzeTable, modified_seconds, stamped
 from larder.operators.columns import computed_once
 from larder.schema import BRONZE_SCHEMA, CODE, MODIFIED
 from larder.sources.cache import read_products
@@ -53,7 +53,7 @@ def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress) -> Str
             dump = read_products(spark, source, only=[row[SOURCE_FILE] for row in files.collect()])
             batch.publish(bronze, bronze.stage_append(stamped(dump.records), base))
 
-    return for_each_batch(arrivals.selectExpr(f"_metadata.file_path AS {SOURCE_FILE}"), progress, load)
+    return for_each_batch(arrivals.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), progress, load)
 
 
 def unique_revisions(raw: DataFrame, output: str, progress: Progress) -> StreamingQuery:
@@ -71,8 +71,8 @@ def unique_revisions(raw: DataFrame, output: str, progress: Progress) -> Streami
             numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, batch.num_rows))
             yield batch.take(numbered.group_by(keys).aggregate([("row", "min")])["row_min"].combine_chunks())
 
-    dated = computed_once(raw.where(f"NOT {is_missing(CODE)}"), {MODIFIED: parse_long(MODIFIED)})
-    revisions = dated.where(f"{MODIFIED} IS NOT NULL").mapInArrow(thin, dated.schema).dropDuplicates(keys)
+    dated = computed_once(raw.where(~is_missing(F.col(CODE))), {MODIFIED: modified_seconds()})
+    revisions = dated.where(F.isnotnull(MODIFIED)).mapInArrow(thin, dated.schema).dropDuplicates(keys)
     with _defaults(raw.sparkSession, _STATE_ON_DISK):
         return progress.writer(revisions).format("parquet").start(str(output))
 

@@ -1,9 +1,10 @@
 """Silver and gold kept current from a stream of bronze rows. Each batch cleans only its own rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.layers.cleaning import best_revision, to_silver, valid_revisions
+from larder.layers.cleaning import best_revision, deciding_columns, to_silver, valid_revisions
 from larder.layers.gold import COUNTRY_AND_GRADE, grade_by_country
 from larder.schema import CODE, SILVER_SCHEMA
 from larder.sources.tables import Version, VersionedTable
@@ -14,39 +15,44 @@ class LiveSilver(FoldingTable):
     """Silver with one row per code, which gives way only to a better revision; late and repeated rows do no harm."""
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return best_revision(rows)
-
-    def upsert_raw(self, raw: DataFrame, batch: Batch) -> Version:
-        """Clean a batch of bronze rows and upsert its valid revisions."""
-        return self.upsert(to_silver(valid_revisions(raw)), batch)
-
-    def touched_rows(self, upsert: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the codes that an upsert brought, as they stood before it and after it."""
-        incoming = self.read_written(upsert)
-        before = self.fold(self.read_pieces(upsert, slice(None, -1)).join(incoming.select(CODE), CODE, "semi"))
-        return before, self.fold(before.unionByName(incoming))
+        return to_silver(best_revision(rows))
 
 
 def maintain_silver(raw: DataFrame, silver: LiveSilver, progress: Progress) -> StreamingQuery:
-    """Upsert every batch of the stream ``raw`` into ``silver``."""
+    """Upsert the valid revisions of every batch of the stream ``raw`` into ``silver``."""
     silver.create_if_absent(SILVER_SCHEMA)
-    return for_each_batch(raw, progress, silver.upsert_raw)
+    return for_each_batch(valid_revisions(raw), progress, silver.upsert)
+
+
+class CountedRevisions(FoldingTable):
+    """Per code, as much of its best revision so far as decides under which country and grade it counts."""
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return best_revision(rows)
+
+    def moves(self, upsert: Version) -> DataFrame:
+        """For each code that an upsert brought, ``n_products`` of -1 under its old pair and 1 under its new one."""
+        incoming = self.read_written(upsert)
+        before = self.fold(self.read_inherited(upsert).join(incoming.select(CODE), CODE, "semi"))
+        after = self.fold(before.unionByName(incoming))
+        taken = before.select(*COUNTRY_AND_GRADE, F.lit(-1).alias("n_products"))
+        return taken.unionByName(after.select(*COUNTRY_AND_GRADE, F.lit(1).alias("n_products")))
 
 
-def maintain_grade_counts(raw: DataFrame, silver: LiveSilver, counts: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Maintain ``silver`` and, in ``counts``, its number of products per country and grade.
+def maintain_grade_counts(
+    raw: DataFrame, counted: CountedRevisions, counts: VersionedTable, progress: Progress
+) -> StreamingQuery:
+    """Keep in ``counts`` the number of products per country and grade in the stream ``raw``.
 
-    The codes of a batch are taken out of their old pairs and put into their new ones; silver is
-    never recounted. If the stream stops between its two writes, the repeated batch finds its upsert
-    already in silver and only moves the counts.
+    The codes of a batch are taken out of their old pairs and put into their new ones; nothing is
+    recounted. If the stream stops between its two writes, the repeated batch finds its upsert
+    already in ``counted`` and only moves the counts.
     """
-    silver.create_if_absent(SILVER_SCHEMA)
-    counts.create_if_absent(grade_by_country(silver.read()).schema)
+    revisions = valid_revisions(raw).select(*deciding_columns(*COUNTRY_AND_GRADE))
+    counted.create_if_absent(revisions.schema)
+    counts.create_if_absent(grade_by_country(revisions).schema)
 
     def move_counts(rows: DataFrame, batch: Batch) -> None:
-        before, after = silver.touched_rows(silver.upsert_raw(rows, batch))
-        taken = before.selectExpr(*COUNTRY_AND_GRADE, "-1L AS n_products")
-        given = after.selectExpr(*COUNTRY_AND_GRADE, "1L AS n_products")
-        add_counts(counts, taken.unionByName(given), COUNTRY_AND_GRADE, batch)
+        add_counts(counts, counted.moves(counted.upsert(rows, batch)), COUNTRY_AND_GRADE, batch)
 
-    return for_each_batch(raw, progress, move_counts)
+    return for_each_batch(revisions, progress, move_counts)

@@ -1,18 +1,19 @@
 """Streams that watch how the catalogue is edited."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
 from larder.functions.times import SECONDS_PER_DAY, is_on_calendar, utc_day
-from larder.layers.cleaning import IS_VALID, typed
-from larder.operators.columns import aggregate, computed_once, union_all
-from larder.operators.ordered import over_ordered, split_by_heat
-from larder.operators.skew import hot_key_test
+from larder.layers.cleaning import is_valid, typed
+from larder.operators.columns import computed_once, union_all
+from larder.operators.ordered import Previous, RunningSum, over_ordered, split_by_heat
+from larder.operators.skew import find_hot_keys
 from larder.schema import EDITOR, INGESTED, MODIFIED
 from larder.sources.tables import VersionedTable
-from larder.streaming.sinks import FoldingTable, Progress, add_counts, for_each_batch
+from larder.streaming.sinks import Batch, FoldingTable, Progress, add_counts, for_each_batch
 
 # A weekly load plus a day's grace.
 LATE_AFTER_SECONDS = 8 * SECONDS_PER_DAY
@@ -21,24 +22,33 @@ LATE_AFTER_SECONDS = 8 * SECONDS_PER_DAY
 SESSION_GAP_SECONDS = 1_800
 
 
-def daily_quality(bronze: DataFrame) -> DataFrame:
-    """Per UTC day of modification: rows, how many pass and fail cleaning, and how many were ingested late."""
-    is_late = f"unix_micros({INGESTED}) > ({MODIFIED} + {LATE_AFTER_SECONDS}) * 1000000"
-    dated = typed(bronze).where(is_on_calendar(MODIFIED))
-    return aggregate(
-        dated.selectExpr(f"{utc_day(MODIFIED)} AS modified_day", f"{IS_VALID} AS is_valid", f"{is_late} AS is_late"),
-        ["modified_day"],
-        n_rows="count(*)",
-        n_valid="count_if(is_valid)",
-        n_rejected="count_if(NOT is_valid)",
-        n_late="count_if(is_late)",
+def monitor_quality(bronze: DataFrame, days: VersionedTable, progress: Progress) -> StreamingQuery:
+    """Keep in ``days``, per UTC day of modification, how many rows came, passed and failed cleaning, and came late.
+
+    No day is ever closed, so a row counts however late it arrives.
+    """
+    seconds = F.col(MODIFIED)
+    is_late = F.col(INGESTED) > F.timestamp_seconds(seconds + LATE_AFTER_SECONDS)
+    judged = (
+        typed(bronze)
+        .where(is_on_calendar(seconds))
+        .select(utc_day(seconds).alias("modified_day"), is_valid().alias("is_valid"), is_late.alias("is_late"))
     )
 
+    def add_batch(rows: DataFrame, batch: Batch) -> None:
+        add_counts(days, _counts_per_day(rows), ["modified_day"], batch)
+
+    days.create_if_absent(_counts_per_day(judged).schema)
+    return for_each_batch(judged, progress, add_batch)
 
-def monitor_quality(bronze: DataFrame, days: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Keep :func:`daily_quality` of the stream ``bronze`` in the table ``days``. No day is ever closed."""
-    days.create_if_absent(daily_quality(bronze).schema)
-    return for_each_batch(bronze, progress, lambda rows, batch: add_counts(days, daily_quality(rows), ["modified_day"], batch))
+
+def _counts_per_day(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("modified_day").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("is_valid").alias("n_valid"),
+        F.count_if(~F.col("is_valid")).alias("n_rejected"),
+        F.count_if("is_late").alias("n_late"),
+    )
 
 
 class EditActivity(FoldingTable):
@@ -49,27 +59,43 @@ class EditActivity(FoldingTable):
     """
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, [EDITOR, "slot"], start_t="min(start_t)", end_t="max(end_t)", n_edits="sum(n_edits)")
+        return _spans(rows, "slot")
 
     def sessions(self) -> DataFrame:
         """One row per session, unfinished ones included, with its editor, ``start_t``, ``end_t`` and ``n_edits``."""
+        is_continued = F.col("start_t") - F.col("last_edit") <= SESSION_GAP_SECONDS
+        n_starts = RunningSum(F.when(is_continued, 0).otherwise(1))
 
         def join_slots(slots: DataFrame) -> DataFrame:
-            paused = over_ordered(slots, [EDITOR], ["slot"], previous={"_last_edit": "end_t"})
-            is_start = f"if(start_t - _last_edit <= {SESSION_GAP_SECONDS}, 0, 1)"
-            numbered = over_ordered(paused, [EDITOR], ["slot"], running={"_session": is_start})
-            return aggregate(numbered, [EDITOR, "_session"], start_t="min(start_t)", end_t="max(end_t)", n_edits="sum(n_edits)")
+            paused = over_ordered(slots, [EDITOR], ["slot"], last_edit=Previous(F.col("end_t")))
+            return _spans(over_ordered(paused, [EDITOR], ["slot"], session_no=n_starts), "session_no")
 
         version = self.current()
-        is_hot = hot_key_test(self.read_pieces(version, slice(None)), [EDITOR], version.n_rows)
-        return union_all(map(join_slots, split_by_heat(self.read(version), [EDITOR], ["slot"], is_hot))).drop("_session")
+        pieces = self.read_folders(version, version.folders)
+        parts = split_by_heat(pieces, [EDITOR], ["slot"], find_hot_keys(pieces, [EDITOR], version.n_rows), self.fold)
+        return union_all(map(join_slots, parts)).drop("session_no")
+
+
+def _spans(edits: DataFrame, part: str) -> DataFrame:
+    return edits.groupBy(EDITOR, part).agg(
+        F.min("start_t").alias("start_t"), F.max("end_t").alias("end_t"), F.sum("n_edits").alias("n_edits")
+    )
 
 
 def track_edits(dump: DataFrame, activity: EditActivity, progress: Progress) -> StreamingQuery:
     """Record in ``activity`` every row of the stream ``dump`` that has an editor and a calendar time."""
-    dated = computed_once(dump.where(f"NOT {is_missing(EDITOR)}").select(EDITOR, MODIFIED), {"t": parse_long(MODIFIED)})
-    edits = dated.where(is_on_calendar("t")).selectExpr(
-        EDITOR, f"div(t, {SESSION_GAP_SECONDS}) AS slot", "t AS start_t", "t AS end_t", "1L AS n_edits"
+    seconds = F.col(MODIFIED)
+    signed = dump.where(~is_missing(F.col(EDITOR))).select(EDITOR, MODIFIED)
+    edits = (
+        computed_once(signed, {MODIFIED: parse_long(seconds)})
+        .where(is_on_calendar(seconds))
+        .select(
+            EDITOR,
+            F.floor(seconds / SESSION_GAP_SECONDS).alias("slot"),
+            seconds.alias("start_t"),
+            seconds.alias("end_t"),
+            F.lit(1).cast("long").alias("n_edits"),
+        )
     )
     activity.create_if_absent(edits.schema)
     return for_each_batch(edits, progress, activity.upsert)

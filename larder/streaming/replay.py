@@ -2,20 +2,18 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.sources.archive import unpack_files
 from larder.sources.files import Location
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import scratch_path
 from larder.streaming.ingest import watch_parquet
 from larder.streaming.sinks import Progress
 
 N_DELIVERIES = 3
 
-# Spreads rows over the deliveries in no particular order.
-_ANY_DELIVERY = f"int(rand(0) * {N_DELIVERIES})"
-
 
 def replay_table(rows: DataFrame, start: Callable[[DataFrame, Progress], StreamingQuery]) -> None:
     """Deliver all ``rows``, unchanged and in mixed order, to the job that ``start`` makes of a stream.
@@ -23,20 +21,25 @@ def replay_table(rows: DataFrame, start: Callable[[DataFrame, Progress], Streami
     ``start`` is called anew for every delivery, so the job stops in between and continues from its
     checkpoint alone.
     """
-    spark, workspace = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
-    rows.selectExpr("*", f"{_ANY_DELIVERY} AS delivery").write.partitionBy("delivery").parquet(f"{workspace}/held")
+    spark, workspace = rows.sparkSession, scratch_path(rows.sparkSession, "replay")
+    rows.withColumn("delivery", _any_delivery()).write.partitionBy("delivery").parquet(f"{workspace}/held")
     for watched in _deliver(spark, workspace):
         start(watch_parquet(spark, watched, rows.schema), Progress(f"{workspace}/checkpoint")).awaitTermination()
 
 
 def replay_files(archive: DataFrame, start: Callable[[str, Progress], StreamingQuery]) -> None:
     """Like :func:`replay_table` for an archive of dump files; ``start`` gets the folder in which they land."""
-    spark, workspace = archive.sparkSession, scratch_folder(archive.sparkSession, "replay")
-    unpack_files(archive, f"{workspace}/held", _ANY_DELIVERY)
+    spark, workspace = archive.sparkSession, scratch_path(archive.sparkSession, "replay")
+    unpack_files(archive, f"{workspace}/held", _any_delivery())
     for watched in _deliver(spark, workspace):
         start(watched, Progress(f"{workspace}/checkpoint")).awaitTermination()
 
 
+def _any_delivery() -> Column:
+    """Spreads rows over the deliveries in no particular order."""
+    return F.floor(F.rand(seed=0) * N_DELIVERIES)
+
+
 def _deliver(spark: SparkSession, workspace: str) -> Iterator[str]:
     """Move the held deliveries into the watched folder one by one, yielding it after each, and at least once."""
     held, watched = f"{workspace}/held", f"{workspace}/watched"

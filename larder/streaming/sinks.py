@@ -4,13 +4,15 @@ Spark may run a batch again after a stop. Each write therefore records its batch
 that it publishes, and a batch that a table already has is skipped.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from larder.operators.columns import aggregate
+from larder.functions.logic import any_of
 from larder.sources.tables import Version, VersionedTable
 
 
@@ -38,10 +40,13 @@ class Batch:
         return version.stream_batches.get(self.stream_id, -1) >= self.batch_id
 
     def publish(self, table: VersionedTable, staged: Version) -> Version:
+        """Publish ``staged`` as the version that has this batch."""
         return table.publish(replace(staged, stream_batches={**staged.stream_batches, self.stream_id: self.batch_id}))
 
 
-def for_each_batch(stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, Batch], object]) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, Batch], object]
+) -> StreamingQuery:
     """Start ``stream`` and call ``handle`` with the rows and the identity of each batch."""
 
     def identify(rows: DataFrame, batch_id: int) -> None:
@@ -55,44 +60,45 @@ def add_counts(table: VersionedTable, increments: DataFrame, keys: Sequence[str]
     base = table.current()
     if batch.is_in(base):
         return
-    sums = {name: f"sum({name})" for name in increments.columns if name not in keys}
-    totals = aggregate(table.read(base).unionByName(increments), keys, **sums)
-    batch.publish(table, table.stage(totals.where(" OR ".join(f"{name} != 0" for name in sums)), base, "update"))
+    counts = [name for name in increments.columns if name not in keys]
+    totals = table.read(base).unionByName(increments).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    batch.publish(table, table.stage(totals.where(any_of(F.col(name) != 0 for name in counts)), base, "update"))
 
 
-class FoldingTable(VersionedTable):
+class FoldingTable(VersionedTable, ABC):
     """A keyed table that takes frequent small upserts without being rewritten for each (merge on read).
 
-    Subclasses define :meth:`fold`, which reduces rows to one per key in any order and grouping.
-    An upsert appends the folded batch, and reading folds the stored pieces. Whenever the newer
+    An upsert stores the folded batch, and reading folds the stored pieces. Whenever the newer
     pieces outgrow an older one they are folded into one, so a table of n rows has about log2(n)
     pieces and a row is rewritten about log2(n) times in all, not once per batch.
     """
 
+    @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Reduce ``rows`` to one per key. The result must not depend on how rows were ordered or grouped before."""
 
-    def read(self, version: Version | int | None = None) -> DataFrame:
-        version = self.resolve(version)
-        pieces = self.read_pieces(version, slice(None))
+    def read(self, version: Version | None = None) -> DataFrame:
+        version = version or self.current()
+        pieces = super().read(version)
         return self.fold(pieces) if len(version.folders) > 1 else pieces
 
     def upsert(self, rows: DataFrame, batch: Batch) -> Version:
-        """Fold ``rows`` into the table. The last piece of the version returned holds this batch alone."""
+        """Fold ``rows`` into the table, and return the version that wrote them, also if that happened before a stop."""
         base = self.current()
         if batch.is_in(base):
             while batch.is_in(earlier := self.version(base.version_no - 1)):
                 base = earlier
             return base
-        sizes = base.folder_rows
-        outgrown = next((k for k in range(len(sizes) - 1) if sizes[k] <= sum(sizes[k + 1 :])), None)
-        if outgrown is not None:
-            base = self.compact(outgrown)
+        sizes = list(base.folders.values())
+        outgrown = [place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])]
+        if outgrown:
+            base = self.compact(first_piece=outgrown[0])
         return batch.publish(self, self.stage(self.fold(rows), base, "upsert", append=True))
 
     def compact(self, first_piece: int = 0) -> Version:
         """Fold the pieces from ``first_piece`` on into one. What a reader sees does not change."""
         base = self.current()
-        folded = self.fold(self.read_pieces(base, slice(first_piece, None)))
-        kept = replace(base, folders=base.folders[:first_piece], folder_rows=base.folder_rows[:first_piece])
-        return self.publish(self.stage(folded, kept, "compact", append=True, measures={"n_inserted": "0L"}))
+        pieces = list(base.folders.items())
+        folded = self.fold(self.read_folders(base, dict(pieces[first_piece:])))
+        kept = replace(base, folders=dict(pieces[:first_piece]))
+        return self.publish(self.stage(folded, kept, "compact", append=True, measures={"n_inserted": F.lit(0)}))

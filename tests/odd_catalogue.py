@@ -14,7 +14,10 @@ from larder.sources import catalogue
 HOT_CODE = "it's ${hot} \\"
 CODES = [*map(str, range(10, 70)), "010", " 10", "0", "000", "10a", "9" * 25]
 MISSING = [None, "", " ", "N/A", " unknown ", "NA"]
-NAMES = ["Oat bar", " oat BAR ", "Crème", "CRÈME", 'say "hi"', '"quoted"', "a\tb", "two\nlines", "back\\", "😀", "￮", "\t"]
+NAMES = [
+    *["Oat bar", " oat BAR ", "Crème", "CRÈME"],
+    *['say "hi"', '"quoted"', "a\tb", "two\nlines", "back\\", "😀", "￮", "\t"],
+]
 BRANDS = ["Acme", "acme , Bolt", "Bolt,Éclair", "éclair", "Solo", ",", "X,Y,,X", "Y,Z", "none", " "]
 CATEGORIES = ["A,B,C", "C, D", "D,E,F,G", "G,A", "B,B", ",H", "I", "a,B"]
 LABELS = ["Bio", "Bio, Fair,Bio", "Fair", ",", "bio"]
@@ -22,14 +25,17 @@ COUNTRIES = ["North", "North,South", " North , North", "south", ","]
 FOOD_GROUPS = ["Snacks", "Drinks", "snacks "]
 GRADES = ["a", "B", "c", "d", "E", " a", "not-applicable", "North"]
 INGREDIENTS = ["oat", "oat milk", "oat-flake", "salt", "sugar", "égg", "fig", "nut", "rye", "soy", "tea", "yam", "zest"]
-ODD_TAGS = ["", " ", "en:", "en: oat", " fr:sel ", "en:fr:oat", "en:en:oat", "EN:oat", "en-gb:oat", "abc:x", "oat", "en:\t"]
+ODD_TAGS = [
+    *["", " ", "en:", "en: oat", " fr:sel "],
+    *["en:fr:oat", "en:en:oat", "EN:oat", "en-gb:oat", "abc:x", "oat", "en:\t"],
+]
 ODD_TIMES = ["0", "-5", "999", "+1000", " 1000.9\t", "1000.", ".5", "1e3", "9" * 20, "2021-06-14", "soon", "١٢"]
 ODD_AMOUNTS = [
     *["0", "-0", "100", "900", "100.01", "-1", "+3", ".5", "7.", "1e1", "1E400", " 4\n", "2.5e-05"],
     *["NaN", "nan", "-NaN", "inf", "-Infinity", "12,5", "3 g", "3f", "1d", "0x1p3", ".", "e5", "1_0"],
 ]
 # Loads on both sides of the turn of a UTC month.
-LOADS = [datetime(2025, 1, 31, 23, 59, 59, 999_999, UTC), datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 2, 9, tzinfo=UTC)]
+LOADS = [datetime(2025, 2, 1, tzinfo=UTC) + lag for lag in (timedelta(microseconds=-1), timedelta(), timedelta(days=8))]
 FEBRUARY = int(LOADS[1].timestamp())
 DUMP_COLUMNS = [*PRODUCT_COLUMNS[:2], "last_modified_by", *PRODUCT_COLUMNS[2:], "vitamin-b1.2_100g", "never`filled"]
 
@@ -39,7 +45,8 @@ def write_catalogue(folder: Path, n_rows: int) -> str:
     chance = random.Random(7)
     bronze = [{**_raw_row(chance, 40), "ingest_at_t": chance.choice(LOADS)} for _ in range(n_rows)]
     dump = [_raw_row(chance, 60) for _ in range(n_rows)]
-    dump += [{**row, "last_modified_t": time} for row, time in zip(dump, ["253402300799", "253402300800", str(2**63 - 1)])]
+    extreme_times = ["253402300799", "253402300800", str(2**63 - 1)]
+    dump += [{**row, "last_modified_t": time} for row, time in zip(dump, extreme_times)]
     silver = [_silver_row(chance) for _ in range(n_rows)]
     files = [_file_row(chance, file_id, text) for file_id, text in enumerate(_file_texts(chance) if n_rows else [], -1)]
     lags = [timedelta(microseconds=lag) for lag in (-1, 0, 1)]

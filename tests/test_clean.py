@@ -11,7 +11,7 @@ from tests.support import frame, tuples
 
 
 def test_placeholders_become_null_in_text_columns_only(spark):
-    rows = frame(spark, "id int, `the.brand` string", [(1, "Unknown"), (2, " n/a"), (3, ""), (4, " Müller "), (0, None)])
+    rows = frame(spark, "id int, `the.brand` string", enumerate([None, "Unknown", " n/a", "", " Müller "]))
     assert tuples(clean.normalize_missing(rows)) == [(0, None), (1, None), (2, None), (3, None), (4, " Müller ")]
 
 
@@ -21,7 +21,8 @@ def test_placeholder_words_can_be_chosen(spark):
 
 
 def test_rows_need_every_required_column(spark):
-    rows = frame(spark, "code string, product_name string", [("1", "Tea"), (None, "Jam"), ("3", None), ("", "Rye"), (" ", " ")])
+    identities = [("1", "Tea"), (None, "Jam"), ("3", None), ("", "Rye"), (" ", " ")]
+    rows = frame(spark, "code string, product_name string", identities)
     assert tuples(clean.drop_incomplete(rows, IDENTITY_COLUMNS)) == [(" ", " "), ("1", "Tea")]
 
 

@@ -7,8 +7,8 @@ def test_a_week_of_operations(spark, tmp_path, capsys):
     root, monday, friday = (str(tmp_path / name) for name in ("lakehouse", "monday.tsv", "friday.tsv"))
     (tmp_path / "monday.tsv").write_text(dump_text(raw("1", 50, countries_en="North")))
     (tmp_path / "friday.tsv").write_text(dump_text(raw("2", 40, countries_en="North")))
-    for command in (["run", monday, root], ["compact", root], ["backfill", friday, root], ["gold", root], ["show", root]):
-        main(command)
+    for command in (["run", monday], ["compact"], ["backfill", friday], ["gold"], ["show"]):
+        main([*command, root])
     assert tuples(Lakehouse(spark, root).gold.table("gold_grade_by_country").read()) == [("North", None, 2)]
     assert "array<string>" in capsys.readouterr().out
 

@@ -21,7 +21,8 @@ def file_names(rows):
 def random_records(seed, width, n):
     chance = random.Random(seed)
     pieces = ['"', '""', "\t", "\n", "\r", "\\", " ", "#", ",", "a", "é", "😀", "\\N", "null"]
-    return [tuple("".join(chance.choices(pieces, k=chance.randrange(5))) or None for _ in range(width)) for _ in range(n)]
+    fields = iter(lambda: "".join(chance.choices(pieces, k=chance.randrange(5))), None)
+    return [tuple(next(fields) or None for _ in range(width)) for _ in range(n)]
 
 
 def test_quotes_padding_and_empty_lines(spark, tmp_path):
@@ -40,7 +41,8 @@ def test_any_text_is_read_as_it_was_encoded(spark, tmp_path):
 
 def test_any_text_survives_a_compressed_round_trip(spark, tmp_path):
     records = [*random_records(2, 3, 3_000), ("x" * 100_000, None, None)]
-    write_dump(frame(spark, "`a.b` string, c string, energy_kcal_100g string", records), tmp_path / "d", HEADER_SPELLINGS)
+    rows = frame(spark, "`a.b` string, c string, energy_kcal_100g string", records)
+    write_dump(rows, tmp_path / "d", HEADER_SPELLINGS)
     assert gzip.decompress(next((tmp_path / "d").glob("*.gz")).read_bytes()).startswith(b"a.b\tc\tenergy-kcal_100g\n")
     read_back = read_dump(spark, tmp_path / "d", spellings=HEADER_SPELLINGS).records
     assert tuples(read_back, "a.b", "c", "energy_kcal_100g") == ordered(records)
@@ -109,3 +111,15 @@ def test_cache_outlives_its_source(spark, tmp_path, source):
     cache.refresh(source)
     cache.refresh(tmp_path / "gone")
     assert cache.read().count() == 2
+
+
+def test_a_quoted_header_may_span_lines_and_a_chosen_file_may_have_any_name(spark, tmp_path):
+    (tmp_path / "it's ${odd} 100%.tsv").write_text('\n"two\nlines"\ta\nx\t1\n')
+    (tmp_path / "other.tsv").write_text("a\n2\n")
+    chosen = [path for (path,) in tuples(read_dump(spark, tmp_path).files, "source_file") if "odd" in path]
+    assert tuples(read_dump(spark, tmp_path, only=chosen).records, "two\nlines", "a") == [("x", "1")]
+
+
+def test_an_empty_folder_gives_no_records(spark, tmp_path):
+    dump = read_dump(spark, tmp_path, ["a"])
+    assert dump.records.columns == ["source_file", "a"] and dump.records.isEmpty() and dump.files.isEmpty()

@@ -5,18 +5,19 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from larder.functions import numbers, sql, tags, text, times
+from larder.functions import names, numbers, tags, text, times
 from tests.support import frame, settings
 
 
-def evaluate(spark, expression, values, value_type="string"):
+def evaluate(spark, function, values, value_type="string"):
     rows = frame(spark, f"v {value_type}", [(value,) for value in values])
-    return rows.selectExpr(f"{expression} AS result").toArrow()["result"].to_pylist()
+    return rows.select(function(F.col("v")).alias("result")).toArrow()["result"].to_pylist()
 
 
-def check(spark, expression, cases, value_type="string"):
-    assert dict(zip(cases, evaluate(spark, expression, cases, value_type))) == cases
+def check(spark, function, cases, value_type="string"):
+    assert dict(zip(cases, evaluate(spark, function, cases, value_type))) == cases
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -27,39 +28,41 @@ def any_sql_mode(spark, request):
 
 def test_only_the_placeholder_words_and_plain_spaces_are_missing(spark):
     missing = [None, "", "   ", "unknown", " UnKnown ", "N/A", "na", " " * 50 + "NA"]
-    present = ["none", "null", "n.a.", "-", "\t", " ", "unknown\t", "nah", "n a"]
-    check(spark, text.is_missing("v"), dict.fromkeys(missing, True) | dict.fromkeys(present, False))
+    present = ["none", "null", "n.a.", "-", "\t", " ", "unknown\t", "nah", "n a", "na\n"]
+    check(spark, text.is_missing, dict.fromkeys(missing, True) | dict.fromkeys(present, False))
 
 
 @pytest.mark.usefixtures("any_sql_mode")
 def test_times_lose_their_fraction_and_never_fail(spark):
     readable = {"1000": 1000, "1000.9": 1000, "-1.9": -1, "+7": 7, "007": 7, "\t5 \r\n": 5, str(2**63 - 1): 2**63 - 1}
     unreadable = [None, "", ".5", "1e3", "1.5e3", "1.2.3", "1 0", "2021-06-14", str(2**63), "١٢", "5 ", "\x015"]
-    check(spark, numbers.parse_long("v"), readable | dict.fromkeys(unreadable))
+    check(spark, numbers.parse_long, readable | dict.fromkeys(unreadable))
 
 
 @pytest.mark.usefixtures("any_sql_mode")
 def test_amounts_are_plain_decimals_only(spark):
-    readable = {"+3": 3.0, ".5": 0.5, "7.": 7.0, "1e3": 1000.0, " 2.5E-1\n": 0.25, "INF": math.inf, "-infinity": -math.inf}
-    unreadable = [None, "", ".", "12,5", "<0.5", "3 g", "3f", "1d", "0x1p3", "-NaN", "1e", "e5", "1_0", "\x015"]
-    check(spark, numbers.parse_double("v"), readable | dict.fromkeys(unreadable))
-    assert all(map(math.isnan, evaluate(spark, numbers.parse_double("v"), ["NaN", " nan "])))
+    readable = {"+3": 3.0, ".5": 0.5, "7.": 7.0, "1e3": 1000.0, " 2.5E-1\n": 0.25}
+    readable |= {"12": 12.0, "1.5": 1.5, "INF": math.inf, "-infinity": -math.inf}
+    unreadable = [None, "", ".", "12,5", "<0.5", "3 g", "3f", "1d", "0x1p3", "-NaN", "1e", "e5", "1_0"]
+    unreadable += ["1.2.3", "\x015"]
+    check(spark, numbers.parse_double, readable | dict.fromkeys(unreadable))
+    assert all(map(math.isnan, evaluate(spark, numbers.parse_double, ["NaN", " nan "])))
 
 
 def test_bounds_include_their_ends_and_null_but_not_nan(spark):
     values = [0.0, 100.0, None, -0.001, 100.001, math.nan, math.inf]
-    assert evaluate(spark, numbers.within("v", 0, 100), values, "double") == [True] * 3 + [False] * 4
+    assert evaluate(spark, lambda v: numbers.within(v, 0, 100), values, "double") == [True] * 3 + [False] * 4
 
 
 def test_shares_round_half_up_where_doubles_would_not(spark):
-    check(spark, numbers.rounded_share("v", "200"), {0: 0.0, 1: 0.01, 29: 0.15, 57: 0.29, 199: 1.0}, "bigint")
-    check(spark, numbers.rounded_share("0", "v"), {0: None}, "bigint")
+    shares = {0: 0.0, 1: 0.01, 29: 0.15, 57: 0.29, 199: 1.0}
+    check(spark, lambda v: numbers.rounded_share(v, F.lit(200)), shares, "bigint")
+    check(spark, lambda v: numbers.rounded_share(F.lit(0), v), {0: None}, "bigint")
 
 
 def test_ratios_of_huge_counts_keep_their_order(spark):
-    is_greater = f"{numbers.exact_ratio('v - 1', 'v')} > {numbers.exact_ratio('v - 2', 'v - 1')}"
-    check(spark, is_greater, {10**12: True}, "bigint")
-    check(spark, numbers.exact_product("v", "v"), {10**12 + 1: (10**12 + 1) ** 2}, "bigint")
+    check(spark, lambda v: numbers.exact_ratio(v - 1, v) > numbers.exact_ratio(v - 2, v - 1), {10**12: True}, "bigint")
+    check(spark, lambda v: numbers.exact_product(v, v), {10**12 + 1: (10**12 + 1) ** 2}, "bigint")
 
 
 def test_tags_lose_spaces_and_exactly_one_prefix(spark):
@@ -70,26 +73,32 @@ def test_tags_lose_spaces_and_exactly_one_prefix(spark):
         "": [""],
         None: None,
     }
-    check(spark, tags.parse_tags("v"), cases)
+    check(spark, tags.parse_tags, cases)
 
 
 def test_whole_list_rewriting_equals_handling_each_piece(spark):
     chance = random.Random(1)
     lists = ["".join(chance.choices(["en:", "fr:", "e", ":", ",", " ", "é", "\t"], k=n % 12)) for n in range(2000)]
     pieces = [[piece.strip(" ") for piece in value.split(",")] for value in lists]
-    assert evaluate(spark, tags.parse_tags("v"), lists) == [[re.sub("^[a-z][a-z]:", "", p) for p in ps] for ps in pieces]
-    assert evaluate(spark, text.list_items("v"), lists) == [[p for p in ps if p] for ps in pieces]
+    assert evaluate(spark, tags.parse_tags, lists) == [[re.sub("^[a-z][a-z]:", "", p) for p in ps] for ps in pieces]
+    assert evaluate(spark, text.list_items, lists) == [[p for p in ps if p] for ps in pieces]
 
 
 def test_calendar_functions_ignore_the_session_time_zone(spark):
     last = times.LAST_CALENDAR_SECOND
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         years = {0: 1970, 1704067199: 2023, 1704067200: 2024, last: 9999, last + 1: None, -1: None}
-        check(spark, times.utc_year("v"), years, "bigint")
+        check(spark, times.utc_year, years, "bigint")
         texts = {1710003900: "2024-03-09 17:05:00", last: "9999-12-31 23:59:59", None: None}
-        check(spark, times.utc_text("v"), texts, "bigint")
+        check(spark, times.utc_text, texts, "bigint")
 
 
-def test_literals_survive_any_content(spark):
-    values = ["it's", "back\\slash\\", "\\u0041", "${spark.app.name}", "50%_\\%", "line\nbreak", '"', "--", "/*", "😀"]
-    assert evaluate(spark, f"array({sql.literals(values)})", [None]) == [values]
+def test_choices_match_in_any_case_but_only_as_a_whole(spark):
+    cases = {"n/a": "n/a", "N/a": "n/a", "A.B": "a.b", "axb": None, "n/a\n": None, " a.b": None, None: None}
+    check(spark, lambda v: text.one_of(v, ["n/a", "a.b"]), cases)
+
+
+def test_columns_are_found_by_their_exact_name(spark):
+    odd_names = ["a.b", "c-d", "e`f", "g h", "select", "1"]
+    rows = spark.range(1).select(*map(F.lit, odd_names)).toDF(*odd_names)
+    assert list(rows.select(*names.columns(odd_names)).first()) == odd_names

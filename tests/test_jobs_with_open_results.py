@@ -108,7 +108,8 @@ def test_dominant_ingredients_are_all_found_and_rare_ones_are_not(spark, data_di
 
 def test_peek_shows_real_rows_with_their_parsed_tags(spark, data_dir):
     parsed = f"array_to_string({cleaning_sql.tag_list('ingredients_tags')}, ',') AS parsed"
-    sql = f"SELECT code, ingredients_tags, {parsed} FROM ({explore_sql.EXPLORE_CLEAN_DUMP_SQL}) WHERE parsed IS NOT NULL"
+    cleaned = explore_sql.EXPLORE_CLEAN_DUMP_SQL
+    sql = f"SELECT code, ingredients_tags, {parsed} FROM ({cleaned}) WHERE parsed IS NOT NULL"
     tagged = tuples(run_sql(data_dir, sql))
     shown = tuples(explore.peek_ingredients(spark, data_dir))
     assert len(shown) == min(10, len(tagged)) and Counter(shown) <= Counter(tagged)
@@ -173,9 +174,9 @@ def test_every_alternative_is_nearly_the_nearest_better_product(spark, data_dir)
 def test_classifiers_score_every_row_with_a_class_seen_in_training(spark, data_dir, job, label, inputs):
     split = f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN code[-1] IN ('0', '5') THEN 'test' ELSE 'train' END"
     complete = " AND ".join(f"{name} IS NOT NULL" for name in inputs)
-    expected = run_sql(data_dir, f"SELECT code, last_modified_t, {split}, {label} FROM silver_products WHERE {complete}")
+    sql = f"SELECT code, last_modified_t, {split}, {label} FROM silver_products WHERE {complete}"
     scored = tuples(job(spark, data_dir))
-    assert [row[:4] for row in scored] == tuples(expected)
+    assert [row[:4] for row in scored] == tuples(run_sql(data_dir, sql))
     assert {row[4] for row in scored} <= {row[3] for row in scored if row[2] == "train"}
 
 
@@ -189,7 +190,8 @@ def test_energy_is_filled_in_only_where_it_is_absent(spark, data_dir):
 
 
 def test_every_complete_product_is_clustered_and_equal_ones_together(spark, data_dir):
-    sql = f"SELECT code, last_modified_t, {cleaning_sql.AMOUNTS} FROM silver_products WHERE COLUMNS('_100g') IS NOT NULL"
+    complete = "COLUMNS('_100g') IS NOT NULL"
+    sql = f"SELECT code, last_modified_t, {cleaning_sql.AMOUNTS} FROM silver_products WHERE {complete}"
     clustered = tuples(models.nutrient_clusters(spark, data_dir))
     assert [row[:-1] for row in clustered] == tuples(run_sql(data_dir, sql))
     assert {row[-1] for row in clustered} <= set(range(8))

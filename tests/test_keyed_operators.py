@@ -5,13 +5,24 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators.columns import union_all
 from larder.operators.dedupe import first_per_key, newest_per_key
 from larder.operators.merge import merge_rows
-from larder.operators.ordered import BLOCK, cut_into_blocks, number_rows, over_ordered, split_by_heat
+from larder.operators.ordered import (
+    BLOCK,
+    Following,
+    Previous,
+    RunningSum,
+    Total,
+    cut_into_blocks,
+    number_rows,
+    over_ordered,
+    split_by_heat,
+)
 from larder.operators.quantiles import exact_quantiles, value_counts
-from larder.operators.skew import BROADCAST_BYTES_SETTING, Lookup, hot_key_test, salted_join
+from larder.operators.skew import BROADCAST_BYTES_SETTING, Lookup, absent_keys, find_hot_keys, salted_join
 from larder.sources.scratch import materialize
 from tests.support import frame, ordered, plan_of, settings, tuples
 
@@ -32,15 +43,15 @@ def tasks_holding(rows, condition):
 
 
 def test_hot_keys_are_found_null_included(skewed):
-    assert set(tuples(skewed.where(hot_key_test(skewed, ["key"])), "key")) == {("hot",), (None,)}
-    assert hot_key_test(skewed, ["id"]) is None
-    assert hot_key_test(skewed, ["key"], n_rows=10) is None
+    assert set(tuples(skewed.where(find_hot_keys(skewed, ["key"])), "key")) == {("hot",), (None,)}
+    assert find_hot_keys(skewed, ["id"]) is None
+    assert find_hot_keys(skewed, ["key"], n_rows=10) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti", "full"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     few = frame(spark, "key string, note int", [("hot", 1), ("hot", 2), ("k1", 3), ("new", 4), (None, 5)])
-    salted = salted_join(skewed, few, ["key"], how, hot_key_test(skewed, ["key"]))
+    salted = salted_join(skewed, few, ["key"], how, find_hot_keys(skewed, ["key"]))
     assert tuples(salted) == tuples(skewed.join(few, "key", how))
 
 
@@ -48,13 +59,27 @@ def test_salting_spreads_the_hot_key_over_tasks(spark, skewed):
     few = frame(spark, "key string, note int", [("hot", 1)])
     with settings(spark, {"spark.sql.shuffle.partitions": 8}):
         assert tasks_holding(salted_join(skewed, few, ["key"], "left", None), "key = 'hot'") == 1
-        assert tasks_holding(salted_join(skewed, few, ["key"], "left", hot_key_test(skewed, ["key"])), "key = 'hot'") > 2
+        is_hot = find_hot_keys(skewed, ["key"])
+        assert tasks_holding(salted_join(skewed, few, ["key"], "left", is_hot), "key = 'hot'") > 2
+
+
+def test_salting_on_several_keys_does_not_change_a_join(spark, skewed):
+    few, keys = frame(spark, "key string, time int, note int", [("hot", 1, 1), ("hot", None, 2)]), ["key", "time"]
+    is_hot = find_hot_keys(skewed, keys)
+    assert is_hot is not None
+    assert tuples(salted_join(skewed, few, keys, "left", is_hot)) == tuples(skewed.join(few, keys, "left"))
+
+
+def test_absent_keys_come_once_and_null_is_never_present(spark, skewed):
+    other = skewed.where("key IS DISTINCT FROM 'hot'")
+    assert tuples(absent_keys(skewed, other, ["key"]).rows) == [(None,), ("hot",)]
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2_000, True), (500, False)])
 def test_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, limit, is_broadcast):
     with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
-        joined = Lookup(frame(spark, "key string, note string", [("hot", "x" * 1_000)])).join_to(skewed, ["key"])
+        lookup = Lookup.of(frame(spark, "key string, note string", [("hot", "x" * 1_000)]))
+    joined = lookup.join_to(skewed, ["key"])
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.count() == 200
 
@@ -62,7 +87,7 @@ def test_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, limit, is_
 @pytest.mark.parametrize("split_hot_keys", [False, True])
 def test_newest_rows_equal_a_join_on_the_greatest_time(skewed, split_hot_keys):
     greatest = skewed.groupBy("key").max("time").toDF("key", "time")
-    newest = newest_per_key(skewed, "key", "time", hot_key_test(skewed, ["key"]) if split_hot_keys else None)
+    newest = newest_per_key(skewed, "key", "time", find_hot_keys(skewed, ["key"]) if split_hot_keys else None)
     assert tuples(newest) == tuples(skewed.join(greatest, ["key", "time"]))
     assert (tasks_holding(newest, "key = 'hot'") > 1) == split_hot_keys
 
@@ -87,26 +112,28 @@ def test_merge_updates_each_stored_copy_and_never_matches_null(spark):
 
 def test_conditional_merge_judges_copies_one_by_one_and_remembers_old_values(spark):
     target, source = frame(spark, "key int, t int", [(1, 4), (1, 5), (1, 6)]), frame(spark, "key int, t int", [(1, 5)])
-    merged = merge_rows(target, source, "key", replace_if="incoming.t > stored.t", remember=["t"])
+    merged = merge_rows(target, source, "key", replace_if=lambda old, new: new.t > old.t, remember=["t"])
     outcome = merged.selectExpr("t", "merge_action", "previous.t AS old_t")
     assert tuples(outcome) == [(5, "kept", None), (5, "updated", 4), (6, "kept", None)]
 
 
 def test_windows_over_blocks_equal_plain_windows(skewed):
+    time = F.col("time")
+
     def windows(rows):
-        once = over_ordered(rows, ["key"], ["id"], previous={"before": "time"}, running={"so_far": "time"})
+        once = over_ordered(rows, ["key"], ["id"], before=Previous(time), so_far=RunningSum(time))
         changed = once.where("NOT time <=> before")
-        return over_ordered(changed, ["key"], ["id"], following={"after": "time"}, total={"n": "1"}).drop(BLOCK)
+        return over_ordered(changed, ["key"], ["id"], after=Following(time), n=Total(F.lit(1))).drop(BLOCK)
 
     keyed = skewed.where("key IS NOT NULL").selectExpr("key", "id", "if(id BETWEEN 150 AND 450, NULL, time) AS time")
-    parts = split_by_heat(keyed, ["key"], ["id"], hot_key_test(keyed, ["key"]))
+    parts = split_by_heat(keyed, ["key"], ["id"], find_hot_keys(keyed, ["key"]))
     assert len(set(tuples(parts[1], "key", BLOCK))) == 3
     assert tuples(union_all(map(windows, parts))) == tuples(windows(keyed))
     assert tuples(windows(cut_into_blocks(keyed, ["key"], ["id"]))) == tuples(windows(keyed))
 
 
 def test_rows_are_numbered_across_blocks_without_gaps(skewed):
-    assert tuples(number_rows(skewed, ["-id"], "place"), "id", "place") == [(n, 600 - n) for n in range(600)]
+    assert tuples(number_rows(skewed, [-F.col("id")], "place"), "id", "place") == [(n, 600 - n) for n in range(600)]
 
 
 def test_exact_quantiles_are_values_at_their_place(skewed):

@@ -3,7 +3,7 @@ import pytest
 from larder.layers import gold
 from larder.layers.cleaning import newest_revisions, one_per_code
 from larder.layers.lakehouse import Lakehouse, run
-from larder.layers.silver import IF_NEWER, AmbiguousMergeError
+from larder.layers.silver import AmbiguousMergeError, if_newer
 from larder.operators.columns import MissingColumnsError
 from larder.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from tests.support import dump_text, product, raw, raw_frame, silver_frame, tuples
@@ -62,14 +62,14 @@ def test_compacted_bronze_takes_further_loads_and_compactions(spark, lakehouse):
     bronze.load(raw_frame(spark, raw("1", 5), raw("3", 1_700_000_000), raw("3", 1_700_000_000)))
     assert bronze.read().count() == 4
     bronze.compact()
-    assert tuples(bronze.read(), "code", "n_copies", "modified_year") == [("1", 2, 1970), ("2", 1, None), ("3", 2, 2023)]
+    compacted = tuples(bronze.read(), "code", "n_copies", "modified_year")
+    assert compacted == [("1", 2, 1970), ("2", 1, None), ("3", 2, 2023)]
     assert all("modified_year=" in path for path in bronze.read().inputFiles())
 
 
 def test_an_older_valid_revision_beats_a_newer_outlier_and_ties_stay(spark):
-    bronze = raw_frame(
-        spark, raw("1", 10, "Old"), raw("1", 20, "New"), raw("1", 30, fat_100g="101"), raw("2", 5, "B"), raw("2", 5, "A")
-    )
+    revised = [raw("1", 10, "Old"), raw("1", 20, "New"), raw("1", 30, fat_100g="101")]
+    bronze = raw_frame(spark, *revised, raw("2", 5, "B"), raw("2", 5, "A"))
     assert tuples(newest_revisions(bronze), "product_name") == [("A",), ("B",), ("New",)]
     assert tuples(one_per_code(bronze), "product_name") == [("A",), ("New",)]
 
@@ -96,9 +96,8 @@ def test_withdrawn_products_leave_the_stored_table(spark, lakehouse):
 
 
 def test_quarantine_and_valid_revisions_make_up_bronze(spark, lakehouse):
-    bronze = raw_frame(
-        spark, raw("1", 5), raw("na", 5), raw("2", 5, " "), raw("3", "?"), raw("4", None, salt_100g="NaN"), raw("5", "?", brands="B")
-    )
+    undated = [raw("3", "?"), raw("4", None, salt_100g="NaN"), raw("5", "?", brands="B")]
+    bronze = raw_frame(spark, raw("1", 5), raw("na", 5), raw("2", 5, " "), *undated)
     rejects = tuples(lakehouse.quarantine(bronze), "code", "reason")
     assert rejects == [("2", "no_name"), ("3", "all_null"), ("4", "outlier"), ("5", "no_time"), ("na", "no_code")]
     assert revisions(lakehouse.table("valid_revisions")) == [("1", 5)]
@@ -112,6 +111,22 @@ def test_a_restart_does_not_load_twice_even_without_a_mark(spark, lakehouse):
     assert lakehouse.bronze.read().count() == 1 and lakehouse.silver.exists()
 
 
+def test_a_refresh_cleans_only_the_new_loads_and_equals_a_full_one(spark, lakehouse):
+    lakehouse.refresh(raw_frame(spark, raw("1", 10), raw("2", 10), raw("3", 10)))
+    lakehouse.bronze.load(raw_frame(spark, raw("1", 20), raw("2", 20, fat_100g="101")))
+    lakehouse.refresh(raw_frame(spark, raw("4", 30), raw("3", 15)))
+    expected = [("1", 20), ("2", 10), ("3", 10), ("4", 30)]
+    assert revisions(lakehouse.silver) == expected and lakehouse.silver.current().n_updated == 1
+    assert lakehouse.refresh_silver(full=True).n_updated == 4 and revisions(lakehouse.silver) == expected
+
+
+def test_after_a_backfill_all_of_bronze_is_cleaned_so_that_late_rows_do_not_win(spark, lakehouse):
+    lakehouse.refresh(raw_frame(spark, raw("1", 10)))
+    lakehouse.bronze.backfill(raw_frame(spark, raw("1", 5), raw("2", 5)))
+    lakehouse.refresh_silver()
+    assert revisions(lakehouse.silver) == [("1", 10), ("2", 5)]
+
+
 def test_running_a_delivery_again_parses_and_changes_nothing(spark, lakehouse, tmp_path):
     (tmp_path / "dump.tsv").write_text(dump_text(raw("1", 5), raw("1", 6), raw("2", 7)))
     first, second = (tuples(run(spark, tmp_path / "dump.tsv", lakehouse.root)) for _ in range(2))
@@ -133,7 +148,7 @@ def test_incremental_gold_equals_a_recount_and_cannot_be_applied_twice(spark, la
     silver.upsert(silver_frame(spark, product("1", 5, nutriscore_grade="a"), product("2", 5), product("3", 5)))
     lakehouse.gold.rebuild(silver.read(), [gold.GRADE_BY_COUNTRY], silver_version=0)
     news = silver_frame(spark, product("1", 6, nutriscore_grade="b"), product("2", 4, countries_en="Old"), product("4"))
-    merge = silver.upsert(news, IF_NEWER, remember=gold.COUNTRY_AND_GRADE)
+    merge = silver.upsert(news, if_newer, remember=gold.COUNTRY_AND_GRADE)
     lakehouse.gold.apply_changes(silver.changes(merge), merge.version_no)
     assert tuples(lakehouse.gold.table(gold.GRADE_BY_COUNTRY).read()) == [(None, None, 3), (None, "b", 1)]
     with pytest.raises(ValueError, match="rebuild"):

@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larder.analytics import models
+from larder.analytics.nutrients import nutrient_clusters
 from larder.analytics.repair import MOVABLE_COLUMNS, repair_shifted_rows
 from larder.analytics.synonyms import learn_synonyms
-from larder.operators.columns import with_columns
 from larder.schema import NUTRIENTS
 from larder.sources.catalogue import bronze_products, product_dump, silver_products
 from tests.support import product, silver_frame, tuples
@@ -41,7 +42,8 @@ def test_learned_energy_is_about_as_good_as_the_textbook_formula(silver):
 def test_energy_factors_come_from_the_data_despite_gross_errors(spark):
     amounts = spark.range(2_000).selectExpr("id", "id % 37 AS a", "id % 23 AS b")
     rows = amounts.selectExpr("*", "(6 * a + 2 * b + 10) * if(id % 25 = 0, 4.184D, 1) AS energy")
-    assert models.fit_least_absolute(rows, ["a", "b", "1"], "energy", [9, 4, 0]) == pytest.approx([6, 2, 10], abs=0.2)
+    factors = models.fit_least_absolute(rows, [rows.a, rows.b, F.lit(1)], rows.energy, start=[9, 4, 0])
+    assert factors == pytest.approx([6, 2, 10], abs=0.2)
 
 
 @pytest.mark.parametrize(
@@ -54,7 +56,7 @@ def test_energy_factors_come_from_the_data_despite_gross_errors(spark):
     ids=["grade", "food_group", "energy"],
 )
 def test_labels_of_test_rows_influence_no_prediction(silver, learn, label, wrong, prediction):
-    falsified = with_columns(silver, {label: f"if({IS_TEST_CODE}, {wrong}, {label})"})
+    falsified = silver.withColumn(label, F.expr(f"if({IS_TEST_CODE}, {wrong}, {label})"))
     assert tuples(learn(falsified), "code", prediction) == tuples(learn(silver), "code", prediction)
 
 
@@ -66,7 +68,7 @@ def test_without_train_rows_nothing_is_predicted(spark, learn):
 
 
 def test_clusters_are_tight_and_stable(silver):
-    clustered = np.array(tuples(models.nutrient_clusters(silver), *NUTRIENTS, "cluster_no"))
+    clustered = np.array(tuples(nutrient_clusters(silver), *NUTRIENTS, "cluster_no"))
     points, labels = clustered[:, :-1] / [9, 1, 1, 1, 1, 1, 1], np.unique(clustered[:, -1], return_inverse=True)[1]
     centres = np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
@@ -77,14 +79,14 @@ def test_clusters_are_tight_and_stable(silver):
 @pytest.mark.parametrize("n_different", [1, 3])
 def test_fewer_different_products_than_clusters(spark, n_different):
     few = [product(str(n), **dict.fromkeys(NUTRIENTS, float(n % n_different))) for n in range(6)]
-    assert len(set(tuples(models.nutrient_clusters(silver_frame(spark, *few)), "cluster_no"))) == n_different
+    assert len(set(tuples(nutrient_clusters(silver_frame(spark, *few)), "cluster_no"))) == n_different
 
 
 def test_synonyms_recover_a_hidden_translation(spark, sample_dir):
     # A made-up language for the test: a fifth of the products get their English tags with a suffix.
     translated = "regexp_replace(ingredients_tags, 'en:([^,]+)', 'xx:$1-ish')"
-    tags = {"ingredients_tags": f"if(pmod(hash(code), 5) = 0, {translated}, ingredients_tags)"}
-    learned = learn_synonyms(with_columns(bronze_products(spark, sample_dir), tags))
+    tags = F.expr(f"if(pmod(hash(code), 5) = 0, {translated}, ingredients_tags)")
+    learned = learn_synonyms(bronze_products(spark, sample_dir).withColumn("ingredients_tags", tags))
     sure = tuples(learned.where("tag_language = 'xx' AND confidence > 0.99"), "ingredient", "main_ingredient")
     assert len(sure) >= 30
     assert sum(foreign == f"{english}-ish" for foreign, english in sure) >= 0.95 * len(sure)
@@ -95,10 +97,11 @@ def test_repair_undoes_a_hidden_slide_and_spares_the_other_rows(spark, sample_di
     # Corrupted for the test: in a fiftieth of the sound rows one field comes twice and pushes the rest along.
     is_sound = "length(nutriscore_grade) = 1 AND length(countries_en) > 7 AND ingredients_tags LIKE 'en:%'"
     sound = product_dump(spark, sample_dir).where(is_sound)
-    marked = sound.selectExpr("*", "pmod(hash(*), 50) = 0 AS slid", f"struct({', '.join(MOVABLE_COLUMNS[:-1])}) AS truth")
+    restorable = MOVABLE_COLUMNS[:-1]
+    marked = sound.withColumns({"slid": F.expr("pmod(hash(*), 50) = 0"), "truth": F.struct(*restorable)})
     tail = MOVABLE_COLUMNS[MOVABLE_COLUMNS.index(doubled) :]
-    damaged = with_columns(marked, {name: f"if(slid, {left}, {name})" for left, name in zip(tail, tail[1:])})
+    damaged = marked.withColumns({name: F.expr(f"if(slid, {left}, {name})") for left, name in zip(tail, tail[1:])})
     rows = repair_shifted_rows(damaged).collect()
-    outcomes = Counter((row.slid, tuple(row[name] for name in MOVABLE_COLUMNS[:-1]) == tuple(row.truth)) for row in rows)
+    outcomes = Counter((row.slid, tuple(row[name] for name in restorable) == tuple(row.truth)) for row in rows)
     assert outcomes[False, False] == 0
     assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False]) > 10

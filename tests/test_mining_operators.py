@@ -7,12 +7,13 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators.graph import connected_components, shortest_paths
 from larder.operators.itemsets import frequent_itemsets, frequent_pairs, weighted_baskets
 from larder.operators.neighbours import nearest_neighbours
-from larder.operators.profile import heavy_hitters
 from larder.operators.similarity import similar_sets
+from larder.operators.sketches import heavy_hitters
 from larder.sources.scratch import materialize
 from tests.support import frame, tuples
 
@@ -27,7 +28,7 @@ def distances_from(start, links):
 
 
 def baskets_of(spark, sets):
-    return materialize(weighted_baskets(frame(spark, "s array<string>", [(sorted(s),) for s in sets]), "s"))
+    return materialize(weighted_baskets(frame(spark, "s array<string>", [(sorted(s),) for s in sets]), F.col("s")))
 
 
 @pytest.mark.parametrize(
@@ -51,7 +52,8 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, last_links):
 
 def test_itemsets_stop_at_their_size_limit_even_for_a_popular_long_basket(spark):
     chance = random.Random(5)
-    sets = [chance.sample("abcdefghij", chance.randint(1, 7)) for _ in range(80)] + ["abcdefghijklmnopqrstuvwxyz0123"] * 40
+    sets = [chance.sample("abcdefghij", chance.randint(1, 7)) for _ in range(80)]
+    sets += ["abcdefghijklmnopqrstuvwxyz0123"] * 40
     counts = Counter(subset for s in sets for size in (2, 3) for subset in itertools.combinations(sorted(s), size))
     expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 40)
     assert tuples(frequent_itemsets(baskets_of(spark, sets), min_count=40, max_size=3)) == expected
@@ -85,7 +87,8 @@ def test_neighbours_across_several_levels_of_cells(spark, slack):
     def points(n):
         scattered = [("a", [chance.gauss(0, 5), chance.expovariate(0.2), 0.0]) for _ in range(n)]
         on_a_wall = [("a", [0.0, 0.0, chance.choice([0.0, chance.random()])]) for _ in range(n // 2)]
-        return [(space, number, point) for number, (space, point) in enumerate([*scattered, *on_a_wall, ("b", [n, 0, 0])])]
+        everywhere = [*scattered, *on_a_wall, ("b", [n, 0, 0])]
+        return [(space, number, point) for number, (space, point) in enumerate(everywhere)]
 
     asked, offered = [*points(150), ("nobody", -1, [0, 0, 0]), ("a", -2, [900, 900, 9])], points(200)
     queries = frame(spark, "space string, query int, point array<double>", asked)

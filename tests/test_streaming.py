@@ -42,7 +42,7 @@ def run_until_crash(start, table, monkeypatch, *, after_publishing):
         start().awaitTermination()
 
 
-def test_files_load_once_despite_a_crash_a_refusal_and_an_old_timestamp(spark, tmp_path, landing, progress, monkeypatch):
+def test_files_load_once_despite_a_crash_a_refusal_and_an_old_date(spark, tmp_path, landing, progress, monkeypatch):
     bronze = BronzeTable(spark, tmp_path / "bronze")
 
     def start():
@@ -60,16 +60,17 @@ def test_files_load_once_despite_a_crash_a_refusal_and_an_old_timestamp(spark, t
 
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_counts_move_once_when_a_batch_is_repeated(spark, tmp_path, landing, progress, monkeypatch, after_publishing):
-    silver, counts = live.LiveSilver(spark, tmp_path / "silver"), VersionedTable(spark, tmp_path / "counts")
+    counted, counts = live.CountedRevisions(spark, tmp_path / "counted"), VersionedTable(spark, tmp_path / "counts")
 
     def start():
-        return live.maintain_grade_counts(ingest.watch_parquet(spark, landing, RAW_SCHEMA), silver, counts, progress)
+        return live.maintain_grade_counts(ingest.watch_parquet(spark, landing, RAW_SCHEMA), counted, counts, progress)
 
     deliver(raw_frame(spark, raw("1", 5, nutriscore_grade="a"), raw("2", 5, nutriscore_grade="b")), landing)
     start().awaitTermination()
-    deliver(raw_frame(spark, raw("1", 6, nutriscore_grade="b"), raw("2", 4, nutriscore_grade="e"), raw("3", 1)), landing)
+    newer, late, new = raw("1", 6, nutriscore_grade="b"), raw("2", 4, nutriscore_grade="e"), raw("3", 1)
+    deliver(raw_frame(spark, newer, late, new), landing)
     run_until_crash(start, counts, monkeypatch, after_publishing=after_publishing)
-    silver.compact()
+    counted.compact()
     start().awaitTermination()
     assert tuples(counts.read(), "nutriscore_grade", "n_products") == [(None, 1), ("b", 2)]
 
@@ -77,10 +78,10 @@ def test_counts_move_once_when_a_batch_is_repeated(spark, tmp_path, landing, pro
 def test_a_folding_table_keeps_few_pieces_and_leaves_a_large_one_alone(spark, tmp_path):
     silver = live.LiveSilver(spark, tmp_path / "silver")
     silver.create_if_absent(SILVER_SCHEMA)
-    large = silver.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0)).folders[0]
+    (large,) = silver.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0)).folders
     for n in range(1, 8):
         version = silver.upsert(silver_frame(spark, product(str(n), n), product("0", -n)), Batch("stream", n))
-    assert version.folders[0] == large and len(version.folders) <= 5
+    assert large in version.folders and len(version.folders) <= 5
     assert dict(tuples(silver.read(), "code", "last_modified_t")) == {str(n): n * (n < 8) for n in range(50)}
     assert silver.read().count() == silver.compact().n_rows == 50
 

@@ -31,9 +31,13 @@ def test_every_version_stays_readable_and_is_recorded(table, numbers):
     table.append(numbers(1, 2))
     table.append(numbers(3))
     table.overwrite(table.read().selectExpr("int(sum(n)) AS n"), reason="summary")
-    assert [tuples(table.read(n)) for n in range(3)] == [[(1,), (2,)], [(1,), (2,), (3,)], [(6,)]]
-    history = table.history().selectExpr("version_no", "operation_name", "n_inserted", "n_deleted", "n_rows", "notes.reason")
-    assert tuples(history) == [(0, "create", 2, 0, 2, None), (1, "append", 1, 0, 3, None), (2, "overwrite", 1, 3, 1, "summary")]
+    assert [tuples(table.read(table.version(n))) for n in range(3)] == [[(1,), (2,)], [(1,), (2,), (3,)], [(6,)]]
+    history = table.history().select("*", "notes.reason")
+    assert tuples(history, "version_no", "operation_name", "n_inserted", "n_deleted", "n_rows", "reason") == [
+        (0, "create", 2, 0, 2, None),
+        (1, "append", 1, 0, 3, None),
+        (2, "overwrite", 1, 3, 1, "summary"),
+    ]
 
 
 def test_append_leaves_stored_files_alone_and_checks_the_schema(table, numbers):
@@ -67,7 +71,7 @@ def test_adopted_data_is_never_changed(table, numbers, tmp_path):
     files = sorted((tmp_path / "old").iterdir())
     assert table.adopt(tmp_path / "old").n_rows == 2
     table.overwrite(numbers(3))
-    assert sorted((tmp_path / "old").iterdir()) == files and tuples(table.read(0)) == [(1,), (2,)]
+    assert sorted((tmp_path / "old").iterdir()) == files and tuples(table.read(table.version(0))) == [(1,), (2,)]
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark, numbers):
