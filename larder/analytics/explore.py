@@ -9,7 +9,7 @@ from larder.functions.numbers import parse_long, rounded_share, total
 from larder.functions.tags import strip_tags
 from larder.functions.times import on_calendar, utc_text
 from larder.operators import clean
-from larder.operators.columns import computed_once, require_columns
+from larder.operators.columns import computed_once, require_columns, where_computed
 from larder.operators.profile import approx_quantiles
 from larder.schema import (
     AMOUNT_MARKER,
@@ -34,14 +34,13 @@ def clean_dump(dump: DataFrame) -> DataFrame:
 
     Unlike in silver, times, grades and tags stay raw text and repeats stay, since those are what is studied.
     """
-    return _plausible(dump).transform(clean.drop_empty_rows, ignore=IDENTITY_COLUMNS)
+    return where_computed(_readable(dump), _is_clean())
 
 
 def report(dump: DataFrame) -> DataFrame:
     """One row, from one scan: the dump's size, and the rows, codes, repeats and time range of :func:`clean_dump`."""
-    is_clean = clean.has_values(IDENTITY_COLUMNS) & clean.in_bounds(NUTRIENT_BOUNDS) & clean.has_details(DETAIL_COLUMNS)
     # The rows that cleaning drops are counted under a null code.
-    coded = _readable(dump).select(F.when(is_clean, F.col(CODE)).alias(CODE), MODIFIED)
+    coded = _readable(dump).select(F.when(_is_clean(), F.col(CODE)).alias(CODE), MODIFIED)
     seconds = on_calendar(F.col(MODIFIED))
     per_code = (
         computed_once(coded, {MODIFIED: parse_long(F.col(MODIFIED))})
@@ -70,7 +69,7 @@ def row_nulls(dump: DataFrame) -> DataFrame:
     """How many plausible rows lack how many of their details, and whether the empty-row filter keeps them."""
     share = rounded_share(F.col("null_count"), F.lit(len(DETAIL_COLUMNS)))
     return (
-        _plausible(dump)
+        where_computed(_readable(dump), _is_plausible())
         .groupBy(clean.null_count(DETAIL_COLUMNS).alias("null_count"))
         .agg(F.count("*").alias("n_rows"))
         .select("null_count", share.alias("null_perc"), "n_rows", (share < 1).alias("is_kept"))
@@ -79,7 +78,8 @@ def row_nulls(dump: DataFrame) -> DataFrame:
 
 def nutrient_quantiles(dump: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Approximate quantiles of each nutrient with the outliers still in, from which bounds can be chosen."""
-    return approx_quantiles(_named(dump), NUTRIENTS, percents).withColumnRenamed("col_name", "nutrient")
+    named = where_computed(_readable(dump), clean.has_values(IDENTITY_COLUMNS))
+    return approx_quantiles(named, NUTRIENTS, percents).withColumnRenamed("col_name", "nutrient")
 
 
 def peek_ingredients(dump: DataFrame, n: int = 10) -> DataFrame:
@@ -89,13 +89,12 @@ def peek_ingredients(dump: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _readable(dump: DataFrame) -> DataFrame:
-    products = require_columns(dump, PRODUCT_COLUMNS)
-    return products.transform(clean.cast_numbers, doubles=NUTRIENTS).transform(clean.normalize_missing)
+    return clean.read_values(require_columns(dump, PRODUCT_COLUMNS), doubles=NUTRIENTS)
 
 
-def _named(dump: DataFrame) -> DataFrame:
-    return _readable(dump).transform(clean.drop_incomplete, IDENTITY_COLUMNS)
+def _is_plausible() -> Column:
+    return clean.has_values(IDENTITY_COLUMNS) & clean.in_bounds(NUTRIENT_BOUNDS)
 
 
-def _plausible(dump: DataFrame) -> DataFrame:
-    return _named(dump).transform(clean.drop_outliers, NUTRIENT_BOUNDS)
+def _is_clean() -> Column:
+    return _is_plausible() & clean.has_details(DETAIL_COLUMNS)

@@ -1,4 +1,4 @@
-"""Products as points in the space of their seven nutrients: segments of that space, and neighbours in it."""
+"""Products by their seven nutrients: what a serving holds, segments of similar products, and near neighbours."""
 
 import math
 
@@ -7,15 +7,43 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.layers.cleaning import best_revision
+from larder.functions.quantities import parse_quantity
+from larder.layers.cleaning import best_revision, is_valid, typed
+from larder.operators.columns import where_computed
 from larder.operators.neighbours import nearest_neighbours
-from larder.schema import CODE, ENERGY, FAT, FOOD_GROUP, GRADE, GRADES, KCAL_PER_GRAM, MODIFIED, NUTRIENTS
+from larder.schema import (
+    CODE,
+    ENERGY,
+    FAT,
+    FOOD_GROUP,
+    GRADE,
+    GRADES,
+    KCAL_PER_GRAM,
+    MODIFIED,
+    NUTRIENTS,
+    PACK_SIZE,
+    SERVING_SIZE,
+)
 from larder.sources.scratch import materialize, materialize_measured
 
 # The grid on which products are pooled before clustering has this many steps per typical distance from the mean.
 _GRID_STEPS = 8
 
 
+def serving_nutrition(dump: DataFrame) -> DataFrame:
+    """Per valid revision with a readable serving size: the nutrients in one serving and the servings in a pack."""
+    serving = F.col("serving_amount")
+    served = typed(dump.where(F.isnotnull(SERVING_SIZE)))
+    sized = served.withColumn("serving_amount", parse_quantity(F.col(SERVING_SIZE)))
+    return where_computed(sized, is_valid() & (serving > 0)).select(
+        CODE,
+        MODIFIED,
+        serving,
+        (parse_quantity(F.col(PACK_SIZE)) / serving).alias("servings_per_pack"),
+        *((F.col(name) * serving / 100).alias(name.replace("_100g", "_serving")) for name in NUTRIENTS),
+    )
+
+
 def coordinates() -> list[Column]:
     """A product's point. Energy is counted as the grams of fat that yield it, so that all axes run to 100."""
     return [F.col(name) / KCAL_PER_GRAM[FAT] if name == ENERGY else F.col(name) for name in NUTRIENTS]

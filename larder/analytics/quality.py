@@ -6,11 +6,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.barcodes import barcode_status
 from larder.functions.logic import count_true
 from larder.functions.numbers import exact_product, is_finite, parse_double, parse_long, total, within
 from larder.functions.records import absent_names, header_names, split_fields, split_records
 from larder.functions.text import is_missing, one_of
-from larder.layers.cleaning import checks, typed
+from larder.layers.cleaning import checks, rejection_reason, typed
 from larder.operators import clean
 from larder.operators.columns import computed_once, require_columns, summarize_columns, to_long
 from larder.operators.profile import missing_counts
@@ -18,6 +19,7 @@ from larder.operators.quantiles import exact_quantiles, value_counts
 from larder.schema import (
     CARBOHYDRATES,
     CODE,
+    EDITOR,
     ENERGY,
     FAT,
     GRADE,
@@ -176,6 +178,32 @@ def bulk_edit_times(dump: DataFrame, min_share: Fraction = Fraction(1, 1000)) ->
     )
 
 
+def barcode_audit(raw: DataFrame) -> DataFrame:
+    """Per ``barcode_status``, the number of rows and of different codes, and the smallest code as an example."""
+    return (
+        raw.groupBy(CODE)
+        .count()
+        .groupBy(barcode_status(F.col(CODE)).alias("barcode_status"))
+        .agg(F.sum("count").alias("n_rows"), F.count(CODE).alias("n_codes"), F.min(CODE).alias("example_code"))
+    )
+
+
+def editor_rejections(dump: DataFrame) -> DataFrame:
+    """Per last editor (null if unnamed), how many of their rows cleaning rejects, in all and for each reason."""
+    reason, n_rows = F.col("reason"), F.count("*")
+    rows = typed(require_columns(dump, [EDITOR, *PRODUCT_COLUMNS]))
+    return (
+        computed_once(rows, {"reason": rejection_reason()})
+        .groupBy(EDITOR)
+        .agg(
+            n_rows.alias("n_rows"),
+            F.count(reason).alias("n_rejected"),
+            (F.count(reason) / n_rows).alias("rejected_share"),
+            *(F.count_if(reason == name).alias(f"n_{name}") for name in checks()),
+        )
+    )
+
+
 def null_drift(bronze: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
     """Per load and column, the share of missing values and whether it moved more than ``tolerance`` since the last."""
     loads = Window.partitionBy("col_name").orderBy(INGESTED)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.names import columns
-from larder.functions.text import is_missing
+from larder.functions.text import null_if_missing
 from larder.operators.columns import computed_once
-from larder.operators.skew import Lookup
 from larder.schema import NAME, PRODUCT_COLUMNS
+from larder.sources.scratch import materialize
 
 # Fields slide within these columns. The code and the time before them identify the row and are never touched.
 MOVABLE_COLUMNS = PRODUCT_COLUMNS[PRODUCT_COLUMNS.index(NAME) :]
@@ -28,7 +28,7 @@ _HOME_SHARE = 0.2
 # A repair that overwrites a value needs more than a single vote.
 _OVERWRITE_PENALTY = 0.5
 
-_NUMBER = "0"
+_NUMBER = 0
 
 
 def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS) -> DataFrame:
@@ -38,15 +38,14 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
     is lost, so a repaired row has null in the last. Rows that are in order have a null ``repaired_from``.
     """
     fields, first = columns(names), F.col("_first_restored")
-    rows = computed_once(dump, {f"_kind{place}": _kind(field) for place, field in enumerate(fields)})
-    homes = _learn_homes(rows, len(fields))
+    rows = dump.withColumn("_kinds", F.transform(F.array(*fields), _kind))
+    # At most 1 / _COMMON_SHARE hashes per column, however large the dump is.
+    homes = F.broadcast(materialize(_learn_homes(dump, fields)))
     for place in range(1, len(fields)):
-        with_homes = homes.renamed(f"_kind{place}", "_homes").join_to(rows, [f"_kind{place}"], "left")
-        rows = with_homes.withColumn(f"_vote{place}", _vote(fields, place)).drop("_homes")
-    rows = computed_once(rows, {"_scores": _scores(fields)})
-    best_score = F.array_max("_scores")
-    best_place = F.array_position("_scores", best_score).cast("int") - 1
-    rows = computed_once(rows, {"_first_restored": F.when(best_score >= 1, best_place)})
+        keyed = rows.withColumn("_kind", F.get("_kinds", place))
+        rows = keyed.join(homes.toDF("_kind", f"_homes{place}"), "_kind", "left")
+    rows = rows.withColumn("_votes", F.array(*(_vote(fields, place) for place in range(1, len(fields)))))
+    rows = computed_once(rows, {"_first_restored": F.when(F.array_contains("_votes", 1), _best_start(fields))})
 
     moved = {
         name: F.when(first <= place, successor).otherwise(fields[place])
@@ -57,21 +56,21 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
 
 
 def _kind(text: Column) -> Column:
+    """The hash of a value's first list item, or the one kind of all numbers; null for a missing value."""
     first_item = F.trim(F.substring_index(text, ",", 1))
     is_number = F.contains(F.lit("0123456789+-."), F.substring(first_item, 1, 1))
-    return F.when(~is_missing(text) & (first_item != ""), F.when(is_number, _NUMBER).otherwise(first_item))
+    kind = F.when(is_number, _NUMBER).otherwise(F.xxhash64(first_item))
+    return F.when(F.isnotnull(null_if_missing(first_item)), kind)
 
 
-def _learn_homes(rows: DataFrame, n_fields: int) -> Lookup:
+def _learn_homes(dump: DataFrame, fields: Sequence[Column]) -> DataFrame:
     """Per common ``kind``, the places of the columns in which it is at home."""
-    kinds = F.array(*(f"_kind{place}" for place in range(n_fields)))
     count = F.col("count")
-    return Lookup.of(
-        rows.select(F.posexplode(kinds).alias("place", "kind"))
-        .where(F.isnotnull("kind"))
-        .groupBy("kind", "place")
+    return (
+        dump.select(F.posexplode(F.array(*fields)).alias("place", "value"))
+        .groupBy(_kind(F.col("value")).alias("kind"), "place")
         .count()
-        .where(count >= max(2, math.ceil(rows.count() * _COMMON_SHARE)))
+        .where(count >= max(2, math.ceil(dump.count() * _COMMON_SHARE)))
         .withColumn("greatest_count", F.max(count).over(Window.partitionBy("kind")))
         .where(count >= _HOME_SHARE * F.col("greatest_count"))
         .groupBy("kind")
@@ -81,16 +80,19 @@ def _learn_homes(rows: DataFrame, n_fields: int) -> Lookup:
 
 def _vote(fields: Sequence[Column], place: int) -> Column:
     """1 if the field at ``place`` looks slid, -1 if it looks in order, else 0."""
-    fits_here, fits_left = (F.array_contains("_homes", own) for own in (place, place - 1))
-    repeats_left = (F.col(f"_kind{place}") != _NUMBER) & (fields[place] == fields[place - 1])
+    fits_here, fits_left = (F.array_contains(f"_homes{place}", own) for own in (place, place - 1))
+    repeats_left = (F.get("_kinds", place) != _NUMBER) & (fields[place] == fields[place - 1])
     return F.when(fits_here & fits_left, 0).when(fits_here, -1).when(fits_left | repeats_left, 1).otherwise(0)
 
 
-def _scores(fields: Sequence[Column]) -> Column:
-    """Per column but the last, the support for restoring it and all after it from their right neighbours."""
-    votes, scores = F.lit(0), []
-    for place in reversed(range(1, len(fields))):
-        votes += F.col(f"_vote{place}")
-        overwrites = F.isnotnull(f"_kind{place - 1}") & ~fields[place - 1].eqNullSafe(fields[place])
-        scores.append(votes - F.when(overwrites, _OVERWRITE_PENALTY).otherwise(0))
-    return F.array(*reversed(scores))
+def _best_start(fields: Sequence[Column]) -> Column:
+    """The place from which on restoring every field from its right neighbour has the most support, if it has enough."""
+    values = F.array(*fields)
+
+    def support(_: Column, place: Column) -> Column:
+        votes = F.aggregate(F.slice("_votes", place + 1, len(fields)), F.lit(0), lambda so_far, vote: so_far + vote)
+        overwrites = F.isnotnull(F.get("_kinds", place)) & ~F.equal_null(F.get(values, place), F.get(values, place + 1))
+        return votes - F.when(overwrites, _OVERWRITE_PENALTY).otherwise(0)
+
+    scores = F.transform("_votes", support)
+    return F.when(F.array_max(scores) >= 1, F.array_position(scores, F.array_max(scores)).cast("int") - 1)

@@ -38,7 +38,7 @@ def ready_made_jobs() -> dict[str, Job]:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the dump files in SOURCE through cache and bronze to silver."""
     lakehouse = Lakehouse(spark, args.lakehouse)
-    lakehouse.run(args.source)
+    lakehouse.run(args.source, args.hold_future)
     _show(args, {"Refused files": lakehouse.cache_of(args.source).refused_files(), "History": _history(lakehouse)})
 
 
@@ -62,6 +62,13 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     Lakehouse(spark, args.lakehouse).bronze.compact()
 
 
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the writes to LAYER after VERSION by publishing that version again."""
+    lakehouse = Lakehouse(spark, args.lakehouse)
+    lakehouse.layers[args.layer].restore(args.version)
+    _show(args, {"History": _history(lakehouse)})
+
+
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows, the columns, the size and the history of bronze and silver."""
     lakehouse = Lakehouse(spark, args.lakehouse)
@@ -122,10 +129,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, metavar=argument.upper())
         return subparser
 
-    command("run", run, "source", "lakehouse")
+    run_parser = command("run", run, "source", "lakehouse")
+    run_parser.add_argument("--hold-future", action="store_true", help="keep rows dated in the future out of bronze")
     command("gold", gold, "lakehouse").add_argument("--database", help="catalog database in which to create views")
     command("backfill", backfill, "source", "lakehouse")
     command("compact", compact, "lakehouse")
+    restore_parser = command("restore", restore, "lakehouse")
+    restore_parser.add_argument("layer", metavar="LAYER", choices=("bronze", "silver"))
+    restore_parser.add_argument("version", metavar="VERSION", type=int)
     command("show", show, "lakehouse")
     command("explore", explore_dump, "source")
     job_parser = command("job", job)

@@ -1,32 +1,23 @@
 """Tolerant number parsing and exact arithmetic on counts. Both behave the same with ANSI mode on or off."""
 
 import math
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The whole part of a number without exponent.
-_WHOLE_PART = r"\A\s*[+-]?\d+(?=(?:\.\d*)?\s*\z)"
+_FIXED_POINT = r"\A\s*[+-]?\d+(?:\.\d*)?\s*\z"
 # Stricter than Spark's cast, which also reads Java literals such as 3f, 1d and 0x1p3.
 _DECIMAL = r"\A\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?))\s*\z"
 
 
 def parse_long(text: Column) -> Column:
     """Text as a 64-bit integer with any fraction cut off; null for exponents, overflow and non-numbers."""
-    whole_part = F.when(_is_digits_around(text, ""), text).otherwise(F.regexp_substr(text, F.lit(_WHOLE_PART)))
-    return whole_part.try_cast("long")
+    return F.when(text.rlike(_FIXED_POINT), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def parse_double(text: Column) -> Column:
     """Text as a double, NaN and infinities included; null for decimal commas, units and words."""
-    return F.when(_is_digits_around(text, "", ".") | text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def _is_digits_around(text: Column, *middles: str) -> Column:
-    """Whether ``text`` is digits and one of ``middles``: the usual number, which needs no regular expression."""
-    rest = F.btrim(text, F.lit(string.digits))
-    return rest.isin(*middles) & (rest != text)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:

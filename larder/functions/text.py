@@ -11,10 +11,9 @@ from larder.schema import MISSING_WORDS
 
 def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
     """``text`` exactly as given, or null if it is one of ``words``, ignoring case and surrounding spaces."""
-    bare = F.trim(text)
     # Most values are longer than every word, and never reach the regular expression.
-    is_longer = F.substring(bare, max(map(len, words)) + 1, 1) != ""
-    is_word = bare.rlike(rf"(?iu)\A(?:{'|'.join(map(re.escape, words))})\z")
+    is_longer = F.substring(F.trim(text), max(map(len, words), default=0) + 1, 1) != ""
+    is_word = text.rlike(rf"(?iu)\A *+(?:{'|'.join(map(re.escape, words))}) *+\z")
     return F.when(is_longer | ~is_word, text)
 
 
@@ -25,9 +24,8 @@ def is_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
 
 def one_of(text: Column, choices: Sequence[str]) -> Column:
     """The one of the lower-case ``choices`` that ``text`` spells in any case, else null. Nothing is trimmed."""
-    is_choice = (text.rlike(rf"(?iu)\A{re.escape(choice)}\z") for choice in choices)
-    respelled = F.coalesce(*map(F.when, is_choice, choices))
-    return F.when(text.isin(*choices), text).otherwise(respelled)
+    lowered = F.lower(text)
+    return F.when(lowered.isin(*choices), lowered)
 
 
 def trim_items(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Bronze: every raw revision ever ingested, exactly as delivered, stamped with the time of its load."""
 
 from dataclasses import replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.names import columns
 from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
-from larder.functions.times import utc_year
+from larder.functions.times import SECONDS_PER_DAY, utc_year
 from larder.operators.columns import computed_once, require_columns
 from larder.operators.skew import absent_keys
 from larder.schema import CODE, INGESTED, MODIFIED, PRODUCT_COLUMNS
@@ -39,6 +40,11 @@ def above_mark(dump: DataFrame, mark: int | None) -> DataFrame:
     return dump if mark is None else dump.where(modified_seconds() > mark)
 
 
+def is_future(now: datetime) -> Column:
+    """Whether a raw row is dated more than a day after ``now``, as when it gives milliseconds. Never null."""
+    return F.coalesce(modified_seconds() > int(now.timestamp()) + SECONDS_PER_DAY, F.lit(False))
+
+
 def missed_rows(dump: DataFrame, bronze: DataFrame, mark: int | None) -> DataFrame:
     """The dump's rows at or below ``mark`` whose code and time bronze does not have."""
     if mark is None:
@@ -95,13 +101,10 @@ class BronzeTable(VersionedTable):
         marks = [mark for mark in (self.mark(base), staged.notes["mark"]) if mark is not None]
         return replace(staged, notes={**notes, "mark": max(marks, default=None)})
 
-    def loaded_between(self, earlier_no: int, later: Version) -> DataFrame | None:
-        """The rows that ``later`` has beyond an earlier version, if all came from loads above the mark; else None."""
-        writes = (self.version(number) for number in range(earlier_no + 1, later.version_no + 1))
-        if not all(write.notes.get("is_above_mark") for write in writes):
-            return None
-        earlier = self.version(earlier_no)
-        return self.read_folders(later, [folder for folder in later.folders if folder not in earlier.folders])
+    def only_rose(self, earlier: Version, later: Version) -> bool:
+        """Whether every write between two versions was a load above the mark."""
+        writes = (self.version(number) for number in range(earlier.version_no + 1, later.version_no + 1))
+        return all(write.notes.get("is_above_mark") for write in writes)
 
     def backfill(self, dump: DataFrame) -> Version:
         """Append the late revisions in ``dump`` that the mark would skip for good. The mark does not move."""

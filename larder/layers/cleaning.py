@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.logic import all_of
 from larder.functions.tags import strip_tags
 from larder.operators import clean
-from larder.operators.columns import require_columns, text_columns
+from larder.operators.columns import computed_once, require_columns, text_columns, where_computed
 from larder.operators.dedupe import first_per_key, newest_per_key
 from larder.operators.skew import find_hot_keys
 from larder.schema import (
@@ -33,7 +33,7 @@ from larder.schema import (
 
 def typed(raw: DataFrame) -> DataFrame:
     """Read the time and the nutrients as numbers and null the missing words. No row or column is dropped."""
-    return raw.transform(clean.cast_numbers, [MODIFIED], NUTRIENTS).transform(clean.normalize_missing)
+    return clean.read_values(raw, [MODIFIED], NUTRIENTS)
 
 
 def checks() -> dict[str, Column]:
@@ -49,7 +49,8 @@ def checks() -> dict[str, Column]:
 
 def is_valid() -> Column:
     """Whether a typed row passes all :func:`checks`. Never null."""
-    return all_of(checks().values())
+    # A row with a time is never all null.
+    return all_of(check for reason, check in checks().items() if reason != "all_null")
 
 
 def rejection_reason() -> Column:
@@ -57,6 +58,12 @@ def rejection_reason() -> Column:
     return F.coalesce(*(F.when(~check, reason) for reason, check in checks().items()))
 
 
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that fail a check, exactly as given, with the ``reason``."""
+    judged = computed_once(typed(raw.withColumn("_given", F.struct("*"))), {"reason": rejection_reason()})
+    return judged.where(F.isnotnull("reason")).select("_given.*", "reason")
+
+
 def valid_revisions(raw: DataFrame) -> DataFrame:
     """The cleaned form of every raw row that passes all checks, with the silver columns."""
     return _tidied(_passing(raw))
@@ -107,7 +114,7 @@ def with_tags_joined(silver: DataFrame) -> DataFrame:
 
 
 def _passing(raw: DataFrame) -> DataFrame:
-    return typed(require_columns(raw, SILVER_COLUMNS)).where(is_valid())
+    return where_computed(typed(require_columns(raw, SILVER_COLUMNS)), is_valid())
 
 
 def _tidied(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """The run that takes a delivery through cache and bronze to silver, and on to gold."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.layers.bronze import BronzeTable, modified_seconds
-from larder.layers.cleaning import one_per_code, rejection_reason, to_silver, typed, valid_revisions
+from larder.layers.bronze import BronzeTable, is_future, modified_seconds
+from larder.layers.cleaning import one_per_code, rejected_rows, to_silver, valid_revisions
 from larder.layers.gold import GoldTables
 from larder.layers.silver import SilverTable
-from larder.operators.columns import union_all
-from larder.schema import CODE, MODIFIED
+from larder.operators.columns import require_columns, union_all
+from larder.schema import CODE, MODIFIED, PRODUCT_COLUMNS
 from larder.sources.cache import DumpCache
 from larder.sources.files import Location
 from larder.sources.tables import Version, VersionedTable
@@ -27,6 +28,7 @@ class Lakehouse:
         self.bronze = BronzeTable(spark, f"{root}/bronze")
         self.silver = SilverTable(spark, f"{root}/silver")
         self.gold = GoldTables(spark, f"{root}/gold")
+        self.held_back = self.table("held_back")
 
     @property
     def layers(self) -> dict[str, VersionedTable]:
@@ -41,11 +43,24 @@ class Lakehouse:
         name = sha256(str(Location(self.spark, source)).encode()).hexdigest()[:16]
         return DumpCache(self.spark, f"{self.root}/cache/{name}")
 
-    def run(self, source: str) -> None:
-        """Cache the dump files in the folder ``source`` and :meth:`refresh` from that cache."""
+    def run(self, source: str, hold_future: bool = False) -> None:
+        """Cache the dump files in the folder ``source`` and :meth:`refresh` from that cache.
+
+        With ``hold_future``, the dump first goes through :meth:`hold_back_future`.
+        """
         cache = self.cache_of(source)
         cache.refresh(source)
-        self.refresh(cache.read(), delivery=f"{source}@{cache.entries.current().version_no}")
+        dump = self.hold_back_future(cache.read()) if hold_future else cache.read()
+        self.refresh(dump, delivery=f"{source}@{cache.entries.current().version_no}")
+
+    def hold_back_future(self, dump: DataFrame) -> DataFrame:
+        """Store the rows of ``dump`` that are dated in the future as a version of ``held_back``; return the others.
+
+        One such row in bronze would lift the mark so high that every later load is skipped whole.
+        """
+        products, is_held = require_columns(dump, PRODUCT_COLUMNS), is_future(datetime.now(UTC))
+        self.held_back.overwrite(products.where(is_held))
+        return products.where(~is_held)
 
     def refresh(self, dump: DataFrame, delivery: str | None = None) -> None:
         """Load ``dump`` into bronze and bring silver up to date with all of bronze.
@@ -65,9 +80,8 @@ class Lakehouse:
     def refresh_silver(self, full: bool = False, **notes: Any) -> Version:
         """Upsert each code's best revision in the stored bronze into silver.
 
-        Rows loaded above the mark are newer than all before them. If silver has seen bronze up to
-        such loads, cleaning them alone gives the same table as cleaning everything, so only they are
-        read. ``full`` cleans all of bronze regardless, as is needed after a rule has changed.
+        Only the rows appended since the last refresh are cleaned whenever that gives the same table.
+        ``full`` cleans all of bronze regardless, as is needed after a rule has changed.
         """
         return self.silver.publish(self._stage_silver(full, **notes))
 
@@ -82,9 +96,8 @@ class Lakehouse:
 
         Returns the stored rejects.
         """
-        judged = typed(bronze.withColumn("_raw", F.struct("*"))).select("_raw.*", rejection_reason().alias("reason"))
         rejects = self.table("quarantine")
-        version = rejects.overwrite(judged.where(F.isnotnull("reason")))
+        version = rejects.overwrite(rejected_rows(bronze))
         self.table("valid_revisions").overwrite(to_silver(valid_revisions(bronze)))
         return rejects.read(version)
 
@@ -106,10 +119,18 @@ class Lakehouse:
         )
 
     def _stage_silver(self, full: bool, **notes: Any) -> Version:
-        bronze, seen_no = self.bronze.current(), self._bronze_seen_by_silver()
-        unseen = None if full or seen_no is None else self.bronze.loaded_between(seen_no, bronze)
-        raw = self.bronze.read(bronze) if unseen is None else unseen
-        return self.silver.stage_upsert(one_per_code(raw), bronze_version=bronze.version_no, **notes)
+        bronze, silver, seen_no = self.bronze.current(), self.silver.latest(), self._bronze_seen_by_silver()
+        seen = None if seen_no is None else self.bronze.version(seen_no)
+        unseen = None if full or seen is None else self.bronze.read_appended(seen, bronze)
+        # Silver mirrors bronze for as long as it holds each code's best revision there and nothing else.
+        is_mirror = silver is None or (unseen is not None and silver.notes.get("mirrors_bronze", False))
+        notes |= {"bronze_version": bronze.version_no, "mirrors_bronze": is_mirror}
+        if unseen is not None and self.bronze.only_rose(seen, bronze):
+            # Rows above the mark beat all earlier revisions of their code.
+            return self.silver.stage_upsert(one_per_code(unseen), **notes)
+        if unseen is not None and is_mirror:
+            return self.silver.stage_best(valid_revisions(unseen), **notes)
+        return self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)), **notes)
 
     def _bronze_seen_by_silver(self) -> int | None:
         """The bronze version that the newest silver was refreshed from; None if it came about otherwise."""

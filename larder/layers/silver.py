@@ -79,6 +79,16 @@ class SilverTable(VersionedTable):
                 raise AmbiguousMergeError(f"{AMBIGUOUS_SOURCE}; reduce the source to one row per code") from error
             raise
 
+    def stage_best(self, revisions: DataFrame, **notes: Any) -> Version:
+        """Write, for a table with one row per code, each code's best among its stored row and ``revisions``.
+
+        This takes one shuffle and no join. Every stored row counts as matched.
+        """
+        base = self.current()
+        best = best_revision(with_tags_joined(self.read(base)).unionByName(revisions))
+        counts = {"n_inserted": F.count("*") - base.n_rows, "n_updated": F.lit(base.n_rows)}
+        return self.stage(to_silver(best), base, "merge", measures=counts, notes=notes)
+
     def changes(self, merge: Version) -> DataFrame:
         """The rows that a merge inserted or updated, with ``merge_action`` and any remembered ``previous`` values."""
         return self.read_written(merge).where(F.col(ACTION) != KEPT)

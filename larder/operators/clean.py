@@ -27,12 +27,20 @@ def normalize_missing(rows: DataFrame, words: Sequence[str] = MISSING_WORDS) ->
 
 def cast_numbers(rows: DataFrame, longs: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
     """Read text columns as numbers. Unreadable text becomes null and never stops the job."""
+    return computed_once(rows, _numbers(rows, longs, doubles)) if longs or doubles else rows
+
+
+def read_values(rows: DataFrame, longs: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
+    """:func:`cast_numbers` and :func:`normalize_missing` as one projection. Filter it with ``where_computed``."""
+    return normalize_missing(rows.withColumns(_numbers(rows, longs, doubles)))
+
+
+def _numbers(rows: DataFrame, longs: Sequence[str], doubles: Sequence[str]) -> dict[str, Column]:
     parsers = dict.fromkeys(longs, parse_long) | dict.fromkeys(doubles, parse_double)
     texts = set(text_columns(rows))
-    parsed = {
+    return {
         name: parse(column(name) if name in texts else column(name).cast("string")) for name, parse in parsers.items()
     }
-    return computed_once(rows, parsed) if parsed else rows
 
 
 def has_values(names: Sequence[str]) -> Column:

@@ -46,6 +46,14 @@ def computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return require_columns(computed, list(dict.fromkeys([*rows.columns, *values])))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``DataFrame.where`` for a condition on many computed columns, which are then computed only once.
+
+    Unlike with :func:`computed_once`, those of them that nothing uses are still pruned.
+    """
+    return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")
+
+
 def summarize_columns(
     rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), **measures: Callable[[str], Column]
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def nearest_neighbours(
     found = _search(_home_cells(queries, tree), tree, chunk_rows)
     if len(tree.levels) > 1:
         at_home = materialize(found)
-        elsewhere = _search(_nearby_cells(at_home, tree, n_dimensions, slack), tree, chunk_rows)
+        elsewhere = _search(_nearby_cells(at_home, tree, slack), tree, chunk_rows)
         found = first_per_key(at_home.unionByName(elsewhere), ["query"], ["distance", "neighbour"])
     return found.select("query", "neighbour", "distance")
 
@@ -102,13 +102,13 @@ def _home_cells(queries: DataFrame, tree: _Tree) -> DataFrame:
     return rows
 
 
-def _nearby_cells(at_home: DataFrame, tree: _Tree, n_dimensions: int, slack: float) -> DataFrame:
+def _nearby_cells(at_home: DataFrame, tree: _Tree, slack: float) -> DataFrame:
     """Each query with every other unsplit cell that could hold a neighbour ``slack`` times nearer."""
-    squared_gap = F.lit(0.0)
-    for axis in range(n_dimensions):
-        low, high, here = (F.get(name, axis) for name in ("low", "high", "point"))
-        squared_gap += F.pow(F.greatest(low - here, here - high, F.lit(0.0)), 2)
 
+    def gap(here: Column, axis: Column) -> Column:
+        return F.greatest(F.get("low", axis) - here, here - F.get("high", axis), F.lit(0.0))
+
+    squared_gap = F.aggregate(F.transform("point", gap), F.lit(0.0), lambda so_far, step: so_far + step * step)
     rows = at_home.where((F.col("cell") != "") & (F.col("distance") > 0)).select(
         "space",
         F.lit("").alias("cell"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.names import column
 from larder.functions.numbers import rounded_share
-from larder.functions.text import is_missing
+from larder.functions.text import null_if_missing
 from larder.functions.times import on_calendar, utc_text, utc_year
 from larder.operators.columns import summarize_columns, text_columns, to_long
 from larder.operators.dedupe import top_per_key
@@ -27,7 +27,7 @@ def describe_table(rows: DataFrame) -> DataFrame:
         column_no=lambda name: F.lit(rows.columns.index(name) + 1),
         data_type=lambda name: F.lit(types[name]),
         n_rows=lambda name: n_rows,
-        n_null=lambda name: F.count_if(F.isnull(column(name))),
+        n_null=lambda name: n_rows - F.count(column(name)),
     )
 
 
@@ -36,7 +36,7 @@ def missing_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()
     texts, n_rows = set(text_columns(rows)), F.count("*")
 
     def n_missing(name: str) -> Column:
-        return F.count_if(is_missing(column(name)) if name in texts else F.isnull(column(name)))
+        return n_rows - F.count(null_if_missing(column(name)) if name in texts else column(name))
 
     return summarize_columns(rows, names, by, n_rows=lambda name: n_rows, n_missing=n_missing)
 

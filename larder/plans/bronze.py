@@ -23,6 +23,17 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return earlier.unionByName(bronze.read_written(loaded).withColumn("is_new", F.lit(True)))
 
 
+def bronze_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump without its rows dated in the future, which would lift the mark above all later dumps.
+
+    Returns the appended rows and the ones held back, told apart by ``is_held_back``.
+    """
+    lakehouse = new_lakehouse(spark, bronze_from=data_dir)
+    loaded = lakehouse.bronze.load(lakehouse.hold_back_future(catalogue.product_dump(spark, data_dir)))
+    appended = lakehouse.bronze.read_written(loaded).drop(INGESTED).withColumn("is_held_back", F.lit(False))
+    return appended.unionByName(lakehouse.held_back.read().withColumn("is_held_back", F.lit(True)))
+
+
 def bronze_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show bronze's greatest modification time, above which the next load appends."""
     return high_water_mark(catalogue.bronze_products(spark, data_dir))

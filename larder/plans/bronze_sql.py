@@ -14,6 +14,10 @@ UNION ALL
 SELECT {PRODUCT}, true FROM product_dump
 WHERE ({BRONZE_HIGH_WATER_MARK_SQL}) IS NULL OR {_TIME} > ({BRONZE_HIGH_WATER_MARK_SQL})"""
 
+BRONZE_GUARDED_LOAD_SQL = f"""
+SELECT {PRODUCT}, coalesce({_TIME} > epoch(now()) + 86400, false) AS is_held_back FROM product_dump
+WHERE is_held_back OR ({BRONZE_HIGH_WATER_MARK_SQL}) IS NULL OR {_TIME} > ({BRONZE_HIGH_WATER_MARK_SQL})"""
+
 BRONZE_BACKFILL_MISSED_SQL = f"""
 SELECT {PRODUCT}
 FROM (SELECT *, {_TIME} AS t FROM product_dump)

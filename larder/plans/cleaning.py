@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from larder.analytics.quality import quantile_bounds
 from larder.operators import clean
 from larder.operators.columns import keep_columns
+from larder.operators.dedupe import newest_per_key
+from larder.operators.skew import find_hot_keys
 from larder.schema import (
     CODE,
     GRADE,
@@ -63,6 +65,12 @@ def clean_parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(CODE, MODIFIED, F.array_size(TAGS).alias("n_tags"), F.array_join(TAGS, ",").alias(TAGS))
 
 
+def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each code's rows with its greatest time, ties included, whether or not they would pass cleaning."""
+    dated = clean.cast_numbers(_products(spark, data_dir), longs=[MODIFIED])
+    return newest_per_key(dated, CODE, MODIFIED, find_hot_keys(bronze_products(spark, data_dir), [CODE]))
+
+
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_columns(bronze_products(spark, data_dir), [CODE, MODIFIED, *NUTRIENTS])
 

@@ -14,6 +14,12 @@ AMOUNTS = ", ".join(NUTRIENTS)
 UPPER_BOUNDS = {name: 900 if name == "energy_kcal_100g" else 100 for name in NUTRIENTS}
 IN_BOUNDS = " AND ".join(f"coalesce({name} BETWEEN 0 AND {high}, true)" for name, high in UPPER_BOUNDS.items())
 NULL_DETAILS = " + ".join(f"({name} IS NULL)::INT" for name in DETAIL_COLUMNS)
+REJECTION_REASON = f"""CASE
+    WHEN code IS NULL THEN 'no_code'
+    WHEN product_name IS NULL THEN 'no_name'
+    WHEN {NULL_DETAILS} = 15 THEN 'all_null'
+    WHEN NOT ({IN_BOUNDS}) THEN 'outlier'
+    WHEN last_modified_t IS NULL THEN 'no_time' END"""
 SMALLEST_ROW = ", ".join(f"{name} NULLS FIRST" for name in STATE_COLUMNS)
 
 FLAT_SILVER = """(
@@ -105,6 +111,13 @@ CLEAN_PARSE_TAGS_SQL = f"""
 SELECT code, last_modified_t, len(tags)::INT AS n_tags, array_to_string(tags, ',') AS ingredients_tags
 FROM (SELECT *, {tag_list("ingredients_tags")} AS tags FROM ({NORMALIZE_MISSING_SQL}))"""
 
+DEDUPE_LATEST_SQL = f"""
+WITH dated AS (
+    SELECT * EXCLUDE (ingest_at_t) REPLACE ({seconds("last_modified_t")} AS last_modified_t)
+    FROM ({NORMALIZE_MISSING_SQL}))
+SELECT * FROM dated
+JOIN (SELECT code, max(last_modified_t) AS last_modified_t FROM dated GROUP BY code) USING (code, last_modified_t)"""
+
 
 def _below_percentile(name: str) -> str:
     limit = f"(SELECT list({name} ORDER BY {name})[(99 * count(*) + 99) // 100] FROM numbers WHERE isfinite({name}))"

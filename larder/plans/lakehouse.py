@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import SECONDS_PER_DAY, utc_month
-from larder.layers.cleaning import best_revision, to_silver, valid_revisions, with_tags_joined
+from larder.layers.cleaning import one_per_code, valid_revisions, with_tags_joined
 from larder.layers.lakehouse import Lakehouse, run
 from larder.operators.columns import union_all
 from larder.operators.profile import describe_table
@@ -94,11 +94,11 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = new_lakehouse(spark).silver
     numbers = []
     for month, rows in _monthly_loads(catalogue.bronze_products(spark, data_dir)):
-        # The best row overall is the best of the last version and the new month, so old months are not cleaned again.
-        rivals = valid_revisions(rows)
         if numbers:
-            rivals = rivals.unionByName(with_tags_joined(silver.read()))
-        numbers.append(silver.overwrite(to_silver(best_revision(rivals)), load_month=month).version_no)
+            version = silver.publish(silver.stage_best(valid_revisions(rows), load_month=month))
+        else:
+            version = silver.upsert(one_per_code(rows), load_month=month)
+        numbers.append(version.version_no)
     versions = [silver.version(number) for number in numbers] or [silver.create_if_absent(SILVER_SCHEMA)]
     return union_all(
         silver.read(version).select(F.lit(version.version_no).alias("version_no"), CODE, MODIFIED, NAME, GRADE, SUGARS)

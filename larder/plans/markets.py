@@ -1,9 +1,9 @@
-"""Reports on nutrition by market, food group, category and label."""
+"""Reports on nutrition by market, food group, category, label and serving."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.analytics import markets
-from larder.sources.catalogue import silver_products
+from larder.analytics import markets, nutrients
+from larder.sources.catalogue import product_dump, silver_products
 
 
 def market_grade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,8 @@ def category_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sugars and salt of the products that carry a label with the rest of their food group."""
     return markets.label_comparison(silver_products(spark, data_dir))
+
+
+def serving_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dump's typed-in serving and pack sizes and give each product's nutrients per serving."""
+    return nutrients.serving_nutrition(product_dump(spark, data_dir))

@@ -1,6 +1,7 @@
 """The reports of :mod:`larder.plans.markets` in DuckDB's SQL."""
 
-from larder.plans.cleaning_sql import AMOUNTS, pieces
+from larder.plans.cleaning_sql import AMOUNTS, REJECTION_REASON, pieces, typed
+from larder.schema import NUTRIENTS
 
 
 def each_piece(text: str) -> str:
@@ -54,3 +55,19 @@ FROM (
     FROM products
     JOIN (SELECT DISTINCT food_groups_en, unnest(labels) AS label_name FROM products) USING (food_groups_en))
 GROUP BY ALL"""
+
+
+def _metric_amount(text: str) -> str:
+    pattern = r"(?:^|[^0-9.,/-])(?:([0-9]+) *[x×] *)?([0-9]+(?:\.[0-9]+|,[0-9][0-9]?)?) *([mk]?g|[mcd]?l)(?:\PL|$)"
+    count, amount, unit = (f"regexp_extract(lower({text}), '{pattern}', {group})" for group in (1, 2, 3))
+    return f"""coalesce(TRY_CAST({count} AS DOUBLE), 1) * TRY_CAST(replace({amount}, ',', '.') AS DOUBLE)
+        * CASE {unit} WHEN 'mg' THEN 0.001 WHEN 'cl' THEN 10 WHEN 'dl' THEN 100 WHEN 'l' THEN 1000 WHEN 'kg' THEN 1000
+            ELSE 1 END"""
+
+
+SERVING_NUTRITION_SQL = f"""
+SELECT code, last_modified_t, {_metric_amount("serving_size")} AS serving_amount,
+    {_metric_amount("quantity")} / serving_amount AS servings_per_pack,
+    {", ".join(f"{name} * serving_amount / 100 AS {name.replace('100g', 'serving')}" for name in NUTRIENTS)}
+FROM {typed("product_dump", also="quantity, serving_size")}
+WHERE {REJECTION_REASON} IS NULL AND serving_amount > 0"""

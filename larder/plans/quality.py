@@ -36,6 +36,16 @@ def load_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_drift(bronze_products(spark, data_dir))
 
 
+def barcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dump's codes that are real barcodes and those that are not, by what is wrong with them."""
+    return quality.barcode_audit(product_dump(spark, data_dir))
+
+
+def editor_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per editor how many dump rows cleaning rejects and why, to find the accounts that feed in bad data."""
+    return quality.editor_rejections(product_dump(spark, data_dir))
+
+
 def repair_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the whole dump with fields that slid into the next column moved back, and mark those rows."""
     return repair.repair_shifted_rows(product_dump(spark, data_dir))

@@ -5,9 +5,11 @@ from larder.plans.cleaning_sql import (
     NULL_DETAILS,
     NUTRIENT_NUMBERS_SQL,
     PRODUCT,
+    REJECTION_REASON,
     UPPER_BOUNDS,
     missing,
     number,
+    present,
     seconds,
     typed,
 )
@@ -88,3 +90,25 @@ SELECT *, n_missing / n_rows AS null_rate, lag(n_missing / n_rows) OVER loads AS
             > n_rows::HUGEINT * lag(n_rows) OVER loads,
         false) AS has_drifted
 FROM counts WINDOW loads AS (PARTITION BY col_name ORDER BY ingest_at_t)"""
+
+BARCODE_AUDIT_SQL = f"""
+SELECT CASE
+        WHEN {missing("code")} THEN 'missing'
+        WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'not_digits'
+        WHEN length(code) NOT IN (8, 12, 13, 14) THEN 'odd_length'
+        WHEN code[-1]::INT = (1000 - list_sum([
+            code[-1 - n]::INT * CASE n % 2 WHEN 1 THEN 3 ELSE 1 END FOR n IN range(1, length(code))])) % 10 THEN 'valid'
+        ELSE 'bad_check_digit' END AS barcode_status,
+    count(*) AS n_rows, count(DISTINCT code) AS n_codes, min(code) AS example_code
+FROM product_dump GROUP BY barcode_status"""
+
+_REASONS = ("no_code", "no_name", "all_null", "outlier", "no_time")
+
+EDITOR_REJECTIONS_SQL = f"""
+SELECT editor AS last_modified_by, count(*) AS n_rows, count(reason) AS n_rejected,
+    n_rejected / n_rows AS rejected_share,
+    {", ".join(f"count(*) FILTER (reason = '{reason}') AS n_{reason}" for reason in _REASONS)}
+FROM (
+    SELECT editor, {REJECTION_REASON} AS reason
+    FROM {typed("product_dump", also=f"{present('last_modified_by')} AS editor")})
+GROUP BY editor"""

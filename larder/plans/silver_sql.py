@@ -1,14 +1,6 @@
 """The jobs of :mod:`larder.plans.silver` in DuckDB's SQL."""
 
-from larder.plans.cleaning_sql import (
-    FLAT_SILVER,
-    IN_BOUNDS,
-    NULL_DETAILS,
-    best_row,
-    newest_with_ties,
-    one_per_code,
-    typed,
-)
+from larder.plans.cleaning_sql import FLAT_SILVER, REJECTION_REASON, best_row, newest_with_ties, one_per_code, typed
 from larder.schema import SILVER_COLUMNS
 
 
@@ -49,11 +41,6 @@ FROM {best_row(FLAT_SILVER)} AS o FULL JOIN {one_per_code("product_dump")} AS n
 WHERE change_type <> 'changed' OR changed_columns <> ''"""
 
 SILVER_QUARANTINE_SQL = f"""
-SELECT given.*, CASE
-    WHEN code IS NULL THEN 'no_code'
-    WHEN product_name IS NULL THEN 'no_name'
-    WHEN {NULL_DETAILS} = 15 THEN 'all_null'
-    WHEN NOT ({IN_BOUNDS}) THEN 'outlier'
-    WHEN last_modified_t IS NULL THEN 'no_time' END AS reason
+SELECT given.*, {REJECTION_REASON} AS reason
 FROM {typed("bronze_products", also="raw AS given")}
 WHERE reason IS NOT NULL"""

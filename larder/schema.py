@@ -21,6 +21,8 @@ PROTEINS = "proteins_100g"
 SALT = "salt_100g"
 INGESTED = "ingest_at_t"
 EDITOR = "last_modified_by"
+PACK_SIZE = "quantity"
+SERVING_SIZE = "serving_size"
 
 NUTRIENTS = (ENERGY, FAT, SATURATED_FAT, CARBOHYDRATES, SUGARS, PROTEINS, SALT)
 

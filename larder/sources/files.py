@@ -4,7 +4,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -25,8 +25,14 @@ def path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``DataFrame.inputFiles``, fetched from the JVM in one piece instead of with two calls per file."""
+    joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\n", rows._jdf.inputFiles())
+    return joined.splitlines()
+
+
 class Location:
-    """A file or folder, reached from the driver through Spark's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession | SparkContext, path: str):
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -102,6 +102,12 @@ class VersionedTable:
         """What ``version`` took over unchanged from the one before: for an append, the old rows."""
         return self.read_folders(version, list(version.folders)[:-1])
 
+    def read_appended(self, earlier: Version, later: Version) -> DataFrame | None:
+        """The rows appended between two versions; None if the table was rewritten in between."""
+        if not earlier.folders.keys() <= later.folders.keys():
+            return None
+        return self.read_folders(later, [folder for folder in later.folders if folder not in earlier.folders])
+
     def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
         """The stored rows in some of a version's folders."""
         schema = StructType.fromJson(version.schema)
@@ -126,6 +132,24 @@ class VersionedTable:
         """Create the table or add rows to it without rewriting the stored ones."""
         return self.publish(self.stage(rows, self.latest(), "append", append=True, notes=notes))
 
+    def restore(self, version_no: int) -> Version:
+        """Undo later writes by publishing an earlier version's rows as the newest. No data is copied or lost."""
+        earlier, base = self.version(version_no), self.current()
+        n_inserted = sum(n_rows for folder, n_rows in earlier.folders.items() if folder not in base.folders)
+        return self.publish(
+            replace(
+                earlier,
+                version_no=base.version_no + 1,
+                operation_name="restore",
+                n_inserted=n_inserted,
+                n_updated=0,
+                n_deleted=base.n_rows + n_inserted - earlier.n_rows,
+                notes={"restored_version": version_no},
+                stream_batches=base.stream_batches,
+                committed_at=base.committed_at,
+            )
+        )
+
     def create_if_absent(self, schema: StructType) -> Version:
         """The newest version, after publishing an empty one if there was no table."""
         return self.latest() or self.publish(Version(0, "create", schema.jsonValue()))

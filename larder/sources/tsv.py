@@ -5,21 +5,26 @@ are padded, surplus fields are dropped, and nothing is trimmed or typed.
 
 Spark's CSV reader does the parsing, but it applies one header to all files. So tasks first fetch
 the head of each file, the records are then read by position, and each file's header says which
-position holds which column.
+position holds which column. Files too large for one task are shared out by :mod:`.large_files`.
 """
 
 import logging
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from larder.functions.numbers import total
 from larder.functions.records import RECORD_PATTERN, absent_names, header_names
 from larder.operators.skew import Lookup
-from larder.sources.files import arrow_file_system, path_of
+from larder.sources.files import arrow_file_system, input_files, path_of
+from larder.sources.large_files import raw_records
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +43,25 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_COMPRESSED_SUFFIXES = (".gz", ".bz2", ".lz4", ".zst")
+
+_HEADS = pa.schema(
+    {SOURCE_FILE: "string", "path": "string", "file_bytes": "int64", "is_compressed": "bool", "header": "string"}
+)
+
 # The most columns that Spark's CSV reader accepts, and room for a header with as many.
 _MAX_COLUMNS = 20_480
 _MAX_HEADER_BYTES = 1 << 20
 
+# A file of more bytes is read by several tasks.
+LARGE_FILE_BYTES_SETTING = "spark.larder.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 128 << 20
+
+# A task takes only a few dozen files, however small. The records of this many files with a mean size
+# below this are therefore rebalanced, or they would be stored as countless tiny files again.
+_MANY_FILES = 1_000
+_SMALL_FILE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Dump:
@@ -74,16 +94,17 @@ def read_dump(
     """
     spellings = dict(spellings or {})
     needed = [spellings.get(name, name) for name in columns or []]
-    headers = _check_headers(_first_records(spark, _file_uris(spark, source) if only is None else only), needed)
+    uris = _file_uris(spark, source) if only is None else only
+    system, top = arrow_file_system(uris[0]) if uris else (None, "")
+    headers = _check_headers(_heads(spark, system, {uri: top + path_of(uri) for uri in uris}), needed)
     if headers.measured["n_refused"]:
         logger.warning("refused %(n_refused)d of %(n_rows)d dump files, for example %(refusal)s", headers.measured)
 
-    # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
-    schema = ", ".join(f"_{place} string" for place in range((headers.measured["width"] or 0) + 1))
-    by_position = _scan(spark.read.format("csv").options(**FORMAT).schema(schema), source, only)
-    wanted, fields = _pick_fields(by_position, headers, needed)
+    wanted, fields = _pick_fields(_by_position(source, only, system, headers), headers, needed)
     table_names = {spelling: name for name, spelling in spellings.items()}
     records = fields.toDF(SOURCE_FILE, *(table_names.get(name, name) for name in wanted))
+    if len(uris) > _MANY_FILES and headers.measured["total_bytes"] < len(uris) * _SMALL_FILE_BYTES:
+        records = records.hint("rebalance")
     return Dump(records, headers.rows.select(SOURCE_FILE, "missing_columns"))
 
 
@@ -106,40 +127,45 @@ def _scan(reader: DataFrameReader, source: str, only: Sequence[str] | None = Non
 
 def _file_uris(spark: SparkSession, source: str) -> list[str]:
     """Spark's own listing of ``source``, spelled as in ``source_file``. Unlike a scan, it includes empty files."""
-    return [uri.replace(":///", ":/", 1) for uri in _scan(spark.read.format("text"), source).inputFiles()]
+    return [uri.replace(":///", ":/", 1) for uri in input_files(_scan(spark.read.format("text"), source))]
 
 
-def _first_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """``source_file`` and ``header`` of each file, null if it has none. Only a file's head is fetched."""
-    system, top = arrow_file_system(uris[0]) if uris else (None, "")
+def _heads(spark: SparkSession, system: FileSystem | None, paths: Mapping[str, str]) -> DataFrame:
+    """Per ``source_file`` and its path in ``system``: its size, and its ``header``, which is null if it has none."""
     first_record = re.compile(RECORD_PATTERN)
 
-    def header_of(path: str) -> str | None:
-        with system.open_input_stream(path, compression="detect") as stream:
+    def look_into(file: dict[str, str]) -> dict[str, object]:
+        with system.open_input_stream(file["path"], compression="detect") as stream:
             found = first_record.search(stream.read(_MAX_HEADER_BYTES).decode(errors="replace"))
-        return found and found.group()
+        return {
+            **file,
+            "file_bytes": system.get_file_info(file["path"]).size,
+            "is_compressed": file["path"].endswith(_COMPRESSED_SUFFIXES),
+            "header": found and found.group(),
+        }
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = pa.array(map(header_of, batch["path"].to_pylist()), pa.string())
-            yield pa.record_batch({SOURCE_FILE: batch[SOURCE_FILE], "header": headers})
+            yield pa.RecordBatch.from_pylist(list(map(look_into, batch.to_pylist())), _HEADS)
 
-    paths = [top + path_of(uri) for uri in uris]
-    files = pa.table({SOURCE_FILE: pa.array(uris, pa.string()), "path": pa.array(paths, pa.string())})
-    return spark.createDataFrame(files).mapInArrow(fetch, f"{SOURCE_FILE} string, header string")
+    files = pa.table([pa.array(texts, pa.string()) for texts in (list(paths), paths.values())], [SOURCE_FILE, "path"])
+    return spark.createDataFrame(files).mapInArrow(fetch, from_arrow_schema(_HEADS))
 
 
 def _check_headers(headers: DataFrame, needed: Sequence[str]) -> Lookup:
     """Per file, its header's ``names``, the ``missing_columns`` among ``needed`` and whether it ``is_accepted``."""
     names, is_accepted = F.col("names"), F.col("is_accepted")
     checked = (
-        headers.select(SOURCE_FILE, header_names(F.col("header")).alias("names"))
+        headers.withColumn("names", header_names(F.col("header")))
+        .drop("header")
         .withColumn("missing_columns", absent_names(names, needed))
         .withColumn("is_accepted", (F.size(names) > 0) & (F.size("missing_columns") == 0))
     )
     complaint = F.format_string("%s, which lacks %s", SOURCE_FILE, F.col("missing_columns").cast("string"))
     return Lookup.of(
         checked,
+        total_bytes=total("file_bytes"),
+        largest_bytes=F.coalesce(F.max("file_bytes"), F.lit(0)),
         n_refused=F.count_if(~is_accepted),
         refusal=F.min(F.when(~is_accepted, complaint)),
         width=F.max(F.when(is_accepted, F.size(names))),
@@ -148,6 +174,22 @@ def _check_headers(headers: DataFrame, needed: Sequence[str]) -> Lookup:
     )
 
 
+def _by_position(source: str, only: Sequence[str] | None, system: FileSystem | None, headers: Lookup) -> DataFrame:
+    """``source_file`` and the fields ``_0``, ``_1`` and so on of each record, as many as the widest header names."""
+    spark, measured = headers.rows.sparkSession, headers.measured
+    limit = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    fields = [f"_{place} string" for place in range(measured["width"] or 1)]
+    # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
+    reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
+    whole_files = _scan(reader, source, only).drop("spare")
+    if measured["largest_bytes"] <= limit:
+        return whole_files
+    large = headers.rows.where(F.col("is_accepted") & (F.col("file_bytes") > limit)).drop("names")
+    records = raw_records(large, SOURCE_FILE, system, limit, math.ceil(measured["total_bytes"] / limit))
+    parsed = records.withColumn("record", F.from_csv("record", ", ".join(fields), {**FORMAT, "header": "false"}))
+    return whole_files.where(F.col("_metadata.file_size") <= limit).unionByName(parsed.select(SOURCE_FILE, "record.*"))
+
+
 def _pick_fields(by_position: DataFrame, headers: Lookup, needed: Sequence[str]) -> tuple[list[str], DataFrame]:
     """The names to return, and ``source_file`` with the fields under those names for each accepted record.
 
@@ -165,7 +207,9 @@ def _pick_fields(by_position: DataFrame, headers: Lookup, needed: Sequence[str])
     fields = ", ".join(f"_{place}" if place in used else "NULL" for place in range(max(used, default=0) + 1))
     positions = F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
     records = by_position.selectExpr(SOURCE_FILE, f"cast(array({fields}) AS array<string>) AS fields")
-    placed = accepted.select(SOURCE_FILE, positions.alias("positions")).join_to(records, [SOURCE_FILE])
+    layouts = accepted.select(SOURCE_FILE, positions.alias("positions"))
+    # Without the names the table is far narrower, so it is measured anew if it was too large to broadcast.
+    placed = (layouts if layouts.is_small else Lookup.of(layouts.rows)).join_to(records, [SOURCE_FILE])
     return wanted, placed.selectExpr(SOURCE_FILE, *(f"get(fields, positions[{n}])" for n in range(len(wanted))))
 
 

@@ -21,6 +21,7 @@ from larder.streaming.sinks import Batch, Progress, for_each_batch
 _WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -53,7 +54,9 @@ def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress) -> Str
             dump = read_products(spark, source, only=[row[SOURCE_FILE] for row in files.collect()])
             batch.publish(bronze, bronze.stage_append(stamped(dump.records), base))
 
-    return for_each_batch(arrivals.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), progress, load)
+    # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
+    with _defaults(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        return for_each_batch(arrivals.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), progress, load)
 
 
 def unique_revisions(raw: DataFrame, output: str, progress: Progress) -> StreamingQuery:

@@ -8,7 +8,7 @@ from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
 from larder.functions.times import SECONDS_PER_DAY, is_on_calendar, utc_day
 from larder.layers.cleaning import is_valid, typed
-from larder.operators.columns import computed_once, union_all
+from larder.operators.columns import computed_once, union_all, where_computed
 from larder.operators.ordered import Previous, RunningSum, over_ordered, split_by_heat
 from larder.operators.skew import find_hot_keys
 from larder.schema import EDITOR, INGESTED, MODIFIED
@@ -29,10 +29,8 @@ def monitor_quality(bronze: DataFrame, days: VersionedTable, progress: Progress)
     """
     seconds = F.col(MODIFIED)
     is_late = F.col(INGESTED) > F.timestamp_seconds(seconds + LATE_AFTER_SECONDS)
-    judged = (
-        typed(bronze)
-        .where(is_on_calendar(seconds))
-        .select(utc_day(seconds).alias("modified_day"), is_valid().alias("is_valid"), is_late.alias("is_late"))
+    judged = where_computed(typed(bronze), is_on_calendar(seconds)).select(
+        utc_day(seconds).alias("modified_day"), is_valid().alias("is_valid"), is_late.alias("is_late")
     )
 
     def add_batch(rows: DataFrame, batch: Batch) -> None:

@@ -13,6 +13,7 @@ from larder.sources import catalogue
 
 HOT_CODE = "it's ${hot} \\"
 CODES = [*map(str, range(10, 70)), "010", " 10", "0", "000", "10a", "9" * 25]
+BARCODES = ["20000004", "20000005", "200000000004", "2000000000008", "02000000000008", "2000000000008\n"]
 MISSING = [None, "", " ", "N/A", " unknown ", "NA"]
 NAMES = [
     *["Oat bar", " oat BAR ", "Crème", "CRÈME"],
@@ -34,6 +35,7 @@ ODD_AMOUNTS = [
     *["0", "-0", "100", "900", "100.01", "-1", "+3", ".5", "7.", "1e1", "1E400", " 4\n", "2.5e-05"],
     *["NaN", "nan", "-NaN", "inf", "-Infinity", "12,5", "3 g", "3f", "1d", "0x1p3", ".", "e5", "1_0"],
 ]
+SIZES = ["30g", "1,5 L", "6 x 33cl", "1 cup (240 ml)", "0 g", "1,000 g", "1/2 l", "2 large", "5 MG", "NA", None]
 # Loads on both sides of the turn of a UTC month.
 LOADS = [datetime(2025, 2, 1, tzinfo=UTC) + lag for lag in (timedelta(microseconds=-1), timedelta(), timedelta(days=8))]
 FEBRUARY = int(LOADS[1].timestamp())
@@ -47,15 +49,18 @@ def write_catalogue(folder: Path, n_rows: int) -> str:
     dump = [_raw_row(chance, 60) for _ in range(n_rows)]
     extreme_times = ["253402300799", "253402300800", str(2**63 - 1)]
     dump += [{**row, "last_modified_t": time} for row, time in zip(dump, extreme_times)]
+    dump += [{**row, "code": code} for row, code in zip(dump, BARCODES)]
+    dump = [{**row, "quantity": SIZES[n % 7], "serving_size": SIZES[n % len(SIZES)]} for n, row in enumerate(dump)]
     silver = [_silver_row(chance) for _ in range(n_rows)]
     files = [_file_row(chance, file_id, text) for file_id, text in enumerate(_file_texts(chance) if n_rows else [], -1)]
     lags = [timedelta(microseconds=lag) for lag in (-1, 0, 1)]
     entries = [{"file_id": row["file_id"] + 8, "cached_at": row["modified_at"] + chance.choice(lags)} for row in files]
     instant = pa.timestamp("us", "UTC")
     file_columns = {"file_id": pa.int64(), "dump_date": pa.date32(), "file_name": pa.string(), "modified_at": instant}
+    dump_columns = [*DUMP_COLUMNS, "quantity", "serving_size"]
     tables = {
         catalogue.BRONZE: (bronze + bronze[:40], to_arrow_schema(BRONZE_SCHEMA)),
-        catalogue.DUMP: (dump + dump[:40], pa.schema(dict.fromkeys(DUMP_COLUMNS, pa.string()))),
+        catalogue.DUMP: (dump + dump[:40], pa.schema(dict.fromkeys(dump_columns, pa.string()))),
         catalogue.SILVER: (silver + silver[:40], to_arrow_schema(SILVER_SCHEMA)),
         catalogue.DUMP_FILES: (files, pa.schema({**file_columns, "file_text": pa.string()})),
         catalogue.CACHE_ENTRIES: (entries, pa.schema({"file_id": pa.int64(), "cached_at": instant})),

@@ -11,6 +11,8 @@ def test_a_week_of_operations(spark, tmp_path, capsys):
         main([*command, root])
     assert tuples(Lakehouse(spark, root).gold.table("gold_grade_by_country").read()) == [("North", None, 2)]
     assert "array<string>" in capsys.readouterr().out
+    main(["restore", root, "silver", "0"])
+    assert tuples(Lakehouse(spark, root).silver.read(), "code") == [("1",)]
 
 
 def test_exploring_a_file(spark, tmp_path, capsys):

@@ -4,12 +4,13 @@ import gzip
 import os
 import random
 import time
+from collections import Counter
 
 import pytest
 
 from larder.schema import HEADER_SPELLINGS, PRODUCT_COLUMNS
 from larder.sources.cache import DumpCache
-from larder.sources.tsv import read_dump, write_dump
+from larder.sources.tsv import LARGE_FILE_BYTES_SETTING, read_dump, write_dump
 from tests.odd_catalogue import encode_record
 from tests.support import dump_text, frame, ordered, plan_of, raw, settings, tuples
 
@@ -73,6 +74,36 @@ def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
         assert read_dump(spark, tmp_path / "big.tsv", ["b"]).records.select("b").distinct().count() == 2_000
 
 
+@pytest.mark.parametrize("name", ["a.tsv", "a.tsv.gz"])
+def test_a_large_file_is_parsed_by_many_tasks_and_gives_the_same_records(spark, tmp_path, name):
+    records = [*random_records(3, 3, 3_000), ("x\n" * 9_000, None, None), *[("\n", "\t", "\n")] * 900]
+    content = "\n".join(map(encode_record, [[], "abc", *records[:9], [], *records[9:]])).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    (tmp_path / "small.tsv").write_text("c\tb\ta\n3\t2\t1")
+    (tmp_path / "refused.tsv").write_text("a\n" * 9_000)
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: 4_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parsed = read_dump(spark, tmp_path, list("abc")).records
+        found = parsed.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert tuples(found, *"abc") == ordered([*records, ("1", "2", "3")])
+    assert max(Counter(tuples(found, "task")).values()) < len(records) / 2
+
+
+def test_a_large_file_is_padded_and_cut_like_a_small_one(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("a\tb\n" + 'short\n1\t2\tsurplus\n""\n \n\t\n#x\tin"side\n"q"\t\n' * 20)
+    whole = tuples(read_dump(spark, tmp_path).records)
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: 100}):
+        assert tuples(read_dump(spark, tmp_path).records) == whole
+
+
+def test_many_tiny_files_are_cached_as_few(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    for n in range(1_100):
+        (tmp_path / "source" / f"{n}.tsv").write_text(dump_text(raw(str(n), n)))
+    cache = DumpCache(spark, tmp_path / "cache")
+    cache.refresh(tmp_path / "source")
+    assert cache.read().count() == 1_100 and len(cache.read().inputFiles()) <= 8
+
+
 @pytest.fixture
 def source(tmp_path):
     folder = tmp_path / "source"

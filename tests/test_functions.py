@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from larder.functions import names, numbers, tags, text, times
+from larder.functions import barcodes, names, numbers, quantities, tags, text, times
 from tests.support import frame, settings
 
 
@@ -102,3 +102,17 @@ def test_columns_are_found_by_their_exact_name(spark):
     odd_names = ["a.b", "c-d", "e`f", "g h", "select", "1"]
     rows = spark.range(1).select(*map(F.lit, odd_names)).toDF(*odd_names)
     assert list(rows.select(*names.columns(odd_names)).first()) == odd_names
+
+
+def test_barcodes_need_a_standard_length_and_a_right_check_digit(spark):
+    cases = dict.fromkeys(["20123451", "212345678909", "2123456789010", "02123456789010"], "valid")
+    cases |= {"2123456789011": "bad_check_digit", "2213456789010": "bad_check_digit", "123": "odd_length"}
+    cases |= {"2123456789010 ": "not_digits", "١٢٣٤٥٦٧٠": "not_digits", "N/A": "missing", None: "missing"}
+    check(spark, barcodes.barcode_status, cases)
+
+
+@pytest.mark.usefixtures("any_sql_mode")
+def test_quantities_become_grams_or_millilitres_and_doubtful_ones_null(spark):
+    readable = {"30g": 30, "1,5 L": 1500, "0.25 kg": 250, "6 x 33cl": 1980, "1 cup (240 ml)": 240, "500 mg": 0.5}
+    unreadable = [None, "", "n/a", "12", "2 large", "8 oz", "1,000 g", "1/2 l", "-5 g", "1.2.3 g"]
+    check(spark, quantities.parse_quantity, readable | dict.fromkeys(unreadable))

@@ -120,13 +120,39 @@ def test_a_refresh_cleans_only_the_new_loads_and_equals_a_full_one(spark, lakeho
     assert lakehouse.refresh_silver(full=True).n_updated == 4 and revisions(lakehouse.silver) == expected
 
 
-def test_after_a_backfill_all_of_bronze_is_cleaned_so_that_late_rows_do_not_win(spark, lakehouse):
+def test_late_rows_from_a_backfill_do_not_replace_newer_ones(spark, lakehouse):
     lakehouse.refresh(raw_frame(spark, raw("1", 10)))
     lakehouse.bronze.backfill(raw_frame(spark, raw("1", 5), raw("2", 5)))
     lakehouse.refresh_silver()
     assert revisions(lakehouse.silver) == [("1", 10), ("2", 5)]
 
 
+def test_a_silver_row_from_elsewhere_gives_way_to_a_backfilled_one(spark, lakehouse):
+    lakehouse.silver.upsert(silver_frame(spark, product("2", 99), product("3", 99)))
+    lakehouse.refresh(raw_frame(spark, raw("1", 10)))
+    lakehouse.bronze.backfill(raw_frame(spark, raw("1", 5), raw("2", 5)))
+    lakehouse.refresh_silver()
+    assert revisions(lakehouse.silver) == [("1", 10), ("2", 5), ("3", 99)]
+
+
+def test_a_time_in_milliseconds_is_held_back_so_that_the_next_dump_still_loads(lakehouse, tmp_path):
+    (tmp_path / "monday.tsv").write_text(dump_text(raw("1", 1_700_000_000), raw("2", 1_700_000_000_000)))
+    (tmp_path / "friday.tsv").write_text(dump_text(raw("3", 1_700_000_500)))
+    for name in ("monday.tsv", "friday.tsv"):
+        lakehouse.run(tmp_path / name, hold_future=True)
+    assert tuples(lakehouse.silver.read(), "code") == [("1",), ("3",)]
+    assert tuples(lakehouse.held_back.read(lakehouse.held_back.version(0)), "code") == [("2",)]
+
+
+def test_restoring_bronze_brings_its_mark_back_down(spark, lakehouse):
+    bronze = lakehouse.bronze
+    for time in (10, 10_000):
+        bronze.load(raw_frame(spark, raw("1", time)))
+    bronze.restore(0)
+    bronze.load(raw_frame(spark, raw("2", 10), raw("3", 11)))
+    assert revisions(bronze) == [("1", "10"), ("3", "11")]
+
+
 def test_running_a_delivery_again_parses_and_changes_nothing(spark, lakehouse, tmp_path):
     (tmp_path / "dump.tsv").write_text(dump_text(raw("1", 5), raw("1", 6), raw("2", 7)))
     first, second = (tuples(run(spark, tmp_path / "dump.tsv", lakehouse.root)) for _ in range(2))

@@ -40,6 +40,15 @@ def test_every_version_stays_readable_and_is_recorded(table, numbers):
     ]
 
 
+def test_restoring_adds_a_version_and_copies_nothing(table, numbers):
+    first = table.append(numbers(1, 2))
+    table.overwrite(numbers(3))
+    restored = table.restore(0)
+    assert (restored.version_no, restored.n_inserted, restored.n_deleted) == (2, 2, 1)
+    assert set(table.read().inputFiles()) == set(table.read(first).inputFiles())
+    assert tuples(table.read(table.version(1))) == [(3,)]
+
+
 def test_append_leaves_stored_files_alone_and_checks_the_schema(table, numbers):
     table.append(numbers(1))
     files = set(table.read().inputFiles())
