@@ -1,5 +1,6 @@
 """Building small DataFrames and comparing results."""
 
+import importlib.util
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.cli import Job
 from larder.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from larder.schema import BRONZE_SCHEMA, HEADER_SPELLINGS, PRODUCT_COLUMNS, SILVER_SCHEMA
 from larder.sources.catalogue import TABLES, table_path
@@ -100,6 +102,14 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def statement_of(job: Job) -> str | None:
+    """The DuckDB statement that stands beside a ready-made job, if it has one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

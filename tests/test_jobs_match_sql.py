@@ -1,20 +1,9 @@
 """Every job with one right answer returns what its DuckDB statement returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from larder.cli import Job, ready_made_jobs
-from tests.support import assert_same_table, run_sql
-
-
-def statement_of(job: Job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
-
+from larder.cli import ready_made_jobs
+from tests.support import assert_same_table, run_sql, statement_of
 
 JOBS_WITH_SQL = {name: job for name, job in ready_made_jobs().items() if statement_of(job)}
 
