@@ -1,6 +1,7 @@
 """An analyst's first look at a wide dump, before any rule is fixed."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,5 +97,6 @@ def _is_plausible() -> Column:
     return clean.has_values(IDENTITY_COLUMNS) & clean.in_bounds(NUTRIENT_BOUNDS)
 
 
+@cache
 def _is_clean() -> Column:
     return _is_plausible() & clean.has_details(DETAIL_COLUMNS)

@@ -6,29 +6,30 @@ in the column to its left votes for a slide, and one that is at home only in its
 against. A row is repaired from the column on at which the votes add up best.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.names import columns
-from larder.functions.text import null_if_missing
-from larder.operators.columns import computed_once
+from larder.functions.names import applied, columns
+from larder.functions.text import is_missing
 from larder.schema import NAME, PRODUCT_COLUMNS
-from larder.sources.scratch import materialize
 
 # Fields slide within these columns. The code and the time before them identify the row and are never touched.
 MOVABLE_COLUMNS = PRODUCT_COLUMNS[PRODUCT_COLUMNS.index(NAME) :]
 
-# A kind is at home in a column where it fills this share of all rows, which also bounds the number of kinds,
+# A kind is known if it fills this share of all rows, and this many, in some column. That bounds the number of kinds.
 _COMMON_SHARE = 1 / 5_000
-# and where it has at least this share of its count in its commonest column.
-_HOME_SHARE = 0.2
+_COMMON_ROWS = 10
+# It is at home wherever it has this share of that count, so junk that is typed everywhere never looks slid.
+_HOME_SHARE = 0.1
 # A repair that overwrites a value needs more than a single vote.
 _OVERWRITE_PENALTY = 0.5
 
-_NUMBER = 0
+_MISSING, _NUMBER = 0, 1
 
 
 def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS) -> DataFrame:
@@ -38,15 +39,9 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
     is lost, so a repaired row has null in the last. Rows that are in order have a null ``repaired_from``.
     """
     fields, first = columns(names), F.col("_first_restored")
-    rows = dump.withColumn("_kinds", F.transform(F.array(*fields), _kind))
-    # At most 1 / _COMMON_SHARE hashes per column, however large the dump is.
-    homes = F.broadcast(materialize(_learn_homes(dump, fields)))
-    for place in range(1, len(fields)):
-        keyed = rows.withColumn("_kind", F.get("_kinds", place))
-        rows = keyed.join(homes.toDF("_kind", f"_homes{place}"), "_kind", "left")
-    rows = rows.withColumn("_votes", F.array(*(_vote(fields, place) for place in range(1, len(fields)))))
-    rows = computed_once(rows, {"_first_restored": F.when(F.array_contains("_votes", 1), _best_start(fields))})
-
+    find_start = _slide_finder(_learn_homes(dump, fields).toArrow(), len(fields))
+    kinds, hashes = F.array(*(applied(_kind, name) for name in names)), F.array(*map(F.xxhash64, fields))
+    rows = dump.withColumn("_first_restored", find_start(kinds, hashes))
     moved = {
         name: F.when(first <= place, successor).otherwise(fields[place])
         for place, (name, successor) in enumerate(zip(names, [*fields[1:], F.lit(None)]))
@@ -56,43 +51,46 @@ def repair_shifted_rows(dump: DataFrame, names: Sequence[str] = MOVABLE_COLUMNS)
 
 
 def _kind(text: Column) -> Column:
-    """The hash of a value's first list item, or the one kind of all numbers; null for a missing value."""
+    """The hash of a value's first list item; all missing values are one kind, and so are all numbers."""
     first_item = F.trim(F.substring_index(text, ",", 1))
-    is_number = F.contains(F.lit("0123456789+-."), F.substring(first_item, 1, 1))
-    kind = F.when(is_number, _NUMBER).otherwise(F.xxhash64(first_item))
-    return F.when(F.isnotnull(null_if_missing(first_item)), kind)
+    is_number = F.contains(F.lit("0123456789+-."), F.substring(F.ltrim(text), 1, 1))
+    return F.when(is_missing(text), _MISSING).when(is_number, _NUMBER).otherwise(F.xxhash64(first_item))
 
 
 def _learn_homes(dump: DataFrame, fields: Sequence[Column]) -> DataFrame:
-    """Per common ``kind``, the places of the columns in which it is at home."""
-    count = F.col("count")
+    """Each known ``kind`` and each ``place`` at which it is at home. Their number does not grow with the dump."""
+    count, greatest = F.col("count"), F.col("greatest_count")
+    common = max(_COMMON_ROWS, dump.count() * _COMMON_SHARE)
     return (
         dump.select(F.posexplode(F.array(*fields)).alias("place", "value"))
         .groupBy(_kind(F.col("value")).alias("kind"), "place")
         .count()
-        .where(count >= max(2, math.ceil(dump.count() * _COMMON_SHARE)))
+        .where(count >= _HOME_SHARE * common)
         .withColumn("greatest_count", F.max(count).over(Window.partitionBy("kind")))
-        .where(count >= _HOME_SHARE * F.col("greatest_count"))
-        .groupBy("kind")
-        .agg(F.collect_list("place").alias("homes"))
+        .where((greatest >= common) & (count >= _HOME_SHARE * greatest))
+        .select("kind", "place")
     )
 
 
-def _vote(fields: Sequence[Column], place: int) -> Column:
-    """1 if the field at ``place`` looks slid, -1 if it looks in order, else 0."""
-    fits_here, fits_left = (F.array_contains(f"_homes{place}", own) for own in (place, place - 1))
-    repeats_left = (F.get("_kinds", place) != _NUMBER) & (fields[place] == fields[place - 1])
-    return F.when(fits_here & fits_left, 0).when(fits_here, -1).when(fits_left | repeats_left, 1).otherwise(0)
-
-
-def _best_start(fields: Sequence[Column]) -> Column:
-    """The place from which on restoring every field from its right neighbour has the most support, if it has enough."""
-    values = F.array(*fields)
-
-    def support(_: Column, place: Column) -> Column:
-        votes = F.aggregate(F.slice("_votes", place + 1, len(fields)), F.lit(0), lambda so_far, vote: so_far + vote)
-        overwrites = F.isnotnull(F.get("_kinds", place)) & ~F.equal_null(F.get(values, place), F.get(values, place + 1))
-        return votes - F.when(overwrites, _OVERWRITE_PENALTY).otherwise(0)
-
-    scores = F.transform("_votes", support)
-    return F.when(F.array_max(scores) >= 1, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+def _slide_finder(homes: pa.Table, n_fields: int) -> Callable[[Column, Column], Column]:
+    """A function of a row's kinds and value hashes that gives the first place to restore, or null."""
+    known = pc.unique(homes["kind"])
+    # The last row stands for the kinds that are not known.
+    at_home = np.zeros((len(known) + 1, n_fields), np.int8)
+    at_home[pc.index_in(homes["kind"], known).to_numpy(), homes["place"].to_numpy()] = 1
+    places = np.arange(1, n_fields)
+
+    @F.arrow_udf("int")
+    def find_start(row_kinds: pa.Array, row_hashes: pa.Array) -> pa.Array:
+        flat = row_kinds.flatten(), row_hashes.flatten(), pc.index_in(row_kinds.flatten(), known).fill_null(-1)
+        kinds, hashes, entries = (values.to_numpy().reshape(-1, n_fields) for values in flat)
+        fits_here, fits_left = at_home[entries[:, 1:], places], at_home[entries[:, 1:], places - 1]
+        is_present, equals_left = kinds != _MISSING, hashes[:, 1:] == hashes[:, :-1]
+        is_doubled = equals_left & (kinds[:, 1:] != _NUMBER)
+        votes = is_present[:, 1:] * np.where(fits_here, fits_left - 1, fits_left | is_doubled)
+        overwrites = is_present[:, :-1] & ~equals_left
+        # From right to left, so that of equally good repairs the shortest is found.
+        support = np.cumsum(votes[:, ::-1], axis=1) - _OVERWRITE_PENALTY * overwrites[:, ::-1]
+        return pa.array(n_fields - 2 - support.argmax(axis=1), pa.int32(), mask=support.max(axis=1) < 1)
+
+    return find_start

@@ -14,10 +14,12 @@ from larder.analytics import explore
 from larder.layers.bronze import modified_seconds
 from larder.layers.lakehouse import Lakehouse
 from larder.operators import profile
-from larder.schema import BRANDS, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, HEADER_SPELLINGS
+from larder.schema import BRANDS, BRONZE_SCHEMA, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, HEADER_SPELLINGS
 from larder.session import get_session
 from larder.sources.scratch import materialize
 from larder.sources.tsv import SOURCE_FILE, read_dump
+from larder.streaming.ingest import files_to_bronze
+from larder.streaming.sinks import Progress
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,6 +44,15 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args, {"Refused files": lakehouse.cache_of(args.source).refused_files(), "History": _history(lakehouse)})
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take each new file in the folder SOURCE to bronze and silver exactly once, late revisions included."""
+    lakehouse = Lakehouse(spark, args.lakehouse)
+    lakehouse.bronze.create_if_absent(BRONZE_SCHEMA)
+    progress = Progress(lakehouse.folder_for("progress", args.source), args.every)
+    files_to_bronze(args.source, lakehouse.bronze, progress, lakehouse.refresh_silver).awaitTermination()
+    _show(args, {"History": _history(lakehouse)})
+
+
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the gold tables from silver."""
     Lakehouse(spark, args.lakehouse).publish_gold(args.database)
@@ -131,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run_parser = command("run", run, "source", "lakehouse")
     run_parser.add_argument("--hold-future", action="store_true", help="keep rows dated in the future out of bronze")
+    watch_parser = command("watch", watch, "source", "lakehouse")
+    watch_parser.add_argument("--every", help='keep running and look at this interval, such as "5 minutes"')
     command("gold", gold, "lakehouse").add_argument("--database", help="catalog database in which to create views")
     command("backfill", backfill, "source", "lakehouse")
     command("compact", compact, "lakehouse")

@@ -1,6 +1,7 @@
 """Columns by their exact names. Dump headers hold dots and hyphens, which Spark would otherwise read as syntax."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +20,9 @@ def column(name: str) -> Column:
 def columns(names: Iterable[str]) -> list[Column]:
     """The columns called exactly ``names``."""
     return [column(name) for name in names]
+
+
+@lru_cache(maxsize=4_096)
+def applied(function: Callable[..., Column], name: str, *arguments: Hashable) -> Column:
+    """``function`` of the column ``name``, built only once: each expression takes dozens of calls to the JVM."""
+    return function(column(name), *arguments)

@@ -5,11 +5,13 @@ are split by :func:`to_silver`, once the rows to be stored are known.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.logic import all_of
+from larder.functions.names import applied
 from larder.functions.tags import strip_tags
 from larder.operators import clean
 from larder.operators.columns import computed_once, require_columns, text_columns, where_computed
@@ -47,12 +49,14 @@ def checks() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid() -> Column:
     """Whether a typed row passes all :func:`checks`. Never null."""
     # A row with a time is never all null.
     return all_of(check for reason, check in checks().items() if reason != "all_null")
 
 
+@cache
 def rejection_reason() -> Column:
     """The first of the :func:`checks` that a typed row fails; null for a valid row."""
     return F.coalesce(*(F.when(~check, reason) for reason, check in checks().items()))
@@ -118,7 +122,7 @@ def _passing(raw: DataFrame) -> DataFrame:
 
 
 def _tidied(rows: DataFrame) -> DataFrame:
-    return rows.transform(clean.restrict_values, GRADE, GRADES).withColumn(TAGS, strip_tags(F.col(TAGS)))
+    return rows.transform(clean.restrict_values, GRADE, GRADES).withColumn(TAGS, applied(strip_tags, TAGS))
 
 
 def _tag_text(rows: DataFrame) -> Column:

@@ -36,7 +36,7 @@ def brand_profile(silver: DataFrame, min_products: int = 3) -> DataFrame:
         .where(F.col("n_products") >= min_products)
     )
     # Six decimals keep the rank independent of the order in which Spark adds the values.
-    best_first = [F.isnull("avg_sugars"), F.round("avg_sugars", 6), BRANDS, COUNTRIES]
+    best_first = [F.round("avg_sugars", 6).asc_nulls_last(), BRANDS, COUNTRIES]
     return number_rows(profiles, best_first, "rank_no")
 
 

@@ -18,6 +18,9 @@ from larder.sources.cache import DumpCache
 from larder.sources.files import Location
 from larder.sources.tables import Version, VersionedTable
 
+# For a load of up to this share of silver's rows, scanning silver twice costs less than shuffling it whole.
+_SMALL_LOAD_SHARE = 0.25
+
 
 class Lakehouse:
     """All tables under one folder. The object holds no state, so a new one resumes where a stopped one left off."""
@@ -38,10 +41,13 @@ class Lakehouse:
         """A further table beside the layers, such as the quarantine."""
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
+    def folder_for(self, purpose: str, source: str) -> str:
+        """Where the lakehouse keeps what belongs to one source, such as its cache or a stream's progress."""
+        return f"{self.root}/{purpose}/{sha256(str(Location(self.spark, source)).encode()).hexdigest()[:16]}"
+
     def cache_of(self, source: str) -> DumpCache:
         """The columnar cache that belongs to a source folder."""
-        name = sha256(str(Location(self.spark, source)).encode()).hexdigest()[:16]
-        return DumpCache(self.spark, f"{self.root}/cache/{name}")
+        return DumpCache(self.spark, self.folder_for("cache", source))
 
     def run(self, source: str, hold_future: bool = False) -> None:
         """Cache the dump files in the folder ``source`` and :meth:`refresh` from that cache.
@@ -127,7 +133,8 @@ class Lakehouse:
         notes |= {"bronze_version": bronze.version_no, "mirrors_bronze": is_mirror}
         if unseen is not None and self.bronze.only_rose(seen, bronze):
             # Rows above the mark beat all earlier revisions of their code.
-            return self.silver.stage_upsert(one_per_code(unseen), **notes)
+            is_small_load = bronze.n_rows - seen.n_rows <= _SMALL_LOAD_SHARE * silver.n_rows
+            return self.silver.stage_upsert(one_per_code(unseen), few_codes=unseen if is_small_load else None, **notes)
         if unseen is not None and is_mirror:
             return self.silver.stage_best(valid_revisions(unseen), **notes)
         return self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)), **notes)

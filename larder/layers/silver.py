@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from larder.layers.cleaning import best_revision, to_silver, with_tags_joined
 from larder.operators.columns import require_columns
-from larder.operators.merge import ACTION, AMBIGUOUS_SOURCE, INSERTED, KEPT, UPDATED, ReplaceRule, merge_rows
+from larder.operators.merge import (
+    ACTION,
+    AMBIGUOUS_SOURCE,
+    INSERTED,
+    KEPT,
+    UPDATED,
+    ReplaceRule,
+    merge_rows,
+    split_untouched,
+)
 from larder.operators.skew import absent_keys, find_hot_keys
 from larder.schema import CODE, MODIFIED, SILVER_COLUMNS, STATE_COLUMNS
 from larder.sources.tables import Version, VersionedTable
@@ -61,15 +70,27 @@ class SilverTable(VersionedTable):
         return self.publish(self.stage_upsert(revisions, replace_if, remember, **notes))
 
     def stage_upsert(
-        self, revisions: DataFrame, replace_if: ReplaceRule | None = None, remember: Sequence[str] = (), **notes: Any
+        self,
+        revisions: DataFrame,
+        replace_if: ReplaceRule | None = None,
+        remember: Sequence[str] = (),
+        few_codes: DataFrame | None = None,
+        **notes: Any,
     ) -> Version:
-        """:meth:`upsert`, written but not yet published."""
+        """:meth:`upsert`, written but not yet published.
+
+        If ``revisions`` touch a small part of the table, pass as ``few_codes`` any cheap table that has
+        all their codes. The stored rows of other codes are then copied without being shuffled.
+        """
         source, base = to_silver(revisions), self.latest()
         if base is None:
             return self.stage(source, None, "create", notes=notes)
-        target = self.read(base)
-        is_hot = find_hot_keys(target, [CODE], base.n_rows)
+        stored = self.read(base)
+        target, untouched = (stored, None) if few_codes is None else split_untouched(stored, few_codes, CODE)
+        is_hot = find_hot_keys(stored, [CODE], base.n_rows)
         merged = merge_rows(target, source, CODE, replace_if=replace_if, remember=remember, is_hot=is_hot)
+        if untouched is not None:
+            merged = merged.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True)
         audit = [name for name in merged.columns if name not in SILVER_COLUMNS]
         counts = {f"n_{action}": F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED)}
         try:

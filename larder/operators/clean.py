@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.logic import all_of, any_of, count_true
-from larder.functions.names import column, columns
+from larder.functions.names import applied, column, columns
 from larder.functions.numbers import parse_double, parse_long, rounded_share, within
 from larder.functions.tags import parse_tags
 from larder.functions.text import null_if_missing, one_of
@@ -22,7 +22,7 @@ _WIDTH_THAT_HIDES_ONE_VALUE = 200
 
 def normalize_missing(rows: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Turn the placeholder ``words`` into null in every text column. Other values stay exactly as given."""
-    return rows.withColumns({name: null_if_missing(column(name), words) for name in text_columns(rows)})
+    return rows.withColumns({name: applied(null_if_missing, name, tuple(words)) for name in text_columns(rows)})
 
 
 def cast_numbers(rows: DataFrame, longs: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +39,8 @@ def _numbers(rows: DataFrame, longs: Sequence[str], doubles: Sequence[str]) -> d
     parsers = dict.fromkeys(longs, parse_long) | dict.fromkeys(doubles, parse_double)
     texts = set(text_columns(rows))
     return {
-        name: parse(column(name) if name in texts else column(name).cast("string")) for name, parse in parsers.items()
+        name: applied(parse, name) if name in texts else parse(column(name).cast("string"))
+        for name, parse in parsers.items()
     }
 
 
@@ -73,7 +74,7 @@ def drop_empty_rows(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
 def in_bounds(bounds: Bounds) -> Column:
     """Whether each bounded column is null or within its bounds, ends included. NaN is out of bounds."""
-    return all_of(within(column(name), low, high) for name, (low, high) in bounds.items())
+    return all_of(applied(within, name, low, high) for name, (low, high) in bounds.items())
 
 
 def drop_outliers(rows: DataFrame, bounds: Bounds) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.names import column
 from larder.operators.columns import require_columns
-from larder.operators.skew import salted_join
+from larder.operators.skew import Lookup, salted_join
 
 ACTION = "merge_action"
 PREVIOUS = "previous"
@@ -61,3 +61,18 @@ def merge_rows(
         .withColumn("_row", F.when(F.col(ACTION) == KEPT, stored).otherwise(incoming))
         .select("_row.*", *audit)
     )
+
+
+def split_untouched(target: DataFrame, incoming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``target`` that the keys in ``incoming`` may match, and those that they cannot.
+
+    Only the former need to be shuffled for a merge. If even the hashes of the keys are too many
+    to broadcast, all rows count as possible matches.
+    """
+    key_hash = F.xxhash64(column(key))
+    hashes = Lookup.of(incoming.select(key_hash.alias("_hash")).distinct())
+    if not hashes.is_small:
+        return target, target.limit(0)
+    hashed = target.withColumn("_hash", key_hash)
+    matched, unmatched = (hashes.join_to(hashed, ["_hash"], how).drop("_hash") for how in ("semi", "anti"))
+    return matched, unmatched

@@ -135,6 +135,13 @@ def split_by_heat(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ascending ``order`` without passing them through one task."""
-    blocks = cut_into_blocks(rows.withColumn("_position", F.struct(*order)), [], ["_position"])
-    return over_ordered(blocks, [], ["_position"], **{name: RunningSum(F.lit(1))}).drop(BLOCK, "_position")
+    """Number all rows from 1 in ``order`` without passing them through one task.
+
+    Each sorted block numbers its own rows. One shift per block, which is broadcast, then closes the gaps.
+    """
+    numbers = {name: F.monotonically_increasing_id(), BLOCK: F.spark_partition_id()}
+    blocks = materialize(rows.orderBy(*order).withColumns(numbers))
+    last_number = RunningSum(F.count("*")).over(Window.orderBy(BLOCK))
+    shifts = blocks.groupBy(BLOCK).agg((last_number - F.max(name)).alias("_shift"))
+    shifted = blocks.join(F.broadcast(shifts), BLOCK).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(BLOCK, "_shift")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.names import column
+from larder.functions.names import applied, column
 from larder.functions.numbers import rounded_share
 from larder.functions.text import null_if_missing
 from larder.functions.times import on_calendar, utc_text, utc_year
@@ -36,7 +36,7 @@ def missing_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()
     texts, n_rows = set(text_columns(rows)), F.count("*")
 
     def n_missing(name: str) -> Column:
-        return n_rows - F.count(null_if_missing(column(name)) if name in texts else column(name))
+        return n_rows - F.count(applied(null_if_missing, name) if name in texts else column(name))
 
     return summarize_columns(rows, names, by, n_rows=lambda name: n_rows, n_missing=n_missing)
 

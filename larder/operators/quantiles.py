@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.names import column, columns
-from larder.operators.ordered import RunningSum, Total, cut_into_blocks, over_ordered
+from larder.operators.columns import union_all
+from larder.operators.ordered import RunningSum, Total, over_ordered, split_by_heat
+from larder.operators.skew import find_hot_keys
+from larder.sources.scratch import materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often (``n_rows``) each non-null ``value`` occurs per key, stored in ordered blocks."""
+    """How often (``n_rows``) each non-null ``value`` occurs per key, as a stored table."""
     present = rows.where(F.isnotnull(column(value)))
-    return cut_into_blocks(present.groupBy(*columns([*keys, value])).agg(F.count("*").alias("n_rows")), keys, [value])
+    return materialize(present.groupBy(*columns([*keys, value])).agg(F.count("*").alias("n_rows")))
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, Fraction]) -> DataFrame:
@@ -21,14 +24,17 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, levels:
 
     The quantile at level p of n values is the one at place ceil(p * n) in ascending order; nothing
     is interpolated. Spark's own exact percentiles hold all values of a group in one buffer. This
-    takes running counts over blocks instead, so a group never has to fit into a task.
+    takes running counts instead, over several blocks for a key with many different values.
     """
 
     def quantile(level: Fraction) -> Column:
         has_reached_level = F.col("_place") * level.denominator >= F.col("_n") * level.numerator
         return F.min(F.when(has_reached_level, column(value)))
 
-    placed = over_ordered(counts, keys, [value], _place=RunningSum(F.col("n_rows")), _n=Total(F.col("n_rows")))
-    return placed.groupBy(*columns(keys)).agg(
-        F.max("_n").alias("n_values"), *(quantile(level).alias(name) for name, level in levels.items())
-    )
+    def quantiles(part: DataFrame) -> DataFrame:
+        placed = over_ordered(part, keys, [value], _place=RunningSum(F.col("n_rows")), _n=Total(F.col("n_rows")))
+        return placed.groupBy(*columns(keys)).agg(
+            F.max("_n").alias("n_values"), *(quantile(level).alias(name) for name, level in levels.items())
+        )
+
+    return union_all(map(quantiles, split_by_heat(counts, keys, [value], find_hot_keys(counts, keys))))

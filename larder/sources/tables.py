@@ -58,6 +58,11 @@ class Version:
     stream_batches: dict[str, int] = field(default_factory=dict)
     committed_at: str = ""
 
+    @property
+    def struct_type(self) -> StructType:
+        """The stored columns and their types."""
+        return StructType.fromJson(self.schema)
+
 
 class VersionedTable:
     """A table at ``path``, on any file system that Spark can reach."""
@@ -110,7 +115,7 @@ class VersionedTable:
 
     def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
         """The stored rows in some of a version's folders."""
-        schema = StructType.fromJson(version.schema)
+        schema = version.struct_type
         reader = self.spark.read.schema(schema)
         if version.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
@@ -224,7 +229,7 @@ class VersionedTable:
 
     def _fit(self, rows: DataFrame, version: Version) -> DataFrame:
         """``rows`` in the column order of ``version``; they must have exactly its columns and types."""
-        stored = StructType.fromJson(version.schema)
+        stored = version.struct_type
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
             raise ValueError(f"cannot append {rows.schema.simpleString()} to {stored.simpleString()} at {self.path}")
         return require_columns(rows, stored.fieldNames())

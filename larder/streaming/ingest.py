@@ -1,7 +1,6 @@
 """Streams on the way into bronze."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from larder.functions.text import is_missing
 from larder.layers.bronze import BronzeTable, modified_seconds, stamped
 from larder.operators.columns import computed_once
 from larder.schema import BRONZE_SCHEMA, CODE, MODIFIED
+from larder.session import unless_set
 from larder.sources.cache import read_products
 from larder.sources.tsv import SOURCE_FILE
 from larder.streaming.sinks import Batch, Progress, for_each_batch
@@ -21,7 +21,6 @@ from larder.streaming.sinks import Batch, Progress, for_each_batch
 _WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -37,11 +36,15 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.readStream.schema(schema).options(**_WATCH_OPTIONS).parquet(str(folder))
 
 
-def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress) -> StreamingQuery:
-    """Append each dump file that lands in ``source`` to ``bronze`` exactly once, with its ``source_file``.
+def files_to_bronze(
+    source: str, bronze: BronzeTable, progress: Progress, after_load: Callable[[], object] | None = None
+) -> StreamingQuery:
+    """Append each dump file that lands in ``source`` to ``bronze`` exactly once.
 
     No mark applies. The stream tracks which files are new, and each batch of them is read as any
     dump is, so every file is checked against its own header and refused files are only logged.
+    A table that the stream creates also records each row's ``source_file``. ``after_load`` runs after
+    every batch, and again if the stream stopped before it was done.
     """
     spark = bronze.spark
     bronze.create_if_absent(StructType([StructField(SOURCE_FILE, StringType()), *BRONZE_SCHEMA]))
@@ -51,12 +54,13 @@ def files_to_bronze(source: str, bronze: BronzeTable, progress: Progress) -> Str
     def load(files: DataFrame, batch: Batch) -> None:
         base = bronze.current()
         if not batch.is_in(base):
-            dump = read_products(spark, source, only=[row[SOURCE_FILE] for row in files.collect()])
-            batch.publish(bronze, bronze.stage_append(stamped(dump.records), base))
+            records = read_products(spark, source, only=[row[SOURCE_FILE] for row in files.collect()]).records
+            rows = records if SOURCE_FILE in base.struct_type.fieldNames() else records.drop(SOURCE_FILE)
+            batch.publish(bronze, bronze.stage_append(stamped(rows), base))
+        if after_load:
+            after_load()
 
-    # Left alone, Spark starts one task per file just to look up the sizes of a batch's files.
-    with _defaults(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
-        return for_each_batch(arrivals.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), progress, load)
+    return for_each_batch(arrivals.select(F.col("_metadata.file_path").alias(SOURCE_FILE)), progress, load)
 
 
 def unique_revisions(raw: DataFrame, output: str, progress: Progress) -> StreamingQuery:
@@ -76,18 +80,6 @@ def unique_revisions(raw: DataFrame, output: str, progress: Progress) -> Streami
 
     dated = computed_once(raw.where(~is_missing(F.col(CODE))), {MODIFIED: modified_seconds()})
     revisions = dated.where(F.isnotnull(MODIFIED)).mapInArrow(thin, dated.schema).dropDuplicates(keys)
-    with _defaults(raw.sparkSession, _STATE_ON_DISK):
+    # A stream copies the settings when it starts.
+    with unless_set(raw.sparkSession, _STATE_ON_DISK):
         return progress.writer(revisions).format("parquet").start(str(output))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset. A stream copies the settings when it starts."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

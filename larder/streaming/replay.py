@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.session import FEW_LISTING_TASKS, unless_set
 from larder.sources.archive import unpack_files
 from larder.sources.files import Location
 from larder.sources.scratch import scratch_path
@@ -31,8 +32,9 @@ def replay_files(archive: DataFrame, start: Callable[[str, Progress], StreamingQ
     """Like :func:`replay_table` for an archive of dump files; ``start`` gets the folder in which they land."""
     spark, workspace = archive.sparkSession, scratch_path(archive.sparkSession, "replay")
     unpack_files(archive, f"{workspace}/held", _any_delivery())
-    for watched in _deliver(spark, workspace):
-        start(watched, Progress(f"{workspace}/checkpoint")).awaitTermination()
+    with unless_set(spark, FEW_LISTING_TASKS):
+        for watched in _deliver(spark, workspace):
+            start(watched, Progress(f"{workspace}/checkpoint")).awaitTermination()
 
 
 def _any_delivery() -> Column:

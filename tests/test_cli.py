@@ -15,6 +15,18 @@ def test_a_week_of_operations(spark, tmp_path, capsys):
     assert tuples(Lakehouse(spark, root).silver.read(), "code") == [("1",)]
 
 
+def test_watching_a_folder_beside_the_weekly_run_brings_in_late_revisions_once(spark, tmp_path):
+    root, landing = str(tmp_path / "lakehouse"), tmp_path / "landing"
+    landing.mkdir()
+    (tmp_path / "weekly.tsv").write_text(dump_text(raw("1", 50)))
+    (landing / "edits.tsv").write_text(dump_text(raw("1", 40), raw("2", 40)))
+    for command in (["run", str(tmp_path / "weekly.tsv")], ["watch", str(landing)], ["watch", str(landing)]):
+        main([*command, root])
+    lakehouse = Lakehouse(spark, root)
+    assert tuples(lakehouse.silver.read(), "code", "last_modified_t") == [("1", 50), ("2", 40)]
+    assert lakehouse.bronze.current().n_rows == 3
+
+
 def test_exploring_a_file(spark, tmp_path, capsys):
     (tmp_path / "dump.tsv").write_text(dump_text(raw("1", 1_710_003_900, ingredients_tags="en:oat,en:fig")))
     main(["explore", str(tmp_path / "dump.tsv")])

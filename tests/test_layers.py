@@ -5,8 +5,9 @@ from larder.layers.cleaning import newest_revisions, one_per_code
 from larder.layers.lakehouse import Lakehouse, run
 from larder.layers.silver import AmbiguousMergeError, if_newer
 from larder.operators.columns import MissingColumnsError
+from larder.operators.skew import BROADCAST_BYTES_SETTING
 from larder.schema import BRONZE_SCHEMA, SILVER_SCHEMA
-from tests.support import dump_text, product, raw, raw_frame, silver_frame, tuples
+from tests.support import dump_text, product, raw, raw_frame, settings, silver_frame, tuples
 
 
 @pytest.fixture
@@ -120,6 +121,18 @@ def test_a_refresh_cleans_only_the_new_loads_and_equals_a_full_one(spark, lakeho
     assert lakehouse.refresh_silver(full=True).n_updated == 4 and revisions(lakehouse.silver) == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10_000, -1], ids=["keys broadcast", "too many keys"])
+def test_a_small_load_into_a_skewed_silver_equals_a_full_refresh(spark, lakehouse, as_if_large, broadcast_bytes):
+    copies = [product("hot")] * 30 + [product("also hot")] * 30
+    lakehouse.silver.upsert(silver_frame(spark, *copies, *(product(str(n)) for n in range(30))))
+    lakehouse.refresh(raw_frame(spark, raw("1", 10)))
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        lakehouse.refresh(raw_frame(spark, raw("hot", 20), raw("2", 20), raw("3", 20, None), raw("new", 20)))
+    merge = lakehouse.silver.current()
+    assert (merge.n_updated, merge.n_inserted, merge.n_rows) == (31, 1, 91)
+    assert tuples(lakehouse.silver.read(merge)) == tuples(lakehouse.silver.read(lakehouse.refresh_silver(full=True)))
+
+
 def test_late_rows_from_a_backfill_do_not_replace_newer_ones(spark, lakehouse):
     lakehouse.refresh(raw_frame(spark, raw("1", 10)))
     lakehouse.bronze.backfill(raw_frame(spark, raw("1", 5), raw("2", 5)))

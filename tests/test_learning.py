@@ -12,7 +12,7 @@ from larder.analytics.repair import MOVABLE_COLUMNS, repair_shifted_rows
 from larder.analytics.synonyms import learn_synonyms
 from larder.schema import NUTRIENTS
 from larder.sources.catalogue import bronze_products, product_dump, silver_products
-from tests.support import product, silver_frame, tuples
+from tests.support import product, raw, raw_frame, silver_frame, tuples
 
 IS_TEST_CODE = "right(code, 1) IN ('0', '5')"
 
@@ -105,3 +105,13 @@ def test_repair_undoes_a_hidden_slide_and_spares_the_other_rows(spark, sample_di
     outcomes = Counter((row.slid, tuple(row[name] for name in restorable) == tuple(row.truth)) for row in rows)
     assert outcomes[False, False] == 0
     assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False]) > 10
+
+
+def test_repair_ignores_junk_that_is_typed_everywhere_and_moves_no_more_than_it_must(spark):
+    # Junk and a slid row, made up for the test.
+    sound = [raw(str(n), 1, countries_en="North", nutriscore_grade="a") for n in range(50)]
+    junk = [raw("junk", 1, **{name: "traces"}) for name in ["fat_100g"] * 10 + ["saturated_fat_100g"]]
+    slid = raw("slid", 1, None, brands="Rare", categories_en="Rare", nutriscore_grade="North", ingredients_tags="a")
+    repaired = repair_shifted_rows(raw_frame(spark, *sound, *junk, slid)).where("repaired_from IS NOT NULL")
+    shown = ("code", "product_name", "brands", "categories_en", "countries_en", "nutriscore_grade")
+    assert tuples(repaired, *shown) == [("slid", None, "Rare", None, "North", "a")]
