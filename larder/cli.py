@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from larder.analytics import explore
 from larder.layers.bronze import modified_seconds
 from larder.layers.lakehouse import Lakehouse
 from larder.operators import profile
+from larder.operators.columns import MissingColumnsError
 from larder.schema import BRANDS, BRONZE_SCHEMA, CATEGORICAL_COLUMNS, CATEGORIES, CODE, GRADE, HEADER_SPELLINGS
 from larder.session import get_session
 from larder.sources.scratch import materialize
+from larder.sources.tables import ConcurrentWriteError, NoSuchVersionError
 from larder.sources.tsv import SOURCE_FILE, read_dump
 from larder.streaming.ingest import files_to_bronze
 from larder.streaming.sinks import Progress
@@ -41,7 +44,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the dump files in SOURCE through cache and bronze to silver."""
     lakehouse = Lakehouse(spark, args.lakehouse)
     lakehouse.run(args.source, args.hold_future)
-    _show(args, {"Refused files": lakehouse.cache_of(args.source).refused_files(), "History": _history(lakehouse)})
+    cache = lakehouse.cache_of(args.source)
+    _show(args, {"Refused files": cache.refused_files(), "History": _history(lakehouse)})
+    if cache.refused_files().count() == cache.entries.current().n_rows:
+        sys.exit(f"larder: no file in {args.source} could be loaded")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,8 +129,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "jobs":
         for name, function in ready_made_jobs().items():
             print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
-    else:
+        return
+    try:
         args.action(get_session(master=args.master), args)
+    except (ConcurrentWriteError, MissingColumnsError, NoSuchVersionError) as error:
+        sys.exit(f"larder: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:

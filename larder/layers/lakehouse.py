@@ -1,6 +1,7 @@
 """The run that takes a delivery through cache and bronze to silver, and on to gold."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import UTC, datetime
 from hashlib import sha256
 from typing import Any
@@ -125,19 +126,24 @@ class Lakehouse:
         )
 
     def _stage_silver(self, full: bool, **notes: Any) -> Version:
+        """The next silver by the cheapest of four ways, all of which give the same rows."""
         bronze, silver, seen_no = self.bronze.current(), self.silver.latest(), self._bronze_seen_by_silver()
         seen = None if seen_no is None else self.bronze.version(seen_no)
         unseen = None if full or seen is None else self.bronze.read_appended(seen, bronze)
         # Silver mirrors bronze for as long as it holds each code's best revision there and nothing else.
-        is_mirror = silver is None or (unseen is not None and silver.notes.get("mirrors_bronze", False))
+        is_mirror = silver is None or silver.notes.get("mirrors_bronze", False)
         notes |= {"bronze_version": bronze.version_no, "mirrors_bronze": is_mirror}
+        if unseen is not None and bronze.n_rows == seen.n_rows:
+            return self.silver.stage_again(silver, "unchanged", **notes)
         if unseen is not None and self.bronze.only_rose(seen, bronze):
             # Rows above the mark beat all earlier revisions of their code.
             is_small_load = bronze.n_rows - seen.n_rows <= _SMALL_LOAD_SHARE * silver.n_rows
             return self.silver.stage_upsert(one_per_code(unseen), few_codes=unseen if is_small_load else None, **notes)
         if unseen is not None and is_mirror:
             return self.silver.stage_best(valid_revisions(unseen), **notes)
-        return self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)), **notes)
+        merge = self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)))
+        is_all_from_bronze = merge.n_inserted + merge.n_updated == merge.n_rows
+        return replace(merge, notes={**notes, "mirrors_bronze": is_mirror and is_all_from_bronze})
 
     def _bronze_seen_by_silver(self) -> int | None:
         """The bronze version that the newest silver was refreshed from; None if it came about otherwise."""

@@ -112,6 +112,8 @@ class SilverTable(VersionedTable):
 
     def changes(self, merge: Version) -> DataFrame:
         """The rows that a merge inserted or updated, with ``merge_action`` and any remembered ``previous`` values."""
+        if merge.operation_name != "merge" or ACTION not in merge.audit_columns:
+            raise ValueError(f"version {merge.version_no} of {self.path} did not record the rows it changed")
         return self.read_written(merge).where(F.col(ACTION) != KEPT)
 
     def delete_withdrawn(self, dump: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from larder.functions.times import on_calendar, utc_text, utc_year
 from larder.operators.columns import summarize_columns, text_columns, to_long
 from larder.operators.dedupe import top_per_key
 
+# Spark merges the quantile summaries of all tasks in a single one, so their number is kept to this.
+_MOST_SUMMARIES = 8_192
+
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; repeatable for the same stored input."""
@@ -73,7 +76,7 @@ def approx_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[i
         return F.when(~F.isnan(column(name)), column(name))
 
     summary = summarize_columns(
-        rows,
+        rows.coalesce(_MOST_SUMMARIES),
         names,
         n_values=lambda name: F.count(number(name)),
         quantiles=lambda name: F.percentile_approx(number(name), levels, round(1 / error)),

@@ -139,21 +139,7 @@ class VersionedTable:
 
     def restore(self, version_no: int) -> Version:
         """Undo later writes by publishing an earlier version's rows as the newest. No data is copied or lost."""
-        earlier, base = self.version(version_no), self.current()
-        n_inserted = sum(n_rows for folder, n_rows in earlier.folders.items() if folder not in base.folders)
-        return self.publish(
-            replace(
-                earlier,
-                version_no=base.version_no + 1,
-                operation_name="restore",
-                n_inserted=n_inserted,
-                n_updated=0,
-                n_deleted=base.n_rows + n_inserted - earlier.n_rows,
-                notes={"restored_version": version_no},
-                stream_batches=base.stream_batches,
-                committed_at=base.committed_at,
-            )
-        )
+        return self.publish(self.stage_again(self.version(version_no), "restore", restored_version=version_no))
 
     def create_if_absent(self, schema: StructType) -> Version:
         """The newest version, after publishing an empty one if there was no table."""
@@ -212,6 +198,22 @@ class VersionedTable:
             committed_at=before.committed_at,
         )
 
+    def stage_again(self, version: Version, operation: str, **notes: Any) -> Version:
+        """The next version with exactly the rows of ``version``. Nothing is written."""
+        base = self.current()
+        n_inserted = sum(n_rows for folder, n_rows in version.folders.items() if folder not in base.folders)
+        return replace(
+            version,
+            version_no=base.version_no + 1,
+            operation_name=operation,
+            n_inserted=n_inserted,
+            n_updated=0,
+            n_deleted=base.n_rows + n_inserted - version.n_rows,
+            notes=notes,
+            stream_batches=base.stream_batches,
+            committed_at=base.committed_at,
+        )
+
     def publish(self, staged: Version) -> Version:
         """Make a staged version the newest. Its time never precedes its base's, even if clocks differ."""
         now = datetime.now(UTC).isoformat(timespec="microseconds")

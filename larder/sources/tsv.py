@@ -53,7 +53,7 @@ _HEADS = pa.schema(
 _MAX_COLUMNS = 20_480
 _MAX_HEADER_BYTES = 1 << 20
 
-# A file of more bytes is read by several tasks.
+# A file of more bytes is shared among tasks, unless there are enough other files to keep all cores as busy.
 LARGE_FILE_BYTES_SETTING = "spark.larder.largeFileBytes"
 DEFAULT_LARGE_FILE_BYTES = 128 << 20
 
@@ -177,7 +177,8 @@ def _check_headers(headers: DataFrame, needed: Sequence[str]) -> Lookup:
 def _by_position(source: str, only: Sequence[str] | None, system: FileSystem | None, headers: Lookup) -> DataFrame:
     """``source_file`` and the fields ``_0``, ``_1`` and so on of each record, as many as the widest header names."""
     spark, measured = headers.rows.sparkSession, headers.measured
-    limit = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    task_bytes = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    limit = max(task_bytes, 2 * measured["total_bytes"] // spark.sparkContext.defaultParallelism)
     fields = [f"_{place} string" for place in range(measured["width"] or 1)]
     # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
     reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
@@ -185,7 +186,7 @@ def _by_position(source: str, only: Sequence[str] | None, system: FileSystem | N
     if measured["largest_bytes"] <= limit:
         return whole_files
     large = headers.rows.where(F.col("is_accepted") & (F.col("file_bytes") > limit)).drop("names")
-    records = raw_records(large, SOURCE_FILE, system, limit, math.ceil(measured["total_bytes"] / limit))
+    records = raw_records(large, SOURCE_FILE, system, task_bytes, math.ceil(measured["total_bytes"] / task_bytes))
     parsed = records.withColumn("record", F.from_csv("record", ", ".join(fields), {**FORMAT, "header": "false"}))
     return whole_files.where(F.col("_metadata.file_size") <= limit).unionByName(parsed.select(SOURCE_FILE, "record.*"))
 

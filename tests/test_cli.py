@@ -1,3 +1,5 @@
+import pytest
+
 from larder.cli import main
 from larder.layers.lakehouse import Lakehouse
 from tests.support import dump_text, raw, tuples
@@ -27,6 +29,14 @@ def test_watching_a_folder_beside_the_weekly_run_brings_in_late_revisions_once(s
     assert lakehouse.bronze.current().n_rows == 3
 
 
+def test_a_delivery_without_a_usable_file_and_an_absent_table_end_in_an_error(spark, tmp_path):
+    (tmp_path / "dump.tsv").write_text("code\n1\n")
+    with pytest.raises(SystemExit, match="no file in .* could be loaded"):
+        main(["run", str(tmp_path / "dump.tsv"), str(tmp_path / "lakehouse")])
+    with pytest.raises(SystemExit, match="no table at"):
+        main(["gold", str(tmp_path / "elsewhere")])
+
+
 def test_exploring_a_file(spark, tmp_path, capsys):
     (tmp_path / "dump.tsv").write_text(dump_text(raw("1", 1_710_003_900, ingredients_tags="en:oat,en:fig")))
     main(["explore", str(tmp_path / "dump.tsv")])

@@ -95,6 +95,13 @@ def test_a_large_file_is_padded_and_cut_like_a_small_one(spark, tmp_path):
         assert tuples(read_dump(spark, tmp_path).records) == whole
 
 
+def test_large_files_that_keep_all_cores_busy_are_read_whole_without_a_shuffle(spark, tmp_path):
+    for n in range(8):
+        (tmp_path / f"{n}.tsv.gz").write_bytes(gzip.compress(b"a\n1\n"))
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: 1}):
+        assert "Exchange" not in plan_of(read_dump(spark, tmp_path).records)
+
+
 def test_many_tiny_files_are_cached_as_few(spark, tmp_path):
     (tmp_path / "source").mkdir()
     for n in range(1_100):

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
 from larder.layers import gold
-from larder.layers.cleaning import newest_revisions, one_per_code
+from larder.layers.cleaning import newest_revisions, one_per_code, to_silver
 from larder.layers.lakehouse import Lakehouse, run
 from larder.layers.silver import AmbiguousMergeError, if_newer
 from larder.operators.columns import MissingColumnsError
@@ -148,6 +150,40 @@ def test_a_silver_row_from_elsewhere_gives_way_to_a_backfilled_one(spark, lakeho
     assert revisions(lakehouse.silver) == [("1", 10), ("2", 5), ("3", 99)]
 
 
+def test_silver_still_mirrors_bronze_after_a_compaction_but_not_after_bronze_lost_rows(spark, lakehouse):
+    for code in ("1", "2"):
+        lakehouse.refresh(raw_frame(spark, raw(code, code)))
+    lakehouse.bronze.compact()
+    assert lakehouse.refresh_silver().notes["mirrors_bronze"]
+    lakehouse.bronze.restore(0)
+    assert not lakehouse.refresh_silver().notes["mirrors_bronze"]
+
+
+def test_after_any_mix_of_writes_silver_equals_a_cleaning_of_all_bronze(spark, lakehouse):
+    chance, bronze = random.Random(4), lakehouse.bronze
+
+    def revision(time):
+        fat, tags = chance.choice(["1", "2", "101"]), chance.choice([None, "en:", "a,"])
+        return raw(str(chance.randrange(40)), time, fat_100g=fat, ingredients_tags=tags)
+
+    def dump(n_rows, times):
+        return raw_frame(spark, *map(revision, chance.choices(times, k=n_rows)))
+
+    writes = [
+        lambda: bronze.load(dump(80, range(0, 10, 2))),
+        lambda: bronze.load(dump(5, [10])),
+        lambda: bronze.backfill(dump(60, range(11))),
+        lambda: bronze.load(dump(9, [3])),
+        bronze.compact,
+        lambda: bronze.load(dump(40, [10, 20])),
+        lambda: bronze.backfill(dump(60, range(21))),
+    ]
+    for write in writes:
+        write()
+        refreshed = lakehouse.silver.read(lakehouse.refresh_silver())
+        assert tuples(refreshed) == tuples(to_silver(one_per_code(bronze.read())))
+
+
 def test_a_time_in_milliseconds_is_held_back_so_that_the_next_dump_still_loads(lakehouse, tmp_path):
     (tmp_path / "monday.tsv").write_text(dump_text(raw("1", 1_700_000_000), raw("2", 1_700_000_000_000)))
     (tmp_path / "friday.tsv").write_text(dump_text(raw("3", 1_700_000_500)))
@@ -172,6 +208,9 @@ def test_running_a_delivery_again_parses_and_changes_nothing(spark, lakehouse, t
     assert first == second and len(first) == 2
     assert lakehouse.bronze.current().n_rows == 3
     assert lakehouse.cache_of(tmp_path / "dump.tsv").records.current().version_no == 0
+    assert lakehouse.silver.current().folders == lakehouse.silver.version(0).folders
+    with pytest.raises(ValueError, match="did not record"):
+        lakehouse.silver.changes(lakehouse.silver.current())
 
 
 def test_gold_is_replaced_not_doubled_and_found_by_name_from_other_sessions(spark, lakehouse):
