@@ -183,6 +183,8 @@ def _by_position(source: str, only: Sequence[str] | None, system: FileSystem | N
     # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
     reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
     whole_files = _scan(reader, source, only).drop("spare")
+    if only is None and len(input_files(whole_files)) != measured["n_rows"]:
+        raise RuntimeError(f"files came or went in {source} after their headers were checked; run again")
     if measured["largest_bytes"] <= limit:
         return whole_files
     large = headers.rows.where(F.col("is_accepted") & (F.col("file_bytes") > limit)).drop("names")

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from larder.schema import HEADER_SPELLINGS, PRODUCT_COLUMNS
+from larder.sources import tsv
 from larder.sources.cache import DumpCache
 from larder.sources.tsv import LARGE_FILE_BYTES_SETTING, read_dump, write_dump
 from tests.odd_catalogue import encode_record
@@ -102,6 +103,20 @@ def test_large_files_that_keep_all_cores_busy_are_read_whole_without_a_shuffle(s
         assert "Exchange" not in plan_of(read_dump(spark, tmp_path).records)
 
 
+def test_a_file_that_lands_during_a_read_is_not_taken_unchecked(spark, tmp_path, monkeypatch):
+    list_inputs = tsv.input_files
+
+    def list_then_deliver(rows):
+        listed = list_inputs(rows)
+        (tmp_path / "late.tsv").write_text("b\n2\n")
+        return listed
+
+    (tmp_path / "early.tsv").write_text("a\n1\n")
+    monkeypatch.setattr(tsv, "input_files", list_then_deliver)
+    with pytest.raises(RuntimeError, match="run again"):
+        read_dump(spark, tmp_path, ["a"])
+
+
 def test_many_tiny_files_are_cached_as_few(spark, tmp_path):
     (tmp_path / "source").mkdir()
     for n in range(1_100):
