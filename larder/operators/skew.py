@@ -80,6 +80,11 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str,
     return pairs.drop("_salt", "_in_many")
 
 
+def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`salted_join` on whichever keys of ``many`` are hot. Finding them reads ``many`` once more."""
+    return salted_join(many, few, keys, how, find_hot_keys(many, keys))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, stored and measured once so that it can be joined safely.
@@ -119,7 +124,7 @@ class Lookup:
         """``many.join(self.rows, keys, how)``."""
         if self.is_small:
             return many.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(many, self.rows, keys, how, find_hot_keys(many, keys))
+        return spread_join(many, self.rows, keys, how)
 
 
 def absent_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Lookup:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyarrow.fs import FileSystem
@@ -65,6 +67,17 @@ class Location:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Create this folder, which must not exist yet, and remove it when the block ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+        try:
+            yield str(self)
+        finally:
+            self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

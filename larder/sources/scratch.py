@@ -1,7 +1,9 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -10,10 +12,15 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import unless_set
 from larder.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Left alone, Spark keeps a finished query's shuffle files until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_block_folder: ContextVar[str | None] = ContextVar("scratch folder of the innermost block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -28,8 +35,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder. What is written there is removed when the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path inside the shared folder.
+
+    What is written there is removed when the enclosing :func:`temporary_scratch` block ends, or
+    else with the application.
+    """
+    folder = _block_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose scratch tables are freed when it ends, and whose shuffle files are freed query by query.
+
+    It yields ``keep``, which works like :func:`materialize` for a result that must outlive the block.
+    """
+    results = scratch_path(spark, "results")
+    with Location(spark, scratch_path(spark, "block")).temporary_folder() as folder, unless_set(spark, _FREE_SHUFFLES):
+        outer = _block_folder.set(folder)
+        try:
+            yield lambda rows: _written(rows, f"{results}/{uuid4().hex}")
+        finally:
+            _block_folder.reset(outer)
 
 
 @cache
@@ -43,7 +70,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the rows for plans that use them several times, and tells the
     optimizer their true size. A lost executor costs only a re-read.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
