@@ -41,6 +41,11 @@ def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, places
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(margins / 2)) / 2
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -152,13 +157,26 @@ class Words:
         encoded = lists.flatten().dictionary_encode()
         return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lists.value_lengths().to_numpy())))
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.numbers.lengths
+
+    def regrouped(self, offsets: np.ndarray) -> Self:
+        """Neighbouring texts joined into one, such as lines into their documents."""
+        return Words(self.vocabulary, Ragged(self.numbers.values, self.numbers.offsets[offsets]))
+
     def mapped(self, per_word: pa.Array | np.ndarray) -> Ragged:
         """The texts with each word replaced by its entry in ``per_word``, which runs parallel to the vocabulary."""
         return self.numbers.with_values(np.asarray(per_word)[self.numbers.values])
 
     def hashes(self) -> Ragged:
+        """Each word's hash, which is the same in every task."""
         return self.mapped(hash_strings(self.vocabulary))
 
+    def local_hashes(self) -> Ragged:
+        """A cheaper stand-in for :meth:`hashes` that holds among these texts only."""
+        return self.numbers.with_values(self.numbers.values.astype(np.uint64) + np.uint64(1))
+
 
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lines of the texts, and the offsets of each text among them."""

@@ -58,7 +58,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Stretches of words, from ``start`` up to ``end``, that together cover each occurrence of a window of ``item_id``."""
+    """Stretches of words, from ``start`` up to ``end``, that cover each occurrence of a window of ``item_id``."""
     if not 1 <= gram <= window:
         raise ValueError("gram must be from 1 to window")
     reach = window - gram

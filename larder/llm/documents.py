@@ -29,7 +29,7 @@ def id_hash() -> Column:
 
 
 def join_findings(docs: DataFrame, findings: Lookup, how: str = "left") -> DataFrame:
-    """Join ``findings`` by :data:`ROW_KEY`. The columns of ``docs`` come in the struct ``row``, where none can clash."""
+    """Join ``findings`` by :data:`ROW_KEY`. The columns of ``docs`` come in the struct ``row``, so none can clash."""
     return findings.join_to(docs.select(F.struct("*").alias("row"), *row_key()), ROW_KEY, how)
 
 

@@ -7,19 +7,54 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, packing, token_counts, token_ids, warc
+from larder.llm import decontaminate, jaccard_join, packing, substring_dedup, token_counts, token_ids, warc
+from larder.llm.quality_classifier import QualityModel, fit_quality_model
+from larder.llm.quality_rules import apply_quality_rules
+from larder.llm.toxicity import fit_toxicity_model
 from larder.sources.catalogue import read_table
 from larder.sources.scratch import scratch_path, temporary_scratch
 
+GOOD_FROM_SCORE = 0.5
+TOXIC_FROM_SCORE = 0.7
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the length and repetition rules and lie within their language's perplexity bands."""
+    return apply_quality_rules(_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned without the held-out labels."""
+    docs = _documents(spark, data_dir)
+    scored = docs.select("doc_id", quality_model(spark, docs, data_dir).score("text").alias("score"))
+    return _with_predictions(scored, GOOD_FROM_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with the evidence, learned without the held-out labels."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir))
+    assessed = docs.select("doc_id", model.assess("text").alias("assessment"))
+    return _with_predictions(assessed.select("doc_id", "assessment.*"), TOXIC_FROM_SCORE)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_join.near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages of 50 words or more that an earlier one has."""
+    return substring_dedup.find_repeats(_documents(spark, data_dir))
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated web archives, read those back, and list where each payload is stored."""
     folder = scratch_path(spark, "archives")
@@ -66,6 +101,26 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality model for ``docs``, which trusts the training labels that say good and ignores the others."""
+    return fit_quality_model(docs, _training_labels(spark, data_dir).where(F.col("quality") == 1))
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the third of the ids whose labels are kept for testing. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _with_predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    further = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *further)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

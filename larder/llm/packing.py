@@ -55,7 +55,7 @@ def pack(pieces: DataFrame, capacity: int, slack: int = 0, group_items: int = 10
 
 
 def _pack_round(items: DataFrame, n_groups: int, seed: int, capacity: int) -> DataFrame:
-    """Each ``item`` with its ``bin`` and ``offset``. A bin is named after its first item, which tells how ``filled`` it is."""
+    """Each ``item`` with its ``bin`` and ``offset``. A bin's first item names it and tells how ``filled`` it is."""
 
     def pack_group(group: pa.Table) -> pa.Table:
         ordered = group.sort_by([("length", "descending"), ("item", "ascending")])
@@ -103,7 +103,7 @@ def _follow_rounds(rounds: Sequence[DataFrame]) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with ``ids``, each sequence's ``length``, ``ids`` and the ``pieces`` that attention must not cross."""
+    """From packed pieces, each sequence's ``length``, ``ids`` and the ``pieces`` that attention must not cross."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
     return sequences.select(

@@ -53,7 +53,7 @@ class UnigramVocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """``doc_id``, ``n_chars`` and ``n_tokens`` of each document. An empty or null text has none. Nothing is shuffled."""
+    """``doc_id``, ``n_chars`` and ``n_tokens`` of each document. An empty or null text has none."""
     if not vocabulary.scores:
         raise ValueError("the vocabulary has no pieces")
     n_tokens = text_udf(_Counter(dict(vocabulary.scores), vocabulary.byte_fallback).count_texts, "long")

@@ -25,7 +25,7 @@ _PROBE = " Plain words,  MIXED Case.\tIt's 1,024!\n\nCafé (naïve)?; x# y$ z% a
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
-    """Each document's ids by a ``tokenizers`` file, then ``end_id``, in pieces of ``max_length`` and a last, shorter one.
+    """Each document's ids by a ``tokenizers`` file, then ``end_id``, cut after every ``max_length`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
     as bytes of :data:`ID_TYPE`. An empty or null text is the one token ``end_id``. Only the

@@ -171,6 +171,6 @@ def restore_captures(records: DataFrame) -> DataFrame:
 
 
 def merge_archives(spark: SparkSession, source: str, folder: str, min_payload_bytes: int = 100) -> None:
-    """Rewrite the captures in the archives at ``source``, say of several crawls, so that each payload is stored once."""
+    """Rewrite the archives at ``source``, say of several crawls, so that each payload is stored once."""
     with temporary_scratch(spark):
         write_archives(deduplicate(restore_captures(read_archives(spark, source)), min_payload_bytes), folder)
