@@ -39,15 +39,16 @@ def text_udf(compute: Callable[..., pa.Array | Arrays], result_type: str) -> Cal
     A mapping of arrays becomes a struct. Each task has its own copy of ``compute``, which may keep a cache.
     """
 
-    def in_chunks(batches: Iterator) -> Iterator[pa.Array]:
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            # Spark passes several columns as a tuple, and a single one bare.
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
             for chunk in _chunks(texts):
                 result = compute(texts[chunk].fill_null(""), *(other[chunk] for other in others))
                 yield pa.record_batch(result).to_struct_array() if isinstance(result, Mapping) else result
 
     # Otherwise the optimizer copies the call into filters and into each use of a field.
-    return F.arrow_udf(in_chunks, result_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(in_chunks, result_type).asNondeterministic()
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:

@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model for each language of a corpus (Chen and Goodman, 1998).
 
 The units are characters, so the model needs no tokenizer and suits scripts without spaces. Spark
-counts every n-gram of every text and prunes nothing.
+counts every n-gram of every text.
 
 Entries are known by 64-bit hashes. The most used ones, up to a fixed number, are broadcast as
 sorted arrays and found by binary search. A log probability is a sum with one term per entry, so
@@ -51,8 +51,12 @@ def language_of(name: str = "lang") -> Column:
     return F.coalesce(name, F.lit("")).alias("language")
 
 
-def fit_language_model(docs: DataFrame, order: int = 5) -> LanguageModel:
-    """Count the n-grams of ``text`` for each ``lang`` and estimate the model."""
+def fit_language_model(docs: DataFrame, order: int = 5, min_count: int = 2) -> LanguageModel:
+    """Count the n-grams of ``text`` for each ``lang`` and estimate the model.
+
+    An n-gram seen fewer than ``min_count`` times leaves all its share to shorter ones. Otherwise
+    noise in the corpus would vouch for itself and score as the most predictable text of all.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, rows in text_chunks(batches):
@@ -64,7 +68,7 @@ def fit_language_model(docs: DataFrame, order: int = 5) -> LanguageModel:
         counted = docs.select(language_of(), "text").mapInArrow(count, "language string, gram string, n_seen long")
         longest = materialize(counted.groupBy("language", "gram").agg(F.sum("n_seen").alias("n_seen")))
         grams = longest.withColumn("n", F.col("n_seen")).union(_shorter_grams(longest, order))
-        return LanguageModel(keep(_interpolate(materialize(_discount(grams)), order)), order)
+        return LanguageModel(keep(_interpolate(materialize(_discount(grams, min_count)), order)), order)
 
 
 def _suffix() -> Column:
@@ -83,7 +87,7 @@ def _shorter_grams(longest: DataFrame, order: int) -> DataFrame:
     return materialize(by_suffix.agg(F.sum("n").alias("n_seen"), F.count("*").alias("n")))
 
 
-def _discount(grams: DataFrame) -> DataFrame:
+def _discount(grams: DataFrame, min_count: int) -> DataFrame:
     """Each n-gram's ``own`` share of its context after discounting, and the ``backoff`` share left to shorter ones."""
     grams, n = grams.withColumn("order", F.length("gram")), F.col("n")
     seen = {times: F.count_if(n == times) for times in (1, 2, 3, 4)}
@@ -94,7 +98,8 @@ def _discount(grams: DataFrame) -> DataFrame:
         return F.when((estimate > 0) & (estimate < times), estimate).otherwise(FALLBACK_DISCOUNTS[times - 1])
 
     discounts = grams.groupBy("language", "order").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
-    taken = F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))
+    is_kept = F.col("n_seen") >= min_count
+    taken = F.when(is_kept, F.element_at("discounts", F.least(n, F.lit(3)).cast("int"))).otherwise(n)
     # A context has at most one row per character, however frequent it is.
     siblings = Window.partitionBy("language", "context")
     return (
@@ -103,6 +108,7 @@ def _discount(grams: DataFrame) -> DataFrame:
         .select("language", "gram", "order", "n", "n_seen", _context().alias("context"), taken.alias("taken"))
         .withColumns({"total": F.sum(n).over(siblings), "all_taken": F.sum("taken").over(siblings)})
         .withColumns({"own": (n - F.col("taken")) / F.col("total"), "backoff": F.col("all_taken") / F.col("total")})
+        .where(is_kept)
         .select("language", "gram", "order", "n_seen", "own", "backoff")
     )
 
@@ -124,13 +130,13 @@ def _interpolate(weighted: DataFrame, order: int) -> DataFrame:
     weight = F.log(F.max("backoff"))
     by_context = weighted.groupBy(F.bitwise_not(F.xxhash64("language", _context())).alias("key"))
     contexts = by_context.agg(weight.alias("value"), weight.alias("gain"), F.sum("n_seen").alias("n_seen"))
-    return grams.union(contexts).withColumns({name: F.col(name).cast("float") for name in ("value", "gain")})
+    return grams.union(contexts)
 
 
 def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries: int = 2_000_000) -> DataFrame:
     """The rows of ``docs`` with the natural ``log_probability`` of the whole text and its end in place of ``text``.
 
-    At most ``broadcast_entries`` entries of 12 bytes are broadcast. In a language that the model
+    At most ``broadcast_entries`` entries of 16 bytes are broadcast. In a language that the model
     lacks, all code points are equally likely.
     """
     spark, order = docs.sparkSession, model.order

@@ -83,4 +83,4 @@ def _read_header(stream: BinaryIO) -> dict[str, str]:
         else:
             name, _, value = line.partition(b":")
             header[name] = value.strip()
-    return {name.decode("latin-1").lower(): value.decode(errors="replace") for name, value in header.items()}
+    return {name.decode("latin-1").lower(): value.strip().decode(errors="replace") for name, value in header.items()}
