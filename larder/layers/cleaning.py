@@ -79,7 +79,7 @@ def newest_revisions(raw: DataFrame, n_rows: int | None = None) -> DataFrame:
     Validity is judged first, so an older valid revision beats a newer outlier. Pass ``n_rows``
     if the size of ``raw`` is known; small tables then skip the search for hot codes.
     """
-    return _tidied(newest_per_key(_passing(raw), CODE, MODIFIED, find_hot_keys(raw, [CODE], n_rows)))
+    return _tidied(newest_per_key(raw, CODE, MODIFIED, find_hot_keys(raw, [CODE], n_rows), _passing))
 
 
 def one_per_code(raw: DataFrame) -> DataFrame:

@@ -77,12 +77,14 @@ def recipe_changes(bronze: DataFrame) -> DataFrame:
 
 def _timelines(bronze: DataFrame, *columns: str) -> list[DataFrame]:
     """The valid revisions, one per code and time, with ``columns``: ordinary codes and, if any, hot ones."""
-    revisions = valid_revisions(bronze).select(*deciding_columns(*columns))
+
+    def clean(raw: DataFrame) -> DataFrame:
+        return valid_revisions(raw).select(*deciding_columns(*columns))
 
     def settle_ties(rows: DataFrame) -> DataFrame:
         return best_revision(rows, [CODE, MODIFIED]).select(CODE, MODIFIED, *columns)
 
-    return split_by_heat(revisions, [CODE], [MODIFIED], find_hot_keys(bronze, [CODE]), settle_ties)
+    return split_by_heat(bronze, [CODE], [MODIFIED], find_hot_keys(bronze, [CODE]), settle_ties, clean)
 
 
 def _in_time(timeline: DataFrame, **functions: Along) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reducing a table to the newest, the best or any row of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,21 +29,32 @@ def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropDuplicates(list(keys))
 
 
-def newest_per_key(rows: DataFrame, key: str, time: str, is_hot: Column | None = None) -> DataFrame:
+def newest_per_key(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    is_hot: Column | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """All rows that have their key's greatest ``time``, ties and repeats included. Null keys and times go.
 
     One shuffle. Ties have no limit, so the keys marked by ``is_hot`` (see ``find_hot_keys``) are not
     gathered: their greatest times, one row per hot key, are broadcast and their rows stay spread.
+    ``prepare`` cleans rows one by one. It runs after hot rows are picked, so that the scan can pick them.
     """
-    dated = rows.where(F.isnotnull(column(key)) & F.isnotnull(column(time)))
-    group = [column(key)]
+
+    def dated(given: DataFrame) -> DataFrame:
+        return prepare(given).where(F.isnotnull(column(key)) & F.isnotnull(column(time)))
+
+    candidates, group = dated(rows), [column(key)]
+    names = candidates.columns
     if is_hot is not None:
-        newest = dated.where(is_hot).groupBy(column(key)).agg(F.max(column(time)).alias("_newest"))
-        dated = (
-            dated.join(F.broadcast(newest), key, "left")
+        newest = dated(rows.where(is_hot)).groupBy(column(key)).agg(F.max(column(time)).alias("_newest"))
+        candidates = (
+            candidates.join(F.broadcast(newest), key, "left")
             .where(F.isnull("_newest") | (column(time) == F.col("_newest")))
             .withColumn("_salt", F.when(F.isnotnull("_newest"), F.spark_partition_id()))
         )
         group.append(F.col("_salt"))
-    ranked = dated.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(column(time).desc())))
-    return require_columns(ranked.where(F.col("_rank") == 1), rows.columns)
+    ranked = candidates.withColumn("_rank", F.rank().over(Window.partitionBy(*group).orderBy(column(time).desc())))
+    return require_columns(ranked.where(F.col("_rank") == 1), names)

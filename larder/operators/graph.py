@@ -1,8 +1,6 @@
 """Reachability and connected components as repeated joins.
 
 Every pass is written to scratch space, so plans stay short and a lost executor costs one task.
-Both sides of each join are then plain scans, which is the shape in which adaptive execution
-splits the partition of a hub node.
 """
 
 from collections.abc import Iterator
@@ -11,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.skew import Lookup
+from larder.operators.skew import Lookup, tiled_join
 from larder.sources.scratch import materialize, materialize_measured
 
 # Paths are used as shortcuts while there are at most this many per direct link.
@@ -24,21 +22,24 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Each pass extends the longest paths found so far by all shorter ones, which doubles the reach,
     so a depth of d takes about log2(d) passes. Once paths far outnumber links the stride stops
     growing, because joining a dense closure with itself would cost more than the passes it saves.
+    A pass stores only the pairs that are new, and shares the paths through a hub among tasks.
     """
     source, target, n_steps = F.col("source"), F.col("target"), F.col("n_steps")
     direct = links.where(source != target).distinct().withColumn("n_steps", F.lit(1))
-    known, measured = materialize_measured(direct, longest=F.max(n_steps))
-    n_links, reach = measured["n_rows"], 1
-    shortcuts, stride = known, reach
+    newest, measured = materialize_measured(direct, longest=F.max(n_steps))
+    known = shortcuts = newest
+    n_known = n_links = measured["n_rows"]
+    reach = stride = 1
     while measured["longest"] == reach:
-        if measured["n_rows"] <= _SHORTCUTS_PER_LINK * n_links:
+        if n_known <= _SHORTCUTS_PER_LINK * n_links:
             shortcuts, stride = known, reach
-        frontier = known.where(n_steps == reach).select(source, target.alias("via"))
+        frontier = newest.where(n_steps == reach).select(source, target.alias("via"))
         onward = shortcuts.select(source.alias("via"), target, (n_steps + reach).alias("n_steps"))
-        longer = frontier.join(onward, "via").where(source != target).drop("via")
-        shortest = known.unionByName(longer).groupBy(source, target).agg(F.min(n_steps).alias("n_steps"))
-        known, measured = materialize_measured(shortest, longest=F.max(n_steps))
-        reach += stride
+        longer = tiled_join(frontier, onward, "via").where(source != target)
+        shortest = longer.groupBy(source, target).agg(F.min(n_steps).alias("n_steps"))
+        unknown = shortest.join(known, ["source", "target"], "anti")
+        newest, measured = materialize_measured(unknown, longest=F.max(n_steps))
+        known, n_known, reach = known.unionByName(newest), n_known + measured["n_rows"], reach + stride
     return known
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.columns import computed_once, union_all
-from larder.operators.skew import Lookup
+from larder.operators.skew import Lookup, shuffle_partitions
+from larder.sources.scratch import materialize, temporary_scratch
 
-# Up to this many items are tested against a constant set; more take a join.
-_MOST_LITERAL_ITEMS = 2_000
 # The pairs of a longer basket are shared out among tasks.
 _LONG_BASKET = 512
 
@@ -25,7 +24,7 @@ def weighted_baskets(rows: DataFrame, items: Column, min_size: int = 1) -> DataF
 
 def frequent_items(baskets: DataFrame, min_count: int) -> Lookup:
     """Each ``item`` that at least ``min_count`` baskets hold, with ``n_baskets``."""
-    return _frequent(baskets.select(F.explode("items").alias("item"), "weight"), "item", min_count)
+    return Lookup.of(_frequent(baskets.select(F.explode("items").alias("item"), "weight"), min_count))
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -54,30 +53,49 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Each sorted ``itemset`` of 2 to ``max_size`` items that ``min_count`` baskets or more hold, with ``n_baskets``.
 
-    Sets grow one item per pass, and only frequent sets are extended (the Apriori rule). MLlib's
-    FP-growth has no size limit, so one popular basket of 30 items would make it list 2^30 sets.
-    ``baskets`` is read several times and should be stored.
+    Sets grow one item per pass. MLlib's FP-growth has no size limit, so one popular basket of 30
+    items would make it list 2^30 sets. A row of a pass is a frequent set with the ``rest`` of a
+    basket that holds it, all as numbers. After counting, the rest is trimmed to the items that
+    extend the set to a frequent one, and rows that are now equal are merged and stored, so no pass
+    repeats the work of another. ``baskets`` is read twice and should be stored.
     """
-    growing = _single_items(_keep_items(baskets, frequent_items(baskets, min_count)))
-    found = []
-    for _ in range(2, max_size + 1):
-        growing = _extend(growing)
-        frequent = _frequent(growing, "itemset", min_count)
-        found.append(frequent.rows)
-        if not frequent.measured["n_rows"]:
-            break
-        growing = frequent.join_to(growing, ["itemset"], "semi")
-    return union_all(found)
-
-
-def _frequent(holdings: DataFrame, name: str, min_count: int) -> Lookup:
-    counts = holdings.groupBy(name).agg(F.sum("weight").alias("n_baskets"))
-    return Lookup.of(counts.where(F.col("n_baskets") >= min_count))
+    with temporary_scratch(baskets.sparkSession) as keep:
+        numbered = frequent_items(baskets, min_count).rows.select("item", F.monotonically_increasing_id().alias("id"))
+        ids = Lookup.of(numbered)
+        growing, found = _single_items(_merged(_keep_items(baskets, ids, "id"), "items")), []
+        for size in range(2, max_size + 1):
+            holdings = growing.select("itemset", F.explode("rest").alias("item"), "weight")
+            frequent = materialize(_frequent(holdings, min_count))
+            found.append(frequent.select(F.array_append("itemset", F.col("item")).alias("ids"), "n_baskets"))
+            if size == max_size:
+                break
+            extensions = frequent.groupBy("itemset").agg(F.collect_list("item").alias("extensions"))
+            extensions = Lookup.of(extensions.where(F.size("extensions") > 1))
+            if not extensions.measured["n_rows"]:
+                break
+            extendable = extensions.join_to(growing.where(F.size("rest") > 1), ["itemset"])
+            trimmed = computed_once(extendable, {"rest": F.sort_array(F.array_intersect("extensions", "rest"))})
+            growing = _extend(_merged(trimmed.where(F.size("rest") > 1), "itemset", "rest"))
+
+        members = ids.join_to(union_all(found).withColumn("id", F.explode("ids")), ["id"])
+        named = members.groupBy("ids", "n_baskets").agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        return keep(named.select("itemset", "n_baskets"))
+
+
+def _frequent(holdings: DataFrame, min_count: int) -> DataFrame:
+    counts = holdings.groupBy(*holdings.drop("weight").columns).agg(F.sum("weight").alias("n_baskets"))
+    return counts.where(F.col("n_baskets") >= min_count)
+
+
+def _merged(rows: DataFrame, *names: str) -> DataFrame:
+    """Equal rows as one with their total weight, stored in many parts: few bytes here expand into much work."""
+    merged = rows.groupBy(*names).agg(F.sum("weight").alias("weight"))
+    return materialize(merged.repartition(shuffle_partitions(rows.sparkSession), *names))
 
 
 def _single_items(baskets: DataFrame) -> DataFrame:
     """Each item of each basket as an ``itemset`` of one, with the ``rest`` of the items after it."""
-    nothing = F.array().cast("array<string>")
+    nothing = F.array().cast(baskets.schema["items"].dataType)
     return _extend(baskets.select(nothing.alias("itemset"), F.col("items").alias("rest"), "weight"))
 
 
@@ -90,16 +108,13 @@ def _extend(growing: DataFrame) -> DataFrame:
     )
 
 
-def _keep_items(baskets: DataFrame, kept: Lookup) -> DataFrame:
-    """The baskets with only the items listed in ``kept``."""
-    if kept.is_small and kept.measured["n_rows"] <= _MOST_LITERAL_ITEMS:
-        names = [row.item for row in kept.rows.collect()]
-        return computed_once(baskets, {"items": F.filter("items", lambda item: item.isin(names))})
-    named = baskets.withColumn("basket", F.sha2(F.to_json("items"), 256))
+def _keep_items(baskets: DataFrame, kept: Lookup, shown_as: str = "item") -> DataFrame:
+    """The baskets with only the items listed in ``kept``, each as its value in the column ``shown_as``."""
+    named = baskets.withColumn("basket", F.unhex(F.sha2(F.to_json("items"), 256)))
     members = named.select("basket", "weight", F.explode("items").alias("item"))
     return (
-        kept.join_to(members, ["item"], "semi")
+        kept.join_to(members, ["item"])
         .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list(shown_as)).alias("items"))
         .drop("basket")
     )

@@ -122,16 +122,18 @@ def split_by_heat(
     order: Sequence[str],
     is_hot: Column | None,
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> list[DataFrame]:
     """``rows`` as one or two inputs for :func:`over_ordered`; together they hold every key once.
 
     Ordinary keys are shuffled once, for all windows that follow. Only hot keys pay for blocks.
-    ``reduce`` runs on both parts first; it must not gather a hot key itself.
+    ``prepare`` cleans rows one by one after they are split, so that the scan can split them.
+    ``reduce`` then runs on both parts; it must not gather a hot key itself.
     """
     if is_hot is None:
-        return [reduce(rows.repartition(*columns(keys)))]
-    ordinary = reduce(rows.where(~is_hot).repartition(*columns(keys)))
-    return [ordinary, cut_into_blocks(reduce(rows.where(is_hot)), keys, order)]
+        return [reduce(prepare(rows).repartition(*columns(keys)))]
+    ordinary = reduce(prepare(rows.where(~is_hot)).repartition(*columns(keys)))
+    return [ordinary, cut_into_blocks(reduce(prepare(rows.where(is_hot))), keys, order)]
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

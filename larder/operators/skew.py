@@ -1,5 +1,6 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -21,15 +22,22 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+GROUP_SIZE = "n_in_group"
+
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _HOT_KEYS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
+_MOST_LITERAL_KEYS = 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, hot_rows: int | None = None
 ) -> Column | None:
@@ -40,20 +48,24 @@ def find_hot_keys(
     since any further key fills less than a quarter of an average partition. A known ``n_rows``
     spares small tables the scan, and ``hot_rows`` lowers the session's limit.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = _hot_key_rows(rows.sparkSession)
     limit = min(limit, hot_rows or limit)
     if n_rows is not None and n_rows < limit:
         return None
-    key = column(keys[0]) if len(keys) == 1 else F.xxhash64(*columns(keys))
     enough = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
-    counts = rows.sample(enough / limit, seed=0).groupBy(key.alias("key")).count()
-    hottest = counts.where(F.col("count") >= enough).orderBy(F.desc("count"))
-    hot = [row.key for row in hottest.take(_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark))]
+    groups = rows.sample(enough / limit, seed=0).groupBy(*columns(keys)).agg(F.count("*").alias(GROUP_SIZE))
+    return _among_largest(groups, keys, enough)
+
+
+def _among_largest(groups: DataFrame, keys: Sequence[str], least_size: int) -> Column | None:
+    """The condition of :func:`find_hot_keys` for counted groups. For a single key, a scan can apply it."""
+    key = column(keys[0]) if len(keys) == 1 else F.xxhash64(*columns(keys))
+    largest = groups.where(F.col(GROUP_SIZE) >= least_size).orderBy(F.desc(GROUP_SIZE)).select(key)
+    hot = [value for (value,) in largest.take(_HOT_KEYS_PER_PARTITION * shuffle_partitions(groups.sparkSession))]
     if not hot:
         return None
     is_listed = key.isin([F.lit(value) for value in hot if value is not None])
-    return F.when(F.isnull(key), None in hot).otherwise(is_listed)
+    return F.isnull(key) | is_listed if None in hot else F.isnotnull(key) & is_listed
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
@@ -85,6 +97,22 @@ def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     return salted_join(many, few, keys, how, find_hot_keys(many, keys))
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: Column | None = None, how: str = "inner"
+) -> DataFrame:
+    """``rows`` joined with ``n_in_group`` and the ``aggregates`` of those of their groups that meet ``having``.
+
+    Unlike a window, this never gathers a group in one task. The groups are counted anyway, so
+    finding the hot ones takes no sample. ``rows`` is read twice and should be stored.
+    """
+    limit, having = _hot_key_rows(rows.sparkSession), F.lit(True) if having is None else having
+    is_large = F.col(GROUP_SIZE) >= limit
+    groups = rows.groupBy(*columns(keys)).agg(F.count("*").alias(GROUP_SIZE), *aggregates)
+    groups, measured = materialize_measured(groups.where(having | is_large), n_large=F.count_if(is_large))
+    is_hot = _among_largest(groups, keys, limit) if measured["n_large"] else None
+    return salted_join(rows, groups.where(having), keys, how, is_hot)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, stored and measured once so that it can be joined safely.
@@ -126,6 +154,44 @@ class Lookup:
             return many.join(F.broadcast(self.rows), list(keys), how)
         return spread_join(many, self.rows, keys, how)
 
+    def matches_in(self, many: DataFrame) -> DataFrame:
+        """The rows of ``many`` whose key is in this table of one column.
+
+        A handful of keys become a condition, with which Parquet skips the pages that cannot hold them.
+        """
+        (key,) = self.rows.columns
+        if self.is_small and self.measured["n_rows"] <= _MOST_LITERAL_KEYS:
+            return many.where(column(key).isin([value for (value,) in self.rows.collect()]))
+        return self.join_to(many, [key], "semi")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key)`` where both sides repeat the key, with the pairs of a hub shared among tasks.
+
+    Adaptive execution judges a join by its input, and a hub's is small beside its output. So each
+    side of a hub is cut into blocks, and every two blocks are joined on their own. Both tables are
+    read twice and should be stored.
+    """
+    spark, sides = left.sparkSession, {"_left": left, "_right": right}
+    limit = _hot_key_rows(spark)
+    left_sizes, right_sizes = (rows.groupBy(column(key)).agg(F.count("*").alias(name)) for name, rows in sides.items())
+    n_blocks = [F.ceil(F.col(name) / math.isqrt(limit)).alias(name) for name in sides]
+    is_hub = F.col("_left") >= limit / F.col("_right")
+    hubs = Lookup.of(left_sizes.join(right_sizes, key).where(is_hub).select(column(key), *n_blocks))
+    if not hubs.measured["n_rows"]:
+        return left.join(right, key)
+
+    def tiles(own: str, other: str) -> DataFrame:
+        return (
+            hubs.join_to(sides[own], [key], "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*columns(sides[own].columns)), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(spark), column(key), *sides)
+        )
+
+    return tiles("_left", "_right").join(tiles("_right", "_left"), [key, *sides]).drop(*sides)
+
 
 def absent_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Lookup:
     """The different ``keys`` of ``rows`` that ``other`` does not have. Only keys are shuffled, once per task each."""

@@ -67,8 +67,12 @@ def clean_parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each code's rows with its greatest time, ties included, whether or not they would pass cleaning."""
-    dated = clean.cast_numbers(_products(spark, data_dir), longs=[MODIFIED])
-    return newest_per_key(dated, CODE, MODIFIED, find_hot_keys(bronze_products(spark, data_dir), [CODE]))
+
+    def read_values(raw: DataFrame) -> DataFrame:
+        return clean.cast_numbers(clean.normalize_missing(raw), longs=[MODIFIED])
+
+    products = keep_columns(bronze_products(spark, data_dir), PRODUCT_COLUMNS)
+    return newest_per_key(products, CODE, MODIFIED, find_hot_keys(products, [CODE]), read_values)
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:

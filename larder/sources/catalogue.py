@@ -9,7 +9,6 @@ BRONZE = "bronze_products"
 SILVER = "silver_products"
 DUMP_FILES = "dump_files"
 CACHE_ENTRIES = "cache_entries"
-TABLES = (DUMP, BRONZE, SILVER, DUMP_FILES, CACHE_ENTRIES)
 
 
 def table_path(data_dir: str, name: str) -> str:

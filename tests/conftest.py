@@ -46,10 +46,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    """One of the folders in ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +73,7 @@ def data_dir(request: pytest.FixtureRequest, spark: SparkSession, built_catalogu
     name = request.param
     unusual = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Kiritimati"} if name == "handmade" else {}
     with settings(spark, unusual):
-        yield built_catalogues.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+        yield built_catalogues.get(name) or given_tables(name)
 
 
 @pytest.fixture

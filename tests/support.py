@@ -2,6 +2,7 @@
 
 import importlib.util
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 from larder.cli import Job
 from larder.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from larder.schema import BRONZE_SCHEMA, HEADER_SPELLINGS, PRODUCT_COLUMNS, SILVER_SCHEMA
-from larder.sources.catalogue import TABLES, table_path
 from tests.odd_catalogue import encode_record
 
 RAW_SCHEMA = StructType([BRONZE_SCHEMA[name] for name in PRODUCT_COLUMNS])
@@ -94,11 +94,11 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """The result of DuckDB ``sql`` over the catalogue's tables."""
+    """The result of DuckDB ``sql`` over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 
@@ -110,6 +110,11 @@ def statement_of(job: Job) -> str | None:
     return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of ``rows`` each task that has any produces."""
+    return list(Counter(tuples(rows.selectExpr("*", "spark_partition_id() AS task"), "task")).values())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -41,6 +41,12 @@ def test_shortest_paths(spark, links):
     assert tuples(shortest_paths(frame(spark, "source int, target int", links))) == sorted(expected)
 
 
+def test_paths_through_a_hub(spark, as_if_large):
+    links = [(n, 0) for n in range(1, 40)] + [(0, -n) for n in range(1, 30)] + [(-1, -100), (5, -100)]
+    expected = [(a, b, n) for a in {a for a, _ in links} for b, n in distances_from(a, links).items() if n]
+    assert tuples(shortest_paths(frame(spark, "source int, target int", links))) == sorted(expected)
+
+
 @pytest.mark.parametrize("last_links", [0, 1_000], ids=["contraction alone", "settled in one task"])
 def test_components_of_a_chain_a_star_and_a_pair(spark, last_links):
     links = [(n, n + 1) for n in range(30)] + [(150, n) for n in range(100, 140)] + [(201, 200), (200, 201), (300, 300)]
@@ -59,6 +65,14 @@ def test_itemsets_stop_at_their_size_limit_even_for_a_popular_long_basket(spark)
     assert tuples(frequent_itemsets(baskets_of(spark, sets), min_count=40, max_size=3)) == expected
 
 
+def test_itemsets_of_every_size_survive_the_trimming_between_passes(spark, as_if_large):
+    chance = random.Random(6)
+    sets = [chance.sample("abcdefghijk", chance.randint(1, 8)) for _ in range(150)]
+    counts = Counter(subset for s in sets for size in range(2, 7) for subset in itertools.combinations(sorted(s), size))
+    expected = sorted((list(subset), n) for subset, n in counts.items() if n >= 7)
+    assert tuples(frequent_itemsets(baskets_of(spark, sets), min_count=7, max_size=6)) == expected
+
+
 def test_pairs_of_very_long_baskets_count_in_full(spark):
     sets = [[f"i{n}" for n in range(start, start + 600)] for start in (0, 550)] + [["i1", "i2", "i599"], ["i2", "x"]]
     singles = Counter(itertools.chain(*sets))
