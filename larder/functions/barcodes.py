@@ -7,13 +7,17 @@ from larder.functions.text import is_missing
 
 GTIN_LENGTHS = (8, 12, 13, 14)
 
+# What is entered for an article without a barcode, such as 2000000000008: a prefix, only zeros, and a check digit.
+_PLACEHOLDER = r"\A\d\d0+\d\z"
+
 
 def barcode_status(code: Column) -> Column:
-    """The first of missing, not_digits, odd_length and bad_check_digit that applies to ``code``, else valid."""
+    """The first of missing, not_digits, odd_length, placeholder and bad_check_digit that applies, else valid."""
     return (
         F.when(is_missing(code), "missing")
         .when(~code.rlike(r"\A\d+\z"), "not_digits")
         .when(~F.length(code).isin(*GTIN_LENGTHS), "odd_length")
+        .when(code.rlike(_PLACEHOLDER), "placeholder")
         .when(_weighted_digit_sum(code) % 10 != 0, "bad_check_digit")
         .otherwise("valid")
     )

@@ -6,14 +6,27 @@ from pyspark.sql import functions as F
 # Grams or millilitres per unit. Labels state nutrients per 100 g of food and per 100 ml of drink, so both count alike.
 BASE_AMOUNTS = {"mg": 0.001, "g": 1.0, "kg": 1000.0, "ml": 1.0, "cl": 10.0, "dl": 100.0, "l": 1000.0}
 
-# An optional number of pieces, an amount and its unit. A comma before three digits may separate thousands
-# as well as decimals, so such an amount is left unread.
-_QUANTITY = rf"(?<![\d.,/-])(?:(\d+) *[x×] *)?(\d+(?:\.\d+|,\d\d?)?) *({'|'.join(BASE_AMOUNTS)})(?!\p{{L}})"
+# A comma before three digits may separate thousands as well as decimals, so such a number is left unread.
+_NUMBER = r"(\d+(?:\.\d+|,\d\d?)?)"
+_TIMES = " *[x×*] *"
+# An amount and its unit, with an optional number of pieces before or after.
+_QUANTITY = (
+    rf"(?<![\d.,/-])(?:{_NUMBER}{_TIMES})?{_NUMBER} *({'|'.join(BASE_AMOUNTS)})(?!\p{{L}})(?:{_TIMES}{_NUMBER})?"
+)
+# Digits set apart, since "6 330 ml" is six cans but "1 500 ml" one bottle, and texts that multiply twice.
+_DOUBTFUL = rf"\d[\p{{Zs}}'’]\d|{_TIMES}\d.*{_TIMES}\d"
 
 
 def parse_quantity(text: Column) -> Column:
-    """The first metric quantity in ``text`` as grams or millilitres, all pieces together; null if there is none."""
-    pieces, amount, unit = (F.regexp_extract(F.lower(text), _QUANTITY, group) for group in (1, 2, 3))
+    """The first metric quantity in ``text`` as grams or millilitres, all pieces together.
+
+    Null if there is none, or if the text can be read in two ways.
+    """
+    lowered = F.lower(text)
+    before, amount, unit, after = (F.regexp_extract(lowered, _QUANTITY, group) for group in (1, 2, 3, 4))
     per_unit = F.try_element_at(F.create_map(*(F.lit(part) for pair in BASE_AMOUNTS.items() for part in pair)), unit)
-    n_pieces = F.when(pieces != "", pieces.cast("double")).otherwise(1)
-    return F.when(unit != "", n_pieces * F.translate(amount, ",", ".").cast("double") * per_unit)
+
+    def factor(digits: Column) -> Column:
+        return F.coalesce(F.translate(F.nullif(digits, F.lit("")), ",", ".").cast("double"), F.lit(1))
+
+    return F.when((unit != "") & ~lowered.rlike(_DOUBTFUL), factor(before) * factor(amount) * factor(after) * per_unit)

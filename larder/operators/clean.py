@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.logic import all_of, any_of, count_true
 from larder.functions.names import applied, column, columns
-from larder.functions.numbers import parse_double, parse_long, rounded_share, within
+from larder.functions.numbers import parse_double, parse_long, within
 from larder.functions.tags import parse_tags
 from larder.functions.text import null_if_missing, one_of
 from larder.operators.columns import computed_once, require_columns, text_columns
@@ -16,9 +16,6 @@ from larder.schema import MISSING_WORDS
 
 Bounds = Mapping[str, tuple[float, float]]
 
-# Among this many columns or more, the share of nulls in a row with a single value rounds to 1.00.
-_WIDTH_THAT_HIDES_ONE_VALUE = 200
-
 
 def normalize_missing(rows: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Turn the placeholder ``words`` into null in every text column. Other values stay exactly as given."""
@@ -60,9 +57,7 @@ def null_count(names: Sequence[str]) -> Column:
 
 
 def has_details(names: Sequence[str]) -> Column:
-    """Whether the share of nulls among the columns ``names``, rounded to two decimals, is below 1."""
-    if len(names) >= _WIDTH_THAT_HIDES_ONE_VALUE:
-        return rounded_share(null_count(names), F.lit(len(names))) < 1
+    """Whether any of the columns ``names`` holds a value, however many they are."""
     return any_of(map(F.isnotnull, columns(names)))
 
 

@@ -58,11 +58,15 @@ GROUP BY ALL"""
 
 
 def _metric_amount(text: str) -> str:
-    pattern = r"(?:^|[^0-9.,/-])(?:([0-9]+) *[x×] *)?([0-9]+(?:\.[0-9]+|,[0-9][0-9]?)?) *([mk]?g|[mcd]?l)(?:\PL|$)"
-    count, amount, unit = (f"regexp_extract(lower({text}), '{pattern}', {group})" for group in (1, 2, 3))
-    return f"""coalesce(TRY_CAST({count} AS DOUBLE), 1) * TRY_CAST(replace({amount}, ',', '.') AS DOUBLE)
+    number = r"([0-9]+(?:\.[0-9]+|,[0-9][0-9]?)?)"
+    pattern = rf"(?:^|[^0-9.,/-])(?:{number} *[x×*] *)?{number} *([mk]?g|[mcd]?l)(?: *[x×*] *{number}|\PL|$)"
+    doubtful = r"[0-9][\p{Zs}''’][0-9]|[x×*] *[0-9].*[x×*] *[0-9]"
+    before, amount, unit, after = (f"regexp_extract(lower({text}), '{pattern}', {group})" for group in (1, 2, 3, 4))
+    before, amount, after = (f"TRY_CAST(replace({part}, ',', '.') AS DOUBLE)" for part in (before, amount, after))
+    return f"""CASE WHEN NOT regexp_matches(lower({text}), '{doubtful}')
+        THEN coalesce({before}, 1) * {amount} * coalesce({after}, 1)
         * CASE {unit} WHEN 'mg' THEN 0.001 WHEN 'cl' THEN 10 WHEN 'dl' THEN 100 WHEN 'l' THEN 1000 WHEN 'kg' THEN 1000
-            ELSE 1 END"""
+            ELSE 1 END END"""
 
 
 SERVING_NUTRITION_SQL = f"""

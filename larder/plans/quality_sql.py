@@ -96,6 +96,7 @@ SELECT CASE
         WHEN {missing("code")} THEN 'missing'
         WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'not_digits'
         WHEN length(code) NOT IN (8, 12, 13, 14) THEN 'odd_length'
+        WHEN trim(code[3:-2], '0') = '' THEN 'placeholder'
         WHEN code[-1]::INT = (1000 - list_sum([
             code[-1 - n]::INT * CASE n % 2 WHEN 1 THEN 3 ELSE 1 END FOR n IN range(1, length(code))])) % 10 THEN 'valid'
         ELSE 'bad_check_digit' END AS barcode_status,

@@ -39,10 +39,10 @@ def test_rows_with_only_an_identity_are_dropped_and_no_helper_column_stays(spark
     assert clean.drop_empty_rows(rows.drop("brands"), ignore=IDENTITY_COLUMNS).count() == 2
 
 
-@pytest.mark.parametrize(("width", "n_kept"), [(199, 2), (200, 1)])
-def test_a_single_value_among_two_hundred_columns_rounds_to_empty(spark, width, n_kept):
-    rows = frame(spark, ", ".join(f"c{n} int" for n in range(width)), [{}, {"c0": 1}, {"c0": 1, "c1": 1}])
-    assert clean.drop_empty_rows(rows).count() == n_kept
+@pytest.mark.parametrize("width", [2, 200, 400])
+def test_a_single_value_keeps_a_row_of_any_width(spark, width):
+    rows = frame(spark, ", ".join(f"c{n} int" for n in range(width)), [{}, {f"c{width - 1}": 1}, {"c0": 1, "c1": 1}])
+    assert clean.drop_empty_rows(rows).count() == 2
 
 
 def test_one_outlier_drops_the_row_and_null_does_not(spark):

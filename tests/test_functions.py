@@ -108,11 +108,14 @@ def test_barcodes_need_a_standard_length_and_a_right_check_digit(spark):
     cases = dict.fromkeys(["20123451", "212345678909", "2123456789010", "02123456789010"], "valid")
     cases |= {"2123456789011": "bad_check_digit", "2213456789010": "bad_check_digit", "123": "odd_length"}
     cases |= {"2123456789010 ": "not_digits", "١٢٣٤٥٦٧٠": "not_digits", "N/A": "missing", None: "missing"}
+    cases |= dict.fromkeys(["2000000000008", "02000000000008", "00000000"], "placeholder") | {"2000000000015": "valid"}
     check(spark, barcodes.barcode_status, cases)
 
 
 @pytest.mark.usefixtures("any_sql_mode")
 def test_quantities_become_grams_or_millilitres_and_doubtful_ones_null(spark):
     readable = {"30g": 30, "1,5 L": 1500, "0.25 kg": 250, "6 x 33cl": 1980, "1 cup (240 ml)": 240, "500 mg": 0.5}
+    readable |= {"330 ml x 6": 1980, "2 * 100 g": 200, "1.5 x 100 g": 150, "box 500 g": 500, "2 slices 50 g": 50}
     unreadable = [None, "", "n/a", "12", "2 large", "8 oz", "1,000 g", "1/2 l", "-5 g", "1.2.3 g"]
+    unreadable += ["1 500 ml", "1 000 g", "1\u202f500 ml", "1'000 g", "2 x 3 x 100 g", "2 x 330 ml x 6"]
     check(spark, quantities.parse_quantity, readable | dict.fromkeys(unreadable))
