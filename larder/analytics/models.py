@@ -3,9 +3,14 @@
 Each learner marks rows in ``split_name``: unlabelled if the value is absent, test if the code ends
 in 0 or 5, else train. Splitting by code keeps a product's repeated rows on one side. Only train
 rows reach the fit, so the test rows measure how well the proposals can be trusted.
+
+A classifier is fitted on about ``max_train_rows`` train rows at most. They are chosen by hash,
+with copies of a row counting once. Every row is scored.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline
@@ -28,12 +33,18 @@ from larder.schema import (
     NUTRIENTS,
     TAGS,
 )
+from larder.sources.scratch import materialize_measured
 
 SPLIT = "split_name"
 
-# Naive Bayes holds a weight per class and hashed term. The more classes, the fewer terms, so it stays under 128 MB.
-_MOST_WEIGHTS = 1 << 24
-_MOST_HASHED_TERMS = 1 << 16
+MAX_TRAIN_ROWS = 1_000_000
+# The features into which words and ingredients are hashed.
+N_TERMS = 1 << 16
+
+# Naive Bayes holds a weight per class and feature. This many take 256 MB.
+_MOST_WEIGHTS = 1 << 25
+# Every task of a fit hands in statistics of the model's size, so each gets this many rows.
+_TRAIN_ROWS_PER_TASK = 10_000
 
 
 def with_split(rows: DataFrame, label: str) -> DataFrame:
@@ -46,27 +57,30 @@ def train_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == "train")
 
 
-def predict_grade(silver: DataFrame) -> DataFrame:
+def predict_grade(silver: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """A grade for every product with all seven nutrients. Grades follow thresholds, which suits a decision tree."""
-    rows = silver.dropna(subset=NUTRIENTS).withColumn("features", array_to_vector(F.array(*NUTRIENTS)))
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
-    return _classify(rows, GRADE, "predicted_grade", lambda n_classes: tree)
+    rows = silver.dropna(subset=NUTRIENTS).withColumn("inputs", array_to_vector(F.array(*NUTRIENTS)))
+    tree = DecisionTreeClassifier(featuresCol="inputs", maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=0)
+    return _classify(rows, GRADE, "predicted_grade", lambda n_classes: tree, max_train_rows)
 
 
-def predict_food_group(silver: DataFrame) -> DataFrame:
+def predict_food_group(silver: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS, n_terms: int = N_TERMS) -> DataFrame:
     """A food group for every product, by naive Bayes over the words of its name and its ingredients."""
     # Going through upper case first also equates spellings such as "süß" and "SÜSS".
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper(NAME)), F.lit(r"[\p{L}\p{N}]+"), 0))
     # No tag holds a comma, so one keeps a word apart from the ingredient of the same spelling.
     marked_words = F.transform(words, lambda word: F.concat(F.lit(","), word))
-    rows = silver.withColumn("terms", F.concat(marked_words, F.coalesce(ingredient_set(F.col(TAGS)), F.array())))
+    terms = F.sort_array(F.concat(marked_words, F.coalesce(ingredient_set(F.col(TAGS)), F.array())))
+    learner = partial(naive_bayes, n_terms=n_terms)
+    return _classify(silver.withColumn("inputs", terms), FOOD_GROUP, "predicted_group", learner, max_train_rows)
 
-    def naive_bayes(n_classes: int) -> Estimator:
-        n_terms = max(1, min(_MOST_HASHED_TERMS, _MOST_WEIGHTS // n_classes))
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_terms)
-        return Pipeline(stages=[hashing, NaiveBayes(smoothing=0.02)])
 
-    return _classify(rows, FOOD_GROUP, "predicted_group", naive_bayes)
+def naive_bayes(n_classes: int, n_terms: int = N_TERMS) -> Pipeline:
+    """A learner for lists of terms. Raises ``ValueError`` if its model would be too large to send to the tasks."""
+    if n_classes * n_terms > _MOST_WEIGHTS:
+        raise ValueError(f"{n_classes} classes with {n_terms} features are too many; merge classes or lower n_terms")
+    hashing = HashingTF(inputCol="inputs", outputCol="features", numFeatures=n_terms)
+    return Pipeline(stages=[hashing, NaiveBayes(smoothing=0.02)])
 
 
 def impute_energy(silver: DataFrame) -> DataFrame:
@@ -106,11 +120,21 @@ def _linear(terms: Sequence[Column], factors: Sequence[float]) -> Column:
     return sum(term * float(factor) for term, factor in zip(terms, factors))
 
 
-def _classify(rows: DataFrame, label: str, predicted: str, learner: Callable[[int], Estimator]) -> DataFrame:
-    """Give every row its ``predicted`` value of the text column ``label``; ``learner`` takes the number of classes."""
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the different ``rows`` at most, chosen by hash, stored, and in a repeatable order."""
+    drawn = rows.withColumn("_draw", F.xxhash64(*rows.columns))
+    chosen = drawn.where(F.pmod("_draw", F.lit(max(rows.count(), 1))) < max_rows).dropDuplicates(["_draw"])
+    stored, measured = materialize_measured(chosen)
+    n_tasks = max(math.ceil(measured["n_rows"] / _TRAIN_ROWS_PER_TASK), 1)
+    return stored.repartition(n_tasks, "_draw").sortWithinPartitions("_draw").drop("_draw")
+
+
+def _classify(
+    rows: DataFrame, label: str, predicted: str, learner: Callable[[int], Estimator], max_train_rows: int
+) -> DataFrame:
+    """Predict the text column ``label`` from the column ``inputs``; ``learner`` takes the number of classes."""
     rows, output = with_split(rows, label), [CODE, MODIFIED, SPLIT, label]
-    # Every task of a fit hands in statistics of the model's size, so there are no more tasks than cores.
-    train = train_rows(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    train = bounded_sample(train_rows(rows).select(CODE, MODIFIED, label, "inputs"), max_train_rows)
     indexer = StringIndexer(inputCol=label, outputCol="label").fit(train)
     classes = indexer.labels
     if len(classes) < 2:

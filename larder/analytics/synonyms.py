@@ -2,96 +2,119 @@
 
 No product lists its ingredients twice in two languages, so there is nothing to align. But a word
 and its translation are used alike: about as often, in the same food groups, and at the same places
-in the list. A usage is such a pair of food group and place. Each main-language tag's rates per
-usage are taken as a Poisson model, and a foreign tag is matched with the tag whose model explains
-its counts best.
+in the list. A usage is such a pair of food group, which may be missing, and place. Each
+main-language tag's rates per usage are taken as a Poisson model, and a foreign tag is matched with
+the tag whose model explains its counts best. Every tag list of every revision is counted.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.tags import tag_language, tag_name
-from larder.functions.text import is_missing
+from larder.functions.text import is_missing, null_if_missing
 from larder.operators.columns import computed_once
-from larder.operators.dedupe import first_per_key
-from larder.operators.skew import Lookup
+from larder.operators.dedupe import first_per_key, top_per_key
+from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, tiled_join, with_group_values
 from larder.schema import CODE, FOOD_GROUP, NAME, TAGS
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, temporary_scratch
 
 # Ingredients are listed by weight, so the first places tell them apart. Later ones count as one.
 _LAST_PLACE = 7
-
-# A model has a rate of its own for a usage in which the tag has this share, and one rate for all other usages.
-# So at most 100 models speak about a usage, which bounds the join of foreign tags with models.
-_TYPICAL_SHARE = 0.01
+# A foreign tag looks for its rivals in this many of its commonest usages.
+_SEARCHED_USAGES = 3
 
 _TAG = ["tag_language", "ingredient"]
 
 
-def learn_synonyms(raw: DataFrame, main_language: str = "en", min_products: int = 5) -> DataFrame:
-    """Proposed translations of the foreign tags that at least ``min_products`` products use.
+def learn_synonyms(
+    raw: DataFrame, main_language: str = "en", min_uses: int = 5, min_confidence: float = 0.99
+) -> DataFrame:
+    """Translations, where the data leave little doubt, of the foreign tags that have at least ``min_uses``.
 
-    Returns ``tag_language``, ``ingredient``, its ``main_ingredient``, ``n_products``, the ``evidence``
-    (log-likelihood ratio against a tag that is used evenly) and the ``confidence`` (the match's share
-    of the likelihood among its rivals). A main tag gets at most one synonym per language. Tags that
-    are spelled as in the main language are left out, since stripping the prefix already joins them.
+    Returns ``tag_language``, ``ingredient``, its ``main_ingredient``, ``n_uses`` (different products
+    and usages), the ``evidence`` (log-likelihood ratio against a tag that is used evenly) and the
+    ``confidence`` (the match's share of the likelihood among its rivals). A main tag gets at most one
+    synonym per language. Tags that are spelled as in the main language are left out, since stripping
+    the prefix already joins them.
     """
-    usages = _usage_counts(raw)
-    is_main = F.col("tag_language") == main_language
-    main = usages.where(is_main)
-    foreign = usages.where(~is_main & (F.col("n_tag") >= min_products))
-    unknown = foreign.join(main.select("ingredient").distinct(), "ingredient", "anti")
-
-    in_typical_usages = F.expr("sum(n * ln(typical_rate / other_rate))")
-    everywhere = F.expr("max(n_tag * ln(other_rate / (n_tag / n_language)) + n_tag - n_language * overall_rate)")
-    evidence, best, rivals = F.col("evidence"), F.col("best"), Window.partitionBy(*_TAG)
-    candidates = (
-        Lookup.of(_models(main))
-        .join_to(unknown, ["usage"])
-        .groupBy(*_TAG, "main_ingredient")
-        .agg(F.max("n_tag").alias("n_products"), F.round(in_typical_usages + everywhere, 6).alias("evidence"))
-        .where(evidence > 0)
-        .withColumn("best", F.max(evidence).over(rivals))
-        .withColumn("confidence", 1 / (F.exp(-best) + F.sum(F.exp(evidence - best)).over(rivals)))
-    )
-    matches = first_per_key(candidates, _TAG, [evidence.desc(), "main_ingredient"]).drop("best")
-    return first_per_key(matches, ["tag_language", "main_ingredient"], [evidence.desc(), "ingredient"])
+    with temporary_scratch(raw.sparkSession) as keep:
+        usages = _usage_counts(raw)
+        is_main = F.col("tag_language") == main_language
+        main, foreign = usages.where(is_main), usages.where(~is_main & (F.col("n_tag") >= min_uses))
+        unknown = materialize(foreign.join(main.select("ingredient").distinct(), "ingredient", "anti"))
+
+        evidence, best, rivals = F.col("evidence"), F.col("best"), Window.partitionBy(*_TAG)
+        matches = (
+            _weigh(_rivals(unknown, main), unknown, main)
+            .where(evidence > 0)
+            .withColumn("best", F.max(evidence).over(rivals))
+            .withColumn("confidence", 1 / (F.exp(-best) + F.sum(F.exp(evidence - best)).over(rivals)))
+            .where(F.col("confidence") >= min_confidence)
+        )
+        matches = first_per_key(matches, _TAG, [evidence.desc(), "main_ingredient"]).drop("best")
+        return keep(first_per_key(matches, ["tag_language", "main_ingredient"], [evidence.desc(), "ingredient"]))
 
 
 def _usage_counts(raw: DataFrame) -> DataFrame:
     """Per language, tag and usage: ``n`` products, and the totals of the tag, the usage and the language."""
-    # One revision speaks for a product, so that a much-edited product does not outvote the others.
     product = F.xxhash64(CODE, F.lower(F.trim(NAME))).alias("product")
-    listed = raw.where(~is_missing(F.col(TAGS)) & ~is_missing(F.col(FOOD_GROUP))).select(product, FOOD_GROUP, TAGS)
-    per_spelling = (
-        first_per_key(listed, ["product"], [FOOD_GROUP, TAGS])
-        .select(FOOD_GROUP, F.posexplode(F.split(TAGS, ",")).alias("place", "tag"))
-        .groupBy("tag", F.xxhash64(FOOD_GROUP, F.least(F.col("place") + 1, F.lit(_LAST_PLACE))).alias("usage"))
-        .count()
-    )
+    food_group = F.xxhash64(null_if_missing(F.col(FOOD_GROUP))).alias("food_group")
+    lists = raw.where(~is_missing(F.col(TAGS))).select(product, food_group, TAGS).distinct()
+    tags = lists.select("product", "food_group", F.posexplode(F.split(TAGS, ",")).alias("place", "tag"))
+    # However often a product was edited, it counts once for a tag in a usage.
     counts = materialize(
-        computed_once(per_spelling, {"tag_language": tag_language(F.col("tag")), "ingredient": tag_name(F.col("tag"))})
+        computed_once(tags, {"tag_language": tag_language(F.col("tag")), "ingredient": tag_name(F.col("tag"))})
         .where(F.isnotnull("tag_language") & (F.col("ingredient") != ""))
-        .groupBy(*_TAG, "usage")
-        .agg(F.sum("count").alias("n"))
+        .groupBy(*_TAG, F.xxhash64("food_group", F.least(F.col("place") + 1, F.lit(_LAST_PLACE))).alias("usage"))
+        .agg(F.count_distinct("product").alias("n"))
     )
     totals = (
         counts.groupBy("tag_language", "usage")
         .agg(F.sum("n").alias("n_usage"))
         .withColumn("n_language", F.sum("n_usage").over(Window.partitionBy("tag_language")))
     )
-    with_totals = Lookup.of(totals).join_to(counts, ["tag_language", "usage"])
-    return with_totals.withColumn("n_tag", F.sum("n").over(Window.partitionBy(*_TAG)))
+    with_tag_totals = with_group_values(counts, _TAG, F.sum("n").alias("n_tag")).withColumn("tag", F.xxhash64(*_TAG))
+    return materialize(Lookup.of(totals).join_to(with_tag_totals, ["tag_language", "usage"]))
 
 
-def _models(main: DataFrame) -> DataFrame:
-    """Per main-language tag and typical usage: its share of the tags there, in its other usages, and overall."""
-    n, n_tag, n_usage, n_language = map(F.col, ("n", "n_tag", "n_usage", "n_language"))
-    typical = Window.partitionBy(*_TAG)
-    return main.where((n >= 2) & (n >= _TYPICAL_SHARE * n_usage)).select(
-        "usage",
+def _rivals(foreign: DataFrame, main: DataFrame) -> DataFrame:
+    """For each foreign ``tag``, every ``main_ingredient`` that is about as common and occurs where it mostly does.
+
+    A main tag is listed under all its usages, so the rarest one can be found. Few tags can have a
+    given share of their language, which bounds a foreign tag's rivals by its own share.
+    """
+    magnitude = F.floor(F.log2(F.col("n_tag") / F.col("n_language")))
+    near = F.array(*(F.xxhash64("usage", magnitude + step) for step in (-1, 0, 1)))
+    commonest = top_per_key(foreign, ["tag"], [F.desc("n"), "usage"], _SEARCHED_USAGES)
+    sought = commonest.select("tag_language", "tag", F.explode(near).alias("shelf"))
+    listed = main.select(F.col("ingredient").alias("main_ingredient"), F.xxhash64("usage", magnitude).alias("shelf"))
+    return tiled_join(sought, listed, "shelf").drop("shelf").distinct()
+
+
+def _weigh(rivals: DataFrame, foreign: DataFrame, main: DataFrame) -> DataFrame:
+    """The ``evidence`` for each rival, summed over all usages of the foreign tag.
+
+    A model's rate is a ``base_rate`` everywhere plus an ``own_rate`` where the tag was seen. The
+    more often the tag turned up in a new usage, the more of it goes to the former (Witten-Bell).
+    """
+    n, n_tag, n_usage, n_language, base_rate = map(F.col, ("n", "n_tag", "n_usage", "n_language", "base_rate"))
+    unseen = F.col(GROUP_SIZE) / (n_tag + F.col(GROUP_SIZE))
+    models = main.select(
         F.col("ingredient").alias("main_ingredient"),
-        (n / n_usage).alias("typical_rate"),
-        ((n_tag - F.sum(n).over(typical) + 1) / (n_language - F.sum(n_usage).over(typical) + 1)).alias("other_rate"),
-        (n_tag / n_language).alias("overall_rate"),
+        "usage",
+        ((1 - unseen) * n / n_usage).alias("own_rate"),
+        (unseen * n_tag / n_language).alias("base_rate"),
+    )
+    usage_sizes = Lookup.of(foreign.select("tag_language", "usage", "n_usage").distinct())
+    expectations = (
+        usage_sizes.join_to(models, ["usage"])
+        .groupBy("tag_language", "main_ingredient", "base_rate")
+        .agg(F.sum(n_usage * F.col("own_rate")).alias("n_expected"))
     )
+    rated = materialize(Lookup.of(expectations).join_to(rivals, ["tag_language", "main_ingredient"]))
+    terms = tiled_join(rated.drop("tag_language"), foreign, "tag")
+    terms = spread_join(terms, models.drop("base_rate"), ["main_ingredient", "usage"], "left")
+    where_used = F.sum(n * F.log((base_rate + F.zeroifnull("own_rate")) * n_language / n_tag))
+    everywhere = F.max(n_tag - F.col("n_expected") - n_language * base_rate)
+    pairs = terms.groupBy(*_TAG, "main_ingredient")
+    return pairs.agg(F.max(n_tag).alias("n_uses"), F.round(where_used + everywhere, 6).alias("evidence"))

@@ -12,6 +12,7 @@ from larder.analytics.repair import MOVABLE_COLUMNS, repair_shifted_rows
 from larder.analytics.synonyms import learn_synonyms
 from larder.schema import NUTRIENTS
 from larder.sources.catalogue import bronze_products, product_dump, silver_products
+from tests.conftest import given_tables
 from tests.support import product, raw, raw_frame, silver_frame, tuples
 
 IS_TEST_CODE = "right(code, 1) IN ('0', '5')"
@@ -31,6 +32,20 @@ def test_classifiers_beat_the_commonest_class_on_test_rows(silver, learn, margin
     assert gain >= margin
 
 
+def test_a_fit_takes_a_bounded_sample_in_which_copies_count_once_and_still_scores_all_rows(spark, silver):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, -1, id) AS n")
+    assert 400 <= models.bounded_sample(rows, 1_000).count() <= 1_000
+    assert models.bounded_sample(rows, 9_000).count() == 6_001
+    scored = models.predict_food_group(silver, max_train_rows=300)
+    assert scored.dropna(subset="predicted_group").count() == silver.count()
+
+
+def test_many_classes_get_as_many_features_as_few_and_too_many_are_refused(spark):
+    assert {models.naive_bayes(n).getStages()[0].getNumFeatures() for n in (20, 300)} == {models.N_TERMS}
+    with pytest.raises(ValueError, match="lower n_terms"):
+        models.naive_bayes(5_000)
+
+
 def test_learned_energy_is_about_as_good_as_the_textbook_formula(silver):
     learned = models.impute_energy(silver).where("split_name = 'test'")
     formula = "9 * fat_100g + 4 * carbohydrates_100g + 4 * proteins_100g"
@@ -82,14 +97,36 @@ def test_fewer_different_products_than_clusters(spark, n_different):
     assert len(set(tuples(nutrient_clusters(silver_frame(spark, *few)), "cluster_no"))) == n_different
 
 
-def test_synonyms_recover_a_hidden_translation(spark, sample_dir):
-    # A made-up language for the test: a fifth of the products get their English tags with a suffix.
-    translated = "regexp_replace(ingredients_tags, 'en:([^,]+)', 'xx:$1-ish')"
-    tags = F.expr(f"if(pmod(hash(code), 5) = 0, {translated}, ingredients_tags)")
-    learned = learn_synonyms(bronze_products(spark, sample_dir).withColumn("ingredients_tags", tags))
-    sure = tuples(learned.where("tag_language = 'xx' AND confidence > 0.99"), "ingredient", "main_ingredient")
-    assert len(sure) >= 30
-    assert sum(foreign == f"{english}-ish" for foreign, english in sure) >= 0.95 * len(sure)
+@pytest.mark.parametrize(
+    ("is_translated", "food_group"),
+    [
+        ("pmod(hash(code), 5) = 0", "food_groups_en"),
+        ("pmod(hash(code), 3) = 0 AND ingest_at_t > min(ingest_at_t) OVER (PARTITION BY code)", "food_groups_en"),
+        ("pmod(hash(code), 4) = 0", "if(pmod(hash(code), 2) = 0, 'unknown', food_groups_en)"),
+    ],
+    ids=["whole products", "only later revisions", "only without a food group"],
+)
+def test_synonyms_recover_a_hidden_translation(spark, is_translated, food_group):
+    # A made-up language for the test: some rows get their English tags with a suffix.
+    translated = "regexp_replace(ingredients_tags, 'en:([^,]*[^, ])', 'xx:$1-ish')"
+    hidden = {"ingredients_tags": f"if({is_translated}, {translated}, ingredients_tags)", "food_groups_en": food_group}
+    bronze = bronze_products(spark, given_tables("sf0.1"))
+    learned = learn_synonyms(bronze.withColumns({name: F.expr(value) for name, value in hidden.items()}))
+    pairs = tuples(learned.where("tag_language = 'xx'"), "ingredient", "main_ingredient")
+    assert len(pairs) >= 30
+    assert sum(foreign == f"{english}-ish" for foreign, english in pairs) >= 0.95 * len(pairs)
+
+
+def test_a_tag_that_is_rare_in_every_usage_can_be_a_translation(spark):
+    def products(language, suffix, n):
+        tags = [f"{language}:{name}{suffix}" for name in ["saffron", *["rice"] * 249] * (n // 250)]
+        return [raw(f"{language}{code}", 1, ingredients_tags=tag) for code, tag in enumerate(tags)]
+
+    # A made-up language for the test. Salt fills the later places, so the first is a usage that stands out.
+    rows = [*products("en", "", 3_000), *products("xx", "-ish", 2_000)]
+    salted = F.expr("concat(ingredients_tags, repeat(concat(',', left(ingredients_tags, 3), 'salt'), 6))")
+    learned = learn_synonyms(raw_frame(spark, *rows).withColumn("ingredients_tags", salted))
+    assert tuples(learned, "ingredient", "main_ingredient") == [("rice-ish", "rice"), ("saffron-ish", "saffron")]
 
 
 @pytest.mark.parametrize("doubled", ["brands", "countries_en"])
