@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from functools import lru_cache
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def storable_names(names: Iterable[str], stored: Iterable[str] = (), reserved: Iterable[str] = ()) -> list[str]:
+    """``names`` for use beside the ``stored`` ones, given that Spark ignores their case.
+
+    One that is empty, is ``reserved``, or differs from another only in case gets its checksum as a suffix.
+    """
+    spellings = {name.lower(): name for name in stored} | dict.fromkeys(["", *map(str.lower, reserved)])
+    return [
+        name if spellings.setdefault(name.lower(), name) == name else f"{name}_{crc32(name.encode()):08x}"
+        for name in names
+    ]
+
+
 @lru_cache(maxsize=4_096)
 def applied(function: Callable[..., Column], name: str, *arguments: Hashable) -> Column:
     """``function`` of the column ``name``, built only once: each expression takes dozens of calls to the JVM."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.analytics import quality
+from larder.operators.skew import Lookup
 from larder.sources import catalogue
 from larder.sources.archive import by_file_id, unpack_files
 from larder.sources.cache import DumpCache, cache_actions, files_to_read, read_products
@@ -24,7 +25,8 @@ def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cache.entries.adopt(catalogue.table_path(data_dir, catalogue.CACHE_ENTRIES))
     files = catalogue.dump_files(spark, data_dir)
     actions = cache_actions(files, cache.entries.read(), "file_id")
-    written = cache.update(_unpack_and_read(files.join(files_to_read(actions), "file_id", "semi")))
+    stale = Lookup.of(files_to_read(actions).select("file_id"))
+    written = cache.update(_unpack_and_read(stale.matches_in(files)))
     counted = actions.join(written.groupBy("file_id").count(), "file_id", "left")
     return counted.select("file_id", "cache_action", F.coalesce("count", F.lit(0)).alias("n_rows_written"))
 

@@ -27,14 +27,14 @@ def unpack_files(archive: DataFrame, folder: str, delivery: Column | None = None
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = set()
         for batch in batches:
-            for name, file_id, text in zip(batch["delivery"].to_pylist(), batch["file_id"], batch["file_text"]):
+            for name, number, text in zip(batch["delivery"].to_pylist(), batch["file_id"], batch["file_text"]):
                 if name not in filled:
                     system.create_dir(f"{base}/{name}")
                     filled.add(name)
                 draft = f"{base}/{name}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
-                system.move(draft, f"{base}/{name}/{file_id}.tsv")
+                system.move(draft, f"{base}/{name}/{number}.tsv")
         yield pa.record_batch({"delivery": pa.array(sorted(filled), pa.string())})
 
     delivery = F.lit("files") if delivery is None else delivery.cast("string")
@@ -43,10 +43,19 @@ def unpack_files(archive: DataFrame, folder: str, delivery: Column | None = None
     return sorted(f"{root}/{row.delivery}" for row in deliveries)
 
 
+def file_id() -> Column:
+    """For rows read from unpacked files, the archive's ``file_id``."""
+    return F.substring_index(F.substring_index(SOURCE_FILE, "/", -1), ".", 1).cast("long").alias("file_id")
+
+
+def delivery_name() -> Column:
+    """For rows read from unpacked files, the delivery that their file belongs to."""
+    return F.substring_index(F.substring_index(SOURCE_FILE, "/", -2), "/", 1)
+
+
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Replace the ``source_file`` of rows read from unpacked files with the archive's ``file_id``."""
-    file_id = F.substring_index(F.substring_index(SOURCE_FILE, "/", -1), ".", 1).cast("long")
-    return rows.select(file_id.alias("file_id"), *columns(name for name in rows.columns if name != SOURCE_FILE))
+    return rows.select(file_id(), *columns(name for name in rows.columns if name != SOURCE_FILE))
 
 
 def by_file_id(dump: Dump) -> Dump:

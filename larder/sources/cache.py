@@ -1,6 +1,5 @@
 """The columnar cache: the product columns of dump files as Snappy Parquet, so that each file is parsed once."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +9,15 @@ from larder.operators.skew import Lookup
 from larder.schema import HEADER_SPELLINGS, PRODUCT_COLUMNS
 from larder.sources.files import Location
 from larder.sources.tables import VersionedTable
-from larder.sources.tsv import SOURCE_FILE, Dump, list_files, read_dump
+from larder.sources.tsv import SOURCE_FILE, Dump, Source, list_files, read_dump
 
 BUILD, REBUILD, KEEP = "build", "rebuild", "keep"
 CACHED_AT = "cached_at"
 
 
-def read_products(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> Dump:
-    """The 17 product columns of the dump files in ``source``; files that lack one are refused."""
-    return read_dump(spark, source, PRODUCT_COLUMNS, HEADER_SPELLINGS, only)
+def read_products(spark: SparkSession, source: Source, *, keep_others: bool = False) -> Dump:
+    """The 17 product columns of dump files, and on request all others. Files that lack one of the 17 are refused."""
+    return read_dump(spark, source, PRODUCT_COLUMNS, HEADER_SPELLINGS, keep_others)
 
 
 def cache_actions(files: DataFrame, entries: DataFrame, file_key: str) -> DataFrame:
@@ -38,9 +37,8 @@ def files_to_read(actions: DataFrame) -> DataFrame:
 class DumpCache:
     """Cached records and, per file, an entry with the time of caching and any columns it was refused for.
 
-    Caching a file anew appends its records and moves its entry to the new time; the records of
-    other files are not rewritten. Records count only while their file's entry has their time, so
-    publishing the entries switches all files at once.
+    Caching a file anew takes out its old records and appends the new ones. The entries name the
+    version of the records that they describe, so publishing them switches all files at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_key: str = SOURCE_FILE):
@@ -59,39 +57,39 @@ class DumpCache:
             # File names only, and no more of them than Spark's own listing of the source holds.
             stale = [row[self.file_key] for row in files_to_read(actions).collect()]
             if stale:
-                self.update(read_products(self.spark, source, stale), started_at)
+                self.update(read_products(self.spark, stale), started_at)
 
     def overwrite(self, dump: Dump, cached_at: datetime | None = None) -> None:
         """Replace the whole cache with ``dump``."""
-        dump = _stamped(dump, cached_at)
-        written = self.records.overwrite(dump.records)
-        self.entries.overwrite(dump.files, records_version=written.version_no)
+        entries = _entries_of(dump, cached_at)
+        self.entries.overwrite(entries, records_version=self.records.overwrite(dump.records).version_no)
 
     def update(self, dump: Dump, cached_at: datetime | None = None) -> DataFrame:
         """Write or replace the cache of the files in ``dump``, and return the records just stored."""
-        dump = _stamped(dump, cached_at)
-        written, entries = self.records.append(dump.records), dump.files
+        entries = _entries_of(dump, cached_at)
+        if self.records.exists():
+            self._take_out(Lookup.of(dump.files.select(self.file_key)))
+        written = self.records.append(dump.records)
         if self.entries.exists():
             untouched = self.entries.read().join(dump.files, self.file_key, "anti")
             entries = entries.unionByName(untouched, allowMissingColumns=True)
         self.entries.overwrite(entries, records_version=written.version_no)
-        return self.records.read_written(written).drop(CACHED_AT)
+        return self.records.read_written(written)
 
     def read(self) -> DataFrame:
         """The current records of all cached files."""
-        entries = self.entries.current()
-        version = self.records.version(entries.notes["records_version"])
-        records = self.records.read(version)
-        if len(version.folders) > 1:
-            keys = [self.file_key, CACHED_AT]
-            records = Lookup.of(self.entries.read(entries).select(*keys)).join_to(records, keys, "semi")
-        return records.drop(CACHED_AT)
+        return self.records.read(self.records.version(self.entries.current().notes["records_version"]))
 
     def refused_files(self) -> DataFrame:
         """The files that added nothing, with the columns that their header lacks."""
         return self.entries.read().where(F.size("missing_columns") > 0)
 
+    def _take_out(self, files: Lookup) -> None:
+        base = self.records.current()
+        rows, kept = self.records.split(base, files.matches_in)
+        others, counts = files.join_to(rows, [self.file_key], "anti"), {"n_inserted": F.lit(0)}
+        self.records.publish(self.records.stage(others, base, "delete", kept=kept, measures=counts))
 
-def _stamped(dump: Dump, moment: datetime | None) -> Dump:
-    stamp = F.lit(moment or datetime.now(UTC))
-    return Dump(dump.records.withColumn(CACHED_AT, stamp), dump.files.withColumn(CACHED_AT, stamp))
+
+def _entries_of(dump: Dump, cached_at: datetime | None) -> DataFrame:
+    return dump.files.withColumn(CACHED_AT, F.lit(cached_at or datetime.now(UTC)))

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
@@ -27,6 +28,11 @@ def path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` for Spark's readers, which would otherwise take some of its characters as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def input_files(rows: DataFrame) -> list[str]:
     """``DataFrame.inputFiles``, fetched from the JVM in one piece instead of with two calls per file."""
     joined = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\n", rows._jdf.inputFiles())

@@ -5,11 +5,13 @@ middle of a file may lie inside quotes. Here a task reads on from its offset und
 inside and outside, and starts where the two readings first end a record together. Where they do
 not soon agree, the task before it simply reads on, so no record is ever cut, lost or read twice.
 
-A compressed file has to be inflated by one task, but its records are then spread for parsing.
+A compressed file, or a long stretch without a certain start, has to be read by one task, but its
+records are then spread for parsing.
 """
 
 import re
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import chain
 
@@ -34,23 +36,22 @@ _BLOCK_BYTES = 8 << 20
 def raw_records(files: DataFrame, key: str, system: FileSystem, range_bytes: int, n_tasks: int) -> DataFrame:
     """The ``key`` of the file and the still quoted text of every ``record`` after its header.
 
-    ``files`` has the text ``key``, the ``path`` in ``system``, ``file_bytes`` and ``is_compressed``.
+    ``files`` has the text ``key``, the ``path`` in ``system``, ``file_bytes``, ``is_compressed`` and the file's form.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (row for batch in batches for row in batch.to_pylist()):
-            path, offset = part["path"], part["offset"]
-            blocks = _inflated(system, path) if part["is_compressed"] else _range(system, path, offset, range_bytes)
-            for records in _records(blocks, has_header=offset == 0):
-                yield pa.record_batch({key: pa.repeat(part[key], len(records)), "record": records})
+    def records_of(parts: DataFrame, oversized: bool) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (row for batch in batches for row in batch.to_pylist()):
+                blocks = _blocks(system, part, range_bytes, oversized)
+                for records in _records(blocks, part["offset"] == 0, part["has_crlf"]):
+                    yield pa.record_batch({key: pa.repeat(part[key], len(records)), "record": records})
 
-    def records_of(parts: DataFrame) -> DataFrame:
-        return parts.repartition(n_tasks).mapInArrow(read, f"{key} string, record binary")
+        return parts.mapInArrow(read, f"{key} string, record binary")
 
-    offsets = F.explode(F.sequence(F.lit(0), F.col("file_bytes") - 1, F.lit(range_bytes)))
-    plain = records_of(files.where("NOT is_compressed").withColumn("offset", offsets))
-    compressed = records_of(files.where("is_compressed").withColumn("offset", F.lit(0)))
-    return plain.unionByName(compressed.hint("rebalance")).withColumn("record", F.col("record").cast("string"))
+    last_offset = F.when(F.col("is_compressed"), 0).otherwise(F.col("file_bytes") - 1)
+    parts = files.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset, F.lit(range_bytes))))
+    even, oversized = (records_of(parts.repartition(n_tasks), flag) for flag in (False, True))
+    return even.unionByName(oversized.hint("rebalance")).withColumn("record", F.col("record").cast("string"))
 
 
 def record_ends(data: bytes) -> np.ndarray:
@@ -67,37 +68,38 @@ def _certain_start(file: pa.NativeFile, offset: int, look_ahead: int) -> int | N
     return offset + len(cut_line + line_feed) + int(agreed[0]) if agreed.size else None
 
 
-def _range(system: FileSystem, path: str, offset: int, range_bytes: int) -> Iterator[bytes]:
-    """The bytes from the certain start of one range to that of the next range that has one."""
-    look_ahead = min(_LOOK_AHEAD_BYTES, range_bytes)
-    with system.open_input_file(path) as file:
-        start = _certain_start(file, offset, look_ahead) if offset else 0
-        if start is None:
-            return
-        later = (_certain_start(file, at, look_ahead) for at in range(offset + range_bytes, file.size(), range_bytes))
-        end = next(filter(None, later), file.size())
-        for at in range(start, end, _BLOCK_BYTES):
-            yield file.read_at(min(_BLOCK_BYTES, end - at), at)
-
-
-def _inflated(system: FileSystem, path: str) -> Iterator[bytes]:
-    with system.open_input_stream(path, compression="detect") as stream:
-        while block := stream.read(_BLOCK_BYTES):
-            yield block
-
-
-def _records(blocks: Iterator[bytes], has_header: bool) -> Iterator[pa.Array]:
-    """The non-empty records in consecutive ``blocks`` of bytes, without their line feeds and without the header."""
-    data = b""
-    for block in chain(blocks, [b"\n"]):
+def _blocks(system: FileSystem, part: dict, range_bytes: int, oversized: bool) -> Iterator[bytes]:
+    """The bytes from a part's certain start to the next one, if they are as ``oversized`` as asked for."""
+    offset, look_ahead = part["offset"], min(_LOOK_AHEAD_BYTES, range_bytes)
+    mark_bytes = len(BOM_UTF8) * part["has_bom"]
+    if not part["is_compressed"]:
+        with system.open_input_file(part["path"]) as file:
+            start = _certain_start(file, offset, look_ahead) if offset else mark_bytes
+            if start is None:
+                return
+            later_offsets = range(offset + range_bytes, file.size(), range_bytes)
+            end = next(filter(None, (_certain_start(file, at, look_ahead) for at in later_offsets)), file.size())
+            if (end - start > 2 * range_bytes) == oversized:
+                yield from (file.read_at(min(_BLOCK_BYTES, end - at), at) for at in range(start, end, _BLOCK_BYTES))
+    elif oversized:
+        with system.open_input_stream(part["path"], compression="detect") as stream:
+            stream.read(mark_bytes)
+            yield from iter(lambda: stream.read(_BLOCK_BYTES), b"")
+
+
+def _records(blocks: Iterator[bytes], has_header: bool, has_crlf: bool) -> Iterator[pa.Array]:
+    """The non-empty records in consecutive ``blocks`` of bytes, without their line ends and without the header."""
+    data, line_end = b"", b"\r\n" if has_crlf else b"\n"
+    for block in chain(blocks, [line_end]):
         data += block
         ends = np.append(0, record_ends(data)).astype(np.int32)
         lines = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
-        records = pc.binary_slice(lines, 0, -1).filter(np.diff(ends) > 1)
+        lines = pc.replace_substring(lines, line_end, b"\n") if has_crlf else lines
+        records = pc.binary_slice(lines, 0, -1).filter(pc.greater(pc.binary_length(lines), 1))
         data = data[ends[-1] :]
         if len(records):
             yield records[1:] if has_header else records
             has_header = False
     if data and not has_header:
         # A quote that is never closed runs to the end of the file.
-        yield pa.array([data[:-1]])
+        yield pa.array([data.replace(line_end, b"\n")[:-1]])

@@ -1,17 +1,19 @@
 """Parquet tables whose writes become visible all at once and whose earlier versions stay readable.
 
     <table>/data/write_id=<id>/   the Parquet files of one write; never changed afterwards
-    <table>/versions/<n>.json     which of those folders make up version n, and what it did
+    <table>/versions/<n>.json     which of those folders, or files in them, make up version n, and what it did
 
 Spark writes the data. Publishing is one rename of the small version file, so a job that stops
 earlier leaves only a folder that no reader looks at. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.columns import require_columns
-from larder.sources.files import Location
+from larder.sources.files import Location, without_wildcards
 from larder.sources.scratch import observed
 
 _HISTORY_SCHEMA = (
     "version_no int, operation_name string, n_inserted bigint, n_updated bigint, n_deleted bigint, "
     "n_rows bigint, committed_at timestamp, notes map<string, string>"
 )
+# A file is very small if it has less than this share of an average file's rows.
+_SMALL_FILE_SHARE = 0.25
 
 
 class NoSuchVersionError(LookupError):
@@ -43,7 +47,7 @@ class Version:
     version_no: int
     operation_name: str
     schema: dict[str, Any]
-    # The folders that hold the rows, oldest first, each with its row count.
+    # The folders that hold the rows, oldest first, each with its row count. Of a partly replaced one, the files.
     folders: dict[str, int] = field(default_factory=dict)
     n_rows: int = 0
     n_inserted: int = 0
@@ -119,7 +123,28 @@ class VersionedTable:
         reader = self.spark.read.schema(schema)
         if version.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
-        return require_columns(reader.parquet(*map(self.folder_path, folders)), schema.fieldNames())
+        paths = (without_wildcards(self.folder_path(folder)) for folder in folders)
+        return require_columns(reader.parquet(*paths), schema.fieldNames())
+
+    def split(self, version: Version, affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+        """All rows of the files in which the filter ``affected`` finds any, and the other files, to be ``kept``.
+
+        The search reads only the columns that the filter needs. Very small files are given up as
+        well and come merged, so that frequent small writes do not pile them up.
+        """
+        stored = self.read_folders(version, version.folders).withColumn("_file", F.col("_metadata.file_path"))
+        hits = affected(stored).select("_file", F.lit(True).alias("is_hit"))
+        marks = hits.union(stored.select("_file", F.lit(False)))
+        files = marks.groupBy("_file").agg(F.count_if(~F.col("is_hit")), F.max("is_hit")).collect()
+        mean_rows, small, replaced, kept = version.n_rows / max(len(files), 1), {}, {}, {}
+        for uri, n_rows, is_hit in sorted(files):
+            fate = small if n_rows < _SMALL_FILE_SHARE * mean_rows else replaced if is_hit else kept
+            fate[unquote(uri).removeprefix(f"{self.path}/")] = n_rows
+        rows = self.read(replace(version, folders=replaced))
+        if small:
+            n_merged = math.ceil(sum(small.values()) / mean_rows)
+            rows = rows.union(self.read(replace(version, folders=small)).coalesce(n_merged))
+        return rows, kept
 
     def folder_path(self, folder: str) -> str:
         """Where a version's folder lies. The table's own are noted relative to it, adopted ones in full."""
@@ -160,6 +185,7 @@ class VersionedTable:
         operation: str,
         *,
         append: bool = False,
+        kept: Mapping[str, int] | None = None,
         partition_by: Sequence[str] = (),
         audit_columns: Sequence[str] = (),
         measures: Mapping[str, Column] | None = None,
@@ -167,19 +193,19 @@ class VersionedTable:
     ) -> Version:
         """Write the version that is to follow ``base``, unseen by readers until it is published.
 
-        The rows replace those of ``base`` or, with ``append``, join them. ``measures`` are aggregates
-        taken during the write: ``n_inserted`` and ``n_updated`` go into the history, others into the notes.
+        The rows replace those of ``base``, except in the files that :meth:`split` found can be ``kept``.
+        With ``append`` they join them all. ``measures`` are aggregates taken during the write:
+        ``n_inserted`` and ``n_updated`` go into the history, others into the notes.
         """
-        kept_folders = {}
         if base and append:
             rows = self._fit(rows, base)
-            kept_folders, partition_by, audit_columns = base.folders, base.partition_by, base.audit_columns
+            kept, partition_by, audit_columns = base.folders, base.partition_by, base.audit_columns
         folder = f"data/write_id=w{uuid4().hex}"
         watched, observation = observed(rows, measures or {})
         watched.write.parquet(self.folder_path(folder), partitionBy=list(partition_by) or None, compression="snappy")
 
         measured = observation.get
-        folders = {**kept_folders, folder: measured.pop("n_rows")}
+        folders = {**(kept or {}), folder: measured.pop("n_rows")}
         n_rows, n_inserted = sum(folders.values()), measured.pop("n_inserted", folders[folder])
         before = base or Version(-1, "absent", {})
         return Version(
@@ -198,6 +224,14 @@ class VersionedTable:
             committed_at=before.committed_at,
         )
 
+    def stage_delete(self, base: Version, condition: Column, operation: str = "delete", **notes: Any) -> Version:
+        """Write ``base`` without the rows that meet ``condition``. Files that hold none are not rewritten."""
+        rows, kept = self.split(base, lambda stored: stored.where(condition))
+        remaining, counts = rows.where(~condition.eqNullSafe(True)), {"n_inserted": F.lit(0)}
+        return self.stage(
+            remaining, base, operation, kept=kept, partition_by=base.partition_by, measures=counts, notes=notes
+        )
+
     def stage_again(self, version: Version, operation: str, **notes: Any) -> Version:
         """The next version with exactly the rows of ``version``. Nothing is written."""
         base = self.current()

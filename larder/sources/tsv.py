@@ -1,34 +1,36 @@
 """Tab-separated dump files, plain or compressed, each with a header of its own.
 
 Quoted fields may hold tabs, line feeds and doubled quotes. Empty fields are null, short records
-are padded, surplus fields are dropped, and nothing is trimmed or typed.
+are padded, surplus fields are dropped, and nothing is trimmed or typed. One leading byte-order
+mark is dropped. If the header ends in CRLF, every CRLF of that file reads as a line feed; any
+other carriage return is plain text.
 
 Spark's CSV reader does the parsing, but it applies one header to all files. So tasks first fetch
-the head of each file, the records are then read by position, and each file's header says which
-position holds which column. Files too large for one task are shared out by :mod:`.large_files`.
+the :mod:`.headers`, the records are then read by position, and each file's header says which
+position holds which column. Files that are too large for one task, or that have CRLF, are first
+split into records by :mod:`.large_files`.
 """
 
 import logging
 import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from larder.functions.numbers import total
-from larder.functions.records import RECORD_PATTERN, absent_names, header_names
+from larder.functions.names import storable_names
 from larder.operators.skew import Lookup
-from larder.sources.files import arrow_file_system, input_files, path_of
+from larder.sources.files import arrow_file_system, input_files, path_of, without_wildcards
+from larder.sources.headers import FORM, SOURCE_FILE, check_headers, fetch_headers
 from larder.sources.large_files import raw_records
 
 logger = logging.getLogger(__name__)
 
-SOURCE_FILE = "source_file"
+# A folder, one file, or a list of ``source_file`` values. For a list, no folder is looked at.
+Source = str | list[str]
 
 # The dump's file format, as options of Spark's CSV reader and writer.
 FORMAT = {
@@ -43,15 +45,8 @@ FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_COMPRESSED_SUFFIXES = (".gz", ".bz2", ".lz4", ".zst")
-
-_HEADS = pa.schema(
-    {SOURCE_FILE: "string", "path": "string", "file_bytes": "int64", "is_compressed": "bool", "header": "string"}
-)
-
-# The most columns that Spark's CSV reader accepts, and room for a header with as many.
+# The most columns that Spark's CSV reader accepts.
 _MAX_COLUMNS = 20_480
-_MAX_HEADER_BYTES = 1 << 20
 
 # A file of more bytes is shared among tasks, unless there are enough other files to keep all cores as busy.
 LARGE_FILE_BYTES_SETTING = "spark.larder.largeFileBytes"
@@ -69,9 +64,13 @@ class Dump:
 
     # ``source_file`` and the columns asked for: one row per record of the accepted files.
     records: DataFrame
-    # ``source_file`` and ``missing_columns`` for every file; a file that misses any was refused.
+    # ``source_file``, ``has_bom``, ``has_crlf`` and ``missing_columns`` per file; one that misses any was refused.
     files: DataFrame
 
+    def records_with_form(self) -> DataFrame:
+        """The records with their file's ``has_bom`` and ``has_crlf``."""
+        return Lookup.of(self.files.select(SOURCE_FILE, *FORM)).join_to(self.records, [SOURCE_FILE])
+
 
 def write_dump(rows: DataFrame, folder: str, spellings: Mapping[str, str] | None = None) -> None:
     """Write ``rows`` into the new ``folder`` as gzip dump files, naming columns by their header ``spellings``."""
@@ -81,31 +80,35 @@ def write_dump(rows: DataFrame, folder: str, spellings: Mapping[str, str] | None
 
 def read_dump(
     spark: SparkSession,
-    source: str,
+    source: Source,
     columns: Sequence[str] | None = None,
     spellings: Mapping[str, str] | None = None,
-    only: Sequence[str] | None = None,
+    keep_others: bool = False,
 ) -> Dump:
-    """Read the dump files in the folder ``source`` (or that one file), every column as text.
+    """Read dump files, every column as text.
 
     With ``columns``, files whose header lacks one of them are refused whole, reported and logged.
     Without, every column that any header names is returned, null for the files that lack it.
-    ``spellings`` says how headers spell a column. ``only`` limits reading to these ``source_file`` values.
+    ``keep_others`` does both, and turns hyphens in the names into underscores. ``spellings`` says
+    how headers spell a column. Of a name that a header repeats, the first counts.
     """
     spellings = dict(spellings or {})
     needed = [spellings.get(name, name) for name in columns or []]
-    uris = _file_uris(spark, source) if only is None else only
+    uris = source if isinstance(source, list) else _file_uris(spark, source)
     system, top = arrow_file_system(uris[0]) if uris else (None, "")
-    headers = _check_headers(_heads(spark, system, {uri: top + path_of(uri) for uri in uris}), needed)
+    heads = fetch_headers(spark, system, {uri: top + path_of(uri) for uri in uris})
+    headers = check_headers(heads, needed, underscores=keep_others)
     if headers.measured["n_refused"]:
         logger.warning("refused %(n_refused)d of %(n_rows)d dump files, for example %(refusal)s", headers.measured)
 
-    wanted, fields = _pick_fields(_by_position(source, only, system, headers), headers, needed)
+    first_names = [name.replace("-", "_") for name in needed] if keep_others else needed
+    names, fields = _pick_fields(_by_position(source, system, headers), headers, first_names, keep_others or not needed)
     table_names = {spelling: name for name, spelling in spellings.items()}
-    records = fields.toDF(SOURCE_FILE, *(table_names.get(name, name) for name in wanted))
+    names = storable_names((table_names.get(name, name) for name in names), reserved=[SOURCE_FILE])
+    records = fields.toDF(SOURCE_FILE, *names)
     if len(uris) > _MANY_FILES and headers.measured["total_bytes"] < len(uris) * _SMALL_FILE_BYTES:
         records = records.hint("rebalance")
-    return Dump(records, headers.rows.select(SOURCE_FILE, "missing_columns"))
+    return Dump(records, headers.rows.select(SOURCE_FILE, *FORM, "missing_columns"))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
@@ -115,13 +118,9 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _scan(reader: DataFrameReader, source: str, only: Sequence[str] | None = None) -> DataFrame:
-    """Scan ``source``. The filter on the file's path is applied to the listing, so other files stay unopened."""
-    rows = reader.option("recursiveFileLookup", "true").load(str(source))
-    if only is not None:
-        # One SQL list is far cheaper to build than thousands of literals. A quote is all that needs escaping in a URI.
-        uris = ", ".join("'" + uri.replace("'", "\\'") + "'" for uri in only)
-        rows = rows.where(f"_metadata.file_path IN ({uris})" if only else "false")
+def _scan(reader: DataFrameReader, source: Source) -> DataFrame:
+    paths = [without_wildcards(unquote(uri)) for uri in source] if isinstance(source, list) else str(source)
+    rows = reader.option("recursiveFileLookup", "true").load(paths)
     return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
@@ -130,70 +129,33 @@ def _file_uris(spark: SparkSession, source: str) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in input_files(_scan(spark.read.format("text"), source))]
 
 
-def _heads(spark: SparkSession, system: FileSystem | None, paths: Mapping[str, str]) -> DataFrame:
-    """Per ``source_file`` and its path in ``system``: its size, and its ``header``, which is null if it has none."""
-    first_record = re.compile(RECORD_PATTERN)
-
-    def look_into(file: dict[str, str]) -> dict[str, object]:
-        with system.open_input_stream(file["path"], compression="detect") as stream:
-            found = first_record.search(stream.read(_MAX_HEADER_BYTES).decode(errors="replace"))
-        return {
-            **file,
-            "file_bytes": system.get_file_info(file["path"]).size,
-            "is_compressed": file["path"].endswith(_COMPRESSED_SUFFIXES),
-            "header": found and found.group(),
-        }
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(look_into, batch.to_pylist())), _HEADS)
-
-    files = pa.table([pa.array(texts, pa.string()) for texts in (list(paths), paths.values())], [SOURCE_FILE, "path"])
-    return spark.createDataFrame(files).mapInArrow(fetch, from_arrow_schema(_HEADS))
-
-
-def _check_headers(headers: DataFrame, needed: Sequence[str]) -> Lookup:
-    """Per file, its header's ``names``, the ``missing_columns`` among ``needed`` and whether it ``is_accepted``."""
-    names, is_accepted = F.col("names"), F.col("is_accepted")
-    checked = (
-        headers.withColumn("names", header_names(F.col("header")))
-        .drop("header")
-        .withColumn("missing_columns", absent_names(names, needed))
-        .withColumn("is_accepted", (F.size(names) > 0) & (F.size("missing_columns") == 0))
-    )
-    complaint = F.format_string("%s, which lacks %s", SOURCE_FILE, F.col("missing_columns").cast("string"))
-    return Lookup.of(
-        checked,
-        total_bytes=total("file_bytes"),
-        largest_bytes=F.coalesce(F.max("file_bytes"), F.lit(0)),
-        n_refused=F.count_if(~is_accepted),
-        refusal=F.min(F.when(~is_accepted, complaint)),
-        width=F.max(F.when(is_accepted, F.size(names))),
-        least_names=F.min(names),
-        greatest_names=F.max(names),
-    )
-
-
-def _by_position(source: str, only: Sequence[str] | None, system: FileSystem | None, headers: Lookup) -> DataFrame:
+def _by_position(source: Source, system: FileSystem | None, headers: Lookup) -> DataFrame:
     """``source_file`` and the fields ``_0``, ``_1`` and so on of each record, as many as the widest header names."""
     spark, measured = headers.rows.sparkSession, headers.measured
     task_bytes = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
-    limit = max(task_bytes, 2 * measured["total_bytes"] // spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    limit = max(task_bytes, 2 * measured["total_bytes"] // n_cores)
+    if measured["n_crlf"]:
+        source = headers.rows.where(~F.col("has_crlf")).select(SOURCE_FILE).toArrow()[0].to_pylist()
     fields = [f"_{place} string" for place in range(measured["width"] or 1)]
     # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
     reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
-    whole_files = _scan(reader, source, only).drop("spare")
-    if only is None and len(input_files(whole_files)) != measured["n_rows"]:
+    whole_files = _scan(reader, source).drop("spare")
+    if not isinstance(source, list) and len(input_files(whole_files)) != measured["n_rows"]:
         raise RuntimeError(f"files came or went in {source} after their headers were checked; run again")
-    if measured["largest_bytes"] <= limit:
+    if measured["largest_bytes"] <= limit and not measured["n_crlf"]:
         return whole_files
-    large = headers.rows.where(F.col("is_accepted") & (F.col("file_bytes") > limit)).drop("names")
-    records = raw_records(large, SOURCE_FILE, system, task_bytes, math.ceil(measured["total_bytes"] / task_bytes))
+
+    to_split = headers.rows.where(F.col("is_accepted") & (F.col("has_crlf") | (F.col("file_bytes") > limit)))
+    n_tasks = max(math.ceil(measured["total_bytes"] / task_bytes), n_cores)
+    records = raw_records(to_split.drop("names"), SOURCE_FILE, system, task_bytes, n_tasks)
     parsed = records.withColumn("record", F.from_csv("record", ", ".join(fields), {**FORMAT, "header": "false"}))
     return whole_files.where(F.col("_metadata.file_size") <= limit).unionByName(parsed.select(SOURCE_FILE, "record.*"))
 
 
-def _pick_fields(by_position: DataFrame, headers: Lookup, needed: Sequence[str]) -> tuple[list[str], DataFrame]:
+def _pick_fields(
+    by_position: DataFrame, headers: Lookup, needed: Sequence[str], with_others: bool
+) -> tuple[list[str], DataFrame]:
     """The names to return, and ``source_file`` with the fields under those names for each accepted record.
 
     Positions that hold no such field in any file are not selected, so the parser skips them.
@@ -201,12 +163,12 @@ def _pick_fields(by_position: DataFrame, headers: Lookup, needed: Sequence[str])
     measured = headers.measured
     if measured["n_rows"] and not measured["n_refused"] and measured["least_names"] == measured["greatest_names"]:
         shared = measured["least_names"]
-        wanted = list(needed or dict.fromkeys(shared))
+        wanted = list(dict.fromkeys([*needed, *shared]) if with_others else needed)
         return wanted, by_position.selectExpr(SOURCE_FILE, *(f"_{shared.index(name)}" for name in wanted))
 
     accepted = headers.where(F.col("is_accepted"))
-    places = _places(accepted.rows, needed)
-    wanted, used = list(needed or places), set().union(*places.values())
+    places = _places(accepted.rows, [] if with_others else needed)
+    wanted, used = list(dict.fromkeys([*needed, *places])), set().union(*places.values())
     fields = ", ".join(f"_{place}" if place in used else "NULL" for place in range(max(used, default=0) + 1))
     positions = F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
     records = by_position.selectExpr(SOURCE_FILE, f"cast(array({fields}) AS array<string>) AS fields")

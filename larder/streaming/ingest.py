@@ -54,7 +54,7 @@ def files_to_bronze(
     def load(files: DataFrame, batch: Batch) -> None:
         base = bronze.current()
         if not batch.is_in(base):
-            records = read_products(spark, source, only=[row[SOURCE_FILE] for row in files.collect()]).records
+            records = read_products(spark, [row[SOURCE_FILE] for row in files.collect()]).records
             rows = records if SOURCE_FILE in base.struct_type.fieldNames() else records.drop(SOURCE_FILE)
             batch.publish(bronze, bronze.stage_append(stamped(rows), base))
         if after_load:

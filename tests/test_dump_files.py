@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 import time
+from codecs import BOM_UTF8
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from larder.sources import tsv
 from larder.sources.cache import DumpCache
 from larder.sources.tsv import LARGE_FILE_BYTES_SETTING, read_dump, write_dump
 from tests.odd_catalogue import encode_record
-from tests.support import dump_text, frame, ordered, plan_of, raw, settings, tuples
+from tests.support import dump_text, frame, ordered, plan_of, raw, rows_per_task, settings, tuples
 
 
 def file_names(rows):
@@ -27,6 +28,10 @@ def random_records(seed, width, n):
     return [tuple(next(fields) or None for _ in range(width)) for _ in range(n)]
 
 
+def save(path, content):
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+
+
 def test_quotes_padding_and_empty_lines(spark, tmp_path):
     (tmp_path / "a.tsv").write_text('a\tb\n 007 \t"x\t""y""\n\nz"\n\nshort\n1\t2\tsurplus\n""\t\nin"side\tback\\')
     records = read_dump(spark, tmp_path).records
@@ -69,6 +74,45 @@ def test_without_a_column_list_all_headers_are_united(spark, tmp_path):
     assert tuples(read_dump(spark, tmp_path).records.drop("source_file")) == [("1", "2", None), ("3", "4", "5")]
 
 
+def test_further_columns_are_kept_under_names_that_can_be_stored(spark, tmp_path):
+    (tmp_path / "1.tsv").write_text("x-y\ta\tx_y\tA\t\tsource_file\n1\t2\t3\t4\t5\t6\n")
+    (tmp_path / "2.tsv").write_text("a\tx_y\n7\t8\n")
+    (tmp_path / "refused.tsv").write_text("z\n9\n")
+    records = read_dump(spark, tmp_path, ["a"], keep_others=True).records.drop("source_file")
+    assert records.columns[:2] == ["a", "x_y"] and len({name.lower() for name in records.columns} - {""}) == 5
+    assert tuples(records) == [("2", "1", "4", "5", "6"), ("7", "8", None, None, None)]
+
+
+@pytest.mark.parametrize("name", ["a.tsv", "a.tsv.gz"])
+def test_a_header_of_several_megabytes_keeps_all_its_columns(spark, tmp_path, name):
+    names = ["first", "x" * 1_500_000, 'two\n"lines"' * 100_000, "last"]
+    save(tmp_path / name, f"{encode_record(names)}\n1\t2\t3\t4\n".encode())
+    assert read_dump(spark, tmp_path).records.columns == ["source_file", *names]
+    assert tuples(read_dump(spark, tmp_path, ["last", "first"]).records, "last", "first") == [("4", "1")]
+
+
+@pytest.mark.parametrize("task_bytes", [1 << 30, 4_000], ids=["whole files", "shared among tasks"])
+@pytest.mark.parametrize("suffix", ["tsv", "tsv.gz"])
+def test_byte_order_marks_and_crlf_change_no_field(spark, tmp_path, suffix, task_bytes):
+    records = [*random_records(4, 3, 1_500), ("x", "y", "ends in\r")]
+    content = "\n".join(map(encode_record, [[], "abc", *records[:9], [], *records[9:]])).encode()
+    forms = [(False, False), (False, True), (True, False), (True, True)]
+    for has_bom, has_crlf in forms:
+        saved = BOM_UTF8 * has_bom + content.replace(b"\n", b"\r" * has_crlf + b"\n")
+        save(tmp_path / f"{has_bom}-{has_crlf}.{suffix}", saved)
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: task_bytes}):
+        found = tuples(read_dump(spark, tmp_path, list("abc")).records_with_form().drop("source_file"))
+    assert found == ordered((*record, *form) for record in records for form in forms)
+
+
+def test_only_the_header_decides_whether_a_carriage_return_ends_a_line(spark, tmp_path):
+    (tmp_path / "unix.tsv").write_bytes(BOM_UTF8 + b'"a"\tb\n1\tx\r\n')
+    (tmp_path / "mixed.tsv").write_bytes(b'a\t"b"\r\n2\tx\r\n3\ty\rz\n4\t"q\r\n"\r\n')
+    (tmp_path / "two marks.tsv").write_bytes(2 * BOM_UTF8 + b"a\tb\n5\tx\n")
+    expected = [("1", "x\r"), ("2", "x"), ("3", "y\rz"), ("4", "q\n")]
+    assert tuples(read_dump(spark, tmp_path, ["a", "b"]).records, "a", "b") == expected
+
+
 def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
     (tmp_path / "big.tsv").write_text("b\ta\n" + "".join(f"{n}\tx\n" for n in range(2_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
@@ -79,7 +123,7 @@ def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
 def test_a_large_file_is_parsed_by_many_tasks_and_gives_the_same_records(spark, tmp_path, name):
     records = [*random_records(3, 3, 3_000), ("x\n" * 9_000, None, None), *[("\n", "\t", "\n")] * 900]
     content = "\n".join(map(encode_record, [[], "abc", *records[:9], [], *records[9:]])).encode()
-    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    save(tmp_path / name, content)
     (tmp_path / "small.tsv").write_text("c\tb\ta\n3\t2\t1")
     (tmp_path / "refused.tsv").write_text("a\n" * 9_000)
     with settings(spark, {LARGE_FILE_BYTES_SETTING: 4_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -89,6 +133,13 @@ def test_a_large_file_is_parsed_by_many_tasks_and_gives_the_same_records(spark,
     assert max(Counter(tuples(found, "task")).values()) < len(records) / 2
 
 
+def test_a_large_file_that_cannot_be_cut_is_still_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("a\tb\n" + "".join(f"{n}\tno quotes\n" for n in range(3_000)))
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: 4_000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = rows_per_task(read_dump(spark, tmp_path).records)
+    assert sum(shares) == 3_000 and max(shares) < 1_000
+
+
 def test_a_large_file_is_padded_and_cut_like_a_small_one(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("a\tb\n" + 'short\n1\t2\tsurplus\n""\n \n\t\n#x\tin"side\n"q"\t\n' * 20)
     whole = tuples(read_dump(spark, tmp_path).records)
@@ -157,6 +208,7 @@ def test_cache_rereads_only_new_and_changed_files(spark, tmp_path, source):
     assert file_names(cache.records.read_written(cache.records.current())) == ["2.tsv", "3.tsv"]
     assert tuples(cache.read(), "code", "last_modified_t") == [("1", "10"), ("2", "20"), ("3", "30")]
     assert file_names(cache.refused_files()) == ["4.tsv"]
+    assert cache.records.current().n_rows == 3
 
 
 def test_cache_outlives_its_source(spark, tmp_path, source):
@@ -167,10 +219,11 @@ def test_cache_outlives_its_source(spark, tmp_path, source):
 
 
 def test_a_quoted_header_may_span_lines_and_a_chosen_file_may_have_any_name(spark, tmp_path):
-    (tmp_path / "it's ${odd} 100%.tsv").write_text('\n"two\nlines"\ta\nx\t1\n')
+    (tmp_path / "it's ${odd} [100%]*.tsv").write_text('\n"two\nlines"\ta\nx\t1\n')
     (tmp_path / "other.tsv").write_text("a\n2\n")
     chosen = [path for (path,) in tuples(read_dump(spark, tmp_path).files, "source_file") if "odd" in path]
-    assert tuples(read_dump(spark, tmp_path, only=chosen).records, "two\nlines", "a") == [("x", "1")]
+    records = read_dump(spark, chosen).records
+    assert tuples(records, "two\nlines", "a") == [("x", "1")] and len(records.inputFiles()) == 1
 
 
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
