@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +62,10 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the gold tables from silver."""
-    Lakehouse(spark, args.lakehouse).publish_gold(args.database)
+    lakehouse = Lakehouse(spark, args.lakehouse)
+    lakehouse.publish_gold(args.database)
+    if args.star:
+        lakehouse.publish_star(args.database)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,6 +90,13 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(args, {"History": _history(lakehouse)})
 
 
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take what was loaded on the UTC DAY out of bronze, silver and gold, and keep all later loads."""
+    lakehouse = Lakehouse(spark, args.lakehouse)
+    lakehouse.roll_back(args.day, args.database)
+    _show(args, {"History": _history(lakehouse)})
+
+
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows, the columns, the size and the history of bronze and silver."""
     lakehouse = Lakehouse(spark, args.lakehouse)
@@ -153,7 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     run_parser.add_argument("--hold-future", action="store_true", help="keep rows dated in the future out of bronze")
     watch_parser = command("watch", watch, "source", "lakehouse")
     watch_parser.add_argument("--every", help='keep running and look at this interval, such as "5 minutes"')
-    command("gold", gold, "lakehouse").add_argument("--database", help="catalog database in which to create views")
+    gold_parser = command("gold", gold, "lakehouse")
+    gold_parser.add_argument("--star", action="store_true", help="also publish products and their dimensions")
+    rollback_parser = command("rollback", rollback, "lakehouse")
+    rollback_parser.add_argument("day", metavar="DAY", type=date.fromisoformat, help="such as 2025-02-17")
+    for publisher in (gold_parser, rollback_parser):
+        publisher.add_argument("--database", help="catalog database in which to create views")
     command("backfill", backfill, "source", "lakehouse")
     command("compact", compact, "lakehouse")
     restore_parser = command("restore", restore, "lakehouse")

@@ -1,13 +1,15 @@
 """Bronze: every raw revision ever ingested, exactly as delivered, stamped with the time of its load."""
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from larder.functions.names import columns
+from larder.functions.names import column, columns, storable_names
 from larder.functions.numbers import parse_long
 from larder.functions.text import is_missing
 from larder.functions.times import SECONDS_PER_DAY, utc_year
@@ -19,25 +21,43 @@ from larder.sources.tables import Version, VersionedTable
 COPIES = "n_copies"
 YEAR = "modified_year"
 
+_OWN_COLUMNS = (INGESTED, COPIES, YEAR)
+
 
 def modified_seconds() -> Column:
-    """A raw row's modification time as a number; null if it is unreadable."""
+    """A raw product row's modification time as a number; null if it is unreadable."""
     return parse_long(F.col(MODIFIED))
 
 
+def seconds_in(raw: DataFrame, time_column: str) -> Column:
+    """Any feed's epoch seconds as a number. Text is parsed; whole numbers stay, so that scans can filter by them."""
+    (field,) = require_columns(raw, [time_column]).schema
+    if isinstance(field.dataType, StringType):
+        return parse_long(column(time_column))
+    if isinstance(field.dataType, IntegralType):
+        return column(time_column)
+    raise ValueError(f"{time_column} must hold epoch seconds as text or whole numbers, not {field.dataType.typeName()}")
+
+
 def stamped(rows: DataFrame) -> DataFrame:
     """Add ``ingest_at_t``: the time of the write, the same in all its rows."""
     return rows.withColumn(INGESTED, F.current_timestamp())
 
 
-def high_water_mark(raw: DataFrame) -> DataFrame:
-    """One row with ``mark``, the greatest readable modification time; null if there is none."""
-    return raw.agg(F.max(modified_seconds()).alias("mark"))
+def ingested_on(day: date) -> Column:
+    """Whether a row was loaded on this UTC day."""
+    start = datetime.combine(day, time(), UTC)
+    return (F.col(INGESTED) >= start) & (F.col(INGESTED) < start + timedelta(days=1))
+
 
+def high_water_mark(raw: DataFrame, time_column: str = MODIFIED) -> DataFrame:
+    """One row with ``mark``, the greatest readable time; null if there is none."""
+    return raw.agg(F.max(seconds_in(raw, time_column)).alias("mark"))
 
-def above_mark(dump: DataFrame, mark: int | None) -> DataFrame:
-    """The rows modified strictly after ``mark``. Without a mark that is all rows, undated ones too."""
-    return dump if mark is None else dump.where(modified_seconds() > mark)
+
+def above_mark(dump: DataFrame, mark: int | None, time_column: str = MODIFIED) -> DataFrame:
+    """The rows dated strictly after ``mark``. Without a mark that is all rows, undated ones too."""
+    return dump if mark is None else dump.where(seconds_in(dump, time_column) > mark)
 
 
 def is_future(now: datetime) -> Column:
@@ -45,39 +65,55 @@ def is_future(now: datetime) -> Column:
     return F.coalesce(modified_seconds() > int(now.timestamp()) + SECONDS_PER_DAY, F.lit(False))
 
 
-def missed_rows(dump: DataFrame, bronze: DataFrame, mark: int | None) -> DataFrame:
-    """The dump's rows at or below ``mark`` whose code and time bronze does not have."""
+def missed_rows(
+    dump: DataFrame, bronze: DataFrame, mark: int | None, key: str = CODE, time_column: str = MODIFIED
+) -> DataFrame:
+    """The dump's rows at or below ``mark`` whose key and time bronze does not have."""
     if mark is None:
         return dump.limit(0)
-    keys = [CODE, "_seconds"]
-    dated, known = (computed_once(rows, {"_seconds": modified_seconds()}) for rows in (dump, bronze))
-    late = dated.where(~is_missing(F.col(CODE)) & (F.col("_seconds") <= mark))
+    keys = [key, "_seconds"]
+    dated, known = (computed_once(rows, {"_seconds": seconds_in(rows, time_column)}) for rows in (dump, bronze))
+    late = dated.where(~is_missing(column(key).cast("string")) & (F.col("_seconds") <= mark))
     return require_columns(absent_keys(late, known, keys).join_to(late, keys, "semi"), dump.columns)
 
 
 def without_copies(bronze: DataFrame) -> DataFrame:
-    """One row per set of identical raw rows, with its first ingest time, its size and its year of modification."""
-    content = [name for name in bronze.columns if name not in (INGESTED, COPIES, YEAR)]
+    """One row per set of identical raw rows, with its first ingest time and its size."""
+    content = [name for name in bronze.columns if name not in _OWN_COLUMNS]
     n_copies = F.sum(COPIES) if COPIES in bronze.columns else F.count("*")
-    unique = bronze.groupBy(*columns(content)).agg(F.min(INGESTED).alias(INGESTED), n_copies.alias(COPIES))
-    return _with_year(unique)
-
-
-def _with_year(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(YEAR, modified_seconds()).withColumn(YEAR, utc_year(F.col(YEAR)))
+    return bronze.groupBy(*columns(content)).agg(F.min(INGESTED).alias(INGESTED), n_copies.alias(COPIES))
 
 
 class BronzeTable(VersionedTable):
-    """The raw layer. Each write measures the greatest time it stores, so a load finds the mark without a scan."""
+    """The raw layer. Each write measures the greatest time it stores, so a load finds the mark without a scan.
+
+    A load must have all of ``columns`` and loses any others. With ``columns=None`` it keeps
+    whatever it has: the table gains the new ones without being rewritten, and rows that came
+    without a column are null there. ``time_column`` holds epoch seconds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Sequence[str] | None = PRODUCT_COLUMNS,
+        time_column: str = MODIFIED,
+    ):
+        super().__init__(spark, path)
+        self.columns = columns
+        self.time_column = time_column
 
     def mark(self, version: Version | None) -> int | None:
-        """The greatest readable ``last_modified_t`` in ``version``; None if there is none or no table."""
+        """The greatest readable time in ``version``; None if there is none or no table."""
         if version is None:
             return None
-        return version.notes["mark"] if "mark" in version.notes else high_water_mark(self.read(version)).first().mark
+        if "mark" in version.notes:
+            return version.notes["mark"]
+        return high_water_mark(self.read(version), self.time_column).first().mark
 
     def adopt(self, parquet_path: str, **measures: Column) -> Version:
-        return super().adopt(parquet_path, mark=F.max(modified_seconds()), **measures)
+        mark = F.max(parse_long(column(self.time_column).cast("string")))
+        return super().adopt(parquet_path, mark=mark, **measures)
 
     def load(self, dump: DataFrame, **notes: Any) -> Version:
         """Create bronze from all rows of ``dump``, or append those above the mark. Loading twice adds nothing."""
@@ -86,9 +122,14 @@ class BronzeTable(VersionedTable):
     def stage_load(self, dump: DataFrame, **notes: Any) -> Version:
         """:meth:`load`, written but not yet published."""
         base = self.latest()
-        fresh = above_mark(require_columns(dump, PRODUCT_COLUMNS), self.mark(base))
+        fresh = above_mark(self._delivered(dump, base), self.mark(base), self.time_column)
         return self.stage_append(stamped(fresh), base, is_above_mark=True, **notes)
 
+    def read_marking_new(self, load: Version) -> DataFrame:
+        """The table after a load, with ``is_new`` on the rows that this load added."""
+        earlier = self.read_inherited(load).withColumn("is_new", F.lit(False))
+        return earlier.unionByName(self.read_written(load).withColumn("is_new", F.lit(True)))
+
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows that already have an ingest time, whatever the mark is."""
         return self.publish(self.stage_append(rows, self.latest(), **notes))
@@ -96,26 +137,56 @@ class BronzeTable(VersionedTable):
     def stage_append(self, rows: DataFrame, base: Version | None, operation: str = "append", **notes: Any) -> Version:
         """Write ``rows`` in the layout of ``base`` and carry the mark forward."""
         if base and YEAR in base.partition_by:
-            rows = _with_year(rows.withColumn(COPIES, F.lit(1).cast("long")))
-        staged = self.stage(rows, base, operation, append=True, measures={"mark": F.max(modified_seconds())})
+            rows = self._with_year(rows.withColumn(COPIES, F.lit(1).cast("long")))
+        if base and self.columns is None:
+            rows = self.read_folders(base, []).unionByName(rows, allowMissingColumns=True)
+            added = rows.schema[len(base.struct_type) :].jsonValue()["fields"]
+            base = replace(base, schema={**base.schema, "fields": base.schema["fields"] + added})
+        greatest = F.max(seconds_in(rows, self.time_column))
+        staged = self.stage(rows, base, operation, append=True, measures={"mark": greatest})
         marks = [mark for mark in (self.mark(base), staged.notes["mark"]) if mark is not None]
         return replace(staged, notes={**notes, "mark": max(marks, default=None)})
 
-    def only_rose(self, earlier: Version, later: Version) -> bool:
-        """Whether every write between two versions was a load above the mark."""
-        writes = (self.version(number) for number in range(earlier.version_no + 1, later.version_no + 1))
-        return all(write.notes.get("is_above_mark") for write in writes)
+    def writes_since(self, version_no: int) -> list[Version]:
+        """The versions after the one with this number, oldest first."""
+        return [self.version(number) for number in range(version_no + 1, self.current().version_no + 1)]
 
-    def backfill(self, dump: DataFrame) -> Version:
+    def backfill(self, dump: DataFrame, key: str = CODE) -> Version:
         """Append the late revisions in ``dump`` that the mark would skip for good. The mark does not move."""
         base = self.current()
-        missed = missed_rows(require_columns(dump, PRODUCT_COLUMNS), self.read(base), self.mark(base))
+        missed = missed_rows(self._delivered(dump, base), self.read(base), self.mark(base), key, self.time_column)
         return self.publish(self.stage_append(stamped(missed), base, "backfill"))
 
+    def retract(self, day: date) -> Version:
+        """Take out the rows that were loaded on a UTC ``day``. The mark falls with them. Without any, nothing changes.
+
+        Raises ``ValueError`` if :meth:`compact` has merged them with copies, which may be from other days.
+        """
+        base = self.current()
+        faulty = self.read(base).where(ingested_on(day))
+        if faulty.isEmpty():
+            return base
+        if COPIES in faulty.columns and not faulty.where(F.col(COPIES) > 1).isEmpty():
+            raise ValueError(f"the load of {day} was compacted; restore the version before the compaction first")
+        return self.publish(self.stage_delete(base, ingested_on(day), "retract", retracted_day=day.isoformat()))
+
+    def read_retracted(self, retraction: Version) -> DataFrame:
+        """The rows that a version made by :meth:`retract` took out."""
+        day = date.fromisoformat(retraction.notes["retracted_day"])
+        return self.read(self.version(retraction.version_no - 1)).where(ingested_on(day))
+
     def compact(self) -> Version:
         """Replace the table with :func:`without_copies` of it, partitioned by year of modification."""
         base = self.current()
         # Rebalancing gives each year few, full files and splits the busy recent years.
-        rows = without_copies(self.read(base)).hint("rebalance", YEAR)
+        rows = self._with_year(without_copies(self.read(base))).hint("rebalance", YEAR)
         measures, notes = {"n_inserted": F.lit(0)}, {"mark": self.mark(base)}
         return self.publish(self.stage(rows, base, "compact", partition_by=[YEAR], measures=measures, notes=notes))
+
+    def _delivered(self, dump: DataFrame, base: Version | None) -> DataFrame:
+        if self.columns is not None:
+            return require_columns(dump, self.columns)
+        return dump.toDF(*storable_names(dump.columns, base.struct_type.names if base else (), _OWN_COLUMNS))
+
+    def _with_year(self, raw: DataFrame) -> DataFrame:
+        return raw.withColumn(YEAR, seconds_in(raw, self.time_column)).withColumn(YEAR, utc_year(F.col(YEAR)))

@@ -13,7 +13,7 @@ from larder.operators.dedupe import top_per_key
 from larder.operators.merge import ACTION, PREVIOUS, UPDATED
 from larder.operators.ordered import number_rows
 from larder.schema import BRANDS, COUNTRIES, GRADE, NUTRIENTS, TAGS
-from larder.sources.tables import VersionedTable
+from larder.sources.tables import Version, VersionedTable
 
 BRAND_PROFILE = "gold_brand_profile"
 GRADE_BY_COUNTRY = "gold_grade_by_country"
@@ -78,6 +78,22 @@ def count_movements(counts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def is_behind(table: VersionedTable, silver: Version) -> bool:
+    """Whether a gold table is published, but from another version of silver."""
+    version = table.latest()
+    return version is not None and version.notes.get("silver_version") != silver.version_no
+
+
+def create_view(table: VersionedTable, name: str, database: str | None = None, condition: str = "true") -> None:
+    """Let SQL find a table's present rows by ``name``: in this session, or for all users of the ``database``."""
+    if database is None:
+        table.read().where(condition).createOrReplaceTempView(name)
+        return
+    folders = (quoted(table.folder_path(folder)) for folder in table.current().folders)
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{folder} WHERE {condition}" for folder in folders)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {rows}")
+
+
 class GoldTables:
     """The gold tables under one folder."""
 
@@ -97,16 +113,14 @@ class GoldTables:
         for table, version in staged:
             table.publish(version)
 
+    def is_behind(self, silver: Version) -> bool:
+        """Whether any of the tables is published, but from another version of silver."""
+        return any(is_behind(self.table(name), silver) for name in DEFINITIONS)
+
     def register(self, database: str | None = None) -> None:
         """Let SQL find the newest tables by name: in this session, or for all users of the catalog's ``database``."""
         for name in DEFINITIONS:
-            table = self.table(name)
-            if database is None:
-                table.read().createOrReplaceTempView(name)
-            else:
-                (folder,) = table.current().folders
-                files = f"parquet.{quoted(table.folder_path(folder))}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM {files}")
+            create_view(self.table(name), name, database)
 
     def apply_changes(self, changes: DataFrame, silver_version: int) -> DataFrame:
         """Update the stored grade-by-country counts from the merge that made ``silver_version``.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from hashlib import sha256
 from typing import Any
 
@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from larder.layers.bronze import BronzeTable, is_future, modified_seconds
 from larder.layers.cleaning import one_per_code, rejected_rows, to_silver, valid_revisions
 from larder.layers.gold import GoldTables
-from larder.layers.silver import SilverTable
+from larder.layers.silver import SilverTable, if_better
+from larder.layers.star import StarSchema
 from larder.operators.columns import require_columns, union_all
+from larder.operators.skew import Lookup
 from larder.schema import CODE, MODIFIED, PRODUCT_COLUMNS
 from larder.sources.cache import DumpCache
 from larder.sources.files import Location
 from larder.sources.tables import Version, VersionedTable
 
-# For a load of up to this share of silver's rows, scanning silver twice costs less than shuffling it whole.
+# For a load of up to this share of silver's rows, it pays to look first which stored files it touches.
 _SMALL_LOAD_SHARE = 0.25
 
 
@@ -32,6 +34,7 @@ class Lakehouse:
         self.bronze = BronzeTable(spark, f"{root}/bronze")
         self.silver = SilverTable(spark, f"{root}/silver")
         self.gold = GoldTables(spark, f"{root}/gold")
+        self.star = StarSchema(spark, f"{root}/gold")
         self.held_back = self.table("held_back")
 
     @property
@@ -98,6 +101,25 @@ class Lakehouse:
         self.gold.rebuild(self.silver.read(version), silver_version=version.version_no)
         self.gold.register(database)
 
+    def publish_star(self, database: str | None = None) -> None:
+        """Refresh the star schema from the newest silver and make it queryable by name."""
+        version = self.silver.current()
+        self.star.publish(self.silver.read(version), silver_version=version.version_no)
+        self.star.register(database)
+
+    def roll_back(self, day: date, database: str | None = None) -> None:
+        """Undo the load of a UTC ``day``, whatever came after it: take it out of bronze, silver and published gold.
+
+        Only the codes that it held are cleaned anew, and only the files that hold them are rewritten.
+        After a failure, simply call it again.
+        """
+        if self.bronze.retract(day).version_no != self._bronze_seen_by_silver():
+            self.refresh_silver()
+        if self.gold.is_behind(self.silver.current()):
+            self.publish_gold(database)
+        if self.star.is_behind(self.silver.current()):
+            self.publish_star(database)
+
     def quarantine(self, bronze: DataFrame) -> DataFrame:
         """Store the rows that cleaning rejects, as given and with a ``reason``, and the valid revisions apart.
 
@@ -126,22 +148,36 @@ class Lakehouse:
         )
 
     def _stage_silver(self, full: bool, **notes: Any) -> Version:
-        """The next silver by the cheapest of four ways, all of which give the same rows."""
+        """The next silver, by the cheapest way that what happened to bronze since the last refresh allows."""
         bronze, silver, seen_no = self.bronze.current(), self.silver.latest(), self._bronze_seen_by_silver()
         seen = None if seen_no is None else self.bronze.version(seen_no)
-        unseen = None if full or seen is None else self.bronze.read_appended(seen, bronze)
+        writes = self.bronze.writes_since(-1 if seen_no is None else seen_no)
         # Silver mirrors bronze for as long as it holds each code's best revision there and nothing else.
         is_mirror = silver is None or silver.notes.get("mirrors_bronze", False)
         notes |= {"bronze_version": bronze.version_no, "mirrors_bronze": is_mirror}
-        if unseen is not None and bronze.n_rows == seen.n_rows:
-            return self.silver.stage_again(silver, "unchanged", **notes)
-        if unseen is not None and self.bronze.only_rose(seen, bronze):
+
+        retracted = [self.bronze.read_retracted(write) for write in writes if "retracted_day" in write.notes]
+        if retracted and silver:
+            remaining = self.bronze.read(bronze)
+            changed = retracted if len(retracted) == len(writes) and not full else [*retracted, remaining]
+            codes = Lookup.of(union_all(rows.select(CODE) for rows in changed).distinct())
+            return self.silver.stage_replace(codes, one_per_code(codes.matches_in(remaining)), **notes)
+
+        unseen = None if full or seen is None else self.bronze.read_appended(seen, bronze)
+        if unseen is not None:
+            n_unseen = bronze.n_rows - seen.n_rows
             # Rows above the mark beat all earlier revisions of their code.
-            is_small_load = bronze.n_rows - seen.n_rows <= _SMALL_LOAD_SHARE * silver.n_rows
-            return self.silver.stage_upsert(one_per_code(unseen), few_codes=unseen if is_small_load else None, **notes)
-        if unseen is not None and is_mirror:
-            return self.silver.stage_best(valid_revisions(unseen), **notes)
-        merge = self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)))
+            only_rose = all(write.notes.get("is_above_mark") for write in writes)
+            if not n_unseen:
+                return self.silver.stage_again(silver, "unchanged", **notes)
+            if (only_rose or is_mirror) and n_unseen <= _SMALL_LOAD_SHARE * silver.n_rows:
+                return self.silver.stage_patch(one_per_code(unseen), None if only_rose else if_better, **notes)
+            if only_rose:
+                return self.silver.stage_upsert(one_per_code(unseen), is_unique=True, **notes)
+            if is_mirror:
+                return self.silver.stage_best(valid_revisions(unseen), **notes)
+
+        merge = self.silver.stage_upsert(one_per_code(self.bronze.read(bronze)), is_unique=True)
         is_all_from_bronze = merge.n_inserted + merge.n_updated == merge.n_rows
         return replace(merge, notes={**notes, "mirrors_bronze": is_mirror and is_all_from_bronze})
 

@@ -1,6 +1,6 @@
 """Silver: the current, typed state of every product."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 
 from larder.layers.cleaning import best_revision, to_silver, with_tags_joined
 from larder.operators.columns import require_columns
-from larder.operators.merge import (
-    ACTION,
-    AMBIGUOUS_SOURCE,
-    INSERTED,
-    KEPT,
-    UPDATED,
-    ReplaceRule,
-    merge_rows,
-    split_untouched,
-)
-from larder.operators.skew import absent_keys, find_hot_keys
-from larder.schema import CODE, MODIFIED, SILVER_COLUMNS, STATE_COLUMNS
+from larder.operators.merge import ACTION, AMBIGUOUS_SOURCE, INSERTED, KEPT, UPDATED, ReplaceRule, merge_rows
+from larder.operators.skew import Lookup, absent_keys, find_hot_keys
+from larder.schema import CODE, MODIFIED, SILVER_COLUMNS, STATE_COLUMNS, TAGS
 from larder.sources.tables import Version, VersionedTable
 
 
@@ -34,6 +25,30 @@ def if_newer(stored: Column, incoming: Column) -> Column:
     return incoming[MODIFIED] > stored[MODIFIED]
 
 
+def if_better(stored: Column, incoming: Column) -> Column:
+    """The rule for upserts in which a stored row gives way only to one that ``best_revision`` prefers."""
+
+    def rank(row: Column) -> Column:
+        state = (F.array_join(row[name], ",") if name == TAGS else row[name] for name in STATE_COLUMNS)
+        return F.struct(F.bitwise_not(row[MODIFIED]), *state)
+
+    return rank(incoming) < rank(stored)
+
+
+def rollback_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each code of a silver with one row per code: its row ``after`` a rollback, and what happened to it."""
+    old, new = F.col("old"), F.col("new")
+    action = F.when(new.isNull(), "deleted").when(old.eqNullSafe(new), "kept").otherwise("reverted")
+    old_rows, new_rows = (with_tags_joined(rows).select(CODE, F.struct("*")) for rows in (before, after))
+    pairs = old_rows.toDF(CODE, "old").join(new_rows.toDF(CODE, "new"), CODE, "left")
+    return pairs.select(
+        CODE,
+        *(new[name].alias(name) for name in (MODIFIED, *STATE_COLUMNS)),
+        old[MODIFIED].alias("old_modified_t"),
+        action.alias("rollback_action"),
+    )
+
+
 def change_feed(silver: DataFrame, revisions: DataFrame) -> DataFrame:
     """The codes whose best row differs between ``silver`` and cleaned ``revisions``, and in which columns."""
 
@@ -60,45 +75,62 @@ class SilverTable(VersionedTable):
     """The cleaned layer. Its writes take cleaned revisions and conform them to the silver schema."""
 
     def upsert(
-        self, revisions: DataFrame, replace_if: ReplaceRule | None = None, remember: Sequence[str] = (), **notes: Any
+        self,
+        revisions: DataFrame,
+        replace_if: ReplaceRule | None = None,
+        remember: Sequence[str] = (),
+        is_unique: bool = False,
+        **notes: Any,
     ) -> Version:
         """Create the table from ``revisions``, or merge them into it by code.
 
         By default a matched row is replaced even by an older one; :func:`if_newer` prevents that.
-        :meth:`changes` later reports the old values of the columns to ``remember``.
+        :meth:`changes` later reports the old values of the columns to ``remember``. Saying that
+        the source ``is_unique`` by code saves a pass over it.
         """
-        return self.publish(self.stage_upsert(revisions, replace_if, remember, **notes))
+        return self.publish(self.stage_upsert(revisions, replace_if, remember, is_unique, **notes))
 
     def stage_upsert(
         self,
         revisions: DataFrame,
         replace_if: ReplaceRule | None = None,
         remember: Sequence[str] = (),
-        few_codes: DataFrame | None = None,
+        is_unique: bool = False,
         **notes: Any,
     ) -> Version:
-        """:meth:`upsert`, written but not yet published.
-
-        If ``revisions`` touch a small part of the table, pass as ``few_codes`` any cheap table that has
-        all their codes. The stored rows of other codes are then copied without being shuffled.
-        """
+        """:meth:`upsert`, written but not yet published."""
         source, base = to_silver(revisions), self.latest()
         if base is None:
             return self.stage(source, None, "create", notes=notes)
         stored = self.read(base)
-        target, untouched = (stored, None) if few_codes is None else split_untouched(stored, few_codes, CODE)
         is_hot = find_hot_keys(stored, [CODE], base.n_rows)
-        merged = merge_rows(target, source, CODE, replace_if=replace_if, remember=remember, is_hot=is_hot)
-        if untouched is not None:
-            merged = merged.unionByName(untouched.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True)
-        audit = [name for name in merged.columns if name not in SILVER_COLUMNS]
-        counts = {f"n_{action}": F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED)}
-        try:
-            return self.stage(merged, base, "merge", audit_columns=audit, measures=counts, notes=notes)
-        except (PySparkException, Py4JJavaError) as error:
-            if AMBIGUOUS_SOURCE in str(error):
-                raise AmbiguousMergeError(f"{AMBIGUOUS_SOURCE}; reduce the source to one row per code") from error
-            raise
+        merged = merge_rows(
+            stored, source, CODE, replace_if=replace_if, remember=remember, is_hot=is_hot, is_unique=is_unique
+        )
+        return self._stage_merged(merged, base, {}, notes)
+
+    def stage_patch(self, revisions: DataFrame, replace_if: ReplaceRule | None = None, **notes: Any) -> Version:
+        """Like :meth:`stage_upsert`, for few ``revisions`` with one row per code.
+
+        Only the files that hold one of their codes are read in full and rewritten, and while the
+        revisions are small enough to broadcast, no stored row is shuffled.
+        """
+        base, source = self.current(), Lookup.of(to_silver(revisions))
+        stored, kept = self.split(base, source.select(CODE).matches_in)
+        is_hot = None if source.is_small else find_hot_keys(stored, [CODE], base.n_rows - sum(kept.values()))
+        merged = merge_rows(
+            stored, source.rows, CODE, replace_if=replace_if, is_hot=is_hot, is_small=source.is_small, is_unique=True
+        )
+        return self._stage_merged(merged, base, kept, notes)
+
+    def stage_replace(self, codes: Lookup, revisions: DataFrame, **notes: Any) -> Version:
+        """Write the table with ``revisions``, at most one per code, in place of all that it holds of ``codes``."""
+        base = self.current()
+        stored, kept = self.split(base, codes.matches_in)
+        old_rows = require_columns(codes.matches_in(stored), SILVER_COLUMNS).dropDuplicates([CODE])
+        new_rows = merge_rows(old_rows, to_silver(revisions), CODE, is_unique=True).where(F.col(ACTION) != KEPT)
+        others = codes.join_to(stored, [CODE], "anti").withColumn(ACTION, F.lit(KEPT))
+        return self._stage_merged(new_rows.unionByName(others), base, kept, notes)
 
     def stage_best(self, revisions: DataFrame, **notes: Any) -> Version:
         """Write, for a table with one row per code, each code's best among its stored row and ``revisions``.
@@ -125,3 +157,15 @@ class SilverTable(VersionedTable):
         version = self.publish(self.stage(remaining, base, "delete", measures={"n_inserted": F.lit(0)}))
         deleted = withdrawn.join_to(stored, [CODE], "semi").withColumn("is_deleted", F.lit(True))
         return self.read(version).withColumn("is_deleted", F.lit(False)).unionByName(deleted)
+
+    def _stage_merged(
+        self, merged: DataFrame, base: Version, kept: Mapping[str, int], notes: Mapping[str, Any]
+    ) -> Version:
+        audit = [name for name in merged.columns if name not in SILVER_COLUMNS]
+        counts = {f"n_{action}": F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED)}
+        try:
+            return self.stage(merged, base, "merge", kept=kept, audit_columns=audit, measures=counts, notes=notes)
+        except (PySparkException, Py4JJavaError) as error:
+            if AMBIGUOUS_SOURCE in str(error):
+                raise AmbiguousMergeError(f"{AMBIGUOUS_SOURCE}; reduce the source to one row per code") from error
+            raise

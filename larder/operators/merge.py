@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.names import column
 from larder.operators.columns import require_columns
-from larder.operators.skew import Lookup, salted_join
+from larder.operators.skew import GROUP_SIZE, salted_join, with_group_values
+from larder.sources.scratch import materialize
 
 ACTION = "merge_action"
 PREVIOUS = "previous"
@@ -26,6 +27,8 @@ def merge_rows(
     replace_if: ReplaceRule | None = None,
     remember: Sequence[str] = (),
     is_hot: Column | None = None,
+    is_small: bool = False,
+    is_unique: bool = False,
 ) -> DataFrame:
     """The rows of ``target`` after upserting ``source``, each with its ``merge_action``.
 
@@ -35,8 +38,11 @@ def merge_rows(
 
     With ``remember``, updated rows carry the old values of those columns in the struct ``previous``.
     ``is_hot`` marks the target's hot keys (see ``find_hot_keys``); Spark's own skew handling does
-    not cover full joins. A source that was just reduced by the key is not shuffled again.
+    not cover full joins. If the source was measured and ``is_small``, it is broadcast and the
+    target is not shuffled. If it ``is_unique`` by the key, it is spared the search for keys that it
+    repeats, and if it was just reduced by the key it is not shuffled again.
     """
+    source, surplus = (source, None) if is_unique else _set_repeats_aside(require_columns(source, target.columns), key)
     stored_rows = target.select(column(key), F.struct("*").alias("_stored"))
     incoming_rows = (
         require_columns(source, target.columns)
@@ -55,24 +61,30 @@ def merge_rows(
     if remember:
         old_values = F.struct(*(stored[name].alias(name) for name in remember))
         audit.append(F.when(F.col(ACTION) == UPDATED, old_values).alias(PREVIOUS))
-    return (
-        salted_join(stored_rows, incoming_rows, [key], "full", is_hot)
-        .withColumn(ACTION, action)
+    if is_small:
+        known = target.select(column(key)).join(F.broadcast(source.select(column(key))), key, "semi").distinct()
+        pairs = stored_rows.join(F.broadcast(incoming_rows), key, "left")
+        pairs = pairs.unionByName(incoming_rows.join(known, key, "anti"), allowMissingColumns=True)
+    else:
+        pairs = salted_join(stored_rows, incoming_rows, [key], "full", is_hot)
+    merged = (
+        pairs.withColumn(ACTION, action)
         .withColumn("_row", F.when(F.col(ACTION) == KEPT, stored).otherwise(incoming))
         .select("_row.*", *audit)
     )
+    if surplus is None:
+        return merged
+    return merged.unionByName(surplus.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
 
 
-def split_untouched(target: DataFrame, incoming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``target`` that the keys in ``incoming`` may match, and those that they cannot.
+def _set_repeats_aside(source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Up to two rows of each key, which is enough to fail the merge if the key is stored, and all further rows.
 
-    Only the former need to be shuffled for a merge. If even the hashes of the keys are too many
-    to broadcast, all rows count as possible matches.
+    Those can only be inserted, so they need not meet in the task that joins their key.
     """
-    key_hash = F.xxhash64(column(key))
-    hashes = Lookup.of(incoming.select(key_hash.alias("_hash")).distinct())
-    if not hashes.is_small:
-        return target, target.limit(0)
-    hashed = target.withColumn("_hash", key_hash)
-    matched, unmatched = (hashes.join_to(hashed, ["_hash"], how).drop("_hash") for how in ("semi", "anti"))
-    return matched, unmatched
+    numbered = materialize(source.withColumn("_number", F.monotonically_increasing_id()))
+    ends = F.array(F.min("_number"), F.max("_number")).alias("_ends")
+    marked = with_group_values(numbered, [key], ends, having=F.col(GROUP_SIZE) > 2, how="left")
+    is_surplus = F.isnull(column(key)) | F.coalesce(~F.array_contains("_ends", F.col("_number")), F.lit(False))
+    joined, surplus = (require_columns(marked.where(part), source.columns) for part in (~is_surplus, is_surplus))
+    return joined, surplus

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.layers.bronze import high_water_mark
+from larder.layers.bronze import BronzeTable, high_water_mark
 from larder.plans.workspace import new_lakehouse
-from larder.schema import INGESTED
+from larder.schema import INGESTED, PRODUCT_COLUMNS
 from larder.sources import catalogue
+from larder.sources.archive import delivery_name, file_id, unpack_files
+from larder.sources.cache import read_products
+from larder.sources.scratch import scratch_path
+
+# The further columns of the dump that analysts ask for most.
+_POPULAR_COLUMNS = ("url", "creator", "created_t", "quantity", "ingredients_text", "fiber_100g")
 
 
 def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +24,18 @@ def bronze_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the dump's rows above bronze's high-water mark; return all of bronze, with ``is_new`` on those."""
     bronze = new_lakehouse(spark, bronze_from=data_dir).bronze
-    loaded = bronze.load(catalogue.product_dump(spark, data_dir))
-    earlier = bronze.read_inherited(loaded).withColumn("is_new", F.lit(False))
-    return earlier.unionByName(bronze.read_written(loaded).withColumn("is_new", F.lit(True)))
+    return bronze.read_marking_new(bronze.load(catalogue.product_dump(spark, data_dir)))
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery with all its columns, which change over time; return the product columns and six more."""
+    bronze = BronzeTable(spark, scratch_path(spark, "bronze"), columns=None)
+    archive = catalogue.dump_files(spark, data_dir)
+    for source in unpack_files(archive, scratch_path(spark, "deliveries"), F.col("dump_date")):
+        bronze.load(read_products(spark, source, keep_others=True).records)
+    stored = bronze.read() if bronze.exists() else read_products(spark, []).records
+    popular = (name if name in stored.columns else F.lit(None).cast("string").alias(name) for name in _POPULAR_COLUMNS)
+    return stored.select(file_id(), delivery_name().cast("date").alias("dump_date"), *PRODUCT_COLUMNS, *popular)
 
 
 def bronze_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The jobs of :mod:`larder.plans.bronze` in DuckDB's SQL. The two loads are stated without their time of ingestion."""
 
 from larder.plans.cleaning_sql import PRODUCT, instant, missing, seconds
+from larder.plans.files_sql import PARSED_FILES_SQL
+from larder.schema import PRODUCT_COLUMNS
 
 _TIME = seconds("last_modified_t")
 
@@ -27,3 +29,27 @@ WHERE NOT {missing("code")} AND t <= ({BRONZE_HIGH_WATER_MARK_SQL})"""
 BRONZE_COMPACT_SQL = f"""
 SELECT {PRODUCT}, min(ingest_at_t) AS ingest_at_t, count(*) AS n_copies, year({instant(_TIME)})::INT AS modified_year
 FROM bronze_products GROUP BY {PRODUCT}"""
+
+
+def loaded_in_turn(records: str) -> str:
+    """The records that pass the mark. Skipped ones lie at or below it, so it is the greatest of earlier deliveries."""
+    return f"""(
+    SELECT * EXCLUDE (t, mark) FROM (
+        SELECT *, {_TIME} AS t,
+            max(t) OVER (ORDER BY dump_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark
+        FROM ({records}))
+    WHERE mark IS NULL OR t > mark)"""
+
+
+_WIDE_FIELDS = ", ".join(
+    f"nullif(fields[list_position(names, '{name}')], '') AS {name}"
+    for name in (*PRODUCT_COLUMNS, "url", "creator", "created_t", "quantity", "ingredients_text", "fiber_100g")
+)
+
+_WIDE_RECORDS = f"""
+SELECT file_id, dump_date, {_WIDE_FIELDS}
+FROM (
+    SELECT file_id, dump_date, [replace(name, '-', '_') FOR name IN header] AS names, unnest(body) AS fields
+    FROM ({PARSED_FILES_SQL}) WHERE lacking = [])"""
+
+BRONZE_SCHEMA_EVOLUTION_SQL = f"SELECT * FROM {loaded_in_turn(_WIDE_RECORDS)}"

@@ -1,8 +1,9 @@
 """Jobs that publish gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.layers import gold
+from larder.layers import gold, star
 from larder.layers.cleaning import newest_revisions, one_per_code
 from larder.layers.silver import if_newer
 from larder.plans.workspace import new_lakehouse
@@ -49,10 +50,23 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = new_lakehouse(spark, silver_from=data_dir)
     silver, start = lakehouse.silver, lakehouse.silver.current()
     lakehouse.gold.rebuild(silver.read(start), [gold.GRADE_BY_COUNTRY], silver_version=start.version_no)
-    merge = silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer, remember=gold.COUNTRY_AND_GRADE)
+    revisions = one_per_code(product_dump(spark, data_dir))
+    merge = silver.upsert(revisions, if_newer, remember=gold.COUNTRY_AND_GRADE, is_unique=True)
     return lakehouse.gold.apply_changes(silver.changes(merge), merge.version_no)
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish products and their dimensions before and after a merge; return each member's ids and product counts."""
+    lakehouse = new_lakehouse(spark, silver_from=data_dir)
+    lakehouse.star.publish(lakehouse.silver.read())
+    before = lakehouse.star.member_counts().toDF(*star.MEMBER, "old_member_id", "n_before")
+    lakehouse.silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer, is_unique=True)
+    lakehouse.publish_star()
+    compared = lakehouse.star.member_counts().join(before, star.MEMBER, "left")
+    counts = (F.zeroifnull("n_before").alias("n_before"), F.col("n_products").alias("n_after"))
+    return compared.select(*star.MEMBER, star.MEMBER_ID, "old_member_id", *counts)
+
+
 def _publish(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tables = new_lakehouse(spark).gold
     tables.rebuild(silver_products(spark, data_dir), [name])

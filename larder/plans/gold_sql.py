@@ -1,6 +1,6 @@
-"""The jobs of :mod:`larder.plans.gold` in DuckDB's SQL."""
+"""The jobs of :mod:`larder.plans.gold` in DuckDB's SQL. The star schema is stated without its ids."""
 
-from larder.plans.cleaning_sql import newest_with_ties
+from larder.plans.cleaning_sql import FLAT_SILVER, best_row, newest_with_ties, pieces
 from larder.plans.silver_sql import SILVER_MERGE_NEWER_SQL
 
 GOLD_BRAND_PROFILE_SQL = """
@@ -43,3 +43,21 @@ FROM (
     UNION ALL
     SELECT countries_en, nutriscore_grade, merge_action FROM ({SILVER_MERGE_NEWER_SQL}))
 GROUP BY countries_en, nutriscore_grade"""
+
+
+def _member_counts(silver: str) -> str:
+    return f"""(
+    SELECT dimension_name, member_name, count(DISTINCT code) AS n
+    FROM (
+        SELECT code, dimension_name, unnest({pieces("listed")}) AS member_name
+        FROM (
+            SELECT code, unnest(['brand', 'country', 'category', 'label', 'ingredient']) AS dimension_name,
+                unnest([brands, countries_en, categories_en, labels_en, ingredients_tags]) AS listed
+            FROM {best_row(silver)}))
+    GROUP BY ALL)"""
+
+
+STAR_MEMBER_COUNTS_SQL = f"""
+SELECT dimension_name, member_name, coalesce(earlier.n, 0) AS n_before, coalesce(later.n, 0) AS n_after
+FROM {_member_counts(FLAT_SILVER)} AS earlier
+FULL JOIN {_member_counts(f"({SILVER_MERGE_NEWER_SQL})")} AS later USING (dimension_name, member_name)"""

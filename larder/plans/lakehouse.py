@@ -1,6 +1,7 @@
 """Whole runs of the lakehouse, and looking at what they left behind."""
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import SECONDS_PER_DAY, utc_month
 from larder.layers.cleaning import one_per_code, valid_revisions, with_tags_joined
 from larder.layers.lakehouse import Lakehouse, run
+from larder.layers.silver import SilverTable, rollback_report
 from larder.operators.columns import union_all
 from larder.operators.profile import describe_table
 from larder.plans.workspace import new_lakehouse
@@ -15,6 +17,9 @@ from larder.schema import CODE, GRADE, INGESTED, MODIFIED, NAME, SILVER_SCHEMA,
 from larder.sources import catalogue
 from larder.sources.archive import unpack_files
 from larder.sources.scratch import scratch_path
+from larder.sources.tables import Version
+
+FAULTY_LOAD_DAY = date(2025, 2, 17)
 
 
 def lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +68,15 @@ def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(status.select(F.lit(moment).alias("moment"), "*") for moment, status in seen.items())
 
 
+def lakehouse_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, then undo one faulty load in all layers; return what became of each product."""
+    lakehouse = new_lakehouse(spark, bronze_from=data_dir)
+    start = lakehouse.refresh_silver()
+    lakehouse.publish_gold()
+    lakehouse.roll_back(FAULTY_LOAD_DAY)
+    return rollback_report(lakehouse.silver.read(start), lakehouse.silver.read())
+
+
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the columns, types, row count and null counts of the stored bronze and silver tables."""
     return union_all(
@@ -75,8 +89,8 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze as one run per month of ingestion and list the versions that this makes of both layers."""
     lakehouse = new_lakehouse(spark)
     for month, rows in _monthly_loads(catalogue.bronze_products(spark, data_dir)):
-        lakehouse.bronze.append(rows, load_month=month)
-        lakehouse.refresh_silver(load_month=month)
+        loaded = lakehouse.bronze.append(rows, load_month=month)
+        _merge_month(lakehouse.silver, month, lakehouse.bronze.read_written(loaded))
     return lakehouse.history().select(
         "layer",
         "version_no",
@@ -92,13 +106,8 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one silver version per month of ingestion, then read every version back by its number."""
     silver = new_lakehouse(spark).silver
-    numbers = []
-    for month, rows in _monthly_loads(catalogue.bronze_products(spark, data_dir)):
-        if numbers:
-            version = silver.publish(silver.stage_best(valid_revisions(rows), load_month=month))
-        else:
-            version = silver.upsert(one_per_code(rows), load_month=month)
-        numbers.append(version.version_no)
+    months = _monthly_loads(catalogue.bronze_products(spark, data_dir))
+    numbers = [_merge_month(silver, month, rows).version_no for month, rows in months]
     versions = [silver.version(number) for number in numbers] or [silver.create_if_absent(SILVER_SCHEMA)]
     return union_all(
         silver.read(version).select(F.lit(version.version_no).alias("version_no"), CODE, MODIFIED, NAME, GRADE, SUGARS)
@@ -106,6 +115,13 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _merge_month(silver: SilverTable, month: str, raw: DataFrame) -> Version:
+    """Publish the same silver as cleaning and upserting all months so far would, from this month's rows alone."""
+    if silver.exists():
+        return silver.publish(silver.stage_best(valid_revisions(raw), load_month=month))
+    return silver.upsert(one_per_code(raw), load_month=month)
+
+
 def _monthly_loads(bronze: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The first day of each UTC month of ingestion, oldest first, with the month's rows."""
     ingested, month = F.col(INGESTED), F.col("month")

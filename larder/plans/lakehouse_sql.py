@@ -1,19 +1,12 @@
 """The jobs of :mod:`larder.plans.lakehouse` in DuckDB's SQL. The history is stated without its commit times."""
 
-from larder.plans.bronze_sql import GROWN_BRONZE_ROWS_SQL
+from larder.plans.bronze_sql import GROWN_BRONZE_ROWS_SQL, loaded_in_turn
 from larder.plans.cleaning_sql import SILVER, one_per_code, seconds
 from larder.plans.files_sql import ACCEPTED_RECORDS_SQL
 from larder.plans.silver_sql import merged
 from larder.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 
-# Skipped records lie at or below the mark, so the mark is the greatest time in all earlier deliveries.
-_LOADED_RECORDS = f"""(
-    SELECT *, {seconds("last_modified_t")} AS t,
-        max(t) OVER (ORDER BY dump_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark
-    FROM ({ACCEPTED_RECORDS_SQL})
-    QUALIFY mark IS NULL OR t > mark)"""
-
-LAKEHOUSE_RUN_SQL = f"SELECT * FROM {one_per_code(_LOADED_RECORDS)}"
+LAKEHOUSE_RUN_SQL = f"SELECT * FROM {one_per_code(loaded_in_turn(ACCEPTED_RECORDS_SQL))}"
 
 _BEST_OF_GROWN_BRONZE = one_per_code(f"({GROWN_BRONZE_ROWS_SQL})")
 
@@ -21,6 +14,14 @@ LAKEHOUSE_REFRESH_SQL = f"SELECT {SILVER} FROM ({merged(_BEST_OF_GROWN_BRONZE)})
 
 SILVER_INCREMENTAL_REFRESH_SQL = f"SELECT * FROM {_BEST_OF_GROWN_BRONZE}"
 
+LAKEHOUSE_ROLLBACK_SQL = f"""
+SELECT code, later.* EXCLUDE (code), earlier.last_modified_t AS old_modified_t,
+    CASE WHEN later.code IS NULL THEN 'deleted' WHEN earlier IS DISTINCT FROM later THEN 'reverted' ELSE 'kept' END
+        AS rollback_action
+FROM {one_per_code("bronze_products")} AS earlier
+LEFT JOIN {one_per_code("(FROM bronze_products WHERE make_timestamp(epoch_us(ingest_at_t))::DATE <> '2025-02-17')")}
+    AS later USING (code)"""
+
 
 def _seen(moments: list[str], layer: str, table: str) -> str:
     return f"""

@@ -23,13 +23,15 @@ def silver_one_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert cleaned bronze into silver by code; return the table with what happened to each row."""
     silver = new_lakehouse(spark, silver_from=data_dir).silver
-    return with_tags_joined(silver.read_written(silver.upsert(one_per_code(bronze_products(spark, data_dir)))))
+    merge = silver.upsert(one_per_code(bronze_products(spark, data_dir)), is_unique=True)
+    return with_tags_joined(silver.read_written(merge))
 
 
 def silver_merge_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned dump into silver, replacing a row only with a strictly newer one."""
     silver = new_lakehouse(spark, silver_from=data_dir).silver
-    return with_tags_joined(silver.read_written(silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer)))
+    merge = silver.upsert(one_per_code(product_dump(spark, data_dir)), if_newer, is_unique=True)
+    return with_tags_joined(silver.read_written(merge))
 
 
 def silver_delete_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:

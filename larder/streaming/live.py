@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.layers.cleaning import best_revision, deciding_columns, to_silver, valid_revisions
+from larder.layers.cleaning import best_revision, deciding_columns, valid_revisions
 from larder.layers.gold import COUNTRY_AND_GRADE, grade_by_country
+from larder.layers.silver import SilverTable, if_better
+from larder.operators.skew import Lookup
 from larder.schema import CODE, SILVER_SCHEMA
+from larder.sources.scratch import materialize
 from larder.sources.tables import Version, VersionedTable
 from larder.streaming.sinks import Batch, FoldingTable, Progress, add_counts, for_each_batch
 
 
-class LiveSilver(FoldingTable):
-    """Silver with one row per code, which gives way only to a better revision; late and repeated rows do no harm."""
+def maintain_silver(raw: DataFrame, silver: SilverTable, progress: Progress) -> StreamingQuery:
+    """Upsert the valid revisions of every batch of the stream ``raw`` into ``silver``.
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return to_silver(best_revision(rows))
+    A stored row gives way only to a better one, so late and repeated rows do no harm. A batch
+    rewrites only the files that hold its codes.
+    """
 
+    def merge(revisions: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(silver.current()):
+            batch.publish(silver, silver.stage_patch(best_revision(revisions), if_better))
 
-def maintain_silver(raw: DataFrame, silver: LiveSilver, progress: Progress) -> StreamingQuery:
-    """Upsert the valid revisions of every batch of the stream ``raw`` into ``silver``."""
     silver.create_if_absent(SILVER_SCHEMA)
-    return for_each_batch(valid_revisions(raw), progress, silver.upsert)
+    return for_each_batch(valid_revisions(raw), progress, merge)
 
 
 class CountedRevisions(FoldingTable):
-    """Per code, as much of its best revision so far as decides under which country and grade it counts."""
+    """Per code, as much of its best revision so far as decides under which country and grade it counts.
+
+    Every file is sorted by code, so a small batch reads only the pages that can hold its codes.
+    """
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return best_revision(rows)
+        return best_revision(rows).sortWithinPartitions(CODE)
 
     def moves(self, upsert: Version) -> DataFrame:
         """For each code that an upsert brought, ``n_products`` of -1 under its old pair and 1 under its new one."""
         incoming = self.read_written(upsert)
-        before = self.fold(self.read_inherited(upsert).join(incoming.select(CODE), CODE, "semi"))
+        before = materialize(self.fold(Lookup.of(incoming.select(CODE)).matches_in(self.read_inherited(upsert))))
         after = self.fold(before.unionByName(incoming))
         taken = before.select(*COUNTRY_AND_GRADE, F.lit(-1).alias("n_products"))
         return taken.unionByName(after.select(*COUNTRY_AND_GRADE, F.lit(1).alias("n_products")))

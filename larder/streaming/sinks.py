@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.functions.logic import any_of
+from larder.sources.scratch import temporary_scratch
 from larder.sources.tables import Version, VersionedTable
 
 
@@ -47,10 +48,14 @@ class Batch:
 def for_each_batch(
     stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, Batch], object]
 ) -> StreamingQuery:
-    """Start ``stream`` and call ``handle`` with the rows and the identity of each batch."""
+    """Start ``stream`` and call ``handle`` with the rows and the identity of each batch.
+
+    What ``handle`` puts in scratch space is freed after the batch, so the stream can run for ever.
+    """
 
     def identify(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+        with temporary_scratch(rows.sparkSession):
+            handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     return progress.writer(stream).foreachBatch(identify).start()
 
@@ -66,7 +71,7 @@ def add_counts(table: VersionedTable, increments: DataFrame, keys: Sequence[str]
 
 
 class FoldingTable(VersionedTable, ABC):
-    """A keyed table that takes frequent small upserts without being rewritten for each (merge on read).
+    """A stream's own keyed state, which takes frequent small upserts without being rewritten for each.
 
     An upsert stores the folded batch, and reading folds the stored pieces. Whenever the newer
     pieces outgrow an older one they are folded into one, so a table of n rows has about log2(n)

@@ -22,9 +22,17 @@ from larder.operators.ordered import (
     split_by_heat,
 )
 from larder.operators.quantiles import exact_quantiles, value_counts
-from larder.operators.skew import BROADCAST_BYTES_SETTING, Lookup, absent_keys, find_hot_keys, salted_join
+from larder.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    Lookup,
+    absent_keys,
+    find_hot_keys,
+    salted_join,
+    tiled_join,
+    with_group_values,
+)
 from larder.sources.scratch import materialize
-from tests.support import frame, ordered, plan_of, settings, tuples
+from tests.support import frame, ordered, plan_of, rows_per_task, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,6 +78,31 @@ def test_salting_on_several_keys_does_not_change_a_join(spark, skewed):
     assert tuples(salted_join(skewed, few, keys, "left", is_hot)) == tuples(skewed.join(few, keys, "left"))
 
 
+@pytest.mark.parametrize("having", ["n_in_group > 5", "n_in_group < 100"])
+def test_group_values_equal_a_join_with_the_aggregate_and_leave_the_hot_key_spread(spark, skewed, having):
+    groups = skewed.groupBy("key").agg(F.count("*").alias("n_in_group"), F.min("id").alias("first")).where(having)
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        joined = with_group_values(skewed, ["key"], F.min("id").alias("first"), having=F.expr(having), how="left")
+        assert tuples(joined) == tuples(skewed.join(groups, "key", "left"))
+        assert tasks_holding(joined, "key = 'hot'") > 2
+
+
+def test_the_pairs_through_a_hub_are_shared_among_tasks(spark):
+    below = frame(spark, "via string, source int", [*(("hub", n) for n in range(60)), ("a", 1), ("b", 2), (None, 3)])
+    above = frame(spark, "via string, target int", [*(("hub", n) for n in range(50)), ("a", 1), ("a", 1), (None, 3)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        pairs = tiled_join(below, above, "via")
+        assert tuples(pairs) == tuples(below.join(above, "via"))
+        assert max(rows_per_task(pairs)) < 60 * 50 / 4
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, 300])
+def test_a_lookup_finds_the_same_rows_as_a_condition_and_as_a_join(spark, skewed, n_keys):
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1 << 20}):
+        keys = Lookup.of(frame(spark, "id int", [(n,) for n in [*range(n_keys), None]]))
+    assert tuples(keys.matches_in(skewed), "id") == [(n,) for n in range(n_keys)]
+
+
 def test_absent_keys_come_once_and_null_is_never_present(spark, skewed):
     other = skewed.where("key IS DISTINCT FROM 'hot'")
     assert tuples(absent_keys(skewed, other, ["key"]).rows) == [(None,), ("hot",)]
@@ -110,6 +143,13 @@ def test_merge_updates_each_stored_copy_and_never_matches_null(spark):
     )
 
 
+def test_a_new_key_that_fills_the_source_is_inserted_by_many_tasks(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        merged = merge_rows(frame(spark, skewed.schema, [{"key": "stored", "id": -1}]), skewed, "key")
+        assert tuples(merged.where("merge_action = 'inserted'"), *skewed.columns) == tuples(skewed)
+        assert max(rows_per_task(merged.where("key = 'hot'"))) < 150
+
+
 def test_conditional_merge_judges_copies_one_by_one_and_remembers_old_values(spark):
     target, source = frame(spark, "key int, t int", [(1, 4), (1, 5), (1, 6)]), frame(spark, "key int, t int", [(1, 5)])
     merged = merge_rows(target, source, "key", replace_if=lambda old, new: new.t > old.t, remember=["t"])

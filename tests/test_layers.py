@@ -135,6 +135,27 @@ def test_a_small_load_into_a_skewed_silver_equals_a_full_refresh(spark, lakehous
     assert tuples(lakehouse.silver.read(merge)) == tuples(lakehouse.silver.read(lakehouse.refresh_silver(full=True)))
 
 
+@pytest.mark.parametrize("write", ["load", "backfill"])
+def test_a_load_of_one_code_rewrites_one_file_and_equals_a_full_refresh(spark, lakehouse, write):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lakehouse.refresh(raw_frame(spark, raw("latest", 50), *(raw(str(n), 10) for n in range(800))))
+    before = set(lakehouse.silver.read().inputFiles())
+    getattr(lakehouse.bronze, write)(raw_frame(spark, raw("7", 20), raw("7", 60)))
+    patch = lakehouse.refresh_silver()
+    assert (len(before), len(before - set(lakehouse.silver.read().inputFiles()))) == (8, 1)
+    assert (patch.n_inserted, patch.n_updated, patch.n_deleted, patch.n_rows) == (0, 1, 0, 801)
+    assert tuples(lakehouse.silver.changes(patch), "code") == [("7",)]
+    assert tuples(lakehouse.silver.read(patch)) == tuples(lakehouse.silver.read(lakehouse.refresh_silver(full=True)))
+
+
+def test_many_small_inserts_do_not_pile_up_files(spark, lakehouse):
+    silver = lakehouse.silver
+    silver.upsert(silver_frame(spark, *(product(str(n)) for n in range(500))).coalesce(1))
+    for n in range(6):
+        silver.publish(silver.stage_patch(silver_frame(spark, product(f"new {n}"))))
+    assert silver.read().count() == 506 and len(silver.read().inputFiles()) <= 4
+
+
 def test_late_rows_from_a_backfill_do_not_replace_newer_ones(spark, lakehouse):
     lakehouse.refresh(raw_frame(spark, raw("1", 10)))
     lakehouse.bronze.backfill(raw_frame(spark, raw("1", 5), raw("2", 5)))

@@ -3,13 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.layers import gold
-from larder.operators.merge import split_untouched
-from larder.plans import explore, quality, silver
-from larder.sources.catalogue import silver_products
-from tests.support import plan_of, settings
+from larder.layers.cleaning import newest_revisions
+from larder.operators.merge import merge_rows
+from larder.operators.skew import HOT_KEY_ROWS_SETTING
+from larder.plans import cleaning, explore, quality, silver
+from larder.plans.history import grade_transitions
+from larder.sources.catalogue import bronze_products, silver_products
+from tests.support import plan_of, product, settings, silver_frame, tuples
 
 # The JVM interprets, and never compiles, a method of more bytes.
 JIT_LIMIT = 8_000
@@ -44,9 +46,21 @@ def test_gold_reads_only_the_columns_it_counts(spark, sample_dir):
     assert "ReadSchema: struct<countries_en:string,nutriscore_grade:string>" in plan
 
 
-def test_rows_that_a_small_merge_leaves_alone_are_not_shuffled(spark, sample_dir):
+def test_a_small_merge_reads_the_stored_rows_once_and_does_not_shuffle_them(spark, sample_dir):
     stored = silver_products(spark, sample_dir)
-    incoming = stored.where(F.col("code").endswith("7"))
-    matched, untouched = split_untouched(stored, incoming, "code")
-    assert "hashpartitioning" not in plan_of(untouched)
-    assert (matched.count(), untouched.count()) == (incoming.count(), stored.count() - incoming.count())
+    incoming = silver_frame(spark, product(stored.first().code), product("new"))
+    merged = merge_rows(stored, incoming, "code", is_small=True, is_unique=True)
+    stored_side = plan_of(merged).split("BroadcastExchange")[0]
+    assert "FileScan" in stored_side and "Exchange" not in stored_side
+    assert len(re.findall(r"ReadSchema: struct<code:string,", plan_of(merged))) == 1
+    assert tuples(merged) == tuples(merge_rows(stored, incoming, "code"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [lambda spark, path: newest_revisions(bronze_products(spark, path)), cleaning.dedupe_latest, grade_transitions],
+    ids=["newest_revisions", "dedupe_latest", "grade_transitions"],
+)
+def test_the_scan_itself_tells_the_hot_code_from_the_others(spark, sample_dir, job):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 400, "spark.sql.maxMetadataStringLength": 1_000}):
+        assert re.search(r"PushedFilters: \[[^\]]*2000000000008", plan_of(job(spark, sample_dir)))

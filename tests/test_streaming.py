@@ -6,10 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from larder.layers.bronze import BronzeTable
+from larder.layers.cleaning import one_per_code, to_silver
+from larder.layers.lakehouse import Lakehouse
 from larder.schema import SILVER_SCHEMA
+from larder.sources.files import Location
+from larder.sources.scratch import materialize
 from larder.sources.tables import VersionedTable
 from larder.streaming import ingest, live, monitors
-from larder.streaming.sinks import Batch, Progress
+from larder.streaming.sinks import Batch, Progress, for_each_batch
 from tests.support import RAW_SCHEMA, dump_text, frame, product, raw, raw_frame, silver_frame, tuples
 
 
@@ -75,15 +79,44 @@ def test_counts_move_once_when_a_batch_is_repeated(spark, tmp_path, landing, pro
     assert tuples(counts.read(), "nutriscore_grade", "n_products") == [(None, 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_streamed_silver_stores_one_row_per_code(spark, tmp_path, landing, progress, monkeypatch, after_publishing):
+    lakehouse = Lakehouse(spark, tmp_path / "lakehouse")
+
+    def start():
+        return live.maintain_silver(ingest.watch_parquet(spark, landing, RAW_SCHEMA), lakehouse.silver, progress)
+
+    deliver(raw_frame(spark, *(raw(code, 5, "M") for code in "12345")), landing)
+    start().awaitTermination()
+    newer, late, copy, wins_tie, loses_tie = raw("1", 6), raw("2", 4), raw("3", 5, "M"), raw("4", 5, "A"), raw("5", 5)
+    deliver(raw_frame(spark, newer, late, copy, wins_tie, loses_tie, raw("6", 1), raw("6", 2)), landing)
+    run_until_crash(start, lakehouse.silver, monkeypatch, after_publishing=after_publishing)
+    start().awaitTermination()
+
+    stored = VersionedTable(spark, lakehouse.silver.path)
+    assert tuples(stored.read()) == tuples(to_silver(one_per_code(spark.read.parquet(str(landing)))))
+    assert tuples(stored.history(), "n_rows", "n_inserted", "n_updated") == [(0, 0, 0), (5, 5, 0), (6, 1, 2)]
+    lakehouse.publish_gold()
+    assert tuples(spark.sql("SELECT sum(n_products) FROM gold_grade_by_country")) == [(6,)]
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(spark, landing, progress):
+    files = []
+    deliver(raw_frame(spark, raw("1", 5)), landing)
+    stream = ingest.watch_parquet(spark, landing, RAW_SCHEMA)
+    for_each_batch(stream, progress, lambda rows, _: files.extend(materialize(rows).inputFiles())).awaitTermination()
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_folding_table_keeps_few_pieces_and_leaves_a_large_one_alone(spark, tmp_path):
-    silver = live.LiveSilver(spark, tmp_path / "silver")
-    silver.create_if_absent(SILVER_SCHEMA)
-    (large,) = silver.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0)).folders
+    state = live.CountedRevisions(spark, tmp_path / "state")
+    state.create_if_absent(SILVER_SCHEMA)
+    (large,) = state.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0)).folders
     for n in range(1, 8):
-        version = silver.upsert(silver_frame(spark, product(str(n), n), product("0", -n)), Batch("stream", n))
+        version = state.upsert(silver_frame(spark, product(str(n), n), product("0", -n)), Batch("stream", n))
     assert large in version.folders and len(version.folders) <= 5
-    assert dict(tuples(silver.read(), "code", "last_modified_t")) == {str(n): n * (n < 8) for n in range(50)}
-    assert silver.read().count() == silver.compact().n_rows == 50
+    assert dict(tuples(state.read(), "code", "last_modified_t")) == {str(n): n * (n < 8) for n in range(50)}
+    assert state.read().count() == state.compact().n_rows == 50
 
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path, landing, progress):
