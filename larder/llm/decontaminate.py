@@ -21,6 +21,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The lower bits of a hash give way to its position, so that one number says where a minimum lies.
 _POSITION_BITS = (1 << 31) - 1
+# Texts are winnowed in blocks of this many windows, so that no row after that grows with its text.
+_BLOCK_WINDOWS = 256
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -86,8 +88,18 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
 def _words() -> Column:
     text = F.coalesce("text", F.lit(""))
     is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.when(is_ascii, F.lower(text)).otherwise(translated), F.lit(_WORD), 0)
+
+
+def _blocks(words: Column, window: int) -> Column:
+    """Stretches of ``words`` with their ``offset``. They overlap so that each window lies whole in one."""
+    offsets = F.sequence(F.lit(0), F.greatest(F.size(words) - window, F.lit(0)), F.lit(_BLOCK_WINDOWS))
+
+    def block(offset: Column) -> Column:
+        return F.struct(offset.alias("offset"), F.slice(words, offset + 1, _BLOCK_WINDOWS + window - 1).alias("words"))
+
+    return F.transform(offsets, block)
 
 
 def _winnow(texts: DataFrame, carried: Sequence[str], gram: int, reach: int) -> DataFrame:
@@ -96,32 +108,37 @@ def _winnow(texts: DataFrame, carried: Sequence[str], gram: int, reach: int) ->
     The context holds the ``gram`` and, nearest first, up to ``reach`` words ``before`` and
     ``after`` it. No window that chose the gram reaches further.
     """
-    words, width, position = F.col("words"), F.col("width"), F.col("position")
+    words, ranks, width, start, place = map(F.col, ("words", "ranks", "width", "start", "place"))
     length = F.least(width, F.lit(gram))
 
-    def ranked(start: Column) -> Column:
-        return F.xxhash64(F.slice(words, start + 1, length)).bitwiseAND(~_POSITION_BITS) + start
+    def ranked(first: Column) -> Column:
+        return F.xxhash64(F.slice(words, first + 1, length)).bitwiseAND(~_POSITION_BITS) + first
 
-    def least(start: Column) -> Column:
-        return F.array_min(F.slice("ranks", start + 1, width - length + 1)).bitwiseAND(_POSITION_BITS).cast("int")
+    def least_from(first: Column) -> Column:
+        in_window = (F.when(width - length >= step, F.get(ranks, first + step)) for step in range(reach + 1))
+        return F.least(F.lit(None), *in_window).bitwiseAND(_POSITION_BITS).cast("int")
 
     def each_start(n_words: Column) -> Column:
         return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - n_words))
 
     chosen = (
-        texts.withColumn("ranks", F.transform(each_start(length), ranked))
-        .withColumn("position", F.explode(F.array_distinct(F.transform(each_start(width), least))))
-        .drop("ranks")
+        texts.select(*carried, width, F.inline(_blocks(words, gram + reach)))
+        .withColumn("ranks", F.transform(each_start(length), ranked))
+        .withColumn("start", F.explode(each_start(width)))
+        .withColumn("place", least_from(start))
+        .where(F.when(start > 0, place != least_from(start - 1)).otherwise(True))
     )
-    n_before = F.least(position, F.lit(reach))
-    chosen_gram = F.slice(words, position + 1, length)
+    n_before = F.least(place, F.lit(reach))
+    chosen_gram = F.slice(words, place + 1, length)
     context = F.struct(
-        F.reverse(F.slice(words, position + 1 - n_before, n_before)).alias("before"),
+        F.reverse(F.slice(words, place + 1 - n_before, n_before)).alias("before"),
         chosen_gram.alias("gram"),
-        F.slice(words, position + 1 + length, F.lit(reach)).alias("after"),
+        F.slice(words, place + 1 + length, F.lit(reach)).alias("after"),
+    )
+    fingerprint, position = F.xxhash64(width, chosen_gram), F.col("offset") + place
+    return chosen.select(
+        *carried, width, fingerprint.alias("fingerprint"), position.alias("position"), context.alias("context")
     )
-    fingerprint = F.xxhash64(width, chosen_gram).alias("fingerprint")
-    return chosen.select(*carried, width, fingerprint, position, context.alias("context"))
 
 
 def _agreement(side: str) -> Column:

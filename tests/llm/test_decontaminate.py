@@ -41,6 +41,13 @@ def test_ten_shared_words_are_found_at_any_place_and_nine_are_not(spark):
     assert [n_hit for _, _, n_hit, *_ in expected] == [len(words) if len(words) > 9 else 0 for words in excerpts]
 
 
+def test_a_passage_is_found_wherever_it_lies_in_a_long_document_and_a_long_item(spark):
+    item = [f"w{n}" for n in range(600)]
+    texts = [" ".join(["pad"] * n + item[510 - n : 520 - n] + ["pad"] * (n % 2)) for n in range(270)]
+    expected = assert_like_brute_force(spark, list(enumerate([*texts, " ".join(item * 200)])), [(1, " ".join(item))])
+    assert [n_hit for _, _, n_hit, *_ in expected] == [10] * 270 + [120_000]
+
+
 @pytest.mark.parametrize(("window", "gram"), [(10, 5), (7, 2), (6, 6)])
 def test_repetitive_text_where_hashes_tie(spark, window, gram):
     rng = random.Random(6)
