@@ -1,6 +1,6 @@
 """Ready-made corpus jobs: each operator with production settings, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
 Tokenizer files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontaminate, jaccard_join, packing, substring_dedup, token_counts, token_ids, warc
+from larder.llm import chat, decontaminate, jaccard_join, packing, substring_dedup, token_counts, token_ids, warc
 from larder.llm.quality_classifier import QualityModel, fit_quality_model
 from larder.llm.quality_rules import apply_quality_rules
 from larder.llm.toxicity import fit_toxicity_model
@@ -89,6 +89,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for each assistant turn, with all earlier turns as its context."""
+    return chat.expand_replies(read_table(spark, data_dir, "conversations"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_plan(_documents(spark, data_dir), tokenizer_dir)
