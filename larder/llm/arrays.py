@@ -1,8 +1,8 @@
 """Words, windows and hashes of a few megabytes of text at a time, as flat arrays inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -10,17 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The seed of Spark's ``xxhash64``.
-_SPARK_SEED = 42
 # Any odd number with well-mixed bits; this is 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hash_strings(strings: pa.Array, seeds: Iterable[int] | None = None) -> np.ndarray:
-    """Spark's ``xxhash64`` of each string, unsigned. ``seeds`` are the hashes of the columns before it, if any."""
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_SEED) if seeds is None else seeds)
-    return np.fromiter(hashes, np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,13 +29,23 @@ def chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the different values from 0. Returns each value's number, and a place where each number occurs."""
-    encoded = pa.array(values).dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    places = np.empty(len(encoded.dictionary), np.int64)
-    places[numbers] = np.arange(len(numbers))
-    return numbers, places
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the different hashes from 0. Returns each one's number, and a place where each number occurs."""
+    # Sorting is several times faster than arg-sorting, so each hash carries its place in its lowest bits.
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    carriers = hashes & ~place_bits
+    carriers |= np.arange(len(hashes), dtype=np.uint64)
+    carriers.sort()
+    carriers &= place_bits
+    order = carriers.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    firsts = np.flatnonzero(np.append(len(hashes) > 0, ordered[1:] != ordered[:-1]))
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(hashes)))
+    return numbers, order[firsts]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -133,7 +140,7 @@ class Ragged:
 
     def occurrences(self) -> np.ndarray:
         """For each hash, how often its row holds it."""
-        numbers, _ = number_values(chain_hashes(self.values, self.owners.astype(np.uint64)))
+        numbers, _ = number_hashes(chain_hashes(self.values, self.owners.astype(np.uint64)))
         return np.bincount(numbers)[numbers]
 
 

@@ -12,15 +12,16 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import Ragged, hash_strings, number_values, offsets_of
+from larder.llm.arrays import Ragged, chain_hashes, hash_strings, number_hashes, offsets_of
 from larder.llm.documents import Arrays, text_chunks, text_udf
 from larder.operators.skew import Lookup, spread_join
 from larder.sources.scratch import materialize, temporary_scratch
@@ -32,12 +33,15 @@ UNIFORM = 1 / (sys.maxunicode + 1)
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# A task adds up its counts and hands them to Spark whenever it holds this many.
+_HELD_COUNTS = 1_500_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``entries`` has a row per n-gram and per context, and can be stored like any table.
+    """``entries`` has a row per n-gram and per context, and can be stored and queried like any table.
 
-    ``key`` is the hash of language and n-gram, with all bits flipped for a context. ``value`` is
+    ``key`` is the hash of ``language`` and ``gram``, with all bits flipped if it ``is_context``. ``value`` is
     the n-gram's log probability or the context's log back-off weight. ``gain`` is what the entry
     adds to a score that was computed without it, and ``n_seen`` how often the corpus used it.
     """
@@ -57,13 +61,7 @@ def fit_language_model(docs: DataFrame, order: int = 5, min_count: int = 2) -> L
     An n-gram seen fewer than ``min_count`` times leaves all its share to shorter ones. Otherwise
     noise in the corpus would vouch for itself and score as the most predictable text of all.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, rows in text_chunks(batches):
-            numbers, grams, holders = _distinct_grams(texts, hash_strings(rows["language"]), order)
-            languages = rows["language"].take(holders)
-            yield pa.record_batch({"language": languages, "gram": grams, "n_seen": np.bincount(numbers.values)})
-
+    count = partial(_count_grams, order=order)
     with temporary_scratch(docs.sparkSession) as keep:
         counted = docs.select(language_of(), "text").mapInArrow(count, "language string, gram string, n_seen long")
         longest = materialize(counted.groupBy("language", "gram").agg(F.sum("n_seen").alias("n_seen")))
@@ -71,6 +69,28 @@ def fit_language_model(docs: DataFrame, order: int = 5, min_count: int = 2) -> L
         return LanguageModel(keep(_interpolate(materialize(_discount(grams, min_count)), order)), order)
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    def added_up(held: list[tuple]) -> pa.RecordBatch:
+        languages, *arrays = zip(*held)
+        keys, grams, counts = map(np.concatenate, arrays)
+        numbers, places = number_hashes(keys)
+        spelled = pa.array(grams[places].view(f"<U{order}").ravel().tolist(), pa.string())
+        language, n_seen = pa.concat_arrays(languages).take(places), np.bincount(numbers, counts).astype(np.int64)
+        return pa.record_batch({"language": language, "gram": spelled, "n_seen": n_seen})
+
+    held = []
+    for texts, rows in text_chunks(batches):
+        languages = hash_strings(rows["language"])
+        numbers, grams, holders = _distinct_grams(texts, languages, order)
+        keys = _keys(grams, languages[holders])
+        held.append((rows["language"].take(holders), keys, grams, np.bincount(numbers.values)))
+        if sum(len(counts) for *_, counts in held) >= _HELD_COUNTS:
+            yield added_up(held)
+            held = []
+    if held:
+        yield added_up(held)
+
+
 def _suffix() -> Column:
     return F.substr("gram", F.lit(2))
 
@@ -122,15 +142,22 @@ def _interpolate(weighted: DataFrame, order: int) -> DataFrame:
         level = weighted.where(F.col("order") == length).withColumn("suffix", _suffix())
         levels.append(level.join(below, ["language", "suffix"]).drop("suffix"))
     grams = reduce(DataFrame.unionByName, levels).select(
-        F.xxhash64("language", "gram").alias("key"),
+        "language",
+        "gram",
+        F.lit(False).alias("is_context"),
         F.log(probability).alias("value"),
         F.log(probability / (F.col("backoff") * F.col("shorter"))).alias("gain"),
         "n_seen",
     )
     weight = F.log(F.max("backoff"))
-    by_context = weighted.groupBy(F.bitwise_not(F.xxhash64("language", _context())).alias("key"))
-    contexts = by_context.agg(weight.alias("value"), weight.alias("gain"), F.sum("n_seen").alias("n_seen"))
-    return grams.union(contexts)
+    contexts = weighted.groupBy("language", _context()).agg(F.lit(True), weight, weight, F.sum("n_seen"))
+
+    def key(spelled: pa.Array, languages: pa.Array, is_context: pa.Array) -> pa.Array:
+        points = spelled.to_numpy(zero_copy_only=False).astype(f"<U{order}").view("<u4").reshape(-1, order)
+        keys = _keys(points, hash_strings(languages)).view(np.int64)
+        return pa.array(np.where(is_context, ~keys, keys))
+
+    return grams.union(contexts).withColumn("key", text_udf(key, "long")("gram", "language", "is_context"))
 
 
 def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries: int = 2_000_000) -> DataFrame:
@@ -147,15 +174,16 @@ def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries:
     def score(texts: pa.Array, languages: pa.Array) -> Arrays:
         return _score(texts, hash_strings(languages), *arrays.value, order, has_rare)
 
-    scores = text_udf(score, "known double, missed array<long>")("text", language_of())
+    scores = text_udf(score, "known double, missed array<struct<key: long, times: long>>")("text", language_of())
     scored = docs.select(F.struct("*").dropFields("text", "log_probability").alias("row"), scores.alias("scores"))
     with temporary_scratch(spark) as keep:
         rows = scored.select("row", "scores.*", F.lit(0.0).alias("gain"))
         if has_rare:
             rows = materialize(rows.drop("gain").withColumn("row_number", F.monotonically_increasing_id()))
-            missed = rows.select("row_number", F.explode("missed").alias("key"))
+            missed = rows.select("row_number", F.inline("missed"))
             gains = spread_join(missed, model.entries.where(~is_common).select("key", "gain"), ["key"])
-            rows = rows.join(gains.groupBy("row_number").agg(F.sum("gain").alias("gain")), "row_number", "left")
+            totals = gains.groupBy("row_number").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+            rows = rows.join(totals, "row_number", "left")
         return keep(rows.select("row.*", (F.col("known") + F.zeroifnull("gain")).alias("log_probability")))
 
 
@@ -169,16 +197,20 @@ def _split_by_use(entries: DataFrame, limit: int) -> tuple[Column, bool]:
     return F.lit(True), False
 
 
-def _distinct_grams(texts: pa.Array, languages: np.ndarray, order: int) -> tuple[Ragged, pa.Array, np.ndarray]:
-    """Each text's n-grams as numbers, the n-gram of each number, and a text that holds it. ``languages`` are hashes."""
+def _keys(grams: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """The hash of each row of code points, which may end in zeros, with that of its language."""
+    return reduce(lambda keys, points: np.where(points > 0, chain_hashes(keys, points), keys), grams.T, languages)
+
+
+def _distinct_grams(texts: pa.Array, languages: np.ndarray, order: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each text's n-grams as numbers, the code points of each number, and a text that holds it."""
     plain = pc.replace_substring_regex(texts, rf"[\x00{TEXT_START}{TEXT_END}]", "�").to_pylist()
     padded = [TEXT_START * (order - 1) + text + TEXT_END for text in plain]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     hashes = Ragged(points.astype(np.uint64), offsets_of(np.array(list(map(len, padded))))).windows(order)
-    numbers, places = number_values(hashes.values + np.repeat(languages, hashes.lengths))
-    holders = np.searchsorted(hashes.offsets, places, side="right") - 1
-    grams = points[(places + holders * (order - 1))[:, None] + np.arange(order)].view(f"<U{order}").ravel()
-    return hashes.with_values(numbers), pa.array(grams.tolist(), pa.string()), holders
+    numbers, places = number_hashes(hashes.values + np.repeat(languages, hashes.lengths))
+    holders = np.repeat(np.arange(len(texts), dtype=np.int32), hashes.lengths)[places]
+    return hashes.with_values(numbers), sliding_window_view(points, order)[places + holders * (order - 1)], holders
 
 
 def _score(
@@ -188,10 +220,12 @@ def _score(
     numbers, grams, holders = _distinct_grams(texts, languages, order)
     totals, missed_by, missed_keys = np.zeros(len(grams)), [], []
 
-    def add(waiting: np.ndarray, strings: pa.Array, are_contexts: bool) -> np.ndarray:
-        sought = hash_strings(strings, languages[holders[waiting]].tolist()).view(np.int64)
+    def add(waiting: np.ndarray, points: np.ndarray, are_contexts: bool) -> np.ndarray:
+        sought = _keys(points, languages[holders[waiting]]).view(np.int64)
         sought = ~sought if are_contexts else sought
-        places = np.searchsorted(keys, sought)
+        # Searches in ascending order find most of what they touch in the processor's cache.
+        ascending, places = np.argsort(sought), np.empty(len(sought), np.int64)
+        places[ascending] = np.searchsorted(keys, sought[ascending])
         is_found = places < len(keys)
         is_found[is_found] = keys[places[is_found]] == sought[is_found]
         totals[waiting[is_found]] += values[places[is_found]]
@@ -200,19 +234,20 @@ def _score(
         return ~is_found
 
     waiting = np.arange(len(grams))
-    for length in range(order, 0, -1):
+    for _ in range(order):
         is_unseen = add(waiting, grams, are_contexts=False)
-        waiting, grams = waiting[is_unseen], grams.filter(pa.array(is_unseen))
-        add(waiting, pc.utf8_slice_codeunits(grams, 0, length - 1), are_contexts=True)
-        grams = pc.utf8_slice_codeunits(grams, 1, length)
+        waiting, grams = waiting[is_unseen], grams[is_unseen]
+        add(waiting, grams[:, :-1], are_contexts=True)
+        grams = grams[:, 1:]
     totals[waiting] += math.log(UNIFORM)
 
     owners = np.concatenate(missed_by)
     n_missed = np.bincount(owners, minlength=len(totals))
     per_gram = Ragged(np.concatenate(missed_keys)[np.argsort(owners, kind="stable")], offsets_of(n_missed))
     affected = numbers.where((n_missed > 0)[numbers.values])
-    missed = per_gram.take(affected.values)
-    return {
-        "known": np.add.reduceat(totals[numbers.values], numbers.offsets[:-1]),
-        "missed": Ragged(missed.values, missed.offsets[affected.offsets]).to_arrow(),
-    }
+    cells, times = np.unique(affected.owners * len(totals) + affected.values, return_counts=True)
+    missed = per_gram.take(cells % len(totals))
+    offsets = missed.offsets[offsets_of(np.bincount(cells // len(totals), minlength=len(texts)))]
+    listed = pa.record_batch({"key": missed.values, "times": np.repeat(times, missed.lengths)}).to_struct_array()
+    known = np.add.reduceat(totals[numbers.values], numbers.offsets[:-1])
+    return {"known": known, "missed": pa.ListArray.from_arrays(offsets, listed)}

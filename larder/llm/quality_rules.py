@@ -24,7 +24,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _PLACES = 3
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
-# A language with few or mostly equal texts is given at least this standard deviation.
+# Two standard errors of a median absolute deviation, as a share of it and times the root of the number of values.
+_MAD_DOUBT = 2.33
+# A language with mostly equal texts is given at least this standard deviation.
 _LEAST_DEVIATION = 0.15
 # In a text of this many words, chance moves the perplexity about as much as style and subject do.
 _STEADY_WORDS = 400
@@ -49,7 +51,8 @@ def apply_quality_rules(
 
     Perplexity is per word with a letter or digit, and the end of the text is one more. The bands
     lie so many robust standard ``deviations`` around the median of all the language's documents
-    that did not fail, and widen for short texts. They are null if there is no such document.
+    that did not fail. They widen for short texts and for languages with few such documents, and
+    are null without any.
     """
     count = text_udf(_count, ", ".join(f"{name} long" for name in (*COUNTS, "n_proper_words")))
     counted = docs.select("doc_id", "text", "lang", count("text").alias("counts"))
@@ -64,8 +67,9 @@ def apply_quality_rules(
             (-F.col("log_probability") / n_events).alias("log_perplexity"),
             F.sqrt(1 + _STEADY_WORDS / n_events).alias("leeway"),
         )
-        rows = _with_median(rows, "median", F.col("log_perplexity"))
-        rows = _with_median(rows, "mad", F.abs(F.col("log_perplexity") - F.col("median")) / F.col("leeway"))
+        rows = _per_language(rows, _median(F.col("log_perplexity")).alias("median"))
+        mad = _median(F.abs(F.col("log_perplexity") - F.col("median")) / F.col("leeway"))
+        rows = _per_language(rows, (mad * (1 + _MAD_DOUBT / F.sqrt(F.count("*")))).alias("mad"))
         margin = deviations * F.greatest(_DEVIATIONS_PER_MAD * F.col("mad"), F.lit(_LEAST_DEVIATION)) * F.col("leeway")
         lower, upper = F.col("median") - margin, F.col("median") + margin
         kept = ~F.col("base_failed") & F.col("log_perplexity").between(lower, upper)
@@ -73,10 +77,14 @@ def apply_quality_rules(
         return keep(rows.select("doc_id", *COUNTS, "base_failed", *verdict))
 
 
-def _with_median(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``rows`` with the median of ``value`` over those of their language that did not fail."""
-    medians = rows.where(~F.col("base_failed")).groupBy("language").agg(F.median(F.round(value, _PLACES)).alias(name))
-    return Lookup.of(medians).join_to(rows, ["language"], "left")
+def _median(value: Column) -> Column:
+    return F.median(F.round(value, _PLACES))
+
+
+def _per_language(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """``rows`` with an ``aggregate`` over those of their language that did not fail."""
+    languages = rows.where(~F.col("base_failed")).groupBy("language").agg(aggregate)
+    return Lookup.of(languages).join_to(rows, ["language"], "left")
 
 
 def _count(texts: pa.Array) -> Arrays:
