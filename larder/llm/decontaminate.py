@@ -16,9 +16,8 @@ from larder.llm.documents import ROW_KEY, covered_length, join_findings, merge_s
 from larder.operators.skew import Lookup
 from larder.sources.scratch import materialize, temporary_scratch
 
-# Once A to Z are lower case, any ASCII character but a letter or digit ends a word.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Any ASCII character but a letter or digit ends a word.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # The lower bits of a hash give way to its position, so that one number says where a minimum lies.
 _POSITION_BITS = (1 << 31) - 1
 # Texts are winnowed in blocks of this many windows, so that no row after that grows with its text.
@@ -38,7 +37,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         matches = materialize(_matches(docs, benchmark, window, gram))
         items = matches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         findings = keep(merge_spans(matches).join(items, ROW_KEY))
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words")
+    n_words = F.size(_words()).cast("long").alias("n_words")
     return (
         Lookup.of(findings)
         .join_to(docs.select("doc_id", n_words, *row_key()), ROW_KEY, "left")
@@ -86,10 +85,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> D
 
 
 def _words() -> Column:
-    text = F.coalesce("text", F.lit(""))
-    is_ascii = F.length(text) == F.octet_length(text)
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.when(is_ascii, F.lower(text)).otherwise(translated), F.lit(_WORD), 0)
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _blocks(words: Column, window: int) -> Column:
@@ -108,25 +106,28 @@ def _winnow(texts: DataFrame, carried: Sequence[str], gram: int, reach: int) ->
     The context holds the ``gram`` and, nearest first, up to ``reach`` words ``before`` and
     ``after`` it. No window that chose the gram reaches further.
     """
-    words, ranks, width, start, place = map(F.col, ("words", "ranks", "width", "start", "place"))
+    words, width, start, place = map(F.col, ("words", "width", "start", "place"))
     length = F.least(width, F.lit(gram))
 
-    def ranked(first: Column) -> Column:
-        return F.xxhash64(F.slice(words, first + 1, length)).bitwiseAND(~_POSITION_BITS) + first
+    ranks = F.col("hashes")
+    for step in range(1, gram):
+        later = F.slice("hashes", step + 1, F.size(words))
+        ranks = F.zip_with(ranks, later, lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word))
 
     def least_from(first: Column) -> Column:
-        in_window = (F.when(width - length >= step, F.get(ranks, first + step)) for step in range(reach + 1))
-        return F.least(F.lit(None), *in_window).bitwiseAND(_POSITION_BITS).cast("int")
-
-    def each_start(n_words: Column) -> Column:
-        return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - n_words))
+        places = (first + step for step in range(reach + 1))
+        ranked = (F.get("ranks", at).bitwiseAND(~_POSITION_BITS).bitwiseOR(at) for at in places)
+        return F.least(F.lit(None), *ranked).bitwiseAND(_POSITION_BITS).cast("int")
 
+    has_choice = width > gram
     chosen = (
         texts.select(*carried, width, F.inline(_blocks(words, gram + reach)))
-        .withColumn("ranks", F.transform(each_start(length), ranked))
-        .withColumn("start", F.explode(each_start(width)))
-        .withColumn("place", least_from(start))
-        .where(F.when(start > 0, place != least_from(start - 1)).otherwise(True))
+        .where(F.size(words) >= width)
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("ranks", ranks)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words) - width)))
+        .where(F.when(has_choice & (start > 0), least_from(start) != least_from(start - 1)).otherwise(True))
+        .withColumn("place", F.when(has_choice, least_from(start)).otherwise(start))
     )
     n_before = F.least(place, F.lit(reach))
     chosen_gram = F.slice(words, place + 1, length)
