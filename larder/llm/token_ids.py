@@ -2,16 +2,17 @@
 
 from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm.arrays import Ragged, Words, offsets_of
+from larder.llm.arrays import Words, offsets_of
 from larder.llm.documents import text_udf
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
@@ -84,22 +85,33 @@ class _Encoder:
         words, known = Words.of(texts), self._known
         if len(known) > _CACHED_WORDS:
             known.clear()
-        halves = [_stem_and_marks(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        self._learn({half for pair in halves for half in pair if half not in known})
-        per_word = np.array([known[stem] + known[marks] for stem, marks in halves], object)
-        return [b"".join(row.tolist()) for row in words.mapped(per_word)]
+        halves = _stems_and_marks(words.vocabulary).dictionary_encode()
+        distinct = halves.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(filterfalse(known.__contains__, distinct))
+        per_half = pa.array(list(map(known.get, distinct)), pa.binary()).take(halves.indices)
+        per_word = _joined(per_half, np.arange(0, len(per_half) + 1, 2))
+        return _joined(per_word.take(words.numbers.values), words.numbers.offsets).to_pylist()
 
     def _learn(self, new_words: Iterable[str]) -> None:
         for words in batched(new_words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            ids = Ragged(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
-            self._known.update(zip(words, map(np.ndarray.tobytes, ids)))
-
-
-def _stem_and_marks(word: str) -> tuple[str, str]:
-    """Split ``Word,`` into ``word`` and ``,``. Anything but letters before closing marks stays whole."""
-    stem = word.rstrip(_CLOSING_MARKS)
-    if not stem.isalpha():
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+            encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+            word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+            cuts = np.searchsorted([end for _, end in encoding.offsets], word_starts, side="right") * ID_TYPE.itemsize
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two: ``Word,`` as ``word`` and ``,``. Anything but letters before closing marks stays whole."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    # Some letters from İ on are normalised to a letter and a mark, which then fuses with the closing marks.
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.less(pc.utf8_slice_codeunits(stems, -1), "İ"))
+    lowered = pc.if_else(pc.and_(is_plain, pc.string_is_ascii(stems)), pc.ascii_lower(words), words)
+    n_bytes, n_stem_bytes = (pc.binary_length(part).to_numpy() for part in (words, pc.if_else(is_plain, stems, words)))
+    cuts = offsets_of(np.column_stack([n_stem_bytes, n_bytes - n_stem_bytes]).ravel()).astype(np.int32)
+    content = _joined(lowered.cast(pa.binary()), np.array([0, len(words)]))[0].as_buffer()
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), content)
+
+
+def _joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")

@@ -25,7 +25,8 @@ def n_sequences(packed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     rng, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_file(name))
-    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "́", "̸", "IT'S", "'ll", *"aBÉΣİ7.,!#'<= \n \x1c"]
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "́", "̸", "IT'S", "'ll", " aİ. ", " \u0958, "]
+    parts += [*"aBÉΣİ7.,!#'<= \n \x1c"]
     awkward = ["".join(rng.choices(parts, k=30)) for _ in range(300)]
     rows = [*enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, *awkward, prose(rng, 900)]), (None, "No id"), (3, "one")]
     expected = []
