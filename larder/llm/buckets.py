@@ -1,8 +1,8 @@
 """Exact Jaccard links among sets that share a bucket, however large the bucket.
 
-``members`` has a row per ``bucket`` and ``node``, and ``sets`` has each node's ``n_shingles`` and
-``shingles``. A bucket is cut by hash into slots of bounded size. A task searches one *tile*, which
-is two slots, at a time. No candidate pair ever becomes a row.
+``members`` has a row per ``bucket`` and ``node`` with at least its ``n_shingles``, and ``sets`` has
+each node's ``shingles``. A bucket is cut by hash into slots of bounded size. A task searches one
+*tile*, which is two slots, at a time. No candidate pair ever becomes a row.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Ragged
 from larder.llm.overlap import similar_pairs
 from larder.operators.graph import connected_components
-from larder.operators.skew import shuffle_partitions, spread_join
+from larder.operators.skew import GROUP_SIZE, Lookup, shuffle_partitions, with_group_values
 from larder.sources.scratch import materialize, materialize_measured
 
 # The shingles in one slot. Each set counts some more than it has, which bounds their number too.
@@ -42,42 +42,41 @@ def components_in_buckets(members: DataFrame, sets: DataFrame, threshold: Fracti
     in proportion to its size. A second one then searches the *strays*, which are not yet in their
     bucket's largest component, against all slots. Any pair that neither round saw is connected already.
     """
-    members, buckets, most_slots = _weigh(members, sets)
+    members, most_slots = _weigh(members)
     slot, last_tile = _slot(F.col("n_slots")), F.greatest(F.col("n_slots") - 2, F.lit(0))
     neighbours = F.sequence(F.greatest(slot - 1, F.lit(0)), F.least(slot, last_tile))
-    chained = spread_join(members, buckets, ["bucket"]).select("bucket", "node", F.explode(neighbours).alias("tile"))
-    links = materialize(_search(chained.withColumn("component", F.col("node")), sets, threshold))
+    chained = members.select("bucket", "node", F.col("node").alias("component"), F.explode(neighbours).alias("tile"))
+    links = materialize(_search(chained, sets, threshold))
     components = _components(links)
     if most_slots <= 2:
         return components
 
-    large = spread_join(members, buckets.where(F.col("n_slots") > 2).select("bucket"), ["bucket"])
-    labelled = large.join(components, "node", "left")
+    labelled = members.where(F.col("n_slots") > 2).join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.ifnull("component", "node")))
     sizes = labelled.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    marked = spread_join(labelled, largest, ["bucket"]).withColumn("is_stray", F.col("component") != F.col("largest"))
-    late_links, measured = materialize_measured(_search(_tiles_with_strays(materialize(marked)), sets, threshold))
+    is_stray = F.col("component") != F.col("largest")
+    marked = Lookup.of(largest).join_to(labelled, ["bucket"]).withColumn("is_stray", is_stray)
+    late_links, measured = materialize_measured(_search(_tiles_with_strays(marked), sets, threshold))
     return _components(links.union(late_links)) if measured["n_rows"] else components
 
 
 def links_in_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every link, as nodes ``a`` < ``b`` and their ``overlap``."""
-    members, buckets, _ = _weigh(members, sets)
-    shared = spread_join(members, buckets.select("bucket"), ["bucket"])
-    marked = shared.withColumns({"is_stray": F.lit(True), "component": F.lit(None).cast("long")})
-    return _search(_tiles_with_strays(materialize(marked)), sets, threshold).distinct()
+    members, _ = _weigh(members)
+    marked = members.withColumns({"is_stray": F.lit(True), "component": F.lit(None).cast("long")})
+    return _search(_tiles_with_strays(marked), sets, threshold).distinct()
 
 
-def _weigh(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The members with the ``share`` of a slot that each takes, the buckets with several, and their most slots."""
+def _weigh(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members that are not alone, with their ``share`` of a slot and their bucket's ``n_slots``; the most slots."""
     slot_shingles = int(members.sparkSession.conf.get(SLOT_SHINGLES_SETTING, str(DEFAULT_SLOT_SHINGLES)))
     # Decimals add up to the same in any order, so a task that runs again cuts the same slots.
     share = F.least((F.col("n_shingles") + _SHINGLES_PER_SET) / slot_shingles, F.lit(1)).cast("decimal(8, 7)")
-    weighed = materialize(members.join(sets.select("node", share.alias("share")), "node"))
-    buckets = weighed.groupBy("bucket").agg(_n_slots(F.lit(True)).alias("n_slots"), F.count("*").alias("n_members"))
-    buckets, measured = materialize_measured(buckets.where(F.col("n_members") > 1), most_slots=F.max("n_slots"))
-    return weighed, buckets, measured["most_slots"] or 0
+    weighed = materialize(members.select("bucket", "node", share.alias("share")))
+    sized = with_group_values(weighed, ["bucket"], _n_slots(F.lit(True)).alias("n_slots"), having=F.col(GROUP_SIZE) > 1)
+    sized, measured = materialize_measured(sized.drop(GROUP_SIZE), most_slots=F.max("n_slots"))
+    return sized, measured["most_slots"] or 0
 
 
 def _n_slots(condition: Column) -> Column:
@@ -94,7 +93,8 @@ def _tiles_with_strays(members: DataFrame) -> DataFrame:
     counts = members.groupBy("bucket").agg(_n_slots(is_stray).alias("n_stray"), _n_slots(~is_stray).alias("n_settled"))
     n_slots, slot, other = n_stray + n_settled, F.col("slot"), F.col("other")
     return (
-        spread_join(members, counts.where(n_stray > 0), ["bucket"])
+        Lookup.of(counts.where(n_stray > 0))
+        .join_to(members, ["bucket"])
         .withColumn("slot", F.when(is_stray, _slot(n_stray)).otherwise(n_stray + _slot(n_settled)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, n_slots).otherwise(n_stray) - 1)))
         .where((slot != other) | (n_slots == 1))

@@ -146,15 +146,15 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     the least node in the list, so the many lists of one family of copies make only a few buckets.
     """
     needed = F.expr(f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
-    postings = sets.select("node", needed.alias("needed"), F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("bucket"))
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "bucket")
     return (
         spread_join(postings, materialize(lists.where(F.col("length") > 1)), ["shingle"])
-        .groupBy("node", "needed", "length", "bucket")
+        .groupBy("node", "n_shingles", "length", "bucket")
         .count()
         .withColumn("n_as_long", F.sum("count").over(longest_first))
-        .where(F.col("n_as_long") >= F.col("needed"))
-        .select("bucket", "node")
+        .where(F.col("n_as_long") >= needed)
+        .select("bucket", "node", "n_shingles")
         .distinct()
     )

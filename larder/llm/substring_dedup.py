@@ -36,7 +36,7 @@ from larder.llm.documents import (
     text_udf,
 )
 from larder.llm.minhash import Banding
-from larder.operators.skew import Lookup, spread_join
+from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, with_group_values
 from larder.sources.scratch import materialize, temporary_scratch
 
 # A line or a run: the words from ``start`` up to ``end`` of one row. Equal ones have the same ``node``.
@@ -81,8 +81,8 @@ def _cleaned(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), *row_key(), "text")
     with temporary_scratch(docs.sparkSession) as keep:
         paragraphs = materialize(_cluster(_colliding_units(texts, rule), texts, rule))
-        holders = paragraphs.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-        shared = spread_join(paragraphs, holders.where("keeper < last").drop("last"), ["cluster"])
+        holders = (F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+        shared = with_group_values(paragraphs, ["cluster"], *holders, having=F.col("keeper") < F.col("last"))
         removals = keep(merge_spans(shared.where("doc_id > keeper").select("*", id_hash())))
     has_spans = F.isnotnull("spans")
     return (
@@ -108,9 +108,8 @@ def _colliding_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
         units = materialize(texts.mapInArrow(sign, f"{_UNIT_SCHEMA}, bands array<long>"))
         banded = units.select(*_UNIT, F.explode("bands").alias("band"))
         bucket = F.nullif(F.min("node"), F.max("node")).alias("bucket")
-        bands = banded.groupBy("band").agg(bucket, F.count("*").alias("n_units"))
-        collisions = materialize(bands.where(F.col("n_units") > 1).drop("n_units"))
-        return keep(spread_join(banded, collisions, ["band"]).drop("band").distinct())
+        colliding = with_group_values(banded, ["band"], bucket, having=F.col(GROUP_SIZE) > 1)
+        return keep(colliding.select(*_UNIT, "bucket").distinct())
 
 
 def _lines(rows: pa.RecordBatch, words: Ragged, lines: Ragged, rule: RepeatRule, banding: Banding) -> pa.RecordBatch:
@@ -168,8 +167,9 @@ def _cluster(colliding: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
     contents = materialize(_read_shingles(in_doubt.join(earliest, ["node", "doc_id"]), texts, rule))
 
     line_sets = contents.where(is_line).select("node", F.array_distinct("shingles").alias("shingles"))
-    line_sets = materialize(line_sets.dropDuplicates(["node"]).withColumn("n_shingles", F.size("shingles")))
-    members = in_doubt.where(is_line).select("bucket", "node").distinct()
+    line_sets = materialize(line_sets.dropDuplicates(["node"]))
+    n_words = F.max(F.col("end") - F.col("start"))
+    members = in_doubt.where(is_line).groupBy("bucket", "node").agg(n_words.alias("n_shingles"))
     components = components_in_buckets(members, line_sets, as_fraction(rule.threshold))
 
     units = spread_join(colliding, components, ["node"], "left")
