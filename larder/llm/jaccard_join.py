@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Ragged, Words, chain_hashes, shingle_sets
 from larder.llm.buckets import as_fraction, components_in_buckets, links_in_buckets
 from larder.llm.documents import ROW_KEY, Arrays, join_findings, row_key, text_udf
-from larder.operators.skew import Lookup, spread_join
+from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, with_group_values
 from larder.sources.scratch import materialize, temporary_scratch
 
 # The first step looks at as many shingles as a partner may lack, and at one in this many more.
@@ -39,8 +39,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     """
     with temporary_scratch(docs.sparkSession) as keep:
         rows = _label_rows(docs, shingle_words, as_fraction(threshold))
-        smallest = rows.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-        labelled = spread_join(rows, smallest, ["component"], "left")
+        smallest = F.min("doc_id").alias("smallest")
+        labelled = with_group_values(rows, ["component"], smallest, having=F.col(GROUP_SIZE) > 1, how="left")
         return keep(labelled.select("doc_id", "n_shingles", F.ifnull("smallest", "doc_id").alias("component_id")))
 
 
@@ -52,8 +52,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     with temporary_scratch(docs.sparkSession) as keep:
         rows = _label_rows(docs, shingle_words, as_fraction(threshold)).where(F.isnotnull("component"))
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
-        groups = rows.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
-        grouped = spread_join(rows, groups.where(F.col("n_rows") > 1), ["component"])
+        grouped = with_group_values(rows, ["component"], F.min(rank).alias("first"), having=F.col(GROUP_SIZE) > 1)
         fates = grouped.groupBy(*ROW_KEY, (rank == F.col("first")).alias("stays")).count()
         exceptions = keep(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     exceptions = Lookup.of(exceptions, n_repeated=F.count_if("stays"))
@@ -147,11 +146,10 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     needed = F.expr(f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("bucket"))
-    longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "bucket")
+    longest_first = Window.partitionBy("node").orderBy(F.desc(GROUP_SIZE), "bucket")
     return (
-        spread_join(postings, materialize(lists.where(F.col("length") > 1)), ["shingle"])
-        .groupBy("node", "n_shingles", "length", "bucket")
+        with_group_values(postings, ["shingle"], F.min("node").alias("bucket"), having=F.col(GROUP_SIZE) > 1)
+        .groupBy("node", "n_shingles", GROUP_SIZE, "bucket")
         .count()
         .withColumn("n_as_long", F.sum("count").over(longest_first))
         .where(F.col("n_as_long") >= needed)
