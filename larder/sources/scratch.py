@@ -17,8 +17,12 @@ from larder.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Left alone, Spark keeps a finished query's shuffle files until the next garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Left alone, Spark keeps a finished query's shuffle files until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, all outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder of the innermost block", default=None)
 
 
@@ -51,7 +55,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
     It yields ``keep``, which works like :func:`materialize` for a result that must outlive the block.
     """
     results = scratch_path(spark, "results")
-    with Location(spark, scratch_path(spark, "block")).temporary_folder() as folder, unless_set(spark, _FREE_SHUFFLES):
+    block = Location(spark, scratch_path(spark, "block"))
+    with block.temporary_folder() as folder, unless_set(spark, _FRUGAL_SETTINGS):
         outer = _block_folder.set(folder)
         try:
             yield lambda rows: _written(rows, f"{results}/{uuid4().hex}")
