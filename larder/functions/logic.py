@@ -1,8 +1,9 @@
 """Combining any number of conditions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,14 +11,22 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether all ``conditions`` hold; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combined(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of ``conditions`` holds; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combined(operator.or_, conditions, F.lit(False))
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the never-null ``conditions`` hold."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+    return _combined(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+
+
+def _combined(combine: Callable[[Column, Column], Column], values: Iterable[Column], neutral: Column) -> Column:
+    """Like ``reduce``, but as a balanced tree: a chain over a few hundred columns overflows Spark's stack."""
+    level = [neutral, *values]
+    while len(level) > 1:
+        level = [reduce(combine, pair) for pair in batched(level, 2)]
+    return level[0]
