@@ -17,7 +17,7 @@ ROW_KEY = ["id_hash", "text_hash"]
 Arrays = Mapping[str, pa.Array | np.ndarray]
 
 # Python works on this much text at once, or on one text if that is longer.
-_CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def row_key() -> list[Column]:
@@ -33,7 +33,9 @@ def join_findings(docs: DataFrame, findings: Lookup, how: str = "left") -> DataF
     return findings.join_to(docs.select(F.struct("*").alias("row"), *row_key()), ROW_KEY, how)
 
 
-def text_udf(compute: Callable[..., pa.Array | Arrays], result_type: str) -> Callable[..., Column]:
+def text_udf(
+    compute: Callable[..., pa.Array | Arrays], result_type: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function from ``compute``, which maps never-null texts, and any further columns, to one value each.
 
     A mapping of arrays becomes a struct. Each task has its own copy of ``compute``, which may keep a cache.
@@ -43,7 +45,7 @@ def text_udf(compute: Callable[..., pa.Array | Arrays], result_type: str) -> Cal
         for batch in batches:
             # Spark passes several columns as a tuple, and a single one bare.
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            for chunk in _chunks(texts):
+            for chunk in _chunks(texts, chunk_bytes):
                 result = compute(texts[chunk].fill_null(""), *(other[chunk] for other in others))
                 yield pa.record_batch(result).to_struct_array() if isinstance(result, Mapping) else result
 
@@ -51,16 +53,18 @@ def text_udf(compute: Callable[..., pa.Array | Arrays], result_type: str) -> Cal
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
     """For ``mapInArrow``: chunks of never-null texts, each with the rows that hold them."""
     for batch in batches:
-        for chunk in _chunks(batch["text"]):
+        for chunk in _chunks(batch["text"], chunk_bytes):
             yield batch["text"][chunk].fill_null(""), batch[chunk]
 
 
-def _chunks(texts: pa.Array) -> Iterator[slice]:
+def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 

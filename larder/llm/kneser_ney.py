@@ -10,7 +10,7 @@ what the rarer entries contribute is added by a join, and any split gives the sa
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -34,7 +34,9 @@ UNIFORM = 1 / (sys.maxunicode + 1)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # A task adds up its counts and hands them to Spark whenever it holds this many.
-_HELD_COUNTS = 1_500_000
+_HELD_COUNTS = 800_000
+# Arrays here have an entry per character and not per word, so less text is taken at once.
+_CHUNK_BYTES = 768 << 10
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         return pa.record_batch({"language": language, "gram": spelled, "n_seen": n_seen})
 
     held = []
-    for texts, rows in text_chunks(batches):
+    for texts, rows in text_chunks(batches, _CHUNK_BYTES):
         languages = hash_strings(rows["language"])
         numbers, grams, holders = _distinct_grams(texts, languages, order)
         keys = _keys(grams, languages[holders])
@@ -160,11 +162,18 @@ def _interpolate(weighted: DataFrame, order: int) -> DataFrame:
     return grams.union(contexts).withColumn("key", text_udf(key, "long")("gram", "language", "is_context"))
 
 
-def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries: int = 2_000_000) -> DataFrame:
+def log_probabilities(
+    docs: DataFrame,
+    model: LanguageModel,
+    broadcast_entries: int = 2_000_000,
+    measure: Callable[[pa.Array], Arrays] = lambda texts: {},
+    measured: Sequence[str] = (),
+) -> DataFrame:
     """The rows of ``docs`` with the natural ``log_probability`` of the whole text and its end in place of ``text``.
 
     At most ``broadcast_entries`` entries of 16 bytes are broadcast. In a language that the model
-    lacks, all code points are equally likely.
+    lacks, all code points are equally likely. ``measure`` adds the whole numbers named in
+    ``measured`` as columns, which spares each task a second Python process for them.
     """
     spark, order = docs.sparkSession, model.order
     is_common, has_rare = _split_by_use(model.entries, broadcast_entries)
@@ -172,9 +181,10 @@ def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries:
     arrays = spark.sparkContext.broadcast((common["key"].to_numpy(), common["value"].to_numpy()))
 
     def score(texts: pa.Array, languages: pa.Array) -> Arrays:
-        return _score(texts, hash_strings(languages), *arrays.value, order, has_rare)
+        return {**_score(texts, hash_strings(languages), *arrays.value, order, has_rare), **measure(texts)}
 
-    scores = text_udf(score, "known double, missed array<struct<key: long, times: long>>")("text", language_of())
+    fields = ["known double", "missed array<struct<key: long, times: long>>", *(f"{name} long" for name in measured)]
+    scores = text_udf(score, ", ".join(fields), _CHUNK_BYTES)("text", language_of())
     scored = docs.select(F.struct("*").dropFields("text", "log_probability").alias("row"), scores.alias("scores"))
     with temporary_scratch(spark) as keep:
         rows = scored.select("row", "scores.*", F.lit(0.0).alias("gain"))
@@ -184,7 +194,7 @@ def log_probabilities(docs: DataFrame, model: LanguageModel, broadcast_entries:
             gains = spread_join(missed, model.entries.where(~is_common).select("key", "gain"), ["key"])
             totals = gains.groupBy("row_number").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
             rows = rows.join(totals, "row_number", "left")
-        return keep(rows.select("row.*", (F.col("known") + F.zeroifnull("gain")).alias("log_probability")))
+        return keep(rows.select("row.*", *measured, (F.col("known") + F.zeroifnull("gain")).alias("log_probability")))
 
 
 def _split_by_use(entries: DataFrame, limit: int) -> tuple[Column, bool]:

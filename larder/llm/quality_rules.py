@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, Words, split_lines
-from larder.llm.documents import Arrays, text_udf
+from larder.llm.documents import Arrays
 from larder.llm.kneser_ney import LanguageModel, fit_language_model, language_of, log_probabilities
 from larder.operators.skew import Lookup
 from larder.sources.scratch import temporary_scratch
@@ -54,14 +54,13 @@ def apply_quality_rules(
     that did not fail. They widen for short texts and for languages with few such documents, and
     are null without any.
     """
-    count = text_udf(_count, ", ".join(f"{name} long" for name in (*COUNTS, "n_proper_words")))
-    counted = docs.select("doc_id", "text", "lang", count("text").alias("counts"))
-    n_words, n_events = F.col("counts.n_words"), F.col("counts.n_proper_words") + 1
-    failed = (n_words < min_words) | (100 * F.col("counts.n_repeat_words") > max_repeat_percent * n_words)
+    texts, measured = docs.select("doc_id", "text", "lang"), (*COUNTS, "n_proper_words")
+    n_words, n_events = F.col("n_words"), F.col("n_proper_words") + 1
+    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     with temporary_scratch(docs.sparkSession) as keep:
-        rows = log_probabilities(counted, model or fit_language_model(docs)).select(
+        rows = log_probabilities(texts, model or fit_language_model(texts), measure=_count, measured=measured).select(
             "doc_id",
-            "counts.*",
+            *COUNTS,
             language_of(),
             failed.alias("base_failed"),
             (-F.col("log_probability") / n_events).alias("log_perplexity"),
