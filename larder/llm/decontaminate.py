@@ -101,7 +101,7 @@ def _blocks(words: Column, window: int) -> Column:
 
 
 def _winnow(texts: DataFrame, carried: Sequence[str], gram: int, reach: int) -> DataFrame:
-    """The grams that are the least in some ``width`` consecutive ``words``: ``fingerprint``, ``position`` and ``context``.
+    """The grams that are the least in some ``width`` words in a row: ``fingerprint``, ``position`` and ``context``.
 
     The context holds the ``gram`` and, nearest first, up to ``reach`` words ``before`` and
     ``after`` it. No window that chose the gram reaches further.
