@@ -42,7 +42,7 @@ def text_udf(
     """
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             # Spark passes several columns as a tuple, and a single one bare.
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
             for chunk in _chunks(texts, chunk_bytes):
@@ -57,11 +57,21 @@ def text_chunks(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
     """For ``mapInArrow``: chunks of never-null texts, each with the rows that hold them."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for chunk in _chunks(batch["text"], chunk_bytes):
             yield batch["text"][chunk].fill_null(""), batch[chunk]
 
 
+def releasing_memory(batches: Iterator) -> Iterator:
+    """A task's ``batches``. After each, Arrow hands back the memory that it has freed.
+
+    It would otherwise keep its peak for the life of the worker, where neither NumPy nor a later task can use it.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
