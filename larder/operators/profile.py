@@ -1,5 +1,6 @@
 """Column profiles. Each reads its input once, however many columns it describes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,8 @@ from larder.functions.times import on_calendar, utc_text, utc_year
 from larder.operators.columns import summarize_columns, text_columns, to_long
 from larder.operators.dedupe import top_per_key
 
-# Spark merges the quantile summaries of all tasks in a single one, so their number is kept to this.
-_MOST_SUMMARIES = 8_192
+# The quantile sketches of all tasks are first merged in this many groups, so that no task receives them all.
+_SKETCH_GROUPS = 1_024
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -69,17 +70,22 @@ def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approx_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int], error: float = 0.001) -> DataFrame:
-    """Per numeric column and percent level, a value whose rank is within ``error`` of that level. NaN is left out."""
-    levels = [percent / 100 for percent in percents]
-
-    def number(name: str) -> Column:
-        return F.when(~F.isnan(column(name)), column(name))
-
-    summary = summarize_columns(
-        rows.coalesce(_MOST_SUMMARIES),
-        names,
-        n_values=lambda name: F.count(number(name)),
-        quantiles=lambda name: F.percentile_approx(number(name), levels, round(1 / error)),
+    """Per numeric column and percent level, a value as a double whose rank is near that level. NaN is left out.
+
+    KLL sketches are randomised: the rank is within ``error`` in 99 of 100 runs.
+    """
+    levels, sketch = F.lit([percent / 100 for percent in percents]), F.col("sketch")
+    # The published rank error of a KLL sketch, solved for its size.
+    size = max(math.ceil((2.296 / error) ** (1 / 0.9723)), 8)
+
+    def sketch_of(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.when(~F.isnan(column(name)), column(name).cast("double")), size).alias(name)
+
+    per_group = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(*map(sketch_of, names))
+    summary = (
+        summarize_columns(per_group, names, sketch=lambda name: F.kll_merge_agg_double(column(name), size))
+        .withColumn("n_values", F.zeroifnull(F.kll_sketch_get_n_double(sketch)))
+        .withColumn("quantiles", F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double(sketch, levels)))
     )
     per_level = summary.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent_level"))
     return per_level.select(
