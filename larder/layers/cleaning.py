@@ -62,10 +62,14 @@ def rejection_reason() -> Column:
     return F.coalesce(*(F.when(~check, reason) for reason, check in checks().items()))
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that fail a check, exactly as given, with the ``reason``."""
+def judged_rows(raw: DataFrame) -> DataFrame:
+    """Each raw row in one of two structs: ``rejected``, as given and with the ``reason``, or ``valid`` and cleaned."""
     judged = computed_once(typed(raw.withColumn("_given", F.struct("*"))), {"reason": rejection_reason()})
-    return judged.where(F.isnotnull("reason")).select("_given.*", "reason")
+    reason = F.col("reason")
+    return with_tags_split(_tidied(judged)).select(
+        F.when(reason.isNotNull(), F.col("_given").withField("reason", reason)).alias("rejected"),
+        F.when(reason.isNull(), F.struct(*SILVER_COLUMNS)).alias("valid"),
+    )
 
 
 def valid_revisions(raw: DataFrame) -> DataFrame:

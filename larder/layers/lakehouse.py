@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.layers.bronze import BronzeTable, is_future, modified_seconds
-from larder.layers.cleaning import one_per_code, rejected_rows, to_silver, valid_revisions
+from larder.layers.cleaning import one_per_code, valid_revisions
 from larder.layers.gold import GoldTables
+from larder.layers.quarantine import Quarantine
 from larder.layers.silver import SilverTable, if_better
 from larder.layers.star import StarSchema
 from larder.operators.columns import require_columns, union_all
@@ -35,6 +36,7 @@ class Lakehouse:
         self.silver = SilverTable(spark, f"{root}/silver")
         self.gold = GoldTables(spark, f"{root}/gold")
         self.star = StarSchema(spark, f"{root}/gold")
+        self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.held_back = self.table("held_back")
 
     @property
@@ -42,7 +44,7 @@ class Lakehouse:
         return {"bronze": self.bronze, "silver": self.silver}
 
     def table(self, name: str) -> VersionedTable:
-        """A further table beside the layers, such as the quarantine."""
+        """A further table beside the layers, such as the products' history."""
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def folder_for(self, purpose: str, source: str) -> str:
@@ -120,16 +122,6 @@ class Lakehouse:
         if self.star.is_behind(self.silver.current()):
             self.publish_star(database)
 
-    def quarantine(self, bronze: DataFrame) -> DataFrame:
-        """Store the rows that cleaning rejects, as given and with a ``reason``, and the valid revisions apart.
-
-        Returns the stored rejects.
-        """
-        rejects = self.table("quarantine")
-        version = rejects.overwrite(rejected_rows(bronze))
-        self.table("valid_revisions").overwrite(to_silver(valid_revisions(bronze)))
-        return rejects.read(version)
-
     def history(self) -> DataFrame:
         """The version history of bronze and silver."""
         return union_all(table.history().select(F.lit(name).alias("layer"), "*") for name, table in self.layers.items())

@@ -47,4 +47,5 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the bronze rows that cleaning rejects, each with its first reason."""
-    return new_lakehouse(spark).quarantine(bronze_products(spark, data_dir))
+    quarantine = new_lakehouse(spark).quarantine
+    return quarantine.rejected(quarantine.sort_out(bronze_products(spark, data_dir)))

@@ -3,13 +3,14 @@ import random
 import pytest
 
 from larder.layers import gold
-from larder.layers.cleaning import newest_revisions, one_per_code, to_silver
+from larder.layers.cleaning import newest_revisions, one_per_code, to_silver, valid_revisions
 from larder.layers.lakehouse import Lakehouse, run
 from larder.layers.silver import AmbiguousMergeError, if_newer
 from larder.operators.columns import MissingColumnsError
 from larder.operators.skew import BROADCAST_BYTES_SETTING
 from larder.schema import BRONZE_SCHEMA, SILVER_SCHEMA
-from tests.support import dump_text, product, raw, raw_frame, settings, silver_frame, tuples
+from larder.sources.catalogue import bronze_products
+from tests.support import assert_same_table, dump_text, product, raw, raw_frame, settings, silver_frame, tuples
 
 
 @pytest.fixture
@@ -101,9 +102,26 @@ def test_withdrawn_products_leave_the_stored_table(spark, lakehouse):
 def test_quarantine_and_valid_revisions_make_up_bronze(spark, lakehouse):
     undated = [raw("3", "?"), raw("4", None, salt_100g="NaN"), raw("5", "?", brands="B")]
     bronze = raw_frame(spark, raw("1", 5), raw("na", 5), raw("2", 5, " "), *undated)
-    rejects = tuples(lakehouse.quarantine(bronze), "code", "reason")
+    version = lakehouse.quarantine.sort_out(bronze)
+    rejects = tuples(lakehouse.quarantine.rejected(), "code", "reason")
     assert rejects == [("2", "no_name"), ("3", "all_null"), ("4", "outlier"), ("5", "no_time"), ("na", "no_code")]
-    assert revisions(lakehouse.table("valid_revisions")) == [("1", 5)]
+    assert tuples(lakehouse.quarantine.valid(), "code", "last_modified_t") == [("1", 5)]
+    assert (version.n_rows, version.notes["n_rejected"]) == (6, 5)
+
+
+def test_quarantine_cleans_as_silver_does_and_stores_its_parts_apart(spark, lakehouse, data_dir):
+    bronze, quarantine = bronze_products(spark, data_dir), lakehouse.quarantine
+    quarantine.sort_out(bronze)
+    assert_same_table(quarantine.valid(), to_silver(valid_revisions(bronze)).toArrow())
+    parts = (quarantine.rejected(), quarantine.valid())
+    rejected_files, valid_files = (set(tuples(part.selectExpr("input_file_name()"))) for part in parts)
+    assert rejected_files.isdisjoint(valid_files)
+
+
+@pytest.mark.parametrize(("rows", "sizes"), [([], (0, 0)), ([raw("1", 5)], (0, 1)), ([raw(None, 5)], (1, 0))])
+def test_either_part_of_the_quarantine_may_be_empty(spark, lakehouse, rows, sizes):
+    lakehouse.quarantine.sort_out(raw_frame(spark, *rows))
+    assert (lakehouse.quarantine.rejected().count(), lakehouse.quarantine.valid().count()) == sizes
 
 
 def test_a_restart_does_not_load_twice_even_without_a_mark(spark, lakehouse):
