@@ -98,24 +98,26 @@ def schema_check(dump: DataFrame) -> DataFrame:
 def file_audit(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     """Per file (a key and its ``file_text``): what its header lacks, and its short, long and multi-line records."""
     split = computed_once(files.select(file_key, "file_text"), {"records": split_records(F.col("file_text"))})
-    parts = computed_once(
-        split, {"names": header_names(F.get("records", 0)), "body": F.slice("records", 2, F.size("records"))}
-    )
-    measured = computed_once(parts, {"widths": F.transform("body", lambda record: F.size(split_fields(record)))})
+    # Only numbers are derived from the records, so a file's text is held once more and not once per count.
+    measures = {
+        "names": header_names(F.get("records", 0)),
+        "widths": F.transform("records", lambda record: F.size(split_fields(record))),
+        "n_multiline": F.size(F.filter("records", lambda record, place: (place > 0) & record.contains("\n"))),
+    }
     lacking = absent_names(F.col("names"), [HEADER_SPELLINGS.get(name, name) for name in PRODUCT_COLUMNS])
     n_columns = F.size("names")
-    counted = {
-        "n_records": F.col("body"),
-        "n_short": F.filter("widths", lambda width: width < n_columns),
-        "n_long": F.filter("widths", lambda width: width > n_columns),
-        "n_multiline": F.filter("body", lambda record: record.contains("\n")),
+    counts = {
+        "n_records": F.greatest(F.size("widths") - 1, F.lit(0)),
+        "n_short": F.size(F.filter("widths", lambda width: width < n_columns)),
+        "n_long": F.size(F.filter("widths", lambda width: width > n_columns)),
+        "n_multiline": F.col("n_multiline"),
     }
-    return measured.select(
+    return computed_once(split, measures).select(
         file_key,
         n_columns.alias("n_columns"),
         F.array_join(lacking, ",").alias("missing_columns"),
         (F.size(lacking) == 0).alias("is_accepted"),
-        *(F.size(records).cast("long").alias(name) for name, records in counted.items()),
+        *(count.cast("long").alias(name) for name, count in counts.items()),
     )
 
 
