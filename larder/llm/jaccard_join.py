@@ -77,6 +77,21 @@ def near_duplicate_links(
         return keep(links), keep(rows.select("doc_id", "n_shingles", "node"))
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """From the result of :func:`near_duplicate_links`, each row's ``doc_id``, ``n_shingles`` and ``n_links``.
+
+    A row links with every other row that has its set or a similar one, repeated rows and null ids
+    included. Those are counted per set, so copies are never paired. A row without words has no link.
+    """
+    with temporary_scratch(members.sparkSession) as keep:
+        sizes = materialize(members.where(F.isnotnull("node")).groupBy("node").agg(F.count("*").alias("n")))
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+        similar = spread_join(ends, sizes, ["node"]).select(F.col("partner").alias("node"), "n")
+        totals = similar.union(sizes).groupBy("node").agg((F.sum("n") - 1).alias("n_links"))
+        counted = spread_join(members, totals, ["node"], "left")
+        return keep(counted.select("doc_id", "n_shingles", F.zeroifnull("n_links").alias("n_links")))
+
+
 def _label_rows(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each row's key, ``doc_id``, ``n_shingles`` and ``component``, which is null without words."""
     rows, sets = _candidates(docs, shingle_words, threshold)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from larder.llm.buckets import SLOT_SHINGLES_SETTING
-from larder.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
+from larder.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from larder.llm.overlap import merge_skip, similar_pairs
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -59,13 +59,17 @@ def test_groups_equal_brute_force(spark, width, threshold, conditions):
     assert tuples(groups) == [(i, len(own), smallest.get(i, i)) for i, own in enumerate(sets)]
 
 
-def test_links_equal_brute_force(spark):
+def test_links_and_their_numbers_equal_brute_force(spark):
     texts = corpus()
     with settings(spark, SMALL_SLOTS):
         links, members = near_duplicate_links(documents(spark, enumerate(texts)))
     node = dict(tuples(members, "doc_id", "node"))
     expected = brute_force_links([shingles(text, 5) for text in texts], Fraction(4, 5))
     assert tuples(links) == sorted({(*sorted((node[i], node[j])), n) for i, j, n in expected if node[i] != node[j]})
+    n_links = Counter(end for *ends, _ in expected for end in ends)
+    with settings(spark, AS_IF_LARGE):
+        counted = count_links(links, members)
+    assert tuples(counted, "doc_id", "n_links") == [(i, n_links[i]) for i in range(len(texts))]
 
 
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
