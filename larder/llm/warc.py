@@ -9,6 +9,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ RECORD_SCHEMA = """
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 256
+_RENAMES_AT_ONCE = 32
 
 
 def html_captures(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -96,11 +98,18 @@ def write_archives(records: DataFrame, folder: str, records_per_archive: int = 2
 
     lines = records.select(members(F.struct(*FIELDS, "http_headers", "payload")).cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
-    spark = records.sparkSession
-    for name in Location(spark, folder).child_names():
-        if name.endswith(".txt"):
-            archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            Location(spark, f"{folder}/{name}").move_to(archive)
+    _name_as_archives(records.sparkSession, folder)
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the text writer's files their true suffix. A rename mostly waits for the store, so many run at once."""
+
+    def rename(stem: str) -> None:
+        Location(spark, f"{folder}/{stem}.txt").move_to(Location(spark, f"{folder}/{stem}.warc.gz"))
+
+    stems = [name.removesuffix(".txt") for name in Location(spark, folder).child_names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, stems))
 
 
 def _without_final_zero(member: bytes) -> bytes:
