@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from larder.functions.tags import tag_language, tag_name
 from larder.functions.text import is_missing, null_if_missing
 from larder.operators.columns import computed_once
-from larder.operators.dedupe import first_per_key, top_per_key
-from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, tiled_join, with_group_values
+from larder.operators.dedupe import first_per_key
+from larder.operators.skew import GROUP_SIZE, Lookup, tiled_join, with_group_values
 from larder.schema import CODE, FOOD_GROUP, NAME, TAGS
 from larder.sources.scratch import materialize, temporary_scratch
 
 # Ingredients are listed by weight, so the first places tell them apart. Later ones count as one.
 _LAST_PLACE = 7
-# A foreign tag looks for its rivals in this many of its commonest usages.
-_SEARCHED_USAGES = 3
 
 _TAG = ["tag_language", "ingredient"]
 
@@ -33,9 +31,9 @@ def learn_synonyms(
 
     Returns ``tag_language``, ``ingredient``, its ``main_ingredient``, ``n_uses`` (different products
     and usages), the ``evidence`` (log-likelihood ratio against a tag that is used evenly) and the
-    ``confidence`` (the match's share of the likelihood among its rivals). A main tag gets at most one
-    synonym per language. Tags that are spelled as in the main language are left out, since stripping
-    the prefix already joins them.
+    ``confidence`` (the match's share of the likelihood among even use and all main tags that beat it).
+    A main tag gets at most one synonym per language. Tags that are spelled as in the main language
+    are left out, since stripping the prefix already joins them.
     """
     with temporary_scratch(raw.sparkSession) as keep:
         usages = _usage_counts(raw)
@@ -45,7 +43,7 @@ def learn_synonyms(
 
         evidence, best, rivals = F.col("evidence"), F.col("best"), Window.partitionBy(*_TAG)
         matches = (
-            _weigh(_rivals(unknown, main), unknown, main)
+            _weigh(unknown, main)
             .where(evidence > 0)
             .withColumn("best", F.max(evidence).over(rivals))
             .withColumn("confidence", 1 / (F.exp(-best) + F.sum(F.exp(evidence - best)).over(rivals)))
@@ -77,25 +75,14 @@ def _usage_counts(raw: DataFrame) -> DataFrame:
     return materialize(Lookup.of(totals).join_to(with_tag_totals, ["tag_language", "usage"]))
 
 
-def _rivals(foreign: DataFrame, main: DataFrame) -> DataFrame:
-    """For each foreign ``tag``, every ``main_ingredient`` that is about as common and occurs where it mostly does.
-
-    A main tag is listed under all its usages, so the rarest one can be found. Few tags can have a
-    given share of their language, which bounds a foreign tag's rivals by its own share.
-    """
-    magnitude = F.floor(F.log2(F.col("n_tag") / F.col("n_language")))
-    near = F.array(*(F.xxhash64("usage", magnitude + step) for step in (-1, 0, 1)))
-    commonest = top_per_key(foreign, ["tag"], [F.desc("n"), "usage"], _SEARCHED_USAGES)
-    sought = commonest.select("tag_language", "tag", F.explode(near).alias("shelf"))
-    listed = main.select(F.col("ingredient").alias("main_ingredient"), F.xxhash64("usage", magnitude).alias("shelf"))
-    return tiled_join(sought, listed, "shelf").drop("shelf").distinct()
-
-
-def _weigh(rivals: DataFrame, foreign: DataFrame, main: DataFrame) -> DataFrame:
-    """The ``evidence`` for each rival, summed over all usages of the foreign tag.
+def _weigh(foreign: DataFrame, main: DataFrame) -> DataFrame:
+    """For each foreign tag, the ``evidence`` for every ``main_ingredient`` with which it shares any usage.
 
     A model's rate is a ``base_rate`` everywhere plus an ``own_rate`` where the tag was seen. The
     more often the tag turned up in a new usage, the more of it goes to the former (Witten-Bell).
+
+    The base rate alone gives ``n_tag * (log(x) + 1 - x)``, where x is its ratio to the foreign tag's
+    rate. That is never positive, and only shared usages add to it, so no other pair can beat even use.
     """
     n, n_tag, n_usage, n_language, base_rate = map(F.col, ("n", "n_tag", "n_usage", "n_language", "base_rate"))
     unseen = F.col(GROUP_SIZE) / (n_tag + F.col(GROUP_SIZE))
@@ -108,13 +95,17 @@ def _weigh(rivals: DataFrame, foreign: DataFrame, main: DataFrame) -> DataFrame:
     usage_sizes = Lookup.of(foreign.select("tag_language", "usage", "n_usage").distinct())
     expectations = (
         usage_sizes.join_to(models, ["usage"])
-        .groupBy("tag_language", "main_ingredient", "base_rate")
+        .groupBy("tag_language", "main_ingredient")
         .agg(F.sum(n_usage * F.col("own_rate")).alias("n_expected"))
     )
-    rated = materialize(Lookup.of(expectations).join_to(rivals, ["tag_language", "main_ingredient"]))
-    terms = tiled_join(rated.drop("tag_language"), foreign, "tag")
-    terms = spread_join(terms, models.drop("base_rate"), ["main_ingredient", "usage"], "left")
-    where_used = F.sum(n * F.log((base_rate + F.zeroifnull("own_rate")) * n_language / n_tag))
-    everywhere = F.max(n_tag - F.col("n_expected") - n_language * base_rate)
-    pairs = terms.groupBy(*_TAG, "main_ingredient")
-    return pairs.agg(F.max(n_tag).alias("n_uses"), F.round(where_used + everywhere, 6).alias("evidence"))
+    used = foreign.select(*_TAG, "n_tag", "n_language", "usage", "n")
+    gains = models.select("main_ingredient", "base_rate", "usage", F.log1p(F.col("own_rate") / base_rate).alias("gain"))
+    pairs = (
+        tiled_join(used, gains, "usage")
+        .groupBy(*_TAG, "n_tag", "n_language", "main_ingredient", "base_rate")
+        .agg(F.sum(n * F.col("gain")).alias("where_shared"))
+    )
+    rated = Lookup.of(expectations).join_to(pairs, ["tag_language", "main_ingredient"])
+    ratio = base_rate * n_language / n_tag
+    evidence = n_tag * (F.log(ratio) + 1 - ratio) + F.col("where_shared") - F.col("n_expected")
+    return rated.select(*_TAG, "main_ingredient", n_tag.alias("n_uses"), F.round(evidence, 6).alias("evidence"))

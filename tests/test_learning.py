@@ -129,6 +129,31 @@ def test_a_tag_that_is_rare_in_every_usage_can_be_a_translation(spark):
     assert tuples(learned, "ingredient", "main_ingredient") == [("rice-ish", "rice"), ("saffron-ish", "saffron")]
 
 
+def one_tag_products(spark, counts):
+    """For each ``(tag, food group)``, that many products with only this tag."""
+    uses = enumerate(Counter(counts).elements())
+    return raw_frame(spark, *(raw(str(n), 1, ingredients_tags=tag, food_groups_en=group) for n, (tag, group) in uses))
+
+
+def test_a_language_that_covers_one_food_group_is_translated(spark):
+    # A made-up language for the test. Its tags have twenty times the share that they have in English.
+    english = {("en:milk", "Cheese"): 80, ("en:rennet", "Cheese"): 20, ("en:water", "Drinks"): 1_900}
+    hidden = {("xx:milk-ish", "Cheese"): 160, ("xx:rennet-ish", "Cheese"): 40}
+    salted = F.expr("concat(ingredients_tags, ',', left(ingredients_tags, 3), 'salt')")
+    learned = learn_synonyms(one_tag_products(spark, english | hidden).withColumn("ingredients_tags", salted))
+    assert tuples(learned, "ingredient", "main_ingredient") == [("milk-ish", "milk"), ("rennet-ish", "rennet")]
+
+
+def test_a_rival_that_is_far_commoner_elsewhere_still_casts_doubt(spark, as_if_large):
+    # A made-up language for the test. In cheese, the only group that it covers, whey and water are used alike.
+    english = {("en:whey", "Cheese"): 100, ("en:water", "Cheese"): 100, ("en:water", "Drinks"): 1_800}
+    hidden = {("xx:whey-ish", "Cheese"): 100, ("xx:water", "Cheese"): 100}
+    salted = F.expr("concat(ingredients_tags, ',', left(ingredients_tags, 3), 'salt')")
+    products = one_tag_products(spark, english | hidden).withColumn("ingredients_tags", salted)
+    (match,) = learn_synonyms(products, min_confidence=0).collect()
+    assert match.confidence == pytest.approx(0.5, abs=0.1)
+
+
 @pytest.mark.parametrize("doubled", ["brands", "countries_en"])
 def test_repair_undoes_a_hidden_slide_and_spares_the_other_rows(spark, sample_dir, doubled):
     # Corrupted for the test: in a fiftieth of the sound rows one field comes twice and pushes the rest along.
