@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged
-from larder.llm.overlap import similar_pairs
+from larder.llm.overlap import preceded_sets, similar_pairs
 from larder.operators.graph import connected_components
 from larder.operators.skew import GROUP_SIZE, Lookup, shuffle_partitions, with_group_values
 from larder.sources.scratch import materialize, materialize_measured
@@ -68,6 +68,22 @@ def links_in_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     return _search(_tiles_with_strays(marked), sets, threshold).distinct()
 
 
+def preceded_in_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that is directly linked to one with a lower ``rank``, which is a further column of ``sets``.
+
+    Searching each slot alone settles nearly all of a family of near copies. Only the *strays*, which
+    found no such link there, are then searched against the other slots.
+    """
+    members, most_slots = _weigh(members)
+    alone = members.select("bucket", "node", F.lit(True).alias("is_stray"), _slot(F.col("n_slots")).alias("tile"))
+    found = materialize(_search_preceded(alone, sets, threshold))
+    if most_slots <= 1:
+        return found
+    marked = members.where(F.col("n_slots") > 1).join(found.withColumn("is_stray", F.lit(False)), "node", "left")
+    tiles = _tiles_with_strays(materialize(marked.fillna(True, "is_stray")), "is_stray")
+    return found.union(materialize(_search_preceded(tiles, sets, threshold)))
+
+
 def _weigh(members: DataFrame) -> tuple[DataFrame, int]:
     """The members that are not alone, with their ``share`` of a slot and their bucket's ``n_slots``; the most slots."""
     slot_shingles = int(members.sparkSession.conf.get(SLOT_SHINGLES_SETTING, str(DEFAULT_SLOT_SHINGLES)))
@@ -87,7 +103,7 @@ def _slot(n_slots: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_slots)
 
 
-def _tiles_with_strays(members: DataFrame) -> DataFrame:
+def _tiles_with_strays(members: DataFrame, carried: str = "component") -> DataFrame:
     """Give strays the first slots of their bucket, and make a tile of each of those with every other slot."""
     is_stray, n_stray, n_settled = F.col("is_stray"), F.col("n_stray"), F.col("n_settled")
     counts = members.groupBy("bucket").agg(_n_slots(is_stray).alias("n_stray"), _n_slots(~is_stray).alias("n_settled"))
@@ -98,7 +114,7 @@ def _tiles_with_strays(members: DataFrame) -> DataFrame:
         .withColumn("slot", F.when(is_stray, _slot(n_stray)).otherwise(n_stray + _slot(n_settled)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, n_slots).otherwise(n_stray) - 1)))
         .where((slot != other) | (n_slots == 1))
-        .select("bucket", "node", "component", (F.least(slot, other) * n_slots + F.greatest(slot, other)).alias("tile"))
+        .select("bucket", "node", carried, (F.least(slot, other) * n_slots + F.greatest(slot, other)).alias("tile"))
     )
 
 
@@ -109,21 +125,45 @@ def _search(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         for links in batched(_links(batches, threshold), _LINKS_PER_BATCH):
             yield pa.record_batch(list(np.array(links, np.int64).T), names=["a", "b", "overlap"])
 
+    return _filled(tiles, sets.select("node", "shingles")).mapInArrow(search, "a long, b long, overlap long")
+
+
+def _search_preceded(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each stray ``node`` that is linked to one of a lower rank inside a tile."""
+
+    def preceded(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        for nodes, ranks, is_stray, shingles in _each_tile(batches, "node", "rank", "is_stray"):
+            yield from (nodes[place] for place in preceded_sets(shingles, ranks, is_stray, threshold))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes in batched(preceded(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch({"node": np.array(nodes, np.int64)})
+
+    return _filled(tiles, sets.select("node", "rank", "shingles"), "rank").mapInArrow(search, "node long").distinct()
+
+
+def _filled(tiles: DataFrame, sets: DataFrame, order: str = "node") -> DataFrame:
+    """The members of ``tiles`` with their sets, tile after tile."""
     return (
-        tiles.join(sets.select("node", "shingles"), "node")
+        tiles.join(sets, "node")
         .repartition(shuffle_partitions(tiles.sparkSession), "bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "node")
-        .mapInArrow(search, "a long, b long, overlap long")
+        .sortWithinPartitions("bucket", "tile", order)
     )
 
 
-def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+def _each_tile(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[list[tuple]]:
+    """For each tile, the named columns and then the sets."""
+
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        columns = (batch[name].to_pylist() for name in ("bucket", "tile", "node", "component"))
+        columns = (batch[name].to_pylist() for name in ("bucket", "tile", *names))
         return zip(*columns, Ragged.from_arrow(batch["shingles"]))
 
     for _, tile in groupby((row for batch in batches for row in rows_of(batch)), itemgetter(0, 1)):
-        _, _, nodes, components, sets = zip(*tile)
+        yield list(zip(*tile))[2:]
+
+
+def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+    for nodes, components, sets in _each_tile(batches, "node", "component"):
         groups = None if components[0] is None else np.array(components)
         for first, second, overlap in similar_pairs(sets, threshold, groups):
             yield *sorted((nodes[first], nodes[second])), overlap

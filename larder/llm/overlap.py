@@ -48,6 +48,23 @@ def similar_pairs(
                 groups[joined], is_wanted[joined] = groups[probe], False
 
 
+def preceded_sets(
+    sets: Sequence[np.ndarray], ranks: Sequence[int], is_asked: Sequence[bool], threshold: Fraction
+) -> Iterator[int]:
+    """The index of each asked set that reaches ``threshold`` with one of a lower rank. ``ranks`` must be sorted."""
+    sizes = np.array([len(elements) for elements in sets])
+    offsets = offsets_of(sizes)
+    different, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    for probe in np.flatnonzero(is_asked).tolist():
+        if n_earlier := bisect_left(ranks, ranks[probe]):
+            is_held = np.zeros(len(different), bool)
+            is_held[numbers[offsets[probe] : offsets[probe + 1]]] = True
+            overlaps = np.add.reduceat(is_held[numbers[: offsets[n_earlier]]], offsets[:n_earlier], dtype=np.int64)
+            unions = sizes[:n_earlier] + sizes[probe] - overlaps
+            if (overlaps * threshold.denominator >= unions * threshold.numerator).any():
+                yield probe
+
+
 class InvertedIndex:
     """For each element that several sets hold, the sorted list of those sets.
 

@@ -9,6 +9,11 @@ cluster stays in the document with the smallest id and is cut from all others. T
   also start in mid-line or span short lines. These match only if equal, for which one band of one
   MinHash misses nothing. Neighbours mostly share that MinHash, so they travel as one *run*.
 
+Shorter lines are banded and verified in *blocks* of consecutive ones that together reach ``min_words``.
+Blocks overlap, so components would lead from a copied block through its neighbours into new text.
+A block is therefore cut only if it directly matches a block or line of an earlier document, and so
+is a line that matches an earlier block.
+
 Words are the runs between ASCII white space, with A to Z in lower case.
 """
 
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import Ragged, Words, chain_hashes, split_lines
-from larder.llm.buckets import as_fraction, components_in_buckets
+from larder.llm.buckets import as_fraction, components_in_buckets, preceded_in_buckets
 from larder.llm.documents import (
     ROW_KEY,
     covered_length,
@@ -40,8 +45,11 @@ from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, with_group_va
 from larder.sources.scratch import materialize, temporary_scratch
 
 # A line or a run: the words from ``start`` up to ``end`` of one row. Equal ones have the same ``node``.
+# A block is shingled as if it were one line, so ``is_line`` holds for it too.
 _UNIT_SCHEMA = "doc_id long, text_hash long, start int, end int, is_line boolean, node long"
 _UNIT = ["doc_id", "text_hash", "start", "end", "is_line", "node"]
+# Overlapping blocks repeat their words, up to ``min_words`` times, so only this many are shingled together.
+_UNITS_AT_ONCE = 4_096
 _WORD = re.compile(r"[^ \t-\r]+")
 
 
@@ -80,10 +88,15 @@ def _cleaned(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Each ``row`` with its ``spans``, null if there are none, and its remaining ``text``."""
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), *row_key(), "text")
     with temporary_scratch(docs.sparkSession) as keep:
-        paragraphs = materialize(_cluster(_colliding_units(texts, rule), texts, rule))
+        with temporary_scratch(docs.sparkSession) as keep_found:
+            units = materialize(_signed_units(texts, rule))
+            colliding = keep_found(_colliding_units(units.where(~F.col("is_block"))))
+            blocks = keep_found(_repeated_blocks(units.where("is_line"), texts, rule))
+        paragraphs = materialize(_cluster(colliding, texts, rule))
         holders = (F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
         shared = with_group_values(paragraphs, ["cluster"], *holders, having=F.col("keeper") < F.col("last"))
-        removals = keep(merge_spans(shared.where("doc_id > keeper").select("*", id_hash())))
+        repeats = shared.where("doc_id > keeper").select(blocks.columns).union(blocks)
+        removals = keep(merge_spans(repeats.select("*", id_hash())))
     has_spans = F.isnotnull("spans")
     return (
         join_findings(docs, Lookup.of(removals))
@@ -92,8 +105,8 @@ def _cleaned(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     )
 
 
-def _colliding_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """The units that share a band, once for each ``bucket``. That is null where the band holds only equal units."""
+def _signed_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """All lines, blocks and runs, each with ``is_block`` and its ``bands``."""
     banding = Banding.tuned(rule.threshold, rule.recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,23 +114,54 @@ def _colliding_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
             lines, line_offsets = split_lines(pc.ascii_lower(chunk))
             line_words = Words.of(lines).hashes()
             words = Ragged(line_words.values, line_words.offsets[line_offsets])
-            yield _lines(rows, words, line_words, rule, banding)
+            yield from _lines_and_blocks(rows, words, line_words, rule, banding)
             yield _runs(rows, words, rule)
 
-    with temporary_scratch(texts.sparkSession) as keep:
-        units = materialize(texts.mapInArrow(sign, f"{_UNIT_SCHEMA}, bands array<long>"))
-        banded = units.select(*_UNIT, F.explode("bands").alias("band"))
-        bucket = F.nullif(F.min("node"), F.max("node")).alias("bucket")
-        colliding = with_group_values(banded, ["band"], bucket, having=F.col(GROUP_SIZE) > 1)
-        return keep(colliding.select(*_UNIT, "bucket").distinct())
+    return texts.mapInArrow(sign, f"{_UNIT_SCHEMA}, is_block boolean, bands array<long>")
 
 
-def _lines(rows: pa.RecordBatch, words: Ragged, lines: Ragged, rule: RepeatRule, banding: Banding) -> pa.RecordBatch:
-    chosen = np.flatnonzero(lines.lengths >= rule.min_words)
-    shingles = lines.take(chosen).windows(rule.shingle_words)
-    owners = np.searchsorted(words.offsets, lines.offsets[chosen], side="right") - 1
-    starts, ends = (lines.offsets[chosen + side] - words.offsets[owners] for side in (0, 1))
-    return _units(rows, owners, starts, ends, True, shingles, banding.bands(shingles))
+def _colliding_units(units: DataFrame) -> DataFrame:
+    """The units that share a band, once for each ``bucket``. That is null where the band holds only equal units."""
+    banded = units.select(*_UNIT, F.explode("bands").alias("band"))
+    bucket = F.nullif(F.min("node"), F.max("node")).alias("bucket")
+    colliding = with_group_values(banded, ["band"], bucket, having=F.col(GROUP_SIZE) > 1)
+    return colliding.select(*_UNIT, "bucket").distinct()
+
+
+def _lines_and_blocks(
+    rows: pa.RecordBatch, words: Ragged, lines: Ragged, rule: RepeatRule, banding: Banding
+) -> Iterator[pa.RecordBatch]:
+    line_owners = np.searchsorted(words.offsets, lines.offsets[:-1], side="right") - 1
+    long = np.flatnonzero(lines.lengths >= rule.min_words)
+    edges = np.hstack([[long, long], _blocks(lines, line_owners, rule.min_words)])
+    for place in range(0, edges.shape[1], _UNITS_AT_ONCE):
+        firsts, lasts = edges[:, place : place + _UNITS_AT_ONCE]
+        owners, starts, ends = line_owners[firsts], lines.offsets[firsts], lines.offsets[lasts + 1]
+        shingles = words.slices(starts, ends).windows(rule.shingle_words)
+        starts, ends = starts - words.offsets[owners], ends - words.offsets[owners]
+        yield _units(rows, owners, starts, ends, True, shingles, banding.bands(shingles), firsts < lasts)
+
+
+def _blocks(lines: Ragged, owners: np.ndarray, min_words: int) -> np.ndarray:
+    """The first lines and the last lines of all blocks, as two rows.
+
+    The fewest short lines that reach ``min_words`` are taken from each one on and up to each one,
+    so a passage is found whatever surrounds it. Edits weigh less in a longer text, so every whole
+    stretch of short lines is a block too, and so is every part of one between blank lines.
+    """
+    short = np.flatnonzero((lines.lengths > 0) & (lines.lengths < min_words))
+    starts, ends, each = lines.offsets[short], lines.offsets[short + 1], np.arange(len(short))
+    stretches = (owners + np.cumsum(lines.lengths >= min_words))[short]
+    edges = [
+        (each, np.searchsorted(ends, starts + min_words)),
+        (np.searchsorted(starts, ends - min_words, side="right") - 1, each),
+    ]
+    for groups in (stretches, stretches + np.cumsum(lines.lengths == 0)[short]):
+        _, firsts, n_lines = np.unique(groups, return_index=True, return_counts=True)
+        edges.append((firsts, firsts + n_lines - 1))
+    firsts, lasts = edges = np.hstack(edges).clip(0, len(short) - 1)
+    is_block = (stretches[firsts] == stretches[lasts]) & (ends[lasts] - starts[firsts] >= min_words)
+    return short[np.unique(edges[:, is_block], axis=1)]
 
 
 def _runs(rows: pa.RecordBatch, words: Ragged, rule: RepeatRule) -> pa.RecordBatch:
@@ -142,6 +186,7 @@ def _units(
     is_line: bool,
     contents: Ragged,
     bands: Ragged,
+    is_block: np.ndarray | bool = False,
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
@@ -151,6 +196,7 @@ def _units(
             "end": ends.astype(np.int32),
             "is_line": np.full(len(owners), is_line),
             "node": contents.with_values(chain_hashes(contents.values, np.uint64(is_line))).sums().view(np.int64),
+            "is_block": np.full(len(owners), is_block),
             "bands": bands.to_arrow(),
         }
     )
@@ -180,6 +226,29 @@ def _cluster(colliding: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
     )
 
 
+def _repeated_blocks(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The places of the blocks that match an earlier document's block or line, and of the lines that match its block.
+
+    The earliest of equal units stands for them all. The others are cut anyway, as floating paragraphs.
+    """
+    place = ["doc_id", "text_hash", "start", "end"]
+    earliest = units.groupBy("node", "is_line").agg(
+        F.min(F.struct(*place, "bands")).alias("first"), F.max("is_block").alias("is_block")
+    )
+    earliest = materialize(earliest.select("node", "is_line", "is_block", "first.*"))
+    banded = earliest.select("node", "doc_id", "is_block", F.explode("bands").alias("band"))
+    holders = (F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.max("is_block").alias("has_block"))
+    is_in_doubt = F.col("has_block") & (F.col("keeper") < F.col("last"))
+    colliding = with_group_values(banded, ["band"], F.min("node").alias("bucket"), *holders, having=is_in_doubt)
+    members = materialize(colliding.select("bucket", "node").distinct())
+
+    contents = _read_shingles(materialize(earliest.select(*_UNIT).join(members, "node", "semi")), texts, rule)
+    sets = contents.select("node", F.col("doc_id").alias("rank"), F.array_distinct("shingles").alias("shingles"))
+    sets = materialize(sets.withColumn("n_shingles", F.size("shingles")))
+    members = members.join(sets.select("node", "n_shingles"), "node")
+    return earliest.join(preceded_in_buckets(members, sets, as_fraction(rule.threshold)), "node", "semi").select(place)
+
+
 def _read_shingles(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """``units`` with their ``shingles`` in order. Those of a run are its floating paragraphs."""
 

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pytest
@@ -84,6 +84,45 @@ def test_what_is_left_of_each_row(spark):
     assert tuples(left, "doc_id", "text") == [*rows[:3], (2, " x y "), (2, " x y "), (3, "p\nq"), (4, "z"), *rows[-2:]]
 
 
+def wrapped(words, width=10):
+    return "\n".join(" ".join(line) for line in batched(words, width))
+
+
+def numbered(prefix, n, changed=()):
+    return [f"{prefix}{place}{'x' * (place in changed)}" for place in range(n)]
+
+
+@pytest.mark.parametrize("conditions", [{}, {**AS_IF_LARGE, SLOT_SHINGLES_SETTING: 400}])
+def test_edited_passages_of_short_lines_are_cut_and_the_text_around_them_stays(spark, conditions):
+    texts_and_removals = [
+        # Between other short lines, with no 50 words in a row unchanged.
+        (wrapped(numbered("a", 30) + numbered("b", 180) + numbered("c", 30), 30), ()),
+        (wrapped(numbered("d", 60) + numbered("b", 60, [30]) + numbered("e", 90), 30), range(60, 120)),
+        # Similar enough only as a whole.
+        (wrapped(numbered("f", 100)), ()),
+        (wrapped(numbered("f", 100, [45, 55])), range(100)),
+        # One long line against short ones, and the other way round.
+        (" ".join(numbered("g", 90)), ()),
+        (wrapped(numbered("g", 90, [45])), range(90)),
+        (wrapped(numbered("h", 90)) + "\n\n" + wrapped(numbered("i", 40)), ()),
+        (" ".join(numbered("h", 90, [45])), range(90)),
+        # Too few words, and a repeat inside one document.
+        *[(wrapped(numbered("j", 49)), ())] * 2,
+        (wrapped(numbered("k", 60) + numbered("k", 60, [30])), ()),
+    ]
+    texts, removals = zip(*texts_and_removals)
+    with settings(spark, conditions):
+        found = sorted(find_repeats(documents(spark, enumerate(texts))).collect())
+    assert [covered(row.spans) for row in found] == list(map(set, removals))
+
+
+def test_overlapping_blocks_do_not_carry_a_match_on_into_new_text(spark):
+    texts = [wrapped(numbered("a", 60), 1), wrapped(numbered("a", 60) + numbered("b", 200), 1)]
+    first, second = sorted(find_repeats(documents(spark, enumerate(texts))).collect())
+    # A block with more than five new words falls below the threshold.
+    assert not first.spans and set(range(60)) <= covered(second.spans) <= set(range(65))
+
+
 def test_no_documents_give_no_repeats(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
