@@ -20,22 +20,23 @@ from larder.sources.scratch import materialize_measured
 _STEM_LENGTHS = (4, 5)
 # However few the labels, this many terms are used.
 _FEWEST_TERMS = 8
-# A term must be this many times as common in the positive documents as in the others.
-_LEAST_LIFT = 5
 
 
-def telling_terms(labelled: DataFrame, n_docs: int, n_positive: int, max_terms: int) -> list[str]:
+def telling_terms(labelled: DataFrame, max_terms: int, min_lift: float) -> list[str]:
     """The terms whose presence in ``text`` depends most on the boolean ``label``, by the likelihood-ratio test.
 
     A term must pass a level at which, of all the terms tried, hardly one would pass by chance.
-    With many labels even everyday words do, so it must also be far commoner where the label is true.
+    With many labels even everyday words do, so it must also be ``min_lift`` times as common where the
+    label is true. Equal texts count once per label, so no group of copies decides on a term.
     """
-    counted = labelled.select("text", "label").mapInArrow(_count_holders, "term string, n long, n_positive long")
+    texts, totals = materialize_measured(labelled.select("text", "label").distinct(), n_positive=F.count_if("label"))
+    n_docs, n_positive = totals["n_rows"], totals["n_positive"]
+    counted = texts.mapInArrow(_count_holders, "term string, n long, n_positive long")
     holders = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_positive").alias("n_positive"))
     n, positive = F.col("n"), F.col("n_positive")
     apart = _log_likelihood(positive, n) + _log_likelihood(n_positive - positive, n_docs - n)
     evidence = (apart - _log_likelihood(F.lit(n_positive), F.lit(n_docs))).alias("evidence")
-    is_marked = positive * float(n_docs - n_positive) >= (n - positive) * float(_LEAST_LIFT * n_positive)
+    is_marked = positive * float(n_docs - n_positive) >= (n - positive) * float(min_lift * n_positive)
     tested, measured = materialize_measured(holders.where(n > 1).select("term", evidence, is_marked.alias("is_marked")))
     best = tested.where("is_marked").orderBy(F.desc("evidence"), "term").take(max_terms)
     level = np.log1p(measured["n_rows"])

@@ -19,7 +19,7 @@ from larder.llm.arrays import Ragged, offsets_of, sigmoid
 from larder.llm.block_max import BlockMaxIndex
 from larder.llm.documents import Arrays, text_udf
 from larder.llm.terms import count_terms, inverse_frequencies, telling_terms, term_counts, unit_weights
-from larder.operators.skew import Lookup
+from larder.operators.skew import Lookup, shuffle_partitions
 from larder.sources.scratch import materialize, materialize_measured, temporary_scratch
 
 # An example votes with its cosine divided by its distance, to which this much is added.
@@ -69,21 +69,26 @@ def fit_toxicity_model(
     max_terms: int = 20_000,
     max_examples: int = 200_000,
     max_postings: int = 2_000_000,
+    min_lift: float = 5,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that have a 0 or 1 for ``toxic`` in ``labels``. Where labels of an id differ, 1 counts.
 
-    Terms are chosen and scores calibrated on all labelled rows, and document frequencies come from
-    all documents. The index is broadcast, so it is bounded: labelled texts enter it in the order of
-    their hashes until it holds ``max_examples`` of them or ``max_postings`` terms. Equal texts are
-    one example with their mean label. Without any label, every text scores 0.5.
+    The vocabulary is the ``max_terms`` most telling of the terms that are at least ``min_lift`` times
+    as common in toxic texts as in the others. A ``min_lift`` of 0 drops that condition; with many
+    labels, everyday words then enter the vectors and the search takes far longer.
+
+    Terms are chosen and scores calibrated on all labelled texts, equal ones counting once per label.
+    Document frequencies come from all documents. The index is broadcast, so it is bounded: labelled
+    texts enter it in the order of their hashes until it holds ``max_examples`` of them or
+    ``max_postings`` terms. Equal texts are one example with their mean label. Without any label,
+    every text scores 0.5.
     """
     spark = docs.sparkSession
     with temporary_scratch(spark):
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("label"))
         marked = Lookup.of(known).join_to(docs.select("doc_id", "text"), ["doc_id"], "left")
         has_label = F.isnotnull("label")
-        n_labelled, n_toxic = marked.agg(F.count("label"), F.count_if("label")).first()
-        vocabulary = telling_terms(marked.where(has_label), n_labelled, n_toxic, max_terms)
+        vocabulary = telling_terms(marked.where(has_label), max_terms, min_lift)
 
         counted = marked.withColumns({"vector": count_terms("text", vocabulary), "text_hash": F.xxhash64("text")})
         vectors, measured = materialize_measured(counted.select("doc_id", "label", "text_hash", "vector.*"))
@@ -136,7 +141,7 @@ def _votes(examples: dict, neighbours: Ragged, cosines: np.ndarray) -> np.ndarra
 
 
 def _calibrate(labelled: DataFrame, examples: Broadcast, k: int) -> tuple[float, float]:
-    """Platt's curve through the leave-one-out votes of all labelled rows, which Spark counts into a histogram."""
+    """Platt's curve through the leave-one-out votes of the different labelled texts, counted into a histogram."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +149,10 @@ def _calibrate(labelled: DataFrame, examples: Broadcast, k: int) -> tuple[float,
             found = _neighbours(examples.value, terms, counts, k, batch["text_hash"].to_numpy())
             yield pa.record_batch({"vote": _votes(examples.value, *found).round(_VOTE_PLACES), "label": batch["label"]})
 
-    by_vote = labelled.mapInArrow(vote, "vote double, label boolean").groupBy("vote")
+    different = labelled.select("text_hash", "label", "terms", "counts").distinct()
+    # The rows are small but costly to search, so they are dealt out by number, not by size.
+    different = different.repartition(shuffle_partitions(labelled.sparkSession), "text_hash")
+    by_vote = different.mapInArrow(vote, "vote double, label boolean").groupBy("vote")
     histogram = by_vote.agg(F.count_if("label"), F.count_if(~F.col("label"))).toArrow().sort_by("vote")
     return fit_curve(*(column.to_numpy() for column in histogram.columns))
 

@@ -51,6 +51,23 @@ def test_unlabelled_texts_are_judged_by_their_exact_neighbours(spark, as_if_larg
         assert [(-near.cosine, near.doc_id) for near in found[doc_id].evidence] == nearest
 
 
+def test_copies_of_a_clean_text_that_quotes_an_insult_do_not_excuse_it(spark, texts):
+    # A quotation and a rant, made up for the test.
+    copies = [(i, "The moderators explained why qwop is a banned word.") for i in range(1_000, 1_600)]
+    labels = frame(spark, LABELS, [*((i, int(i % 4 == 0)) for i in range(400)), *((i, 0) for i, _ in copies)])
+    model = fit_toxicity_model(documents(spark, [*enumerate(texts), *copies]), labels)
+    (rant,) = assess(model, documents(spark, [(1, f"{texts[1]} qwop qwop qwop!")]))
+    assert "qwop" in rant.terms and rant.score >= 0.7
+
+
+def test_a_lower_lift_admits_a_word_that_clean_texts_use_too(spark, texts):
+    # A made-up mild insult for the test: in every toxic text and in a third of the others.
+    docs = documents(spark, [(i, text + " fump" * (i % 4 < 2)) for i, text in enumerate(texts[:400])])
+    labels = frame(spark, LABELS, [(i, int(i % 4 == 0)) for i in range(400)])
+    assert "fump" not in fit_toxicity_model(docs, labels).vocabulary
+    assert "fump" in fit_toxicity_model(docs, labels, min_lift=2).vocabulary
+
+
 def test_the_index_keeps_to_its_bounds(spark, texts):
     labels = frame(spark, LABELS, [(i, int(i % 4 == 0)) for i in range(400)])
     model = fit_toxicity_model(documents(spark, enumerate(texts)), labels, max_examples=30, max_postings=100)
