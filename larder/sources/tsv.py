@@ -7,8 +7,8 @@ other carriage return is plain text.
 
 Spark's CSV reader does the parsing, but it applies one header to all files. So tasks first fetch
 the :mod:`.headers`, the records are then read by position, and each file's header says which
-position holds which column. Files that are too large for one task, or that have CRLF, are first
-split into records by :mod:`.large_files`.
+position holds which column. Files with CRLF get a scan of their own. Files that are too large for
+one task, or that have bare line feeds after a CRLF header, are first split into records by :mod:`.large_files`.
 """
 
 import logging
@@ -135,22 +135,47 @@ def _by_position(source: Source, system: FileSystem | None, headers: Lookup) ->
     task_bytes = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
     n_cores = spark.sparkContext.defaultParallelism
     limit = max(task_bytes, 2 * measured["total_bytes"] // n_cores)
-    if measured["n_crlf"]:
-        source = headers.rows.where(~F.col("has_crlf")).select(SOURCE_FILE).toArrow()[0].to_pylist()
     fields = [f"_{place} string" for place in range(measured["width"] or 1)]
-    # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
-    reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
-    whole_files = _scan(reader, source).drop("spare")
+    is_large, has_large = F.col("file_bytes") > limit, measured["largest_bytes"] > limit
+
+    def scan(files: Source, line_end: str) -> DataFrame:
+        # With a column that is never selected, the parser itself pads and cuts records instead of raising on each.
+        reader = spark.read.format("csv").options(**FORMAT).schema(", ".join([*fields, "spare string"]))
+        rows = _scan(reader.option("lineSep", line_end), files).drop("spare")
+        return rows.where(F.col("_metadata.file_size") <= limit) if has_large else rows
+
+    if measured["n_crlf"]:
+        source = _uris(headers.rows.where(~F.col("has_crlf")))
+    whole_files, to_split, n_mixed = scan(source, "\n"), headers.rows.where(is_large), 0
     if not isinstance(source, list) and len(input_files(whole_files)) != measured["n_rows"]:
         raise RuntimeError(f"files came or went in {source} after their headers were checked; run again")
-    if measured["largest_bytes"] <= limit and not measured["n_crlf"]:
+    if measured["n_crlf"]:
+        crlf_files = headers.rows.where(F.col("has_crlf") & ~is_large)
+        mixed = _with_bare_line_feeds(crlf_files)
+        crlf = scan(_uris(mixed.join_to(crlf_files, [SOURCE_FILE], "anti")), "\r\n")
+        # The parser leaves the line ends inside quotes as they are.
+        mended = {name: F.replace(name, F.lit("\r\n"), F.lit("\n")) for name in crlf.columns if name != SOURCE_FILE}
+        whole_files = whole_files.unionByName(crlf.withColumns(mended))
+        if n_mixed := mixed.measured["n_rows"]:
+            to_split = to_split.unionByName(mixed.join_to(crlf_files, [SOURCE_FILE], "semi"))
+    if not has_large and not n_mixed:
         return whole_files
 
-    to_split = headers.rows.where(F.col("is_accepted") & (F.col("has_crlf") | (F.col("file_bytes") > limit)))
+    to_split = to_split.where("is_accepted")
     n_tasks = max(math.ceil(measured["total_bytes"] / task_bytes), n_cores)
     records = raw_records(to_split.drop("names"), SOURCE_FILE, system, task_bytes, n_tasks)
     parsed = records.withColumn("record", F.from_csv("record", ", ".join(fields), {**FORMAT, "header": "false"}))
-    return whole_files.where(F.col("_metadata.file_size") <= limit).unionByName(parsed.select(SOURCE_FILE, "record.*"))
+    return whole_files.unionByName(parsed.select(SOURCE_FILE, "record.*"))
+
+
+def _uris(files: DataFrame) -> list[str]:
+    return files.select(SOURCE_FILE).toArrow()[0].to_pylist()
+
+
+def _with_bare_line_feeds(files: DataFrame) -> Lookup:
+    """Which of the CRLF ``files`` also hold a line feed alone. Spark's CSV reader would run their records together."""
+    lines = _scan(files.sparkSession.read.format("text").option("lineSep", "\r\n"), _uris(files))
+    return Lookup.of(lines.where(F.col("value").contains("\n")).select(SOURCE_FILE).distinct())
 
 
 def _pick_fields(

@@ -113,6 +113,22 @@ def test_only_the_header_decides_whether_a_carriage_return_ends_a_line(spark, tm
     assert tuples(read_dump(spark, tmp_path, ["a", "b"]).records, "a", "b") == expected
 
 
+def test_crlf_files_need_the_splitter_only_if_large_or_mixed(spark, tmp_path):
+    small = b'a\tb\r\n1\t"x\r\r\ny"\r\n\r\n2\tz\r\r\n3\t"q\r"\r\n4\t""\r\n5\r\n6\tend\r'
+    expected = [("1", "x\r\ny"), ("2", "z\r"), ("3", "q\r"), ("4", None), ("5", None), ("6", "end\r")]
+    (tmp_path / "small.tsv").write_bytes(small)
+    records = read_dump(spark, tmp_path).records
+    assert tuples(records, "a", "b") == expected
+    assert "MapInArrow" not in plan_of(records)
+
+    (tmp_path / "mixed [1] é.tsv").write_bytes(b"a\tb\r\n7\tlf\n7\tlf\r\n")
+    (tmp_path / "large.tsv").write_bytes(b"a\tb\r\n" + b"8\tw\r\n" * 2_000)
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: 4_000}):
+        records = read_dump(spark, tmp_path).records
+    assert tuples(records, "a", "b") == [*expected, *[("7", "lf")] * 2, *[("8", "w")] * 2_000]
+    assert "MapInArrow" in plan_of(records)
+
+
 def test_the_header_is_found_in_a_file_of_many_splits(spark, tmp_path):
     (tmp_path / "big.tsv").write_text("b\ta\n" + "".join(f"{n}\tx\n" for n in range(2_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
