@@ -7,11 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.layers.cleaning import best_revision, deciding_columns, valid_revisions
 from larder.layers.gold import COUNTRY_AND_GRADE, grade_by_country
 from larder.layers.silver import SilverTable, if_better
-from larder.operators.skew import Lookup
 from larder.schema import CODE, SILVER_SCHEMA
-from larder.sources.scratch import materialize
 from larder.sources.tables import Version, VersionedTable
-from larder.streaming.sinks import Batch, FoldingTable, Progress, add_counts, for_each_batch
+from larder.streaming.sinks import Batch, Progress, add_counts, for_each_batch, merge_batch
 
 
 def maintain_silver(raw: DataFrame, silver: SilverTable, progress: Progress) -> StreamingQuery:
@@ -29,20 +27,17 @@ def maintain_silver(raw: DataFrame, silver: SilverTable, progress: Progress) ->
     return for_each_batch(valid_revisions(raw), progress, merge)
 
 
-class CountedRevisions(FoldingTable):
-    """Per code, as much of its best revision so far as decides under which country and grade it counts.
+class CountedRevisions(VersionedTable):
+    """Per code, as much of its best revision so far as decides under which country and grade it counts."""
 
-    Every file is sorted by code, so a small batch reads only the pages that can hold its codes.
-    """
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return best_revision(rows).sortWithinPartitions(CODE)
+    def upsert(self, revisions: DataFrame, batch: Batch) -> Version:
+        return merge_batch(self, revisions, [CODE], best_revision, batch)
 
     def moves(self, upsert: Version) -> DataFrame:
-        """For each code that an upsert brought, ``n_products`` of -1 under its old pair and 1 under its new one."""
-        incoming = self.read_written(upsert)
-        before = materialize(self.fold(Lookup.of(incoming.select(CODE)).matches_in(self.read_inherited(upsert))))
-        after = self.fold(before.unionByName(incoming))
+        """For each code that an upsert rewrote, ``n_products`` of -1 under its old pair and 1 under its new one."""
+        base = self.version(upsert.version_no - 1)
+        before = best_revision(self.read_folders(base, base.folders.keys() - upsert.folders.keys()))
+        after = self.read_folders(upsert, upsert.folders.keys() - base.folders.keys())
         taken = before.select(*COUNTRY_AND_GRADE, F.lit(-1).alias("n_products"))
         return taken.unionByName(after.select(*COUNTRY_AND_GRADE, F.lit(1).alias("n_products")))
 
@@ -52,9 +47,9 @@ def maintain_grade_counts(
 ) -> StreamingQuery:
     """Keep in ``counts`` the number of products per country and grade in the stream ``raw``.
 
-    The codes of a batch are taken out of their old pairs and put into their new ones; nothing is
-    recounted. If the stream stops between its two writes, the repeated batch finds its upsert
-    already in ``counted`` and only moves the counts.
+    The codes in the partitions that a batch touches are taken out of their old pairs and put into
+    their new ones; no others are recounted. If the stream stops between its two writes, the repeated
+    batch finds its upsert already in ``counted`` and only moves the counts.
     """
     revisions = valid_revisions(raw).select(*deciding_columns(*COUNTRY_AND_GRADE))
     counted.create_if_absent(revisions.schema)

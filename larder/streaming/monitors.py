@@ -12,8 +12,8 @@ from larder.operators.columns import computed_once, union_all, where_computed
 from larder.operators.ordered import Previous, RunningSum, over_ordered, split_by_heat
 from larder.operators.skew import find_hot_keys
 from larder.schema import EDITOR, INGESTED, MODIFIED
-from larder.sources.tables import VersionedTable
-from larder.streaming.sinks import Batch, FoldingTable, Progress, add_counts, for_each_batch
+from larder.sources.tables import Version, VersionedTable
+from larder.streaming.sinks import Batch, Progress, add_counts, for_each_batch, merge_batch
 
 # A weekly load plus a day's grace.
 LATE_AFTER_SECONDS = 8 * SECONDS_PER_DAY
@@ -49,15 +49,15 @@ def _counts_per_day(judged: DataFrame) -> DataFrame:
     )
 
 
-class EditActivity(FoldingTable):
+class EditActivity(VersionedTable):
     """Per editor and slot of the clock, the first and last edit and the number of edits.
 
     A slot is as long as the session gap, so its edits always belong to one session. Slots, unlike
     sessions, simply add up across batches, and a late edit can still bridge two sessions.
     """
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return _spans(rows, "slot")
+    def upsert(self, edits: DataFrame, batch: Batch) -> Version:
+        return merge_batch(self, edits, [EDITOR, "slot"], _spans, batch)
 
     def sessions(self) -> DataFrame:
         """One row per session, unfinished ones included, with its editor, ``start_t``, ``end_t`` and ``n_edits``."""
@@ -69,12 +69,12 @@ class EditActivity(FoldingTable):
             return _spans(over_ordered(paused, [EDITOR], ["slot"], session_no=n_starts), "session_no")
 
         version = self.current()
-        pieces = self.read_folders(version, version.folders)
-        parts = split_by_heat(pieces, [EDITOR], ["slot"], find_hot_keys(pieces, [EDITOR], version.n_rows), self.fold)
+        stored = self.read(version)
+        parts = split_by_heat(stored, [EDITOR], ["slot"], find_hot_keys(stored, [EDITOR], version.n_rows), _spans)
         return union_all(map(join_slots, parts)).drop("session_no")
 
 
-def _spans(edits: DataFrame, part: str) -> DataFrame:
+def _spans(edits: DataFrame, part: str = "slot") -> DataFrame:
     return edits.groupBy(EDITOR, part).agg(
         F.min("start_t").alias("start_t"), F.max("end_t").alias("end_t"), F.sum("n_edits").alias("n_edits")
     )

@@ -4,7 +4,6 @@ Spark may run a batch again after a stop. Each write therefore records its batch
 that it publishes, and a batch that a table already has is skipped.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.functions.logic import any_of
-from larder.sources.scratch import temporary_scratch
+from larder.sources.scratch import materialize, temporary_scratch
 from larder.sources.tables import Version, VersionedTable
 
+_BUCKET = "bucket"
+# Part of the stored layout: with another number, a key would be looked for in the wrong partition.
+_N_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -70,40 +73,31 @@ def add_counts(table: VersionedTable, increments: DataFrame, keys: Sequence[str]
     batch.publish(table, table.stage(totals.where(any_of(F.col(name) != 0 for name in counts)), base, "update"))
 
 
-class FoldingTable(VersionedTable, ABC):
-    """A stream's own keyed state, which takes frequent small upserts without being rewritten for each.
+def merge_batch(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], batch: Batch
+) -> Version:
+    """Merge ``rows`` into a table with one row per ``keys``, which ``reduce`` makes of the stored and the new ones.
 
-    An upsert stores the folded batch, and reading folds the stored pieces. Whenever the newer
-    pieces outgrow an older one they are folded into one, so a table of n rows has about log2(n)
-    pieces and a row is rewritten about log2(n) times in all, not once per batch.
+    The table is partitioned by a hash of the keys, and only the partitions that ``rows`` touch are
+    read and rewritten. Returns the version that merged the batch, also if that happened before a stop.
     """
-
-    @abstractmethod
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """Reduce ``rows`` to one per key. The result must not depend on how rows were ordered or grouped before."""
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.current()
-        pieces = super().read(version)
-        return self.fold(pieces) if len(version.folders) > 1 else pieces
-
-    def upsert(self, rows: DataFrame, batch: Batch) -> Version:
-        """Fold ``rows`` into the table, and return the version that wrote them, also if that happened before a stop."""
-        base = self.current()
-        if batch.is_in(base):
-            while batch.is_in(earlier := self.version(base.version_no - 1)):
-                base = earlier
-            return base
-        sizes = list(base.folders.values())
-        outgrown = [place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])]
-        if outgrown:
-            base = self.compact(first_piece=outgrown[0])
-        return batch.publish(self, self.stage(self.fold(rows), base, "upsert", append=True))
-
-    def compact(self, first_piece: int = 0) -> Version:
-        """Fold the pieces from ``first_piece`` on into one. What a reader sees does not change."""
-        base = self.current()
-        pieces = list(base.folders.items())
-        folded = self.fold(self.read_folders(base, dict(pieces[first_piece:])))
-        kept = replace(base, folders=dict(pieces[:first_piece]))
-        return self.publish(self.stage(folded, kept, "compact", append=True, measures={"n_inserted": F.lit(0)}))
+    base = table.current()
+    if batch.is_in(base):
+        while batch.is_in(earlier := table.version(base.version_no - 1)):
+            base = earlier
+        return base
+    incoming, bucket = materialize(reduce(rows)), F.pmod(F.xxhash64(*keys), F.lit(_N_BUCKETS))
+    touched = {number for (number,) in incoming.select(bucket).distinct().collect()}
+    untouched = tuple(f"/{_BUCKET}={number}" for number in range(_N_BUCKETS) if number not in touched)
+    kept = {folder: n_rows for folder, n_rows in base.folders.items() if folder.endswith(untouched)}
+    stored = table.read_folders(base, base.folders.keys() - kept.keys()).drop(_BUCKET)
+    merged = reduce(stored.unionByName(incoming)).withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+
+    counts = {f"{_BUCKET}={number}": F.count_if(F.col(_BUCKET) == number) for number in range(_N_BUCKETS)}
+    counts["n_inserted"] = F.count("*") - (base.n_rows - sum(kept.values()))
+    staged = table.stage(
+        merged, base, "upsert", kept=kept, partition_by=[_BUCKET], audit_columns=[_BUCKET], measures=counts
+    )
+    *_, written = staged.folders
+    partitions = {f"{written}/{name}": n_rows for name, n_rows in staged.notes.items() if n_rows}
+    return batch.publish(table, replace(staged, folders=kept | partitions, notes={}))

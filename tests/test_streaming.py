@@ -74,7 +74,7 @@ def test_counts_move_once_when_a_batch_is_repeated(spark, tmp_path, landing, pro
     newer, late, new = raw("1", 6, nutriscore_grade="b"), raw("2", 4, nutriscore_grade="e"), raw("3", 1)
     deliver(raw_frame(spark, newer, late, new), landing)
     run_until_crash(start, counts, monkeypatch, after_publishing=after_publishing)
-    counted.compact()
+    counted.restore(counted.current().version_no)
     start().awaitTermination()
     assert tuples(counts.read(), "nutriscore_grade", "n_products") == [(None, 1), ("b", 2)]
 
@@ -108,15 +108,17 @@ def test_a_batch_leaves_no_scratch_tables_behind(spark, landing, progress):
     assert files and not any(Location(spark, file).exists() for file in files)
 
 
-def test_a_folding_table_keeps_few_pieces_and_leaves_a_large_one_alone(spark, tmp_path):
+def test_state_stores_one_row_per_key_and_a_batch_rewrites_only_its_partitions(spark, tmp_path):
     state = live.CountedRevisions(spark, tmp_path / "state")
     state.create_if_absent(SILVER_SCHEMA)
-    (large,) = state.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0)).folders
+    version = state.upsert(silver_frame(spark, *(product(str(n), 0) for n in range(50))), Batch("stream", 0))
     for n in range(1, 8):
+        before = version.folders.keys()
         version = state.upsert(silver_frame(spark, product(str(n), n), product("0", -n)), Batch("stream", n))
-    assert large in version.folders and len(version.folders) <= 5
+        assert len(before - version.folders.keys()) <= 2 < len(before) == len(version.folders)
+    assert state.upsert(silver_frame(spark), Batch("stream", 8)).folders == version.folders
     assert dict(tuples(state.read(), "code", "last_modified_t")) == {str(n): n * (n < 8) for n in range(50)}
-    assert state.read().count() == state.compact().n_rows == 50
+    assert VersionedTable(spark, state.path).read().count() == state.current().n_rows == 50
 
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path, landing, progress):
