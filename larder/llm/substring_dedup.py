@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import total
 from larder.llm.arrays import Ragged, Words, chain_hashes, split_lines
 from larder.llm.buckets import as_fraction, components_in_buckets, preceded_in_buckets
 from larder.llm.documents import (
@@ -41,13 +42,15 @@ from larder.llm.documents import (
     text_udf,
 )
 from larder.llm.minhash import Banding
+from larder.operators.passes import count_passes, in_passes
 from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, with_group_values
-from larder.sources.scratch import materialize, temporary_scratch
+from larder.sources.scratch import materialize, materialize_measured, temporary_scratch
 
 # A line or a run: the words from ``start`` up to ``end`` of one row. Equal ones have the same ``node``.
 # A block is shingled as if it were one line, so ``is_line`` holds for it too.
 _UNIT_SCHEMA = "doc_id long, text_hash long, start int, end int, is_line boolean, node long"
-_UNIT = ["doc_id", "text_hash", "start", "end", "is_line", "node"]
+_PLACE = ["doc_id", "text_hash", "start", "end"]
+_UNIT = [*_PLACE, "is_line", "node"]
 # Overlapping blocks repeat their words, up to ``min_words`` times, so only this many are shingled together.
 _UNITS_AT_ONCE = 4_096
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -88,10 +91,7 @@ def _cleaned(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Each ``row`` with its ``spans``, null if there are none, and its remaining ``text``."""
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), *row_key(), "text")
     with temporary_scratch(docs.sparkSession) as keep:
-        with temporary_scratch(docs.sparkSession) as keep_found:
-            units = materialize(_signed_units(texts, rule))
-            colliding = keep_found(_colliding_units(units.where(~F.col("is_block"))))
-            blocks = keep_found(_repeated_blocks(units.where("is_line"), texts, rule))
+        colliding, blocks = _match_bands(texts, rule)
         paragraphs = materialize(_cluster(colliding, texts, rule))
         holders = (F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
         shared = with_group_values(paragraphs, ["cluster"], *holders, having=F.col("keeper") < F.col("last"))
@@ -105,6 +105,23 @@ def _cleaned(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     )
 
 
+def _match_bands(texts: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`_colliding_units` and :func:`_repeated_blocks`.
+
+    The bands take nearly as much disk as the texts, so they are shuffled in passes and freed early.
+    """
+    spark = texts.sparkSession
+    with temporary_scratch(spark) as keep:
+        with temporary_scratch(spark) as keep_earliest:
+            units, measured = materialize_measured(_signed_units(texts, rule), n_bands=total(F.size("bands")))
+            n_passes = count_passes(spark, measured["n_bands"])
+            with temporary_scratch(spark):
+                banded = units.where(~F.col("is_block")).select(*_UNIT, F.explode("bands").alias("band"))
+                colliding = keep(in_passes(banded, "band", _colliding_units, n_passes).distinct())
+            earliest = in_passes(units.where("is_line"), "node", _earliest_units, n_passes, keep_earliest)
+        return colliding, keep(_repeated_blocks(earliest, texts, rule, n_passes))
+
+
 def _signed_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """All lines, blocks and runs, each with ``is_block`` and its ``bands``."""
     banding = Banding.tuned(rule.threshold, rule.recall)
@@ -120,9 +137,8 @@ def _signed_units(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     return texts.mapInArrow(sign, f"{_UNIT_SCHEMA}, is_block boolean, bands array<long>")
 
 
-def _colliding_units(units: DataFrame) -> DataFrame:
+def _colliding_units(banded: DataFrame) -> DataFrame:
     """The units that share a band, once for each ``bucket``. That is null where the band holds only equal units."""
-    banded = units.select(*_UNIT, F.explode("bands").alias("band"))
     bucket = F.nullif(F.min("node"), F.max("node")).alias("bucket")
     colliding = with_group_values(banded, ["band"], bucket, having=F.col(GROUP_SIZE) > 1)
     return colliding.select(*_UNIT, "bucket").distinct()
@@ -226,27 +242,35 @@ def _cluster(colliding: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFr
     )
 
 
-def _repeated_blocks(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """The places of the blocks that match an earlier document's block or line, and of the lines that match its block.
-
-    The earliest of equal units stands for them all. The others are cut anyway, as floating paragraphs.
-    """
-    place = ["doc_id", "text_hash", "start", "end"]
+def _earliest_units(units: DataFrame) -> DataFrame:
+    """The earliest of each ``node``'s units, which counts as a block if any of them is one."""
     earliest = units.groupBy("node", "is_line").agg(
-        F.min(F.struct(*place, "bands")).alias("first"), F.max("is_block").alias("is_block")
+        F.min(F.struct(*_PLACE, "bands")).alias("first"), F.max("is_block").alias("is_block")
     )
-    earliest = materialize(earliest.select("node", "is_line", "is_block", "first.*"))
-    banded = earliest.select("node", "doc_id", "is_block", F.explode("bands").alias("band"))
+    return earliest.select("node", "is_line", "is_block", "first.*")
+
+
+def _block_buckets(banded: DataFrame) -> DataFrame:
+    """The ``bucket`` and each ``node`` of the bands that hold a block and span several documents."""
     holders = (F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.max("is_block").alias("has_block"))
     is_in_doubt = F.col("has_block") & (F.col("keeper") < F.col("last"))
     colliding = with_group_values(banded, ["band"], F.min("node").alias("bucket"), *holders, having=is_in_doubt)
-    members = materialize(colliding.select("bucket", "node").distinct())
+    return colliding.select("bucket", "node")
+
+
+def _repeated_blocks(earliest: DataFrame, texts: DataFrame, rule: RepeatRule, n_passes: int) -> DataFrame:
+    """The places of the blocks that match an earlier document's block or line, and of the lines that match its block.
+
+    The ``earliest`` of equal units stands for them all. The others are cut anyway, as floating paragraphs.
+    """
+    banded = earliest.select("node", "doc_id", "is_block", F.explode("bands").alias("band"))
+    members = materialize(in_passes(banded, "band", _block_buckets, n_passes).distinct())
 
     contents = _read_shingles(materialize(earliest.select(*_UNIT).join(members, "node", "semi")), texts, rule)
     sets = contents.select("node", F.col("doc_id").alias("rank"), F.array_distinct("shingles").alias("shingles"))
     sets = materialize(sets.withColumn("n_shingles", F.size("shingles")))
     members = members.join(sets.select("node", "n_shingles"), "node")
-    return earliest.join(preceded_in_buckets(members, sets, as_fraction(rule.threshold)), "node", "semi").select(place)
+    return earliest.join(preceded_in_buckets(members, sets, as_fraction(rule.threshold)), "node", "semi").select(_PLACE)
 
 
 def _read_shingles(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:

@@ -8,6 +8,8 @@ from larder.llm.arrays import Ragged
 from larder.llm.buckets import SLOT_SHINGLES_SETTING
 from larder.llm.minhash import Banding
 from larder.llm.substring_dedup import RepeatRule, find_repeats, remove_repeats
+from larder.operators.passes import PASS_ROWS_SETTING
+from larder.sources.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -20,6 +22,7 @@ from tests.llm.corpus import (
     windows,
     words_of,
 )
+from tests.llm.disk import with_peak_disk
 from tests.support import AS_IF_LARGE, settings, tuples
 
 
@@ -123,6 +126,21 @@ def test_overlapping_blocks_do_not_carry_a_match_on_into_new_text(spark):
     assert not first.spans and set(range(60)) <= covered(second.spans) <= set(range(65))
 
 
+def test_passes_give_the_same_removals_on_much_less_disk(spark):
+    rng = random.Random(12)
+    near_copies = [wrapped(numbered(f"p{i}w", 100, changed)) for i in range(20) for changed in ([], [45, 55])]
+    unrelated = [wrapped(invented_words(rng, 1_000)) for _ in range(200)]
+    docs = materialize(documents(spark, enumerate(corpus() + near_copies + unrelated)))
+
+    def run(pass_rows):
+        with settings(spark, {PASS_ROWS_SETTING: pass_rows}):
+            return with_peak_disk(spark, lambda: find_repeats(docs))
+
+    (whole, whole_peak), (split, split_peak) = run(10**9), run(1)
+    assert sorted(split.collect()) == sorted(whole.collect())
+    assert split_peak < 0.85 * whole_peak
+
+
 def test_no_documents_give_no_repeats(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
