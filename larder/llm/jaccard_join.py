@@ -22,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import total
 from larder.llm.arrays import Ragged, Words, chain_hashes, shingle_sets
 from larder.llm.buckets import as_fraction, components_in_buckets, links_in_buckets
 from larder.llm.documents import ROW_KEY, Arrays, join_findings, row_key, text_udf
+from larder.operators.passes import count_passes, in_passes
 from larder.operators.skew import GROUP_SIZE, Lookup, spread_join, with_group_values
-from larder.sources.scratch import materialize, temporary_scratch
+from larder.sources.scratch import materialize, materialize_measured, temporary_scratch
 
 # The first step looks at as many shingles as a partner may lack, and at one in this many more.
 _EXTRA_SHINGLES = 8
@@ -102,28 +104,43 @@ def _label_rows(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
 
 def _candidates(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """The ``node`` of every row, and the whole sets of the nodes that can have a partner."""
-    spark = docs.sparkSession
-    sketch = text_udf(
-        partial(_sketch, shingle_words=shingle_words, threshold=threshold),
-        "node long, n_shingles long, lowest array<long>, n_spare long",
-    )
     shingles = text_udf(lambda texts: _shingles(texts, shingle_words).to_arrow(), "array<long>")
     texts = docs.select("doc_id", *row_key(), "text")
-    with temporary_scratch(spark) as keep:
-        rows = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", *ROW_KEY, "sketch.*"))
-        holders = rows.select("node", F.explode("lowest").alias("shingle")).groupBy("shingle")
-        private = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-        nodes = rows.where(F.isnotnull("node")).groupBy("node", "n_spare").agg(F.min(F.struct(*ROW_KEY)).alias("key"))
-        counted = nodes.join(private.groupBy("node").count(), "node", "left")
-        survivors = Lookup.of(counted.where(F.zeroifnull("count") <= F.col("n_spare")).select("node", "key.*"))
+    with temporary_scratch(docs.sparkSession) as keep:
+        rows, survivors = _screen(texts, shingle_words, threshold)
         sets = (
-            survivors.join_to(texts, ROW_KEY)
+            Lookup.of(survivors)
+            .join_to(texts, ROW_KEY)
             .groupBy("node")
             .agg(F.first("text").alias("text"))
             .withColumn("shingles", shingles("text"))
             .select("node", F.size("shingles").cast("long").alias("n_shingles"), "shingles")
         )
-        return keep(rows.drop("lowest", "n_spare")), keep(sets)
+        return keep(rows), keep(sets)
+
+
+def _screen(texts: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``node`` of every row, and one row's key for each node that its sketch does not rule out."""
+    spark = texts.sparkSession
+    sketch = text_udf(
+        partial(_sketch, shingle_words=shingle_words, threshold=threshold),
+        "node long, n_shingles long, lowest array<long>, n_spare long",
+    )
+    with temporary_scratch(spark) as keep:
+        sketched = texts.withColumn("sketch", sketch("text")).select("doc_id", *ROW_KEY, "sketch.*")
+        rows, measured = materialize_measured(sketched, n_postings=total(F.size("lowest")))
+        postings = rows.select("node", F.explode("lowest").alias("shingle"))
+        private = in_passes(postings, "shingle", _count_private, count_passes(spark, measured["n_postings"]))
+        nodes = rows.where(F.isnotnull("node")).groupBy("node", "n_spare").agg(F.min(F.struct(*ROW_KEY)).alias("key"))
+        counted = nodes.join(private.groupBy("node").agg(F.sum("count").alias("n_private")), "node", "left")
+        survivors = counted.where(F.zeroifnull("n_private") <= F.col("n_spare")).select("node", "key.*")
+        return keep(rows.drop("lowest", "n_spare")), keep(survivors)
+
+
+def _count_private(postings: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``count`` of its shingles that no other node has."""
+    holders = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    return holders.where("node = last").groupBy("node").count()
 
 
 def _shingles(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -161,13 +178,18 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     needed = F.expr(f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    n_passes = count_passes(sets.sparkSession, sets.select(total(F.col("n_shingles"))).first()[0])
     longest_first = Window.partitionBy("node").orderBy(F.desc(GROUP_SIZE), "bucket")
     return (
-        with_group_values(postings, ["shingle"], F.min("node").alias("bucket"), having=F.col(GROUP_SIZE) > 1)
-        .groupBy("node", "n_shingles", GROUP_SIZE, "bucket")
-        .count()
+        in_passes(postings, "shingle", _count_shared, n_passes)
         .withColumn("n_as_long", F.sum("count").over(longest_first))
         .where(F.col("n_as_long") >= needed)
         .select("bucket", "node", "n_shingles")
         .distinct()
     )
+
+
+def _count_shared(postings: DataFrame) -> DataFrame:
+    """The ``count`` of the lists that each ``node`` shares with others, by their length and ``bucket``."""
+    shared = with_group_values(postings, ["shingle"], F.min("node").alias("bucket"), having=F.col(GROUP_SIZE) > 1)
+    return shared.groupBy("node", "n_shingles", GROUP_SIZE, "bucket").count()

@@ -9,6 +9,8 @@ import pytest
 from larder.llm.buckets import SLOT_SHINGLES_SETTING
 from larder.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from larder.llm.overlap import merge_skip, similar_pairs
+from larder.operators.passes import PASS_ROWS_SETTING
+from larder.sources.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -19,6 +21,7 @@ from tests.llm.corpus import (
     windows,
     words_of,
 )
+from tests.llm.disk import with_peak_disk
 from tests.support import AS_IF_LARGE, settings, tuples
 
 SMALL_SLOTS = {**AS_IF_LARGE, SLOT_SHINGLES_SETTING: 2_500}
@@ -82,6 +85,20 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "no id"), (5, whole), (6, "other"), (7, below), (8, None), (9, "")]
 
 
+def test_passes_give_the_same_groups_on_much_less_disk(spark):
+    rng = random.Random(12)
+    unrelated = [" ".join(invented_words(rng, 1_000)) for _ in range(400)]
+    docs = materialize(documents(spark, enumerate(corpus() + unrelated)))
+
+    def run(pass_rows):
+        with settings(spark, {PASS_ROWS_SETTING: pass_rows}):
+            return with_peak_disk(spark, lambda: near_duplicate_groups(docs))
+
+    (whole, whole_peak), (split, split_peak) = run(10**9), run(1)
+    assert tuples(split) == tuples(whole)
+    assert split_peak < 0.7 * whole_peak
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
